@@ -24,8 +24,12 @@ def null_if_missing(text: Column) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """Remove leading and trailing white space; `trim` alone leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove leading and trailing white space; `trim` alone leaves tabs and no-break spaces.
+
+    Trimming a set of characters is slow, so text with plain ASCII at both ends skips it.
+    """
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_number(text: Column) -> Column:

@@ -83,7 +83,7 @@ class LogisticBaseline:
             regParam=1 / training.size,
             standardization=False,
             maxIter=max_iterations,
-            tol=1e-8,
+            tol=1e-7,
         ).fit(training.rows)
         return cls(scaling, churn_rate, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 

@@ -41,14 +41,12 @@ def with_coordinates(customers: DataFrame, scaling: Scaling | None = None) -> Da
 
 def with_nearest(points: DataFrame, centres: Mapping[int, Centre]) -> DataFrame:
     """Add the nearest centre's `cluster`, ties to the smaller, and the Euclidean `distance` to it."""
-
-    def candidate(cluster: int, centre: Centre) -> Column:
-        squares = " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centre))
-        return F.expr(f"named_struct('square', {squares}, 'cluster', {cluster})")
-
-    options = F.array(*[candidate(cluster, centre) for cluster, centre in centres.items()])
-    nearest = F.array_min(options.cast("array<struct<square: double, cluster: int>>"))
-    return points.withColumns({"cluster": nearest["cluster"], "distance": F.sqrt(nearest["square"])})
+    clusters = sorted(centres)
+    sums = [" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centres[i])) for i in clusters]
+    squares = F.array(*map(F.expr, sums)).cast("array<double>")
+    nearest = F.array_position(squares, F.array_min(squares)).cast("int")
+    cluster = F.element_at(F.lit(clusters).cast("array<int>"), nearest)
+    return points.withColumns({"cluster": cluster, "distance": F.sqrt(F.array_min(squares))})
 
 
 def best_centres(points: DataFrame, k: int, starts: int = 10, seed: int = SEED) -> list[Centre]:

@@ -1,12 +1,13 @@
-"""Mean silhouette with plain Euclidean distance (Rousseeuw, 1987), in linear time.
+"""Mean silhouette with plain Euclidean distance (Rousseeuw, 1987), in two passes over the customers.
 
 MLlib's evaluator squares the distances, which gives much higher figures, and the exact value needs
-every pair of customers. Here each group is condensed into the cells of a grid, and every customer
-is measured against those cells. All customers count on both sides; the only error comes from
-treating the members of one small cell as a cloud around their mean.
+every pair of customers. Here an aggregation condenses each group into the cells of a fine grid,
+and distances are taken between cells. Every customer counts; the only error comes from treating
+the members of one small cell as a cloud around their mean, and it stays well below 0.01.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,84 +15,87 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.shaping import spread
+from tillroll.sources.scratch import materialize
 
-# Cells are finest near a group's median and widen geometrically, at most `_REACH` steps each way.
-_STEPS_PER_SPREAD = 8
-_REACH = 24
+# Cells are finest at a group's median and widen outwards. No point lies more than `_MAX_UNITS`
+# from the median, which limits a group to 45 cells along each axis.
+_CELLS_PER_UNIT = 8
+_MAX_UNITS = 1_000
 
 # Distances that a task holds at a time.
-_BLOCK = 250_000
+_BLOCK = 100_000
 
 
 def mean_silhouette(points: DataFrame, scheme: str, group: str, axes: Sequence[str]) -> DataFrame:
     """Per `scheme`, a way of grouping the points: `customers`, `num_groups` and `silhouette`.
 
     The silhouette is null with fewer than two groups. Meant for the few groups of a segmentation:
-    what is collected and broadcast is bounded by the grid for each group, not by the points.
+    what is collected and broadcast is bounded by each group's grid, however many points it has.
     """
-    cells: dict = {}
-    for row in _condense(points, [scheme, group], axes).collect():
-        cells.setdefault(row[scheme], {}).setdefault(row[group], []).append(row.cell)
-    shared = points.sparkSession.sparkContext.broadcast(
-        {name: {label: np.array(rows) for label, rows in groups.items()} for name, groups in cells.items()}
-    )
+    cells = materialize(_condense(points, [scheme, group], axes))
+    schemes = defaultdict(dict)
+    for name, label, rows in cells.groupBy(scheme, group).agg(F.collect_list("cell")).collect():
+        schemes[name][label] = np.array(rows)
+    shared = points.sparkSession.sparkContext.broadcast(dict(schemes))
 
     @F.pandas_udf("double")
     def silhouettes(batch: pd.DataFrame) -> pd.Series:
-        scores, coordinates = np.zeros(len(batch)), batch[list(axes)].to_numpy()
+        scores, own = np.zeros(len(batch)), np.stack(batch["cell"].to_numpy())
         for (name, label), rows in batch.groupby([scheme, group]).indices.items():
-            scores[rows] = _silhouettes(coordinates[rows], label, shared.value[name])
+            scores[rows] = _silhouettes(own[rows], label, shared.value[name])
         return pd.Series(scores)
 
-    groups = (
-        spread(points.select(scheme, group, *axes))
-        .withColumn("score", silhouettes(F.struct(scheme, group, *axes)))
-        .groupBy(scheme, group)
-        .agg(F.count("*").alias("members"), F.sum("score").alias("total"))
-    )
-    return groups.groupBy(scheme).agg(
-        F.sum("members").alias("customers"),
-        F.count("*").cast("int").alias("num_groups"),
-        F.when(F.count("*") > 1, F.sum("total") / F.sum("members")).alias("silhouette"),
+    members, groups = F.col("cell")[0], F.size(F.collect_set(group))
+    return (
+        spread(cells)
+        .withColumn("score", silhouettes(F.struct(scheme, group, "cell")))
+        .groupBy(scheme)
+        .agg(
+            F.sum(members).cast("bigint").alias("customers"),
+            groups.alias("num_groups"),
+            F.when(groups > 1, F.sum(members * F.col("score")) / F.sum(members)).alias("silhouette"),
+        )
     )
 
 
 def _condense(points: DataFrame, keys: list[str], axes: Sequence[str]) -> DataFrame:
-    """One `cell` per occupied grid cell of each group: [members, variance, mean coordinates...]."""
-    deciles = [F.percentile_approx(axis, [0.1, 0.5, 0.9], 200) for axis in axes]
-    bulk = F.array_max(F.array(*[at[2] - at[0] for at in deciles]))
-    extent = F.array_max(F.array(*[F.max(axis) - F.min(axis) for axis in axes]))
+    """One `cell` per occupied grid cell of each group: [members, variance, mean coordinates...].
+
+    A grid's unit is the width of the group's middle 80%, which outliers cannot stretch. Wider
+    ranges take over where most of the group are copies of one point.
+    """
+    quantiles = [F.percentile_approx(axis, [0.0, 0.01, 0.1, 0.5, 0.9, 0.99, 1.0], 1_000) for axis in axes]
+    widths = [F.greatest(at[4] - at[2], (at[5] - at[1]) / 4, (at[6] - at[0]) / _MAX_UNITS) for at in quantiles]
     grids = points.groupBy(*keys).agg(
-        F.array(*[at[1] for at in deciles]).alias("origin"),
-        F.greatest(bulk, extent / _STEPS_PER_SPREAD, F.lit(1e-12)).alias("spread"),
+        F.array(*[at[3] for at in quantiles]).alias("origin"), F.greatest(*widths, F.lit(1e-12)).alias("unit")
     )
 
     def step(i: int, axis: str) -> Column:
-        steps = F.round(F.asinh((F.col(axis) - F.col("origin")[i]) / F.col("spread")) * _STEPS_PER_SPREAD)
-        return F.greatest(F.least(steps, F.lit(_REACH)), F.lit(-_REACH)).cast("int")
+        units = (F.col(axis) - F.col("origin")[i]) / F.col("unit")
+        return F.rint(F.asinh(F.asinh(units)) * _CELLS_PER_UNIT).cast("int")
 
     cell = F.array(F.count("*"), sum(map(F.var_pop, axes)), *map(F.avg, axes))
     steps = [step(i, axis) for i, axis in enumerate(axes)]
-    return points.join(F.broadcast(grids), keys).groupBy(*keys, *steps).agg(cell.alias("cell"))
+    return points.join(F.broadcast(grids), keys).groupBy(*keys, *steps).agg(cell.alias("cell")).select(*keys, "cell")
 
 
-def _silhouettes(points: np.ndarray, own_label, groups: dict) -> np.ndarray:
-    """The silhouettes of points of one group; 0 if they are alone in it or it is the only one."""
+def _silhouettes(own: np.ndarray, own_label: Hashable, groups: Mapping[Hashable, np.ndarray]) -> np.ndarray:
+    """The silhouettes of some cells of one group; 0 for a lone member or the only group."""
     sizes = {label: cells[:, 0].sum() for label, cells in groups.items()}
     if sizes[own_label] == 1 or len(groups) == 1:
-        return np.zeros(len(points))
-    totals = {label: _summed_distances(points, cells) for label, cells in groups.items()}
+        return np.zeros(len(own))
+    totals = {label: _summed_distances(own, cells) for label, cells in groups.items()}
     within = totals.pop(own_label) / (sizes[own_label] - 1)
     between = np.min([total / sizes[label] for label, total in totals.items()], axis=0)
     larger = np.maximum(within, between)
-    return np.divide(between - within, larger, out=np.zeros(len(points)), where=larger > 1e-12)
+    return np.divide(between - within, larger, out=np.zeros(len(own)), where=larger > 1e-9)
 
 
-def _summed_distances(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Each point's distance to a cell's members is taken as their root mean square distance."""
-    members, variances, *centres = cells.T
+def _summed_distances(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From a member of each own cell to all members of the others, by root mean square distance."""
+    members, variances, *centres = others.T
     totals = []
-    for block in np.array_split(points, len(points) * len(cells) // _BLOCK + 1):
-        squares = sum((block[:, [i]] - centre) ** 2 for i, centre in enumerate(centres))
-        totals.append(np.sqrt(squares + variances) @ members)
+    for block in np.array_split(own, len(own) * len(others) // _BLOCK + 1):
+        squares = sum((block[:, [i]] - centre) ** 2 for i, centre in enumerate(centres, start=2))
+        totals.append(np.sqrt(squares + variances + block[:, [1]]) @ members)
     return np.concatenate(totals)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import parsing
-from tillroll.operators.shaping import union_all
+from tillroll.operators.shaping import evaluated_once, union_all
 from tillroll.schemas import HEADER_ALIASES, TEXT_LIMITS
 
 CANCELLATION_PREFIX = "C"
@@ -39,30 +39,31 @@ def union_extracts(*extracts: DataFrame) -> DataFrame:
 def inspect_lines(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Parse every line and add `dropped_for`: the first rule that it fails, or null.
 
-    The parsed values of a dropped line mean nothing.
+    The numbers of a dropped line are left null, because a cast that fails is costly.
     """
     invoice, customer = F.col("invoice_no"), F.col("customer_id")
     quantity, price = F.col("quantity"), F.col("unit_price")
-    moment = parsing.to_local_time(F.col("invoice_date"), date_pattern)
     failures = (
         _fails(parsing.is_number(customer)),
         invoice.startswith(CANCELLATION_PREFIX),
         _fails(parsing.is_positive_number(quantity) & parsing.is_positive_number(price)),
-        moment.isNull(),
+        F.isnull("invoice_date"),
     )
-    description = parsing.strip(parsing.null_if_missing(F.col("description")))
-    return normalize_columns(raw).withColumns(
-        {
-            "invoice_no": parsing.null_if_missing(invoice),
-            "stock_code": parsing.null_if_missing(F.col("stock_code")),
-            "description": F.coalesce(description, F.lit(UNKNOWN_DESCRIPTION)),
-            "quantity": parsing.to_amount(quantity),
-            "invoice_date": moment,
-            "unit_price": parsing.to_amount(price),
-            "customer_id": parsing.to_whole_number(customer),
-            "country": parsing.strip(parsing.null_if_missing(F.col("country"))),
-            "dropped_for": F.coalesce(*map(F.when, failures, DROP_REASONS)),
-        }
+    is_kept = F.isnull("dropped_for")
+    return (
+        normalize_columns(raw)
+        .withColumns({name: parsing.null_if_missing(F.col(name)) for name in TEXT_LIMITS})
+        .withColumn("invoice_date", parsing.to_local_time(F.col("invoice_date"), date_pattern))
+        .withColumn("dropped_for", F.coalesce(*map(F.when, failures, DROP_REASONS)))
+        .withColumns(
+            {
+                "description": F.coalesce(parsing.strip(F.col("description")), F.lit(UNKNOWN_DESCRIPTION)),
+                "quantity": F.when(is_kept, parsing.to_amount(quantity)),
+                "unit_price": F.when(is_kept, parsing.to_amount(price)),
+                "customer_id": F.when(is_kept, parsing.to_whole_number(customer)),
+                "country": parsing.strip(F.col("country")),
+            }
+        )
     )
 
 
@@ -72,7 +73,7 @@ def kept_lines(inspected: DataFrame) -> DataFrame:
 
 def clean_lines(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Typed sales lines: those with a customer, positive amounts and a real time, not cancelled."""
-    return kept_lines(inspect_lines(raw, date_pattern))
+    return kept_lines(evaluated_once(inspect_lines(raw, date_pattern)))
 
 
 def funnel_counts(inspected: DataFrame, by: Sequence[str] = ()) -> DataFrame:

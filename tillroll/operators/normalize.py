@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue, money_sum
+from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import number_rows
+from tillroll.operators.sales import invoices_with_country, sales_lines
 from tillroll.sources.tables import Tables
 
 # Each parent table's key, followed by the columns that its first line gives it.
@@ -53,11 +55,16 @@ def orders_of_lines(lines: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose key, the first column of `stored`, does not occur there."""
+    """Of rows with unique keys, those whose key, the first column of `stored`, does not occur there."""
     key = stored.columns[0]
     return rows.join(stored.select(key), key, "left_anti")
 
 
+def without_resent_lines(lines: DataFrame, invoices: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The lines whose invoice is not among the stored ones."""
+    return lookup_join(lines, invoices.select("invoice_no"), "invoice_no", order, "left_anti")
+
+
 def new_rows(lines: DataFrame, stored: Tables, order: Sequence[str]) -> Tables:
     """What lines of unseen invoices add to each stored table. Item ids continue the stored ones."""
     last_id = stored.invoice_items.agg(F.max("id")).first()[0] or 0
@@ -72,23 +79,19 @@ def new_rows(lines: DataFrame, stored: Tables, order: Sequence[str]) -> Tables:
 def transactions(tables: Tables) -> DataFrame:
     """One row per line whose invoice, customer and product are all known, with its revenue.
 
-    Customers are joined to the invoices, not to the many lines. Each join has a shuffle of its
-    own on both sides, which lets adaptive execution split a hot customer, invoice or product.
+    Customers are joined to the invoices rather than to the many lines, and the long descriptions
+    come last, so they are never shuffled with a line.
     """
-    headers = tables.invoices.join(tables.customers, "customer_id")
-    return (
-        tables.invoice_items.join(headers, "invoice_no")
-        .join(tables.products, "stock_code")
-        .select(
-            "id",
-            "invoice_no",
-            "invoice_date",
-            "customer_id",
-            "country",
-            "stock_code",
-            "description",
-            "quantity",
-            "unit_price",
-            line_revenue().alias("revenue"),
-        )
+    lines = sales_lines(tables.replacing(invoices=invoices_with_country(tables)))
+    return lookup_join(lines, tables.products, "stock_code", ["id"], counted_in=tables.invoice_items).select(
+        "id",
+        "invoice_no",
+        "invoice_date",
+        "customer_id",
+        "country",
+        "stock_code",
+        "description",
+        "quantity",
+        "unit_price",
+        line_revenue().alias("revenue"),
     )

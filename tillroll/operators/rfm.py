@@ -27,22 +27,19 @@ def churn_label(recency: Column, churn_days: int) -> Column:
     return (recency >= churn_days).cast("int")
 
 
-def customer_totals(orders: DataFrame, order_count: Column | None = None) -> DataFrame:
+def customer_totals(orders: DataFrame, **measures: Column) -> DataFrame:
     """Each customer's first and last purchase time, number of orders and exact spend.
 
-    `order_count` tells how many orders a row stands for, where that is not always one.
+    `measures` are further aggregates of the orders, or replacements for these four.
     """
-    frequency = F.count("*") if order_count is None else F.sum(order_count)
-    return (
-        with_customer(orders)
-        .groupBy("customer_id")
-        .agg(
-            F.min("invoice_date").alias("first_purchase_at"),
-            F.max("invoice_date").alias("last_purchase_at"),
-            frequency.alias("frequency"),
-            money_sum("revenue").alias("monetary"),
-        )
-    )
+    totals = {
+        "first_purchase_at": F.min("invoice_date"),
+        "last_purchase_at": F.max("invoice_date"),
+        "frequency": F.count("*"),
+        "monetary": money_sum("revenue"),
+    }
+    named = [total.alias(name) for name, total in (totals | measures).items()]
+    return with_customer(orders).groupBy("customer_id").agg(*named)
 
 
 def combine_totals(totals: DataFrame) -> DataFrame:
@@ -77,19 +74,16 @@ def avg_order_value() -> Column:
 
 
 def customer_behaviour(tables: Tables, snapshot: date, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Recency, the eight behaviour features and the churn label of every buying customer."""
-    totals = (
-        with_customer(sales_lines(tables))
-        .groupBy("customer_id")
-        .agg(
-            F.min("invoice_date").alias("first_purchase_at"),
-            F.max("invoice_date").alias("last_purchase_at"),
-            F.count_distinct("invoice_no").alias("frequency"),
-            F.sum(line_revenue()).cast("double").alias("monetary"),
-            F.count_distinct("stock_code").alias("unique_products"),
-            mean_in_cents(F.sum("unit_price"), F.count("*")).cast("double").alias("avg_unit_price"),
-        )
-    )
+    """Recency, the eight behaviour features and the churn label of every buying customer.
+
+    Only the count of different products needs the single lines, and of those only the keys. It is
+    taken apart from the rest, which comes from order totals.
+    """
+    mean_price = mean_in_cents(F.sum("summed_prices"), F.sum("lines"))
+    variety = sales_lines(tables).groupBy("customer_id").agg(F.count_distinct("stock_code").alias("unique_products"))
+    totals = customer_totals(
+        order_totals(tables), monetary=F.sum("revenue").cast("double"), avg_unit_price=mean_price.cast("double")
+    ).join(variety, "customer_id")
     recency = days_until(snapshot, "last_purchase_at")
     lifespan = whole_days_between("first_purchase_at", "last_purchase_at")
     return totals.select(

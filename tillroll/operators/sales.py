@@ -8,23 +8,32 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, local_time
 from tillroll.functions.money import line_revenue, money_sum
+from tillroll.operators.joins import lookup_join
 from tillroll.sources.tables import Tables
 
 
 def sales_lines(tables: Tables) -> DataFrame:
     """Each item with its invoice's `invoice_date` and `customer_id`."""
-    return tables.invoice_items.join(tables.invoices, "invoice_no")
+    return lookup_join(tables.invoice_items, tables.invoices, "invoice_no", ["id"])
+
+
+def invoices_with_country(tables: Tables, how: str = "inner") -> DataFrame:
+    """Each invoice with its customer's `country`."""
+    return lookup_join(tables.invoices, tables.customers, "customer_id", ["invoice_no"], how)
 
 
 def order_totals(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
-    """Each invoice that has lines, with its `revenue` and `units`, split by item columns if given.
+    """Each invoice that has lines, with the totals of those lines, split by item columns if given.
 
     Most reports start here. The lines are totalled before the join, so the largest table is
     never shuffled whole, an invoice with a huge number of lines is one row like any other, and
     counting orders needs no distinct count.
     """
     totals = tables.invoice_items.groupBy("invoice_no", *by).agg(
-        money_sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units")
+        money_sum(line_revenue()).alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.sum("unit_price").alias("summed_prices"),
+        F.count("*").alias("lines"),
     )
     return totals.join(tables.invoices, "invoice_no")
 
@@ -45,3 +54,8 @@ def day_after_last_invoice(invoices: DataFrame) -> date:
     if last is None:
         raise ValueError("There are no invoices to take a snapshot date from")
     return last + timedelta(days=1)
+
+
+def trading_years(invoices: DataFrame) -> list[int]:
+    """The calendar years that have invoices."""
+    return sorted(year for (year,) in invoices.select(F.year("invoice_date")).distinct().collect())

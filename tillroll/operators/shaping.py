@@ -28,11 +28,23 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, behind a step that later filters cannot be pushed through. There is no shuffle.
+
+    Catalyst would copy a costly parse into every condition that uses its result. That repeats the
+    work and makes the generated method too large for the JVM to compile.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle the rows over all cores ahead of work that is costly per row.
 
     Adaptive execution sizes tasks by bytes and would otherwise give such work to too few.
     """
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *keys)

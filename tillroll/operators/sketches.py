@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_of, week_of
-from tillroll.operators.sales import sales_lines
+from tillroll.operators.sales import invoices_with_country, sales_lines
 from tillroll.sources.tables import Tables
 
 # Lines that a task buffers before it folds them into its counters.
@@ -23,7 +23,8 @@ def approx_active_customers(tables: Tables, log_registers: int = 14) -> DataFram
     union of such parts. The standard error is about 1.04 / sqrt(2 ** log_registers).
     """
     parts = (
-        tables.invoices.join(tables.customers.dropna(), "customer_id")
+        invoices_with_country(tables)
+        .where(F.col("country").isNotNull())
         .groupBy("country", week_of("invoice_date").alias("week"), month_of("invoice_date").alias("month"))
         .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", log_registers).alias("buyers"))
     )

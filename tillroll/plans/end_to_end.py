@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,7 @@ from tillroll.models.boosting import Boosting
 from tillroll.models.churn import CHURN_BOOSTING
 from tillroll.models.forecast import FORECAST_BOOSTING
 from tillroll.operators.audit import integrity_audit
-from tillroll.operators.sales import day_after_last_invoice
+from tillroll.operators.sales import day_after_last_invoice, trading_years
 from tillroll.plans import churn, features, forecasting, reports, segmentation
 from tillroll.plans.loading import load_lines
 from tillroll.plans.outputs import Outputs
@@ -44,34 +44,55 @@ class RunSettings:
     forecast_boosting: Boosting = FORECAST_BOOSTING
 
 
-Wave = dict[str, Callable[[], object]]
-
-
-def analysis_stages(tables: Tables, outputs: Outputs, settings: RunSettings) -> list[Wave]:
-    """The stages after the load, in waves. A stage reads only what earlier waves have written."""
-    snapshot, home = settings.snapshot or day_after_last_invoice(tables.invoices), settings.home_country
-    years = range(snapshot.year - 2, snapshot.year + 1)
-    return [
-        {
-            "business_reports": lambda: reports.business_pack(tables, outputs, snapshot),
-            "exploration_reports": lambda: reports.exploration_pack(tables, outputs, snapshot, years, home),
-            "customer_features": lambda: features.export_customer_features(
-                tables, outputs, snapshot, settings.churn_days
-            ),
-            "weekly_features": lambda: features.export_weekly_features(tables, outputs),
-        },
-        {
-            "churn_model": lambda: churn.train_churn(outputs, settings.churn_boosting),
-            "forecast_models": lambda: forecasting.backtest_forecasters(
-                outputs.read_export("weekly_features"), outputs, boosting=settings.forecast_boosting
-            ),
-            "segmentation": lambda: segmentation.segment_customers(outputs),
-        },
-        {
-            "dashboard": lambda: reports.dashboard_pack(tables, outputs, home),
-            "scoring": lambda: churn.score_customers(outputs.read_export("customer_features"), outputs),
-        },
-    ]
+@dataclass(frozen=True)
+class Run:
+    """The stages after the load. Each publishes its output and returns its main result."""
+
+    tables: Tables
+    outputs: Outputs
+    settings: RunSettings
+
+    @cached_property
+    def snapshot(self) -> date:
+        return self.settings.snapshot or day_after_last_invoice(self.tables.invoices)
+
+    def business_reports(self) -> DataFrame:
+        return reports.business_pack(self.tables, self.outputs, self.snapshot)
+
+    def exploration_reports(self) -> DataFrame:
+        years = trading_years(self.tables.invoices) or [self.snapshot.year]
+        return reports.exploration_pack(self.tables, self.outputs, self.snapshot, years, self.settings.home_country)
+
+    def customer_features(self) -> DataFrame:
+        return features.export_customer_features(self.tables, self.outputs, self.snapshot, self.settings.churn_days)
+
+    def weekly_features(self) -> DataFrame:
+        return features.export_weekly_features(self.tables, self.outputs)
+
+    def churn_model(self) -> DataFrame:
+        return churn.train_churn(self.outputs, self.settings.churn_boosting)
+
+    def forecast_models(self) -> DataFrame:
+        series = self.outputs.read_export("weekly_features")
+        return forecasting.backtest_forecasters(series, self.outputs, boosting=self.settings.forecast_boosting)
+
+    def segments(self) -> DataFrame:
+        return segmentation.segment_customers(self.outputs)
+
+    def dashboard(self) -> DataFrame:
+        return reports.dashboard_pack(self.tables, self.outputs, self.settings.home_country)
+
+    def scoring(self) -> DataFrame:
+        return churn.score_customers(self.outputs.read_export("customer_features"), self.outputs)
+
+
+# A stage reads only the tables and what the stages of earlier waves have written.
+WAVES = (
+    ("business_reports", "exploration_reports", "customer_features", "weekly_features"),
+    ("churn_model", "forecast_models", "segments"),
+    ("dashboard", "scoring"),
+)
+STAGES = {name: getattr(Run, name) for wave in WAVES for name in wave}
 
 
 def load_and_verify(raw: DataFrame, order: Sequence[str], outputs: Outputs, date_pattern: str | None = None) -> DataFrame:
@@ -93,8 +114,9 @@ def run_all(raw: DataFrame, order: Sequence[str], outputs: Outputs, settings: Ru
     spark = outputs.spark
     _claim(outputs, {"settings": repr(settings), "input": files.digest(raw.inputFiles())})
     _run_once(outputs, "load", partial(load_and_verify, raw, order, outputs, settings.date_pattern))
-    for wave in analysis_stages(outputs.warehouse.tables(), outputs, settings):
-        concurrently(spark, [partial(_run_once, outputs, name, stage) for name, stage in wave.items()])
+    run = Run(outputs.warehouse.tables(), outputs, settings)
+    for wave in WAVES:
+        concurrently(spark, [partial(_run_once, outputs, name, partial(STAGES[name], run)) for name in wave])
 
     clustered = outputs.read_export("clustered_customers").select(
         "customer_id", "recency", "frequency", "monetary", "rfm_score", "segment", "churned", "cluster_name"

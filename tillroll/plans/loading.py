@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_revenue, money_sum
 from tillroll.operators import cleaning
 from tillroll.operators.audit import load_summary
-from tillroll.operators.normalize import new_rows, unseen
+from tillroll.operators.normalize import new_rows, without_resent_lines
 from tillroll.operators.shaping import side_by_side, union_all
 from tillroll.plans.outputs import Outputs
 from tillroll.sources.scratch import stage
@@ -80,6 +80,6 @@ def load_lines(raw: DataFrame, order: Sequence[str], outputs: Outputs, date_patt
     before = warehouse.tables()
     incoming = cleaning.storable_lines(clean)
     if not before.invoices.isEmpty():
-        incoming = stage(unseen(incoming, before.invoices))
+        incoming = stage(without_resent_lines(incoming, before.invoices, order))
     added = warehouse.append(new_rows(incoming, before, order))
     return Load(inspected, before, added, warehouse.tables())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.models.segmentation import AXES, SegmentModel, cluster_centroids
 from tillroll.models.silhouette import mean_silhouette
 from tillroll.operators.customer_reports import segment_profile
+from tillroll.operators.shaping import small_table
 from tillroll.plans.outputs import Outputs
 from tillroll.sources.scratch import materialize
 
@@ -36,4 +37,6 @@ def segment_customers(outputs: Outputs, starts: int = 10) -> DataFrame:
 def compare_with_rules(clustered: DataFrame) -> DataFrame:
     """The mean silhouette of the learned `clusters` and of the segments that the `rules` give."""
     schemes = [F.col("cluster").cast("string").alias("clusters"), F.col("segment").alias("rules")]
-    return mean_silhouette(clustered.unpivot(list(AXES), schemes, "scheme", "group"), "scheme", "group", AXES)
+    measured = mean_silhouette(clustered.unpivot(list(AXES), schemes, "scheme", "group"), "scheme", "group", AXES)
+    both = small_table(clustered.sparkSession, [("clusters",), ("rules",)], "scheme string")
+    return both.join(measured, "scheme", "left").fillna(0, ["customers", "num_groups"])

@@ -11,6 +11,7 @@ from tillroll.plans.outputs import Outputs
 from tillroll.plans.rfm_refresh import RfmTable
 from tillroll.queries import loading
 from tillroll.queries.business import RFM_BASE_SQL, SALES_SQL
+from tillroll.schemas import LINE_ORDER
 from tillroll.settings import CHURN_DAYS, SNAPSHOT
 from tillroll.sources.scratch import materialize, workspace
 from tillroll.sources.tables import read_tables
@@ -21,7 +22,7 @@ def stored_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.orders_of_lines(loading.storable_lines(spark, data_dir), loading.LINE_ORDER)
+    return normalize.orders_of_lines(loading.storable_lines(spark, data_dir), LINE_ORDER)
 
 
 def _features_sql(sales: str, snapshot: str) -> str:
@@ -163,5 +164,5 @@ GROUP BY ALL
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers moved between rule segments over the last ninety days, and what they spent."""
-    orders = materialize(order_totals(read_tables(spark, data_dir)).drop("invoice_no", "units"))
+    orders = materialize(order_totals(read_tables(spark, data_dir)).select("invoice_date", "customer_id", "revenue"))
     return customer_reports.segment_migration(orders, SNAPSHOT - timedelta(days=CHURN_DAYS), SNAPSHOT)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.end_to_end import RunSettings, run_all
 from tillroll.plans.outputs import Outputs
-from tillroll.queries.loading import LINE_ORDER
+from tillroll.schemas import LINE_ORDER
 from tillroll.settings import SNAPSHOT
 from tillroll.sources.tables import read_table
 

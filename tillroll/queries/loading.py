@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning, normalize
 from tillroll.plans.loading import load_lines
 from tillroll.plans.outputs import Outputs
+from tillroll.schemas import LINE_ORDER
 from tillroll.sources import extracts
 from tillroll.sources.scratch import workspace
 from tillroll.sources.tables import read_table, read_tables
 
-LINE_ORDER = ("line_id",)
-
 
 def storable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.storable_lines(clean_transactions(spark, data_dir))

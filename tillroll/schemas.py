@@ -37,6 +37,9 @@ HEADER_ALIASES = {
     "invoicedate": "invoice_date",
 }
 
+# The column that puts raw transactions in extract order.
+LINE_ORDER = ("line_id",)
+
 INPUT_TABLES = STORED_TABLES | {
     "raw_transactions": (
         "line_id bigint, invoice string, stockcode string, description string, quantity string, "

@@ -25,15 +25,16 @@ _ENDS_IN_QUOTES = rf"\A(?:(?>{_FIELD}),)*+{_QUOTED}\z"
 HeaderReader = Callable[[Column], Column]
 
 
-def raw_fields(record: Column) -> Column:
-    """The record's fields as an array, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def fields_of(record: Column) -> Column:
+    """The record's values as an array. Most records have no quotes and are simply split."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _unquote(field: Column) -> Column:
+    """The field's value. Text after a closing quote is kept as it is."""
+    inside, after = (F.regexp_extract(field, r'(?s)"((?:[^"]++|"")*+)"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def records_of_texts(texts: DataFrame, read_header: HeaderReader) -> DataFrame:

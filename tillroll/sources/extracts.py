@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import lookup
 from tillroll.functions.parsing import null_if_missing, strip
+from tillroll.operators.shaping import evaluated_once
 from tillroll.schemas import EXTRACT_FIELDS, HEADER_ALIASES
 from tillroll.sources import files
-from tillroll.sources.csv_records import raw_fields, records_of_splits, records_of_texts, unquote
+from tillroll.sources.csv_records import fields_of, records_of_splits, records_of_texts
 
 ENCODING = "ISO-8859-1"
 
@@ -93,21 +94,15 @@ def _field_positions(header: Column) -> Column:
     """For each of `EXTRACT_FIELDS`, its index in a file with this header, or -1."""
 
     def field_name(title: Column) -> Column:
-        name = F.translate(F.lower(strip(unquote(title))), " ", "_")
+        name = F.translate(F.lower(strip(title)), " ", "_")
         return F.coalesce(lookup(name, HEADER_ALIASES), name)
 
-    names = F.transform(raw_fields(header), field_name)
+    names = F.transform(fields_of(header), field_name)
     wanted = F.lit(list(EXTRACT_FIELDS))
     return F.transform(wanted, lambda field: F.array_position(names, field).cast("int") - 1)
 
 
 def _named_fields(records: DataFrame) -> DataFrame:
-    # Exploding a single element keeps Catalyst from repeating the split in every later filter.
-    fields = F.explode(F.array(raw_fields(F.col("record")))).alias("fields")
-    picked = [F.get("fields", F.col("header")[i]).alias(name) for i, name in enumerate(EXTRACT_FIELDS)]
-    return (
-        records.select(*EXTRACT_ORDER, "header", fields)
-        .select(*EXTRACT_ORDER, *picked)
-        .withColumns({name: unquote(F.col(name)) for name in EXTRACT_FIELDS})
-        .withColumns({name: null_if_missing(F.col(name)) for name in EXTRACT_FIELDS})
-    )
+    values = {name: F.get("fields", F.col("header")[i]) for i, name in enumerate(EXTRACT_FIELDS)}
+    present = [null_if_missing(value).alias(name) for name, value in values.items()]
+    return evaluated_once(records.withColumn("fields", fields_of(F.col("record"))).select(*EXTRACT_ORDER, *present))

@@ -36,6 +36,18 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database":
+        """The database that the session's `spark.tillroll.jdbc.*` settings describe."""
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        if "url" not in options:
+            raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
+        return cls(spark, options.pop("url"), options)
+
     def write_tables(self, tables: Tables, batch_rows: int = BATCH_ROWS) -> None:
         """Create the four tables if absent and fill them, parents first.
 
@@ -93,28 +105,22 @@ class Database:
 
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that the `spark.tillroll.jdbc.*` settings describe.
+    """The database of the session's settings.
 
     A local session without them gets an empty in-memory Derby database, which lives inside the
     Spark process, opens no port and is gone after the block.
     """
-    options = {
-        name.removeprefix(SETTINGS_PREFIX): spark.conf.get(name)
-        for name in spark.conf.getAll
-        if name.startswith(SETTINGS_PREFIX)
-    }
-    if "url" in options:
-        yield Database(spark, options.pop("url"), options)
+    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not runs_in_one_process(spark):
+        yield Database.from_settings(spark)
         return
-    if not runs_in_one_process(spark):
-        raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
 
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:tillroll{uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        # Writers to one Derby table wait for each other, so a single one is the fastest.
+        yield Database(spark, url, connections=1)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -33,7 +33,7 @@ class CustomerRfm(StreamingJob):
         increments = amounts.withColumn("orders", F.lit(0)).unionByName(openings)
 
         def add(matched: DataFrame, batch_id: int) -> None:
-            self._table.upsert(customer_totals(matched, order_count=F.col("orders")), batch_id)
+            self._table.upsert(customer_totals(matched, frequency=F.sum("orders")), batch_id)
 
         return self._start(increments.join(with_customer(invoices), "invoice_no").writeStream.foreachBatch(add))
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import cleaning
 from tillroll.operators.normalize import ITEM_COLUMNS, PARENT_COLUMNS, first_lines
-from tillroll.schemas import CLEAN_LINES, STORED_TABLES
+from tillroll.schemas import CLEAN_LINES, LINE_ORDER, STORED_TABLES
 from tillroll.session import concurrently
 from tillroll.sources.extracts import read_extract_folder, scanned_file_name
 from tillroll.sources.tables import Tables
@@ -15,8 +15,6 @@ from tillroll.streaming.inputs import watch_files
 from tillroll.streaming.job import StreamingJob
 from tillroll.streaming.sinks import AppendTable, UpsertTable
 
-_ORDER = ["line_id"]
-
 
 class TableLoader(StreamingJob):
     """Keeps the four tables loaded from raw lines. An item's id is its `line_id`.
@@ -29,7 +27,7 @@ class TableLoader(StreamingJob):
         return self._start(cleaning.clean_lines(raw).writeStream.foreachBatch(self._load))
 
     def tables(self) -> Tables:
-        parents = {name: self._parent(name).read().drop(*_ORDER) for name in PARENT_COLUMNS}
+        parents = {name: self._parent(name).read().drop(*LINE_ORDER) for name in PARENT_COLUMNS}
         return Tables.of(**parents, invoice_items=self._items.read())
 
     @property
@@ -42,12 +40,12 @@ class TableLoader(StreamingJob):
         return AppendTable(self.spark, f"{self.folder}/invoice_items", STORED_TABLES["invoice_items"])
 
     def _parent(self, name: str) -> UpsertTable:
-        earliest = partial(first_lines, table=name, order=_ORDER)
+        earliest = partial(first_lines, table=name, order=LINE_ORDER)
         return UpsertTable(self.spark, f"{self.folder}/{name}", f"{STORED_TABLES[name]}, line_id bigint", earliest)
 
     def _load(self, clean: DataFrame, batch_id: int) -> None:
         lines = cleaning.storable_lines(clean.persist())
-        writes = [partial(self._parent(name).upsert, first_lines(lines, name, _ORDER), batch_id) for name in PARENT_COLUMNS]
+        writes = [partial(self._parent(name).upsert, first_lines(lines, name, LINE_ORDER), batch_id) for name in PARENT_COLUMNS]
         writes.append(partial(self.quarantine.append, cleaning.schema_violations(clean), batch_id))
         try:
             concurrently(clean.sparkSession, writes)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import month_label, month_of, week_of
 from tillroll.functions.money import line_revenue, money_sum
 from tillroll.operators.cleaning import clean_lines, storable_lines
+from tillroll.operators.sales import invoices_with_country
 from tillroll.operators.shaping import union_all
 from tillroll.schemas import MONEY
 from tillroll.sources.scratch import stage
@@ -55,7 +56,7 @@ class CountryRevenue(StreamingJob):
 
     def start(self, items: DataFrame, stored: Tables) -> StreamingQuery:
         """Invoices and customers are read as they are now. An unknown country is a group of its own."""
-        headers = stored.invoices.join(stored.customers, "customer_id", "left")
+        headers = invoices_with_country(stored, "left")
         places = stage(headers.select("invoice_no", month_of("invoice_date").alias("month"), "country"))
         amounts = {
             "line_items": F.lit(1).cast("bigint"),
