@@ -4,14 +4,21 @@ import csv
 import io
 import math
 from collections.abc import Iterable
+from dataclasses import replace
 
 import duckdb
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tillroll.models.churn import CHURN_BOOSTING
+from tillroll.models.forecast import FORECAST_BOOSTING
 from tillroll.schemas import EXTRACT_FIELDS, INPUT_TABLES
 
+# Enough trees for every property except accuracy, which is tested with the full ensembles.
+FEW_CHURN_TREES = replace(CHURN_BOOSTING, trees=5)
+FEW_FORECAST_TREES = replace(FORECAST_BOOSTING, trees=5)
+
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()

@@ -1,6 +1,5 @@
 """The churn models, against brute-force versions and on held-out customers."""
 
-from dataclasses import replace
 from datetime import date
 from itertools import combinations
 from math import comb
@@ -10,10 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, pairwise_auc, sql_frame
+from tests.support import FEW_CHURN_TREES, assert_same_rows, pairwise_auc, sql_frame
 from tillroll.models import shapley
 from tillroll.models.boosting import saved_nodes
-from tillroll.models.churn import CHURN_BOOSTING, FEATURES, ChurnModel, LogisticBaseline, cross_validate, forward_backtest
+from tillroll.models.churn import FEATURES, ChurnModel, LogisticBaseline, cross_validate, forward_backtest
 from tillroll.operators.rfm import customer_features
 from tillroll.operators.sales import known_before
 from tillroll.operators.sampling import TRAIN, in_split, stratified_split
@@ -26,9 +25,6 @@ from tillroll.settings import SNAPSHOT
 from tillroll.sources.publishing import current_version
 from tillroll.sources.tables import read_table, read_tables
 
-# Enough trees for every property except accuracy, which is tested with the full ensemble.
-FEW_TREES = replace(CHURN_BOOSTING, trees=5)
-
 
 @pytest.fixture(scope="module")
 def features(medium_shop) -> pd.DataFrame:
@@ -39,7 +35,7 @@ def features(medium_shop) -> pd.DataFrame:
 def trained(spark, medium_shop, tmp_path_factory) -> Outputs:
     outputs = Outputs(spark, str(tmp_path_factory.mktemp("churn")))
     outputs.export("customer_features", customer_features(read_tables(spark, medium_shop), SNAPSHOT))
-    train_churn(outputs, FEW_TREES)
+    train_churn(outputs, FEW_CHURN_TREES)
     return outputs
 
 
@@ -89,8 +85,10 @@ def test_training_reports_describe_the_hold_out(trained):
 
     likelihood = tested.boosted_probability.where(tested.churned == 1, 1 - tested.boosted_probability)
     curve = report("learning_curve").set_index("trees").log_loss
-    assert len(curve) == FEW_TREES.trees and curve[FEW_TREES.trees] == pytest.approx(-np.log(likelihood).mean())
-    assert report("confusion_counts").customers.sum() == report("probability_histogram").customers.sum() == 2 * len(tested)
+    assert len(curve) == FEW_CHURN_TREES.trees
+    assert curve[FEW_CHURN_TREES.trees] == pytest.approx(-np.log(likelihood).mean())
+    for counts in ("confusion_counts", "probability_histogram"):
+        assert report(counts).customers.sum() == 2 * len(tested)
     assert len(report("class_metrics")) == len(report("shapley_importance")) == 8
     assert report("roc_points").tpr.max() == 1
 
@@ -103,7 +101,7 @@ def test_refit_on_another_layout_equals_the_saved_model(spark, configure, traine
     configure({"spark.sql.shuffle.partitions": "5"})
     customers = trained.read_export("customer_features").repartition(7)
     saved = ChurnModel.load(spark, trained.model_folder(MODEL))
-    refitted = ChurnModel.fit(in_split(stratified_split(customers), TRAIN), FEW_TREES)
+    refitted = ChurnModel.fit(in_split(stratified_split(customers), TRAIN), FEW_CHURN_TREES)
     expected = trained.read_report("churn", "training_scores").select("customer_id", "boosted_probability")
     for model in (saved, refitted):
         assert_same_rows(model.score(customers).select("customer_id", "churn_probability"), expected)
@@ -149,8 +147,8 @@ def test_requests_are_validated_on_inclusive_ranges(spark, awkward_shop, trained
 
 def test_forward_backtest_never_sees_the_period_that_it_predicts(spark, awkward_shop):
     tables = read_tables(spark, awkward_shop)
-    scored = forward_backtest(tables, SNAPSHOT, FEW_TREES)
-    blind = forward_backtest(known_before(tables, date(2011, 9, 11)), SNAPSHOT, FEW_TREES)
+    scored = forward_backtest(tables, SNAPSHOT, FEW_CHURN_TREES)
+    blind = forward_backtest(known_before(tables, date(2011, 9, 11)), SNAPSHOT, FEW_CHURN_TREES)
     assert_same_rows(scored.drop("churned"), blind.drop("churned"))
     expected = f"""
         SELECT customer_id, frequency, monetary, (NOT EXISTS (
@@ -165,10 +163,10 @@ def test_one_class_gives_null_weights_and_areas(spark, trained, tmp_path):
     customers = trained.read_export("customer_features").where("churned = 1").orderBy("customer_id").limit(3)
     assert {row.weight for row in LogisticBaseline.fit(customers).terms(spark).collect()} == {None}
     assert_same_rows(
-        cross_validate(customers, FEW_TREES).select("fold", "test_rows", "auc", "mean_auc"),
+        cross_validate(customers, FEW_CHURN_TREES).select("fold", "test_rows", "auc", "mean_auc"),
         [(fold, size, None, None) for fold, size in enumerate([1, 1, 0, 1, 0], start=1)],
     )
-    ChurnModel.fit(customers, FEW_TREES).save(spark, str(tmp_path))
+    ChurnModel.fit(customers, FEW_CHURN_TREES).save(spark, str(tmp_path))
     assert {row.contribution for row in shapley.explain(customers, str(tmp_path)).collect()} == {0.0}
 
 

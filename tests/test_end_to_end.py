@@ -3,9 +3,7 @@
 import pytest
 
 from tests import shops
-from tests.support import assert_matches_sql, assert_same_rows, pairwise_auc
-from tests.test_churn import FEW_TREES as FEW_CHURN_TREES
-from tests.test_forecasts import FEW_TREES as FEW_FORECAST_TREES
+from tests.support import FEW_CHURN_TREES, FEW_FORECAST_TREES, assert_matches_sql, assert_same_rows, pairwise_auc
 from tillroll.cli import main
 from tillroll.plans.end_to_end import STAGES, RunSettings, run_all
 from tillroll.plans.outputs import Outputs

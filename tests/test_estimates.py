@@ -45,8 +45,8 @@ def test_top_products(spark, request, configure, shop, counters):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     data_dir = request.getfixturevalue(shop)
     listed = sketches.approx_top_products(read_tables(spark, data_dir), counters=counters).orderBy("rank").toPandas()
-    exact = sql_frame(data_dir, f"SELECT month, stock_code, sum(quantity) units FROM ({SALES_SQL}) WHERE quantity > 0 GROUP BY ALL")
-    for month, sold in exact.groupby("month"):
+    exact = f"SELECT month, stock_code, sum(quantity) AS units FROM ({SALES_SQL}) WHERE quantity > 0 GROUP BY ALL"
+    for month, sold in sql_frame(data_dir, exact).groupby("month"):
         units, best = sold.set_index("stock_code").units, listed[listed.month == month].set_index("stock_code")
         error = units.sum() / (counters + 1)
         assert best["rank"].tolist() == list(range(1, min(10, len(units)) + 1))
@@ -58,7 +58,8 @@ def test_top_products(spark, request, configure, shop, counters):
 def test_counters_stay_bounded_over_many_folds(monkeypatch):
     monkeypatch.setattr(sketches, "_BUFFERED_LINES", 100)
     draw = np.random.default_rng(1)
-    lines = pd.DataFrame({"month": 1, "stock_code": draw.zipf(1.3, 5_050).astype(str), "units": draw.integers(1, 9, 5_050)})
+    codes = draw.zipf(1.3, 5_050).astype(str)
+    lines = pd.DataFrame({"month": 1, "stock_code": codes, "units": draw.integers(1, 9, len(codes))})
     batches = pa.Table.from_pandas(lines).to_batches(max_chunksize=50)
     summary = pa.Table.from_batches(sketches._summarise(iter(batches), counters=20)).to_pandas()
     shortfall = lines.groupby("stock_code").units.sum().sub(summary.groupby("stock_code").units.sum(), fill_value=0)

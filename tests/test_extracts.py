@@ -89,7 +89,8 @@ def test_load_summary_of_the_archive(spark, request, tmp_path, shop):
 def test_streamed_funnel_of_the_archive(spark, request, tmp_path, shop):
     data_dir = request.getfixturevalue(shop)
     records = archived_records(data_dir)
-    outcomes = duck(as_raw_shop(tmp_path, records)).execute(f"SELECT line_id, outcome FROM ({loading.INSPECTED_LINES_SQL})")
+    statement = f"SELECT line_id, outcome FROM ({loading.INSPECTED_LINES_SQL})"
+    outcomes = duck(as_raw_shop(tmp_path, records)).execute(statement)
     counts = Counter((records[line_id][0], outcome) for line_id, outcome in outcomes.fetchall())
     expected = [
         (name, size, *[counts[name, outcome] for outcome in (*DROP_REASONS, "clean")])

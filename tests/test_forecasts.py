@@ -1,6 +1,5 @@
 """The forecasters, against a slow optimiser, planted signals and held-out weeks."""
 
-from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -9,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, sql_frame
+from tests.support import FEW_FORECAST_TREES, assert_same_rows, sql_frame
 from tillroll.models import forecast
 from tillroll.models.seasonal import fit_seasonal, seasonal_forecast
 from tillroll.operators import weekly
@@ -20,8 +19,6 @@ from tillroll.queries import forecasts
 from tillroll.sources.publishing import read_published
 from tillroll.sources.tables import read_tables
 
-# Enough trees for every property except accuracy, which is tested with the full ensemble.
-FEW_TREES = replace(forecast.FORECAST_BOOSTING, trees=5)
 FIRST_MONDAY = date(2009, 11, 30)
 
 
@@ -139,13 +136,14 @@ def test_country_backtest_picks_the_lower_error(spark, awkward_shop):
 
 def test_saved_models_predict_the_same_and_never_see_the_hold_out(spark, small_shop, outputs):
     series = weekly.with_holdout(weekly.weekly_features(read_tables(spark, small_shop)))
-    honest = backtest_forecasters(series.drop("split"), outputs, boosting=FEW_TREES)
+    honest = backtest_forecasters(series.drop("split"), outputs, boosting=FEW_FORECAST_TREES)
     seasonal = read_published(spark, outputs.model_folder(SEASONAL_MODEL))
     boosted = forecast.load_boosted(spark, outputs.model_folder(BOOSTED_MODEL))
     assert_same_rows(forecast.backtest(weekly.backtest_rows(series), seasonal, boosted), honest)
 
     altered = series.withColumn("revenue", F.expr("if(split = 'test', revenue * 9, revenue)")).drop("split")
-    assert_same_rows(backtest_forecasters(altered, outputs, boosting=FEW_TREES).drop("revenue"), honest.drop("revenue"))
+    refitted = backtest_forecasters(altered, outputs, boosting=FEW_FORECAST_TREES)
+    assert_same_rows(refitted.drop("revenue"), honest.drop("revenue"))
 
 
 def test_errors_and_ties(spark):

@@ -101,11 +101,11 @@ def test_audit_counts_repeated_keys(spark, small_shop):
 
 
 def test_extracts_with_other_headers_and_date_patterns(spark):
-    line = {"Invoice": "1", "StockCode": "A", "Description": "　MUG ", "Quantity": "1", "Price": "2"}
-    line |= {" Customer ID": "7.9999999", "Country": "Malta"}
+    line = {"Invoice": "1", "StockCode": "A", "Description": "\N{IDEOGRAPHIC SPACE}MUG\N{EM SPACE}"}
+    line |= {"Quantity": "1", "Price": "2", " Customer ID": "7.9999999", "Country": "Malta"}
 
     def extract(date_title: str, moment: str):
-        return spark.range(1).select(*[F.lit(value).alias(name) for name, value in {date_title: moment, **line}.items()])
+        return spark.createDataFrame([(moment, *line.values())], [date_title, *line])
 
     raw = cleaning.union_extracts(extract("InvoiceDate", "12/1/2010 8:26"), extract("Invoice Date", "13/1/2010 8:26"))
     assert_same_rows(

@@ -47,7 +47,8 @@ def test_quintile_scores_match_pandas(spark, size):
     scored = with_rfm_scores(spark.createDataFrame(customers)).orderBy("customer_id").toPandas()
     assert scored.r_score.tolist() == (5 - pd.qcut(customers.recency, 5, labels=False)).tolist()
     for score, measure in (("f_score", "frequency"), ("m_score", "monetary")):
-        assert scored[score].tolist() == (1 + pd.qcut(customers[measure].rank(method="first"), 5, labels=False)).tolist()
+        ranks = customers[measure].rank(method="first")
+        assert scored[score].tolist() == (1 + pd.qcut(ranks, 5, labels=False)).tolist()
 
 
 def test_a_lone_customer_gets_scores(spark):

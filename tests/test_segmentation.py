@@ -63,7 +63,7 @@ def test_clusters_are_a_good_k_means_solution(customers):
 
 def test_tiers_are_named_by_the_rank_of_their_centres(spark, medium_shop, customers):
     members = customers.groupby(["cluster_name", "cluster"])
-    typical = np.expm1(np.log1p(customers[["frequency", "monetary"]]).groupby([customers.cluster_name, customers.cluster]).mean())
+    typical = members[["frequency", "monetary"]].agg(lambda values: np.expm1(np.log1p(values).mean()))
     centres = pd.DataFrame({"customers": members.size(), "recency": members.recency.mean()})
     centres = centres.join(typical.round({"frequency": 1, "monetary": 0}))
     centres["score"] = -centres.recency + 100 * centres.monetary / centres.monetary.max() + 5 * centres.frequency
@@ -81,8 +81,9 @@ def test_tier_summaries(spark, medium_shop, customers):
     long = segments.segment_rfm_means(spark, medium_shop).toPandas()
     wide = long.pivot(index="cluster_name", columns="metric", values="mean_value")
     np.testing.assert_allclose(wide[list(RFM)], means[list(RFM)], atol=0.0501)
+    shares = 100 * sizes / len(customers)
     cards = [
-        (rank, name, SCORECARD_ACTIONS[name], sizes[name], 100 * sizes[name] / len(customers), 100 * means.churned[name])
+        (rank, name, SCORECARD_ACTIONS[name], sizes[name], shares[name], 100 * means.churned[name])
         for rank, name in enumerate(TIERS, start=1)
     ]
     assert_same_rows(segments.segment_scorecard(spark, medium_shop), cards)
@@ -130,7 +131,8 @@ def test_two_against_four_clusters(spark, medium_shop, customers):
 
 def test_refined_rule_segments_follow_lloyd(spark, medium_shop, customers):
     points = customers[list(AXES)]
-    centres, iterations = lloyd(points.to_numpy(), points.groupby(customers.segment.map(STARTING_CLUSTERS)).mean().to_numpy())
+    starts = points.groupby(customers.segment.map(STARTING_CLUSTERS)).mean()
+    centres, iterations = lloyd(points.to_numpy(), starts.to_numpy())
     apart = distances(points, centres)
     expected = customers[["segment"]].assign(cluster=apart.argmin(axis=1), distance=apart.min(axis=1), n=iterations)
     assert_same_rows(segments.clusters_from_rule_segments(spark, medium_shop), expected.itertuples())
@@ -167,7 +169,9 @@ def test_fewer_distinct_customers_than_tiers(spark, tmp_path):
 
 
 def test_sample_is_fair_and_repeatable(spark):
-    many = spark.range(20_000).selectExpr("id AS customer_id", "1 AS recency", "-1D AS monetary", "'Lost' AS cluster_name")
+    many = spark.range(20_000).selectExpr(
+        "id AS customer_id", "1 AS recency", "-1D AS monetary", "'Lost' AS cluster_name"
+    )
     sample = customer_reports.segment_sample(many)
     assert_same_rows(customer_reports.segment_sample(many.repartition(7)), sample)
     drawn = sample.toPandas()

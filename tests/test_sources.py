@@ -7,13 +7,14 @@ from types import SimpleNamespace
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, assert_same_rows
 from tillroll.operators.analyst_sql import run_sql
 from tillroll.operators.sales import day_after_last_invoice
 from tillroll.plans.features import export_weekly_features
 from tillroll.plans.reports import business_pack
-from tillroll.queries import business
+from tillroll.queries import business, stored
 from tillroll.session import concurrently
 from tillroll.settings import SNAPSHOT
 from tillroll.sources import publishing, scratch
@@ -79,6 +80,17 @@ def test_every_value_survives_the_database(spark, awkward_shop):
             assert_same_rows(copy, tables[name])
 
 
+def test_rows_that_were_committed_twice_are_written_afresh(spark, awkward_shop, monkeypatch):
+    save = DataFrameWriter.save
+
+    def append_twice(writer, mode, **options):
+        for _ in range(2 if mode == "append" else 1):
+            save(writer, mode=mode, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", append_twice)
+    assert_matches_sql(stored.database_round_trip(spark, awkward_shop), awkward_shop, stored.TABLE_PROFILES_SQL)
+
+
 def test_connection_settings_come_from_the_session(spark, configure):
     with pytest.raises(ValueError, match="jdbc.url"):
         Database.from_settings(spark)

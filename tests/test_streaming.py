@@ -9,8 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import shops
-from tests.support import assert_matches_sql, assert_same_rows
-from tests.test_churn import FEW_TREES
+from tests.support import FEW_CHURN_TREES, assert_matches_sql, assert_same_rows
 from tillroll.models.churn import ChurnModel
 from tillroll.operators.normalize import transactions
 from tillroll.operators.rfm import customer_behaviour
@@ -129,7 +128,8 @@ def test_each_file_is_logged_once_however_old(spark, tmp_path, crash_then_resume
 
 def test_a_retry_is_not_answered_again(spark, tmp_path, awkward_shop, land, crash_then_resume):
     model_folder, job = str(tmp_path / "model"), RequestScorer(spark, str(tmp_path / "job"))
-    ChurnModel.fit(customer_behaviour(read_tables(spark, awkward_shop), SNAPSHOT), FEW_TREES).save(spark, model_folder)
+    customers = customer_behaviour(read_tables(spark, awkward_shop), SNAPSHOT)
+    ChurnModel.fit(customers, FEW_CHURN_TREES).save(spark, model_folder)
     job.start(land("churn_requests", AWKWARD["churn_requests"][:5]), model_folder).awaitTermination()
     crash_then_resume(job, land("churn_requests", AWKWARD["churn_requests"]), model_folder)
     assert_same_rows(job.read().select("request_id", "is_valid"), [(number, number <= 4) for number in range(1, 8)])
@@ -153,7 +153,7 @@ def test_a_hot_key_is_thinned_out_before_the_shuffle(spark):
 
 
 def test_replay_delivers_every_row_in_several_batches(spark, tmp_path):
-    sizes = []
-    writer = replay(spark.range(100, numPartitions=1)).writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    stream, sizes = replay(spark.range(100, numPartitions=1)), []
+    writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
     writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == 100

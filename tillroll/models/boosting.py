@@ -60,8 +60,6 @@ class BoostedTrees:
             minInstancesPerNode=boosting.min_leaf_rows,
             maxBins=boosting.bins,
             seed=boosting.seed,
-            # Every task carries the trees grown since the last checkpoint, so keep them few.
-            checkpointInterval=6,
         )
         return cls(tuple(features), learner.fit(training.rows) if training.size else None)
 

@@ -50,12 +50,13 @@ def explain(customers: DataFrame, model_folder: str) -> DataFrame:
     # MLlib's margin is half the log-odds.
     weights = [2 * weight for weight in trees.model.treeWeights] if trees.model else []
     tables = [_tabulate(nodes[tree], weight, len(trees.features)) for tree, weight in enumerate(weights)]
-    shared = spark.sparkContext.broadcast(tables)
+    # Plain tuples, because executors unpickle a broadcast without this package.
+    shared = spark.sparkContext.broadcast(list(map(tuple, tables)))
 
     @F.pandas_udf("array<double>")
     def contributions(values: pd.Series) -> pd.Series:
         points = np.stack(values.to_numpy())
-        return pd.Series(list(sum(_look_up(table, points) for table in shared.value)))
+        return pd.Series(list(sum(_look_up(_TreeTable(*table), points) for table in shared.value)))
 
     values = F.array(*[F.col(name).cast("double") for name in trees.features])
     explained = trees.predict(spread(customers, "customer_id"), "churn_probability").select(

@@ -13,19 +13,24 @@ from tillroll.sources.tables import Tables
 TRANSACTIONS_VIEW = "vw_transactions"
 
 
-def register_views(tables: Tables) -> None:
-    """Offer the four tables under their own names, and the flattened lines as `vw_transactions`."""
-    for name, rows in [*tables.items(), (TRANSACTIONS_VIEW, transactions(tables))]:
-        rows.createOrReplaceTempView(name)
+def register_transactions_view(tables: Tables) -> DataFrame:
+    """Offer the flattened lines as `vw_transactions`, and return them."""
+    lines = transactions(tables)
+    lines.createOrReplaceTempView(TRANSACTIONS_VIEW)
+    return lines
 
 
 def run_sql(tables: Tables, statement: str, values: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run a statement whose `:name` markers are bound to the values.
+    """Run a statement over the four tables and `vw_transactions`, binding its `:name` markers.
 
     Values are bound after parsing, so quotes in them cannot alter the statement. A datetime
     without a zone is bound without one, like the times in the tables.
     """
-    register_views(tables)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    # Planning the view samples the largest table, which other statements should not wait for.
+    if TRANSACTIONS_VIEW in statement.lower():
+        register_transactions_view(tables)
     bound = {
         name: local_time(value) if isinstance(value, datetime) and value.tzinfo is None else value
         for name, value in (values or {}).items()

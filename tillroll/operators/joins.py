@@ -31,12 +31,13 @@ def lookup_join(
 ) -> DataFrame:
     """`rows.join(table, key, how)` for an inner, left or anti join to a table with unique keys.
 
-    A table small enough to be broadcast is joined as it is. Otherwise the rows of hot keys are
-    spread by a hash of `row_id`, and the table's row for such a key is repeated for every piece.
-    The sample that finds hot keys affects only the balance, never the result. It is drawn from
-    `counted_in` if `rows` would be costly to compute twice.
+    If either side is small enough to be broadcast, they are joined as they are. Otherwise the rows
+    of hot keys are spread by a hash of `row_id`, and the table's row for such a key is repeated
+    for every piece. The sample that finds hot keys affects only the balance, never the result. It
+    is drawn from `counted_in` where `rows` would be costly to compute twice.
     """
-    hot = {} if _is_broadcast(table) else _hot_keys((counted_in or rows).select(key))
+    source = rows if counted_in is None else counted_in
+    hot = {} if _is_small(table) or _is_small(source) else _hot_keys(source.select(key))
     if not hot:
         return rows.join(table, key, how)
 
@@ -51,9 +52,9 @@ def _estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _is_broadcast(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+def _is_small(df: DataFrame) -> bool:
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
 def _hot_keys(keys: DataFrame) -> dict:

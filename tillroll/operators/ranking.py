@@ -27,7 +27,7 @@ class Numbered(NamedTuple):
 
 
 def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> Numbered:
-    """Number the rows from `start` without gaps. The order must not tie."""
+    """Number the rows from `start` without gaps. The order must not tie. The rows are read twice."""
     ranges = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import days_until, local_time, whole_days_between
 from tillroll.functions.labels import rule_segment
-from tillroll.functions.money import line_revenue, mean_in_cents, money_sum, round_half_even
+from tillroll.functions.money import mean_in_cents, money_sum, round_half_even
 from tillroll.operators.ranking import quantile_cuts
 from tillroll.operators.sales import known_before, order_totals, sales_lines, with_customer
 from tillroll.settings import CHURN_DAYS

@@ -35,6 +35,8 @@ def order_totals(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         F.sum("unit_price").alias("summed_prices"),
         F.count("*").alias("lines"),
     )
+    if by:
+        return lookup_join(totals, tables.invoices, "invoice_no", by, counted_in=tables.invoice_items)
     return totals.join(tables.invoices, "invoice_no")
 
 

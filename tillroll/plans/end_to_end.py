@@ -95,7 +95,9 @@ WAVES = (
 STAGES = {name: getattr(Run, name) for wave in WAVES for name in wave}
 
 
-def load_and_verify(raw: DataFrame, order: Sequence[str], outputs: Outputs, date_pattern: str | None = None) -> DataFrame:
+def load_and_verify(
+    raw: DataFrame, order: Sequence[str], outputs: Outputs, date_pattern: str | None = None
+) -> DataFrame:
     """Load the lines and publish a summary and an audit of the tables. Broken keys are an error."""
     load = load_lines(raw, order, outputs, date_pattern)
     written = outputs.report_all("load", {"summary": load.summary(), "integrity_audit": integrity_audit(load.after)})

@@ -12,7 +12,6 @@ from tillroll.models.seasonal import fit_seasonal, seasonal_forecast
 from tillroll.operators.sampling import TEST, TRAIN, in_split
 from tillroll.operators.weekly import SHOP, backtest_rows
 from tillroll.plans.outputs import Outputs
-from tillroll.session import concurrently
 from tillroll.settings import HORIZON
 from tillroll.sources.publishing import publish
 from tillroll.sources.scratch import materialize
@@ -39,13 +38,8 @@ def backtest_forecasters(
     """
     spark, topic = outputs.spark, named_for("forecast", by)
     rows = materialize(backtest_rows(series, by, horizon))
-    seasonal, boosted = concurrently(
-        spark,
-        [
-            lambda: publish(fit_seasonal(in_split(rows, TRAIN), by), outputs.model_folder(named_for(SEASONAL_MODEL, by))),
-            lambda: fit_and_save_boosted(rows, outputs, by, boosting),
-        ],
-    )
+    seasonal = publish(fit_seasonal(in_split(rows, TRAIN), by), outputs.model_folder(named_for(SEASONAL_MODEL, by)))
+    boosted = fit_and_save_boosted(rows, outputs, by, boosting)
     forecasts = outputs.report(topic, "backtest", forecast.backtest(rows, seasonal, boosted, by, horizon))
     outputs.report_all(
         topic,

@@ -7,7 +7,7 @@ from tillroll.plans.loading import load_lines
 from tillroll.plans.outputs import Outputs
 from tillroll.schemas import LINE_ORDER
 from tillroll.sources import extracts
-from tillroll.sources.scratch import workspace
+from tillroll.sources.scratch import materialize, workspace
 from tillroll.sources.tables import read_table, read_tables
 
 
@@ -145,7 +145,8 @@ FROM ({STORABLE_LINES_SQL})
 
 def build_invoice_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's lines in whole units and cents, numbered from 1 in extract order."""
-    return normalize.build_items(storable_lines(spark, data_dir), LINE_ORDER)
+    lines = storable_lines(spark, data_dir).select(*LINE_ORDER, *normalize.ITEM_COLUMNS)
+    return normalize.build_items(materialize(lines), LINE_ORDER)
 
 
 MERGE_NEW_EXTRACT_SQL = f"""

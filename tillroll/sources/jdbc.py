@@ -7,10 +7,9 @@ from string import digits
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType
 
-from tillroll.schemas import STORED_TABLES
 from tillroll.sources.scratch import runs_in_one_process
 from tillroll.sources.tables import Tables
 
@@ -18,6 +17,7 @@ from tillroll.sources.tables import Tables
 SETTINGS_PREFIX = "spark.tillroll.jdbc."
 
 BATCH_ROWS = 5_000
+_WRITE_ATTEMPTS = 3
 
 # Key columns are created as VARCHAR, which every database can compare and index.
 _TEXT_KEYS = ("invoice_no", "stock_code")
@@ -52,15 +52,14 @@ class Database:
         """Create the four tables if absent and fill them, parents first.
 
         Tables that already hold rows are refused before anything is written, because a second
-        run would repeat every key. Each task writes in one transaction, so the retry of a failed
-        task starts clean.
+        run would repeat every key.
         """
         for name, rows in tables.items():
-            self._append(rows.limit(0), name, batch_rows)
-            if not self._reader().option("dbtable", name).load().isEmpty():
+            self._writer(rows.limit(0), name, batch_rows).save(mode="append")
+            if self.row_count(name):
                 raise ValueError(f"Table {name} already holds rows")
         for name, rows in tables.items():
-            self._append(rows, name, batch_rows)
+            self._fill(rows, name, batch_rows)
 
     def read_tables(self) -> Tables:
         return Tables(self.read_table)
@@ -80,27 +79,37 @@ class Database:
         """The result of a statement that the database runs. It comes over one connection."""
         return self._reader().option("query", statement).load()
 
-    def row_counts(self) -> dict[str, int]:
-        """The size of each of the four tables, as the database counts it."""
-        counts = {name: self.read_query(f"SELECT COUNT(*) n FROM {name}") for name in STORED_TABLES}
-        return {name: count.first()[0] for name, count in counts.items()}
+    def row_count(self, name: str) -> int:
+        """A table's size, as the database counts it."""
+        return self.read_query(f"SELECT COUNT(*) n FROM {name}").first()[0]
 
     def quoted(self, column: str) -> str:
         """The column's name as a statement for this database must spell it."""
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
         return dialects.get(self.url).quoteIdentifier(column)
 
-    def _reader(self):
-        reader = self.spark.read.format("jdbc")
-        return reader.options(url=self.url, preferTimestampNTZ=True, fetchsize=BATCH_ROWS).options(
-            **self.options
-        )
+    def _fill(self, rows: DataFrame, name: str, batch_rows: int) -> None:
+        """Write the rows to an empty table exactly once.
 
-    def _append(self, rows: DataFrame, name: str, batch_rows: int) -> None:
-        writer = rows.write.options(batchsize=batch_rows, numPartitions=self.connections)
+        A task is one transaction, so a retry normally starts clean. But a task whose executor is
+        lost just after its commit runs again; the count shows that, and the table is refilled.
+        """
+        writer, expected = self._writer(rows, name, batch_rows), rows.count()
+        for attempt in range(_WRITE_ATTEMPTS):
+            writer.save(mode="overwrite" if attempt else "append", truncate=True)
+            if self.row_count(name) == expected:
+                return
+        raise RuntimeError(f"Table {name} does not hold the {expected} rows that were written to it")
+
+    def _reader(self) -> DataFrameReader:
+        defaults = {"preferTimestampNTZ": True, "fetchsize": BATCH_ROWS}
+        return self.spark.read.format("jdbc").options(url=self.url, **{**defaults, **self.options})
+
+    def _writer(self, rows: DataFrame, name: str, batch_rows: int) -> DataFrameWriter:
+        defaults = {"batchsize": batch_rows, "numPartitions": self.connections}
         if key_types := [f"{key} {_KEY_TYPE}" for key in _TEXT_KEYS if key in rows.columns]:
-            writer = writer.option("createTableColumnTypes", ", ".join(key_types))
-        writer.jdbc(self.url, name, "append", dict(self.options))
+            defaults["createTableColumnTypes"] = ", ".join(key_types)
+        return rows.write.format("jdbc").options(url=self.url, dbtable=name, **{**defaults, **self.options})
 
 
 @contextmanager

@@ -45,8 +45,9 @@ class TableLoader(StreamingJob):
 
     def _load(self, clean: DataFrame, batch_id: int) -> None:
         lines = cleaning.storable_lines(clean.persist())
-        writes = [partial(self._parent(name).upsert, first_lines(lines, name, LINE_ORDER), batch_id) for name in PARENT_COLUMNS]
-        writes.append(partial(self.quarantine.append, cleaning.schema_violations(clean), batch_id))
+        writes = [partial(self.quarantine.append, cleaning.schema_violations(clean), batch_id)]
+        for name in PARENT_COLUMNS:
+            writes.append(partial(self._parent(name).upsert, first_lines(lines, name, LINE_ORDER), batch_id))
         try:
             concurrently(clean.sparkSession, writes)
             self._items.append(lines.selectExpr("line_id AS id", *ITEM_COLUMNS), batch_id)
