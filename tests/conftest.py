@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests import shops
 from tillroll.plans.outputs import Outputs
-from tillroll.session import build_session
+from tillroll.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -52,16 +53,5 @@ def outputs(spark, tmp_path) -> Outputs:
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.getAll.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))

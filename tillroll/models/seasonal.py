@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.shaping import spread
+from tillroll.operators.sizing import spread
 from tillroll.settings import HORIZON
 
 # A shorter series cannot tell season from trend and is forecast by its mean.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.models.boosting import BoostedTrees, saved_nodes
-from tillroll.operators.shaping import spread
+from tillroll.operators.sizing import spread
 from tillroll.sources.publishing import current_version
 
 

@@ -14,13 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.shaping import spread
+from tillroll.operators.shaping import small_table
 from tillroll.sources.scratch import materialize
 
 # Cells are finest at a group's median and widen outwards. No point lies more than `_MAX_UNITS`
 # from the median, which limits a group to 45 cells along each axis.
 _CELLS_PER_UNIT = 8
 _MAX_UNITS = 1_000
+MAX_GROUPS = 100
 
 # Distances that a task holds at a time.
 _BLOCK = 100_000
@@ -29,14 +30,15 @@ _BLOCK = 100_000
 def mean_silhouette(points: DataFrame, scheme: str, group: str, axes: Sequence[str]) -> DataFrame:
     """Per `scheme`, a way of grouping the points: `customers`, `num_groups` and `silhouette`.
 
-    The silhouette is null with fewer than two groups. Meant for the few groups of a segmentation:
-    what is collected and broadcast is bounded by each group's grid, however many points it has.
+    The silhouette is null with fewer than two groups. More than `MAX_GROUPS` in all are refused, so
+    the cells that are collected and broadcast are bounded however many points there are.
     """
     cells = materialize(_condense(points, [scheme, group], axes))
     schemes = defaultdict(dict)
     for name, label, rows in cells.groupBy(scheme, group).agg(F.collect_list("cell")).collect():
         schemes[name][label] = np.array(rows)
-    shared = points.sparkSession.sparkContext.broadcast(dict(schemes))
+    context = points.sparkSession.sparkContext
+    shared = context.broadcast(dict(schemes))
 
     @F.pandas_udf("double")
     def silhouettes(batch: pd.DataFrame) -> pd.Series:
@@ -47,7 +49,7 @@ def mean_silhouette(points: DataFrame, scheme: str, group: str, axes: Sequence[s
 
     members, groups = F.col("cell")[0], F.size(F.collect_set(group))
     return (
-        spread(cells)
+        cells.repartition(context.defaultParallelism)
         .withColumn("score", silhouettes(F.struct(scheme, group, "cell")))
         .groupBy(scheme)
         .agg(
@@ -69,6 +71,9 @@ def _condense(points: DataFrame, keys: list[str], axes: Sequence[str]) -> DataFr
     grids = points.groupBy(*keys).agg(
         F.array(*[at[3] for at in quantiles]).alias("origin"), F.greatest(*widths, F.lit(1e-12)).alias("unit")
     )
+    if len(known := grids.take(MAX_GROUPS + 1)) > MAX_GROUPS:
+        raise ValueError(f"The silhouette is meant for segmentations, with at most {MAX_GROUPS} groups")
+    grids = small_table(points.sparkSession, known, grids.schema.toNullable().toDDL())
 
     def step(i: int, axis: str) -> Column:
         units = (F.col(axis) - F.col("origin")[i]) / F.col("unit")

@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.shaping import shuffle_partitions
+from tillroll.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # Keys are counted in a sample of about this size. No key with a smaller share counts as hot.
 _SAMPLE_BYTES = 2**20
@@ -37,7 +37,7 @@ def lookup_join(
     is drawn from `counted_in` where `rows` would be costly to compute twice.
     """
     source = rows if counted_in is None else counted_in
-    hot = {} if _is_small(table) or _is_small(source) else _hot_keys(source.select(key))
+    hot = {} if fits_broadcast(table) or fits_broadcast(source) else _hot_keys(source.select(key))
     if not hot:
         return rows.join(table, key, how)
 
@@ -48,19 +48,10 @@ def lookup_join(
     return salted.join(repeated, [key, "_piece"], how).drop("_piece")
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def _is_small(df: DataFrame) -> bool:
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
-
-
 def _hot_keys(keys: DataFrame) -> dict:
     """The share of each key that is larger than a piece. There are at most 1 / `_MIN_HOT_SHARE`."""
     piece = 1 / (shuffle_partitions(keys.sparkSession) * _PIECES_PER_PARTITION)
-    sample = keys.sample(min(1.0, _SAMPLE_BYTES / (_estimated_bytes(keys) + 1)), seed=0)
+    sample = keys.sample(min(1.0, _SAMPLE_BYTES / (estimated_bytes(keys) + 1)), seed=0)
     counts = sample.groupBy(*keys.columns).count()
     shares = counts.select(*keys.columns, (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
     return dict(shares.where(F.col("share") > max(piece, _MIN_HOT_SHARE)).collect())

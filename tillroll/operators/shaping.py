@@ -35,16 +35,3 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     work and makes the generated method too large for the JVM to compile.
     """
     return df.select(F.inline(F.array(F.struct("*"))))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle the rows over all cores ahead of work that is costly per row.
-
-    Adaptive execution sizes tasks by bytes and would otherwise give such work to too few.
-    """
-    spark = df.sparkSession
-    return df.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *keys)

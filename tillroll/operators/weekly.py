@@ -53,8 +53,10 @@ def weekly_sales(tables: Tables, by: Sequence[str] = SHOP) -> DataFrame:
     )
 
 
-def with_forecast_features(weeks: DataFrame, by: Sequence[str] = SHOP) -> DataFrame:
-    """Add `FORECAST_FEATURES`. None of them looks at the row's own revenue.
+def with_forecast_features(
+    weeks: DataFrame, by: Sequence[str] = SHOP, lags: Sequence[int] = LAGS, means: Sequence[int] = TRAILING_MEANS
+) -> DataFrame:
+    """Add lags, trailing means and calendar fields. None of them looks at the row's own revenue.
 
     A trailing mean is exact, half-up to cents, and null until enough earlier rows exist.
     `week_num` is the ISO week but `year` the calendar year.
@@ -67,8 +69,8 @@ def with_forecast_features(weeks: DataFrame, by: Sequence[str] = SHOP) -> DataFr
 
     earlier = F.sum("revenue").over(history.rowsBetween(Window.unboundedPreceding, -1))
     features = {
-        **{f"revenue_lag_{rows}w": F.lag("revenue", rows).over(history) for rows in LAGS},
-        **{f"revenue_roll{rows}": trailing_mean(rows) for rows in TRAILING_MEANS},
+        **{f"revenue_lag_{rows}w": F.lag("revenue", rows).over(history) for rows in lags},
+        **{f"revenue_roll{rows}": trailing_mean(rows) for rows in means},
         "week_num": F.weekofyear("week_start"),
         "year": F.year("week_start"),
     }

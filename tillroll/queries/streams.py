@@ -1,10 +1,12 @@
 """Backfills of the streaming jobs: stored rows go through a job in batches, and its table is returned."""
 
 from math import ceil
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.normalize import transactions
+from tillroll.operators.sizing import task_count
 from tillroll.queries import loading
 from tillroll.queries.business import SALES_SQL
 from tillroll.queries.churn import saved_model_folder
@@ -14,9 +16,21 @@ from tillroll.sources.scratch import workspace
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.streaming.customers import ChurnAlerts, CustomerRfm, RequestScorer
 from tillroll.streaming.inputs import BACKFILL_BATCHES, replay
+from tillroll.streaming.job import StreamingJob
 from tillroll.streaming.loading import ExtractMonitor, TableLoader
 from tillroll.streaming.sales import CountryRevenue, WeeklySales
 
+Job = TypeVar("Job", bound=StreamingJob)
+
+
+def _backfill(job_type: type[Job], *tables: DataFrame, **static) -> Job:
+    """A new job on scratch storage, once it has worked through the tables as streams."""
+    spark = tables[0].sparkSession
+    job = job_type(spark, workspace(spark, "stream"), state_partitions=max(map(task_count, tables)))
+    job.start(*map(replay, tables), **static).awaitTermination()
+    return job
+
+
 LOADED_TRANSACTIONS_SQL = f"""
 SELECT line_id AS id, invoice_no, invoice_date, customer_id, country, stock_code, description, quantity,
     unit_price, (quantity::DECIMAL(20) * unit_price)::DECIMAL(21, 2) AS revenue
@@ -29,9 +43,7 @@ JOIN ({loading.BUILD_PRODUCTS_SQL}) USING (stock_code)
 
 def stream_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw lines into four empty tables, and flatten those."""
-    job = TableLoader(spark, workspace(spark, "stream"))
-    job.start(replay(read_table(spark, data_dir, "raw_transactions"))).awaitTermination()
-    return transactions(job.tables())
+    return transactions(_backfill(TableLoader, read_table(spark, data_dir, "raw_transactions")).tables())
 
 
 def stream_extract_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +65,7 @@ FROM ({loading.STORABLE_LINES_SQL}) GROUP BY ALL
 
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue, orders, customers and units, kept current from a stream of raw lines."""
-    job = WeeklySales(spark, workspace(spark, "stream"))
-    job.start(replay(read_table(spark, data_dir, "raw_transactions"))).awaitTermination()
-    return job.read()
+    return _backfill(WeeklySales, read_table(spark, data_dir, "raw_transactions")).read()
 
 
 COUNTRY_REVENUE_SQL = f"""
@@ -67,9 +77,8 @@ FROM ({SALES_SQL}) LEFT JOIN customers USING (customer_id) GROUP BY ALL
 
 def stream_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month and market, kept current from a stream of invoice items."""
-    tables, job = read_tables(spark, data_dir), CountryRevenue(spark, workspace(spark, "stream"))
-    job.start(replay(tables.invoice_items), tables).awaitTermination()
-    return job.read()
+    tables = read_tables(spark, data_dir)
+    return _backfill(CountryRevenue, tables.invoice_items, stored=tables).read()
 
 
 CUSTOMER_RFM_SQL = f"""
@@ -82,9 +91,8 @@ FROM ({SALES_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals and churn flag, kept current from streams of invoices and items."""
-    tables, job = read_tables(spark, data_dir), CustomerRfm(spark, workspace(spark, "stream"))
-    job.start(replay(tables.invoices), replay(tables.invoice_items)).awaitTermination()
-    return job.read(SNAPSHOT)
+    tables = read_tables(spark, data_dir)
+    return _backfill(CustomerRfm, tables.invoices, tables.invoice_items).read(SNAPSHOT)
 
 
 CHURN_ALERTS_SQL = """
@@ -97,13 +105,10 @@ QUALIFY coalesce(returned_date, DATE '2011-12-10') - day >= 90
 
 def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a customer goes ninety days without buying, from a stream of invoices."""
-    job = ChurnAlerts(spark, workspace(spark, "stream"))
-    job.start(replay(read_table(spark, data_dir, "invoices"))).awaitTermination()
-    return job.read(SNAPSHOT)
+    return _backfill(ChurnAlerts, read_table(spark, data_dir, "invoices")).read(SNAPSHOT)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved churn model's answers to a stream of what-if requests, once each despite retries."""
-    model_folder, job = saved_model_folder(spark, data_dir), RequestScorer(spark, workspace(spark, "stream"))
-    job.start(replay(read_table(spark, data_dir, "churn_requests")), model_folder).awaitTermination()
-    return job.read()
+    requests = read_table(spark, data_dir, "churn_requests")
+    return _backfill(RequestScorer, requests, model_folder=saved_model_folder(spark, data_dir)).read()

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.sources.scratch import runs_in_one_process
@@ -19,9 +20,8 @@ SETTINGS_PREFIX = "spark.tillroll.jdbc."
 BATCH_ROWS = 5_000
 _WRITE_ATTEMPTS = 3
 
-# Key columns are created as VARCHAR, which every database can compare and index.
 _TEXT_KEYS = ("invoice_no", "stock_code")
-_KEY_TYPE = "VARCHAR(255)"
+_MIN_KEY_LENGTH = 64
 
 # Derby reports a successfully closed database as an error with this state.
 _DERBY_CLOSED = "08006"
@@ -54,12 +54,9 @@ class Database:
         Tables that already hold rows are refused before anything is written, because a second
         run would repeat every key.
         """
+        sizes = {name: self._prepare(rows, name) for name, rows in tables.items()}
         for name, rows in tables.items():
-            self._writer(rows.limit(0), name, batch_rows).save(mode="append")
-            if self.row_count(name):
-                raise ValueError(f"Table {name} already holds rows")
-        for name, rows in tables.items():
-            self._fill(rows, name, batch_rows)
+            self._fill(self._writer(rows, name).option("batchsize", batch_rows), name, sizes[name])
 
     def read_tables(self) -> Tables:
         return Tables(self.read_table)
@@ -88,13 +85,26 @@ class Database:
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
         return dialects.get(self.url).quoteIdentifier(column)
 
-    def _fill(self, rows: DataFrame, name: str, batch_rows: int) -> None:
+    def _prepare(self, rows: DataFrame, name: str) -> int:
+        """Make sure of an empty table for the rows, and return their number.
+
+        Text keys become VARCHAR, which every database can compare and index, long enough for all.
+        """
+        keys = [key for key in _TEXT_KEYS if key in rows.columns]
+        lengths = [F.greatest(F.max(F.octet_length(key)), F.lit(_MIN_KEY_LENGTH)) for key in keys]
+        size, *longest = rows.agg(F.count("*"), *lengths).first()
+        types = ", ".join(f"{key} VARCHAR({length})" for key, length in zip(keys, longest))
+        self._writer(rows.limit(0), name).save(mode="append", **({"createTableColumnTypes": types} if keys else {}))
+        if self.row_count(name):
+            raise ValueError(f"Table {name} already holds rows")
+        return size
+
+    def _fill(self, writer: DataFrameWriter, name: str, expected: int) -> None:
         """Write the rows to an empty table exactly once.
 
         A task is one transaction, so a retry normally starts clean. But a task whose executor is
         lost just after its commit runs again; the count shows that, and the table is refilled.
         """
-        writer, expected = self._writer(rows, name, batch_rows), rows.count()
         for attempt in range(_WRITE_ATTEMPTS):
             writer.save(mode="overwrite" if attempt else "append", truncate=True)
             if self.row_count(name) == expected:
@@ -105,10 +115,8 @@ class Database:
         defaults = {"preferTimestampNTZ": True, "fetchsize": BATCH_ROWS}
         return self.spark.read.format("jdbc").options(url=self.url, **{**defaults, **self.options})
 
-    def _writer(self, rows: DataFrame, name: str, batch_rows: int) -> DataFrameWriter:
-        defaults = {"batchsize": batch_rows, "numPartitions": self.connections}
-        if key_types := [f"{key} {_KEY_TYPE}" for key in _TEXT_KEYS if key in rows.columns]:
-            defaults["createTableColumnTypes"] = ", ".join(key_types)
+    def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
+        defaults = {"numPartitions": self.connections}
         return rows.write.format("jdbc").options(url=self.url, dbtable=name, **{**defaults, **self.options})
 
 
@@ -128,8 +136,7 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:tillroll{uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        # Writers to one Derby table wait for each other, so a single one is the fastest.
-        yield Database(spark, url, connections=1)
+        yield Database(spark, url)
     finally:
         try:
             java.sql.DriverManager.getConnection(f"{url};drop=true")

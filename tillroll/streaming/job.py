@@ -5,9 +5,13 @@ do not depend on batch boundaries, arrival order or restarts; in exchange their
 dropped, and it is kept in RocksDB so that it need not fit the executors' memory.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.session import temporary_settings
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,24 +20,26 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
 class StreamingJob:
     """A job that keeps its checkpoint and its tables in `folder`, and resumes from them.
 
     With an `interval` such as "1 minute" it runs until it is stopped. Without one it works
-    through what has arrived, batch by batch, and ends.
+    through what has arrived, batch by batch, and ends. `state_partitions`, by default the
+    session's shuffle partitions, is fixed by the first start, so leave room for growth.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
-        self.spark, self.folder, self.interval = spark, folder, interval
+    spark: SparkSession
+    folder: str
+    interval: str | None = None
+    state_partitions: int | None = None
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query with those `STATE_SETTINGS` that the session leaves open."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        open_settings = STATE_SETTINGS.keys() - self.spark.conf.getAll.keys()
-        for name in open_settings:
-            self.spark.conf.set(name, STATE_SETTINGS[name])
-        try:
+        settings = {name: STATE_SETTINGS[name] for name in STATE_SETTINGS.keys() - self.spark.conf.getAll.keys()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings as it starts.
+        with temporary_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
-        finally:
-            for name in open_settings:
-                self.spark.conf.unset(name)
