@@ -56,8 +56,11 @@ def newton_weights(train: pd.DataFrame) -> np.ndarray:
     return weights
 
 
-def test_logistic_weights_are_the_optimum(spark, medium_shop, features):
-    terms = churn.churn_logistic_weights(spark, medium_shop).toPandas().set_index("term").loc[["intercept", *FEATURES]]
+@pytest.mark.parametrize("shop", ["medium_shop", "awkward_shop"])
+def test_logistic_weights_are_the_optimum(spark, request, shop):
+    data_dir = request.getfixturevalue(shop)
+    features = sql_frame(data_dir, CUSTOMER_FEATURES_SQL)
+    terms = churn.churn_logistic_weights(spark, data_dir).toPandas().set_index("term").loc[["intercept", *FEATURES]]
     np.testing.assert_allclose(terms.weight, newton_weights(features), atol=5e-3)
     np.testing.assert_allclose(terms.feature_mean[1:], features[list(FEATURES)].mean())
     np.testing.assert_allclose(terms.feature_scale[1:], features[list(FEATURES)].std(ddof=0))
@@ -97,6 +100,17 @@ def test_training_reports_describe_the_hold_out(trained):
     np.testing.assert_allclose(folds[["mean_auc", "std_auc"]], [[folds.auc.mean(), folds.auc.std(ddof=0)]] * 5)
 
 
+def test_a_fold_is_scored_by_a_model_of_the_other_folds(features, trained):
+    in_class = features.groupby("churned").churned
+    fold = features[5 * in_class.cumcount() // in_class.transform("size") == 2]
+    customers, is_held_out = trained.read_export("customer_features"), F.col("customer_id").isin(fold.index.tolist())
+    model = ChurnModel.fit(customers.where(~is_held_out), FEW_CHURN_TREES)
+    area = pairwise_auc(fold.churned, by_customer(model.score(customers.where(is_held_out))).churn_probability)
+    reported = trained.read_report("churn", "cross_validation").where("fold = 3")
+    assert_same_rows(reported.select("test_rows", "churned_rows", "auc"), [(len(fold), fold.churned.sum(), area)])
+    assert reported.first().mean_auc > 0.7
+
+
 def test_refit_on_another_layout_equals_the_saved_model(spark, configure, trained):
     configure({"spark.sql.shuffle.partitions": "5"})
     customers = trained.read_export("customer_features").repartition(7)
@@ -159,6 +173,16 @@ def test_forward_backtest_never_sees_the_period_that_it_predicts(spark, awkward_
     assert_same_rows(scored.drop("churn_probability"), sql_frame(awkward_shop, expected).itertuples(index=False))
 
 
+def test_forward_backtest_beats_ranking_by_frequency(spark, medium_shop):
+    scored = forward_backtest(read_tables(spark, medium_shop), SNAPSHOT, FEW_CHURN_TREES).toPandas()
+    assert pairwise_auc(scored.churned, scored.churn_probability) > pairwise_auc(scored.churned, -scored.frequency)
+
+
+def test_no_customers_give_five_empty_folds(spark, empty_shop):
+    expected = [(fold, 0, 0, None, None, None) for fold in range(1, 6)]
+    assert_same_rows(churn.churn_cross_validation(spark, empty_shop), expected)
+
+
 def test_one_class_gives_null_weights_and_areas(spark, trained, tmp_path):
     customers = trained.read_export("customer_features").where("churned = 1").orderBy("customer_id").limit(3)
     assert {row.weight for row in LogisticBaseline.fit(customers).terms(spark).collect()} == {None}

@@ -62,6 +62,8 @@ def test_load_stage_and_sql_commands(spark, tmp_path, outputs, capsys):
         outputs.read_export("customer_features").select("customer_id", "recency", "churned"),
         [(1, 224, 1), (2, 2, 1), (3, 1, 0)],
     )
+    main(["stage", "outlook", "--output", outputs.root])
+    assert_same_rows(outputs.read_report("forecast", "outlook").select("forecast"), [(15.0,)] * 8)
     capsys.readouterr()
     statement = "SELECT sum(revenue) FROM vw_transactions WHERE country = :country"
     main(["sql", statement, "--bind", "country=France", "--output", outputs.root])

@@ -15,12 +15,17 @@ from tillroll.queries import business, exploration, forecasts, loading, segments
 from tillroll.queries.customers import CUSTOMER_FEATURES_SQL, OVERVIEW_KPIS_SQL
 
 
+@pytest.fixture(scope="module", params=["medium_shop", "awkward_shop"])
+def shop(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def customers(spark, medium_shop) -> pd.DataFrame:
+def customers(spark, shop) -> pd.DataFrame:
     """Features and coordinates from SQL, with the clusters under test."""
     statement = f"FROM ({CUSTOMER_FEATURES_SQL}) JOIN ({segments.CLUSTER_FEATURES_SQL}) USING (customer_id)"
-    clustered = segments.customer_segmentation(spark, medium_shop).toPandas()
-    merged = sql_frame(medium_shop, statement).merge(clustered, how="outer", validate="one_to_one")
+    clustered = segments.customer_segmentation(spark, shop).toPandas()
+    merged = sql_frame(shop, statement).merge(clustered, how="outer", validate="one_to_one")
     assert not merged.isna().any(axis=None)
     return merged.set_index("customer_id").sort_index()
 
@@ -61,24 +66,24 @@ def test_clusters_are_a_good_k_means_solution(customers):
     assert customers.action.equals(customers.cluster_name.map(TIER_ACTIONS))
 
 
-def test_tiers_are_named_by_the_rank_of_their_centres(spark, medium_shop, customers):
+def test_tiers_are_named_by_the_rank_of_their_centres(spark, shop, customers):
     members = customers.groupby(["cluster_name", "cluster"])
-    typical = members[["frequency", "monetary"]].agg(lambda values: np.expm1(np.log1p(values).mean()))
+    typical = members[["frequency", "monetary"]].agg(lambda values: np.expm1(np.log1p(values.clip(0)).mean()))
     centres = pd.DataFrame({"customers": members.size(), "recency": members.recency.mean()})
     centres = centres.join(typical.round({"frequency": 1, "monetary": 0}))
     centres["score"] = -centres.recency + 100 * centres.monetary / centres.monetary.max() + 5 * centres.frequency
     ranked = centres.sort_values("score", ascending=False).reset_index()
     assert tuple(ranked.cluster_name) == TIERS
-    assert_same_rows(segments.cluster_centroids(spark, medium_shop), ranked.set_index(ranked.index + 1).itertuples())
+    assert_same_rows(segments.cluster_centroids(spark, shop), ranked.set_index(ranked.index + 1).itertuples())
 
 
-def test_tier_summaries(spark, medium_shop, customers):
+def test_tier_summaries(spark, shop, customers):
     members = customers.groupby("cluster_name")
     sizes, means = members.size(), members[[*RFM, "churned"]].mean()
 
-    profile = segments.segment_profile(spark, medium_shop).toPandas().set_index("cluster_name").sort_index()
+    profile = segments.segment_profile(spark, shop).toPandas().set_index("cluster_name").sort_index()
     np.testing.assert_allclose(profile, pd.concat([sizes, means], axis=1), atol=0.00501)
-    long = segments.segment_rfm_means(spark, medium_shop).toPandas()
+    long = segments.segment_rfm_means(spark, shop).toPandas()
     wide = long.pivot(index="cluster_name", columns="metric", values="mean_value")
     np.testing.assert_allclose(wide[list(RFM)], means[list(RFM)], atol=0.0501)
     shares = 100 * sizes / len(customers)
@@ -86,11 +91,11 @@ def test_tier_summaries(spark, medium_shop, customers):
         (rank, name, SCORECARD_ACTIONS[name], sizes[name], shares[name], 100 * means.churned[name])
         for rank, name in enumerate(TIERS, start=1)
     ]
-    assert_same_rows(segments.segment_scorecard(spark, medium_shop), cards)
+    assert_same_rows(segments.segment_scorecard(spark, shop), cards)
 
 
-def test_silhouettes_of_tiers_and_rules(spark, medium_shop, customers):
-    measured = {row.scheme: row for row in segments.segment_silhouette(spark, medium_shop).collect()}
+def test_silhouettes_of_tiers_and_rules(spark, shop, customers):
+    measured = {row.scheme: row for row in segments.segment_silhouette(spark, shop).collect()}
     for scheme, labels in (("clusters", customers.cluster), ("rules", customers.segment)):
         expected = pytest.approx(exact_silhouette(customers[list(AXES)], labels), abs=0.005)
         assert measured[scheme][1:] == (len(customers), labels.nunique(), expected)
@@ -115,9 +120,9 @@ def test_silhouette_on_awkward_groups(spark):
     assert measured == pytest.approx({name: exact_silhouette(*schemes[name]) for name in measured}, abs=0.01)
 
 
-def test_two_against_four_clusters(spark, medium_shop, customers):
+def test_two_against_four_clusters(spark, shop, customers):
     points = customers[list(AXES)].to_numpy()
-    compared = segments.silhouette_by_k(spark, medium_shop).toPandas().sort_values("cluster")
+    compared = segments.silhouette_by_k(spark, shop).toPandas().sort_values("cluster")
     assert sorted(compared.k) == [2, 2, 4, 4, 4, 4]
     for k, clusters in compared.groupby("k"):
         apart = distances(points, clusters[list(AXES)])
@@ -129,22 +134,22 @@ def test_two_against_four_clusters(spark, medium_shop, customers):
         assert clusters.inertia.max() <= 1.01 * best_inertia(points, k)
 
 
-def test_refined_rule_segments_follow_lloyd(spark, medium_shop, customers):
+def test_refined_rule_segments_follow_lloyd(spark, shop, customers):
     points = customers[list(AXES)]
     starts = points.groupby(customers.segment.map(STARTING_CLUSTERS)).mean()
     centres, iterations = lloyd(points.to_numpy(), starts.to_numpy())
     apart = distances(points, centres)
     expected = customers[["segment"]].assign(cluster=apart.argmin(axis=1), distance=apart.min(axis=1), n=iterations)
-    assert_same_rows(segments.clusters_from_rule_segments(spark, medium_shop), expected.itertuples())
+    assert_same_rows(segments.clusters_from_rule_segments(spark, shop), expected.itertuples())
 
 
-def test_extract_customers_are_placed_on_the_stored_scale(spark, medium_shop, customers):
+def test_extract_customers_are_placed_on_the_stored_scale(spark, shop, customers):
     def measures(rows: pd.DataFrame) -> np.ndarray:
-        return np.column_stack([rows.recency, np.log1p(rows.frequency), np.log1p(rows.monetary.astype(float))])
+        return np.column_stack([rows.recency, np.log1p(rows.frequency), np.log1p(rows.monetary.astype(float).clip(0))])
 
-    placed = segments.segment_extract_customers(spark, medium_shop).orderBy("customer_id").toPandas()
+    placed = segments.segment_extract_customers(spark, shop).orderBy("customer_id").toPandas()
     extract = f"WITH invoices AS ({loading.BUILD_INVOICES_SQL}), invoice_items AS ({loading.BUILD_INVOICE_ITEMS_SQL})"
-    expected = sql_frame(medium_shop, f"{extract} {business.RFM_BASE_SQL} ORDER BY customer_id")
+    expected = sql_frame(shop, f"{extract} {business.RFM_BASE_SQL} ORDER BY customer_id")
     np.testing.assert_allclose(placed[["customer_id", *RFM]].astype(float), expected)
 
     stored, centres = measures(customers), customers.groupby("cluster_name")[list(AXES)].mean()
@@ -179,7 +184,7 @@ def test_sample_is_fair_and_repeatable(spark):
     assert abs((drawn.customer_id < 10_000).mean() - 0.5) < 0.04
 
 
-def test_dashboard_manifest(spark, medium_shop, customers):
+def test_dashboard_manifest(spark, shop, customers):
     stated = {
         "overview_kpis": (OVERVIEW_KPIS_SQL, "total_revenue"),
         "monthly_revenue": (business.MONTHLY_REVENUE_SQL, "unique_customers"),
@@ -188,12 +193,12 @@ def test_dashboard_manifest(spark, medium_shop, customers):
         "recent_weeks": (forecasts.RECENT_WEEKS_SQL, "revenue"),
     }
     expected = [
-        *sql_frame(medium_shop, business.manifest_sql(stated)).drop(columns="chart_no").itertuples(index=False),
+        *sql_frame(shop, business.manifest_sql(stated)).drop(columns="chart_no").itertuples(index=False),
         ("segment_scorecard", 4, float(len(customers))),
         ("segment_sample", len(customers), None),
         ("segment_rfm_means", 12, None),
     ]
-    manifest = segments.dashboard_refresh(spark, medium_shop)
+    manifest = segments.dashboard_refresh(spark, shop)
     assert_same_rows(manifest.selectExpr("dataset", "row_count", "double(control_total)"), expected)
 
 

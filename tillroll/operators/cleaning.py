@@ -100,19 +100,26 @@ def cleaning_funnel(inspected: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*stages)))
 
 
+def breaks_schema() -> Column:
+    """Whether the stored tables would reject a clean line. Never null."""
+    return F.greatest(*_schema_rules().values())
+
+
 def schema_violations(clean: DataFrame) -> DataFrame:
     """Each line that the stored tables would reject, once for every `rule` that it breaks."""
     rules = [F.when(broken, name) for name, broken in _schema_rules().items()]
-    return clean.where(_breaks_schema()).withColumn("rule", F.explode(F.array_compact(F.array(*rules))))
+    return clean.where(breaks_schema()).withColumn("rule", F.explode(F.array_compact(F.array(*rules))))
 
 
 def storable_lines(clean: DataFrame) -> DataFrame:
-    """The other lines, with the quantity rounded half-up to whole units and the price to cents."""
-    return clean.where(~_breaks_schema()).withColumns(
-        {
-            "quantity": F.round("quantity").try_cast("int"),
-            "unit_price": F.col("unit_price").try_cast("decimal(10,2)"),
-        }
+    """The lines that the stored tables accept, in the form in which they store them."""
+    return in_stored_units(clean.where(~breaks_schema()))
+
+
+def in_stored_units(lines: DataFrame) -> DataFrame:
+    """Round the quantity half-up to whole units, and the price to cents."""
+    return lines.withColumns(
+        {"quantity": F.round("quantity").try_cast("int"), "unit_price": F.col("unit_price").try_cast("decimal(10,2)")}
     )
 
 
@@ -125,10 +132,6 @@ def _schema_rules() -> dict[str, Column]:
     }
 
 
-def _breaks_schema() -> Column:
-    return F.greatest(*_schema_rules().values())
-
-
 def _fails(rule: Column) -> Column:
     """Whether the rule is false or cannot be judged for lack of a value."""
     return ~rule.eqNullSafe(True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -33,7 +33,7 @@ def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int) -> DataFr
     every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
     empty = ranges.select("*", every_bin, F.lit(0).alias("customers"))
 
-    def edge(step: int):
+    def edge(step: int) -> Column:
         return F.col("low").cast("double") + (F.col("bin") + step) * span.cast("double") / bins
 
     return (

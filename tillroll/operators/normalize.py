@@ -13,6 +13,8 @@ from tillroll.functions.money import line_revenue, money_sum
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import number_rows
 from tillroll.operators.sales import invoices_with_country, sales_lines
+from tillroll.operators.sizing import fits_broadcast
+from tillroll.sources.scratch import stage
 from tillroll.sources.tables import Tables
 
 # Each parent table's key, followed by the columns that its first line gives it.
@@ -61,8 +63,15 @@ def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def without_resent_lines(lines: DataFrame, invoices: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The lines whose invoice is not among the stored ones."""
-    return lookup_join(lines, invoices.select("invoice_no"), "invoice_no", order, "left_anti")
+    """The lines whose invoice is not among the stored ones, cheap to read several times.
+
+    Resent invoices are usually few. Finding them first, from keys alone, then spares the lines a shuffle.
+    """
+    if invoices.isEmpty():
+        return lines
+    resent = stage(invoices.select("invoice_no").join(lines.select("invoice_no").distinct(), "invoice_no", "left_semi"))
+    fresh = lookup_join(lines, resent, "invoice_no", order, "left_anti")
+    return fresh if fits_broadcast(resent) else stage(fresh)
 
 
 def new_rows(lines: DataFrame, stored: Tables, order: Sequence[str]) -> Tables:

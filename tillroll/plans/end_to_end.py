@@ -17,6 +17,7 @@ from tillroll.models.churn import CHURN_BOOSTING
 from tillroll.models.forecast import FORECAST_BOOSTING
 from tillroll.operators.audit import integrity_audit
 from tillroll.operators.sales import day_after_last_invoice, trading_years
+from tillroll.operators.weekly import PRODUCT, weekly_sales
 from tillroll.plans import churn, features, forecasting, reports, segmentation
 from tillroll.plans.loading import load_lines
 from tillroll.plans.outputs import Outputs
@@ -85,6 +86,16 @@ class Run:
     def scoring(self) -> DataFrame:
         return churn.score_customers(self.outputs.read_export("customer_features"), self.outputs)
 
+    def win_back_list(self) -> DataFrame:
+        clustered = self.outputs.read_export("clustered_customers")
+        return churn.export_win_back_list(clustered, self.tables.customers, self.outputs)
+
+    def outlook(self) -> DataFrame:
+        return forecasting.forecast_ahead(weekly_sales(self.tables), self.outputs)
+
+    def product_outlook(self) -> DataFrame:
+        return forecasting.forecast_ahead(weekly_sales(self.tables, PRODUCT), self.outputs, PRODUCT)
+
 
 # A stage reads only the tables and what the stages of earlier waves have written.
 WAVES = (
@@ -92,7 +103,8 @@ WAVES = (
     ("churn_model", "forecast_models", "segments"),
     ("dashboard", "scoring"),
 )
-STAGES = {name: getattr(Run, name) for wave in WAVES for name in wave}
+ON_REQUEST = ("win_back_list", "outlook", "product_outlook")
+STAGES = {name: getattr(Run, name) for names in (*WAVES, ON_REQUEST) for name in names}
 
 
 def load_and_verify(

@@ -60,9 +60,10 @@ def forecast_one_step(
 
 
 def forecast_ahead(weeks: DataFrame, outputs: Outputs, by: Sequence[str] = SHOP, horizon: int = HORIZON) -> DataFrame:
-    """Fit and save a seasonal model of each whole series, and forecast the same coming weeks for all."""
+    """Fit and save a seasonal model of each whole series, and publish forecasts of the same coming weeks."""
     models = publish(fit_seasonal(weeks, by), outputs.model_folder(named_for(OUTLOOK_MODEL, by)))
-    return seasonal_forecast(models, models.agg(F.max("last_week")).first()[0], horizon)
+    last_week = models.agg(F.max("last_week")).first()[0]
+    return outputs.report(named_for("forecast", by), "outlook", seasonal_forecast(models, last_week, horizon))
 
 
 def fit_and_save_boosted(

@@ -70,16 +70,14 @@ def load_lines(raw: DataFrame, order: Sequence[str], outputs: Outputs, date_patt
     The cleaning funnel is published as a report, and lines that break the table schema go to the
     `quarantine` report instead of failing the load. The extract is parsed only once.
     """
-    inspected = stage(cleaning.inspect_lines(raw, date_pattern))
+    # With the verdict stored, each table's build reads only the columns that it needs.
+    inspected = stage(cleaning.inspect_lines(raw, date_pattern).withColumn("is_rejected", cleaning.breaks_schema()))
     clean = cleaning.kept_lines(inspected)
-    outputs.report_all(
-        "load",
-        {"cleaning_funnel": cleaning.cleaning_funnel(inspected), "quarantine": cleaning.schema_violations(clean)},
-    )
+    quarantine = cleaning.schema_violations(clean.where("is_rejected").drop("is_rejected"))
+    outputs.report_all("load", {"cleaning_funnel": cleaning.cleaning_funnel(inspected), "quarantine": quarantine})
+
     warehouse = outputs.warehouse
     before = warehouse.tables()
-    incoming = cleaning.storable_lines(clean)
-    if not before.invoices.isEmpty():
-        incoming = stage(without_resent_lines(incoming, before.invoices, order))
+    incoming = without_resent_lines(cleaning.in_stored_units(clean.where("NOT is_rejected")), before.invoices, order)
     added = warehouse.append(new_rows(incoming, before, order))
     return Load(inspected, before, added, warehouse.tables())

@@ -12,6 +12,9 @@ from tillroll.sources.scratch import workspace
 
 BACKFILL_BATCHES = 3
 
+# A batch is cut into a file per core, unless that would make the files smaller than about this.
+_MIN_FILE_ROWS = 25_000
+
 
 def watch_files(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips one a week older than the newest."""
@@ -26,8 +29,9 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType | str, file
 def replay(table: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """A stored table's rows, unchanged, as a stream of about that many batches: for backfills."""
     spark = table.sparkSession
-    landing = workspace(spark, "replay")
-    table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(landing)
+    landing, batch_rows = workspace(spark, "replay"), ceil(table.count() / batches)
+    files_per_batch = min(spark.sparkContext.defaultParallelism, batch_rows // _MIN_FILE_ROWS + 1)
+    table.write.option("maxRecordsPerFile", ceil(batch_rows / files_per_batch)).parquet(landing)
     landed = spark.read.schema(table.schema).parquet(landing).inputFiles()
     return read_stream(spark, landing, table.schema, max(1, ceil(len(landed) / batches)))
 

@@ -45,11 +45,13 @@ class TableLoader(StreamingJob):
 
     def _load(self, clean: DataFrame, batch_id: int) -> None:
         lines = cleaning.storable_lines(clean.persist())
-        writes = [partial(self.quarantine.append, cleaning.schema_violations(clean), batch_id)]
-        for name in PARENT_COLUMNS:
-            writes.append(partial(self._parent(name).upsert, first_lines(lines, name, LINE_ORDER), batch_id))
+
+        def upsert(name: str) -> None:
+            self._parent(name).upsert(first_lines(lines, name, LINE_ORDER), batch_id)
+
         try:
-            concurrently(clean.sparkSession, writes)
+            self.quarantine.append(cleaning.schema_violations(clean), batch_id)
+            concurrently(clean.sparkSession, [partial(upsert, name) for name in PARENT_COLUMNS])
             self._items.append(lines.selectExpr("line_id AS id", *ITEM_COLUMNS), batch_id)
         finally:
             clean.unpersist()
