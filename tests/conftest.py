@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
 
@@ -6,6 +7,7 @@ import pytest
 
 from tests import shops
 from tillroll.plans.outputs import Outputs
+from tillroll.queries import churn, forecasts
 from tillroll.session import build_session, temporary_settings
 
 
@@ -14,7 +16,7 @@ def spark():
     """Shuffles keep their three partitions, so that even small inputs cross task boundaries."""
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -45,6 +47,26 @@ def empty_shop(tmp_path_factory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def in_background(spark):
+    """Start `work(session, *args)` with settings and views of its own. Small jobs overlap well."""
+    pool = ThreadPoolExecutor(5)
+    yield lambda work, *args: pool.submit(work, spark.newSession(), *args)
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def full_fits(in_background, medium_shop, awkward_shop) -> dict[str, Future]:
+    """Results of the queries that fit all their trees, by name. They are slow, so they start together."""
+    shop_of = {
+        churn.score_customers: medium_shop,
+        forecasts.revenue_forecast_backtest: medium_shop,
+        forecasts.product_boosted_forecast: medium_shop,
+        forecasts.country_forecast_backtest: awkward_shop,
+    }
+    return {query.__name__: in_background(query, data_dir) for query, data_dir in shop_of.items()}
+
+
 @pytest.fixture
 def outputs(spark, tmp_path) -> Outputs:
     return Outputs(spark, str(tmp_path / "out"))

@@ -212,41 +212,42 @@ def test_no_customers_give_no_rows(spark, empty_shop, query):
     assert query(spark, empty_shop).collect() == []
 
 
-class TestFullModel:
-    """The named queries with all 300 trees. The first one fits the model and the others load it."""
-
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def scored(spark, medium_shop) -> pd.DataFrame:
-        return by_customer(churn.score_customers(spark, medium_shop))
-
-    def test_held_out_accuracy(self, spark, medium_shop, features, trained, scored):
-        held_out = by_customer(trained.read_report("churn", "training_scores")).split == "test"
-        assert 0.7 < pairwise_auc(features.churned[held_out], scored.churn_probability[held_out]) < 0.95
-        assert abs(scored.churn_probability.mean() - features.churned.mean()) < 0.05
-        assert (scored.prediction == "Churned").equals(scored.churn_probability >= 0.5)
-        assert churn.churn_learning_curve(spark, medium_shop).count() == 300
-
-    def test_contributions_add_up_to_the_log_odds(self, spark, medium_shop, scored):
-        explained = churn.churn_shapley_values(spark, medium_shop).toPandas()
-        totals = explained.groupby("customer_id").contribution.sum() + explained.base_value[0]
-        probability = scored.churn_probability[totals.index]
-        np.testing.assert_allclose(totals, np.log(probability / (1 - probability)), atol=1e-8)
-
-        ranking = churn.churn_shapley_importance(spark, medium_shop).toPandas().sort_values("rank")
-        expected = explained.contribution.abs().groupby(explained.feature).mean().sort_values(ascending=False)
-        assert ranking.feature.tolist() == expected.index.tolist()
-        np.testing.assert_allclose(ranking.importance, expected)
-
-    def test_batch_and_stream_answer_each_request_once_and_alike(self, spark, medium_shop):
-        answers = churn.score_churn_requests(spark, medium_shop)
-        assert_same_rows(streams.stream_score_requests(spark, medium_shop).select(answers.columns), answers)
-        assert answers.count() == len(sql_frame(medium_shop, "SELECT DISTINCT request_id FROM churn_requests"))
-
-    def test_win_back_list_holds_the_flagged_at_risk_customers(self, spark, medium_shop, scored):
-        tiers = by_customer(segments.segment_sample(spark, medium_shop)).join(scored)
-        flagged = tiers.query("cluster_name == 'At Risk' and churn_probability >= 0.5")
-        expected = flagged.sort_values(["churn_probability", "monetary", "customer_id"], ascending=[False, False, True])
-        audience = churn.win_back_list(spark, medium_shop).select("priority", "customer_id")
-        assert len(tiers) == len(scored) and len(expected) > 0
-        assert_same_rows(audience, enumerate(expected.index, start=1))
+@pytest.fixture(scope="module")
+def scored(full_fits) -> pd.DataFrame:
+    """Scores of the model with all 300 trees, which the queries in the tests below then load."""
+    return by_customer(full_fits["score_customers"].result())
+
+
+def test_held_out_accuracy(spark, medium_shop, features, trained, scored):
+    held_out = by_customer(trained.read_report("churn", "training_scores")).split == "test"
+    assert 0.7 < pairwise_auc(features.churned[held_out], scored.churn_probability[held_out]) < 0.95
+    assert abs(scored.churn_probability.mean() - features.churned.mean()) < 0.05
+    assert (scored.prediction == "Churned").equals(scored.churn_probability >= 0.5)
+    assert churn.churn_learning_curve(spark, medium_shop).count() == 300
+
+
+def test_contributions_add_up_to_the_log_odds(spark, medium_shop, scored):
+    explained = churn.churn_shapley_values(spark, medium_shop).toPandas()
+    totals = explained.groupby("customer_id").contribution.sum() + explained.base_value[0]
+    probability = scored.churn_probability[totals.index]
+    np.testing.assert_allclose(totals, np.log(probability / (1 - probability)), atol=1e-8)
+
+    ranking = churn.churn_shapley_importance(spark, medium_shop).toPandas().sort_values("rank")
+    expected = explained.contribution.abs().groupby(explained.feature).mean().sort_values(ascending=False)
+    assert ranking.feature.tolist() == expected.index.tolist()
+    np.testing.assert_allclose(ranking.importance, expected)
+
+
+def test_batch_and_stream_answer_each_request_once_and_alike(spark, medium_shop):
+    answers = churn.score_churn_requests(spark, medium_shop)
+    assert_same_rows(streams.stream_score_requests(spark, medium_shop).select(answers.columns), answers)
+    assert answers.count() == len(sql_frame(medium_shop, "SELECT DISTINCT request_id FROM churn_requests"))
+
+
+def test_win_back_list_holds_the_flagged_at_risk_customers(spark, medium_shop, scored):
+    tiers = by_customer(segments.segment_sample(spark, medium_shop)).join(scored)
+    flagged = tiers.query("cluster_name == 'At Risk' and churn_probability >= 0.5")
+    expected = flagged.sort_values(["churn_probability", "monetary", "customer_id"], ascending=[False, False, True])
+    audience = churn.win_back_list(spark, medium_shop).select("priority", "customer_id")
+    assert len(tiers) == len(scored) and len(expected) > 0
+    assert_same_rows(audience, enumerate(expected.index, start=1))

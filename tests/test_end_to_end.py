@@ -10,19 +10,19 @@ from tillroll.plans.outputs import Outputs
 from tillroll.queries import loading, streams
 from tillroll.queries.customers import CUSTOMER_FEATURES_SQL
 from tillroll.queries.end_to_end import end_to_end_run
-from tillroll.schemas import LINE_ORDER
 from tillroll.settings import SNAPSHOT
+from tillroll.sources.extracts import RawSource
 from tillroll.sources.publishing import published_versions
-from tillroll.sources.tables import read_table
 from tillroll.streaming.sales import CountryRevenue
 
 SETTINGS = RunSettings(SNAPSHOT, churn_boosting=FEW_CHURN_TREES, forecast_boosting=FEW_FORECAST_TREES)
 
 
 def test_a_resumed_run_equals_an_unbroken_one(spark, small_shop, tmp_path, outputs, monkeypatch):
-    raw, unbroken = read_table(spark, small_shop, "raw_transactions"), Outputs(spark, str(tmp_path / "unbroken"))
+    source = RawSource(f"{small_shop}/raw_transactions.parquet", "parquet")
+    unbroken = Outputs(spark, str(tmp_path / "unbroken"))
     main(
-        ["run", "--input", f"{small_shop}/raw_transactions.parquet", "--format", "parquet", "--output", unbroken.root]
+        ["run", "--input", source.path, "--format", "parquet", "--output", unbroken.root]
         + ["--snapshot", "2011-12-10", "--churn-trees", "5", "--forecast-trees", "5"]
     )
 
@@ -31,11 +31,11 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, small_shop, tmp_path, outpu
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setitem(STAGES, "segments", lose_power)
-        run_all(raw, LINE_ORDER, outputs, SETTINGS)
+        run_all(source, outputs, SETTINGS)
     assert not published_versions(spark, outputs.report_folder("dashboard", "overview_kpis"))
 
-    resumed = run_all(raw, LINE_ORDER, outputs, SETTINGS)
-    assert_same_rows(resumed, run_all(raw, LINE_ORDER, unbroken, SETTINGS))
+    resumed = run_all(source, outputs, SETTINGS)
+    assert_same_rows(resumed, run_all(source, unbroken, SETTINGS))
     for model in ("churn", "segmentation", "seasonal_forecast", "boosted_forecast"):
         assert len(published_versions(spark, outputs.model_folder(model))) == 1
 
@@ -47,7 +47,7 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, small_shop, tmp_path, outpu
     assert_matches_sql(measures, small_shop, expected)
     assert pairwise_auc(*zip(*resumed.select("churned", "churn_probability").collect())) > 0.65
     with pytest.raises(ValueError, match="other input files or settings"):
-        run_all(raw, LINE_ORDER, outputs, RunSettings())
+        run_all(source, outputs, RunSettings())
 
 
 def test_an_empty_extract_runs_through(spark, empty_shop):

@@ -98,8 +98,8 @@ def test_product_outlooks_are_posterior_modes(spark, request, shop):
         assert_is_the_mode(outlook.forecast, history, after=week_numbers(series.week_start).max())
 
 
-def test_shop_backtest_beats_the_mean(spark, medium_shop):
-    rows = forecasts.revenue_forecast_backtest(spark, medium_shop).orderBy("week_start").toPandas()
+def test_shop_backtest_beats_the_mean(spark, medium_shop, full_fits):
+    rows = full_fits["revenue_forecast_backtest"].result().orderBy("week_start").toPandas()
     train, test = rows[:-8], rows[-8:]
     assert len(rows) == len(sql_frame(medium_shop, forecasts.WEEKLY_FEATURES_SQL)) - 8
     assert set(train.split) == {"train"} and train.filter(like="forecast").isna().all(axis=None)
@@ -116,16 +116,16 @@ def test_shop_backtest_beats_the_mean(spark, medium_shop):
     assert importance.importance.is_monotonic_decreasing and importance.importance.sum() == pytest.approx(1)
 
 
-def test_product_model_beats_last_week_for_most_products(spark, medium_shop):
-    tested = forecasts.product_boosted_forecast(spark, medium_shop).toPandas()
+def test_product_model_beats_last_week_for_most_products(medium_shop, full_fits):
+    tested = full_fits["product_boosted_forecast"].result().toPandas()
     misses = tested[["forecast", "revenue_lag_1w"]].sub(tested.revenue, axis=0).pow(2).groupby(tested.stock_code).sum()
     series = sql_frame(medium_shop, forecasts.PRODUCT_WEEKLY_FEATURES_SQL)
     assert len(tested) == 8 * series.query("split == 'train'").stock_code.nunique()
     assert (misses.forecast < misses.revenue_lag_1w).mean() > 0.6
 
 
-def test_country_backtest_picks_the_lower_error(spark, awkward_shop):
-    tested = forecasts.country_forecast_backtest(spark, awkward_shop).orderBy("week_start").toPandas()
+def test_country_backtest_picks_the_lower_error(awkward_shop, full_fits):
+    tested = full_fits["country_forecast_backtest"].result().orderBy("week_start").toPandas()
     train = sql_frame(awkward_shop, forecasts.COUNTRY_WEEKLY_FEATURES_SQL).query("split == 'train'")
     assert set(tested.country) == set(train.country) != set()
     for country, weeks in tested.groupby("country"):

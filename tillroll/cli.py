@@ -12,12 +12,13 @@ from tillroll.models.churn import CHURN_BOOSTING
 from tillroll.models.forecast import FORECAST_BOOSTING
 from tillroll.operators.analyst_sql import run_sql
 from tillroll.plans import churn
-from tillroll.plans.end_to_end import STAGES, Run, RunSettings, load_and_verify, run_all
+from tillroll.plans.end_to_end import STAGES, Run, RunSettings, run_all
+from tillroll.plans.loading import load_and_verify
 from tillroll.plans.outputs import Outputs
-from tillroll.schemas import INPUT_TABLES, LINE_ORDER
+from tillroll.schemas import INPUT_TABLES
 from tillroll.session import build_session
 from tillroll.settings import CHURN_DAYS, HOME_COUNTRY
-from tillroll.sources.extracts import ENCODING, EXTRACT_ORDER, read_extract_folder
+from tillroll.sources.extracts import ENCODING, RawSource
 from tillroll.sources.jdbc import Database
 from tillroll.sources.tables import Tables, read_tables
 from tillroll.streaming.customers import ChurnAlerts, CustomerRfm, RequestScorer
@@ -50,12 +51,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load an extract and run every stage, skipping those that an earlier attempt finished."""
-    return run_all(*_raw_lines(spark, arguments), Outputs(spark, arguments.output), _settings(arguments))
+    return run_all(_source(arguments), Outputs(spark, arguments.output), _settings(arguments))
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Merge an extract into the output folder's tables and verify them."""
-    return load_and_verify(*_raw_lines(spark, arguments), Outputs(spark, arguments.output), arguments.date_pattern)
+    return load_and_verify(_source(arguments), Outputs(spark, arguments.output))
 
 
 def _stage(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -90,10 +91,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     job.start(*map(source, sources)).awaitTermination()
 
 
-def _raw_lines(spark: SparkSession, arguments: Arguments) -> tuple[DataFrame, Sequence[str]]:
-    if arguments.format == "csv":
-        return read_extract_folder(spark, arguments.input, encoding=arguments.encoding), EXTRACT_ORDER
-    return spark.read.schema(INPUT_TABLES["raw_transactions"]).parquet(arguments.input), LINE_ORDER
+def _source(arguments: Arguments) -> RawSource:
+    return RawSource(arguments.input, arguments.format, arguments.encoding, arguments.date_pattern)
 
 
 def _tables(spark: SparkSession, arguments: Arguments) -> Tables:
@@ -107,7 +106,6 @@ def _settings(arguments: Arguments) -> RunSettings:
         snapshot=arguments.snapshot,
         churn_days=arguments.churn_days,
         home_country=arguments.home_country,
-        date_pattern=getattr(arguments, "date_pattern", None),
         churn_boosting=replace(CHURN_BOOSTING, trees=arguments.churn_trees),
         forecast_boosting=replace(FORECAST_BOOSTING, trees=arguments.forecast_trees),
     )

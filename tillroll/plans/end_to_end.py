@@ -5,7 +5,7 @@ note in `progress/`, and a restart skips the stages that have one.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -15,23 +15,20 @@ from pyspark.sql import DataFrame
 from tillroll.models.boosting import Boosting
 from tillroll.models.churn import CHURN_BOOSTING
 from tillroll.models.forecast import FORECAST_BOOSTING
-from tillroll.operators.audit import integrity_audit
 from tillroll.operators.sales import day_after_last_invoice, trading_years
 from tillroll.operators.weekly import PRODUCT, weekly_sales
 from tillroll.plans import churn, features, forecasting, reports, segmentation
-from tillroll.plans.loading import load_lines
+from tillroll.plans.loading import load_and_verify
 from tillroll.plans.outputs import Outputs
 from tillroll.session import concurrently
 from tillroll.settings import CHURN_DAYS, HOME_COUNTRY
 from tillroll.sources import files
+from tillroll.sources.extracts import RawSource
 from tillroll.sources.publishing import current_version, new_version, published_versions
 from tillroll.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# Findings of the audit that no load may leave behind.
-BROKEN_KEYS = ("repeated_key", "item_without_invoice", "item_without_product", "invoice_unknown_customer")
-
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -40,7 +37,6 @@ class RunSettings:
     snapshot: date | None = None
     churn_days: int = CHURN_DAYS
     home_country: str = HOME_COUNTRY
-    date_pattern: str | None = None
     churn_boosting: Boosting = CHURN_BOOSTING
     forecast_boosting: Boosting = FORECAST_BOOSTING
 
@@ -107,27 +103,15 @@ ON_REQUEST = ("win_back_list", "outlook", "product_outlook")
 STAGES = {name: getattr(Run, name) for names in (*WAVES, ON_REQUEST) for name in names}
 
 
-def load_and_verify(
-    raw: DataFrame, order: Sequence[str], outputs: Outputs, date_pattern: str | None = None
-) -> DataFrame:
-    """Load the lines and publish a summary and an audit of the tables. Broken keys are an error."""
-    load = load_lines(raw, order, outputs, date_pattern)
-    written = outputs.report_all("load", {"summary": load.summary(), "integrity_audit": integrity_audit(load.after)})
-    findings = dict(written["integrity_audit"].collect())
-    if broken := {rule: findings[rule] for rule in BROKEN_KEYS if findings[rule]}:
-        raise ValueError(f"The loaded tables have broken keys: {broken}")
-    return written["summary"]
-
-
-def run_all(raw: DataFrame, order: Sequence[str], outputs: Outputs, settings: RunSettings) -> DataFrame:
+def run_all(source: RawSource, outputs: Outputs, settings: RunSettings) -> DataFrame:
     """Run what is not yet finished, and return each customer's measures, segments and churn risk.
 
     An output folder belongs to one run: resuming it with other input files or settings is refused.
     The stages of a wave run side by side. If one fails, no later wave starts.
     """
     spark = outputs.spark
-    _claim(outputs, {"settings": repr(settings), "input": files.digest(raw.inputFiles())})
-    _run_once(outputs, "load", partial(load_and_verify, raw, order, outputs, settings.date_pattern))
+    _claim(outputs, {"source": repr(source), "files": files.list_names(spark, source.path), "settings": repr(settings)})
+    _run_once(outputs, "load", partial(load_and_verify, source, outputs))
     run = Run(outputs.warehouse.tables(), outputs, settings)
     for wave in WAVES:
         concurrently(spark, [partial(_run_once, outputs, name, partial(STAGES[name], run)) for name in wave])
@@ -139,7 +123,7 @@ def run_all(raw: DataFrame, order: Sequence[str], outputs: Outputs, settings: Ru
     return clustered.join(scored, "customer_id")
 
 
-def _claim(outputs: Outputs, run: dict[str, str]) -> None:
+def _claim(outputs: Outputs, run: dict) -> None:
     spark, folder = outputs.spark, f"{outputs.root}/progress/run"
     if not published_versions(spark, folder):
         with new_version(spark, folder) as path:

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue, money_sum
 from tillroll.operators import cleaning
-from tillroll.operators.audit import load_summary
+from tillroll.operators.audit import integrity_audit, load_summary
 from tillroll.operators.normalize import new_rows, without_resent_lines
 from tillroll.operators.shaping import side_by_side, union_all
 from tillroll.plans.outputs import Outputs
+from tillroll.sources.extracts import RawSource
 from tillroll.sources.scratch import stage
 from tillroll.sources.tables import Tables
 
+# Findings of the audit that no load may leave behind.
+BROKEN_KEYS = ("repeated_key", "item_without_invoice", "item_without_product", "invoice_unknown_customer")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -81,3 +85,13 @@ def load_lines(raw: DataFrame, order: Sequence[str], outputs: Outputs, date_patt
     incoming = without_resent_lines(cleaning.in_stored_units(clean.where("NOT is_rejected")), before.invoices, order)
     added = warehouse.append(new_rows(incoming, before, order))
     return Load(inspected, before, added, warehouse.tables())
+
+
+def load_and_verify(source: RawSource, outputs: Outputs) -> DataFrame:
+    """Load the source, and publish a summary and an audit of the tables. Broken keys are an error."""
+    load = load_lines(source.read(outputs.spark), source.order, outputs, source.date_pattern)
+    written = outputs.report_all("load", {"summary": load.summary(), "integrity_audit": integrity_audit(load.after)})
+    findings = dict(written["integrity_audit"].collect())
+    if broken := {rule: findings[rule] for rule in BROKEN_KEYS if findings[rule]}:
+        raise ValueError(f"The loaded tables have broken keys: {broken}")
+    return written["summary"]

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.end_to_end import RunSettings, run_all
 from tillroll.plans.outputs import Outputs
-from tillroll.schemas import LINE_ORDER
 from tillroll.settings import SNAPSHOT
-from tillroll.sources.tables import read_table
+from tillroll.sources.extracts import RawSource
+from tillroll.sources.tables import table_path
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw lines, build every report and model, and return the customers with tier and risk."""
-    raw = read_table(spark, data_dir, "raw_transactions")
-    return run_all(raw, LINE_ORDER, Outputs.scratch(spark, "run"), RunSettings(SNAPSHOT))
+    source = RawSource(table_path(data_dir, "raw_transactions"), "parquet")
+    return run_all(source, Outputs.scratch(spark, "run"), RunSettings(SNAPSHOT))

@@ -6,6 +6,8 @@ read by its own header, so spelling and column order may differ from one deliver
 
 import re
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from typing import Literal
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.labels import lookup
 from tillroll.functions.parsing import null_if_missing, strip
 from tillroll.operators.shaping import evaluated_once
-from tillroll.schemas import EXTRACT_FIELDS, HEADER_ALIASES
+from tillroll.schemas import EXTRACT_FIELDS, HEADER_ALIASES, INPUT_TABLES, LINE_ORDER
 from tillroll.sources import files
 from tillroll.sources.csv_records import fields_of, records_of_splits, records_of_texts
 
@@ -28,8 +30,31 @@ EXTRACT_ORDER = ("file_name", "record_no")
 WHOLE_FILE_BYTES = 32 * 2**20
 
 
+@dataclass(frozen=True)
+class RawSource:
+    """Raw lines on storage: CSV extracts, or with `format="parquet"` a table of raw transactions."""
+
+    path: str
+    format: Literal["csv", "parquet"] = "csv"
+    encoding: str = ENCODING
+    date_pattern: str | None = None
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns that put the lines in extract order."""
+        return EXTRACT_ORDER if self.format == "csv" else LINE_ORDER
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if self.format == "csv":
+            return read_extract_folder(spark, self.path, encoding=self.encoding)
+        return spark.read.schema(INPUT_TABLES["raw_transactions"]).parquet(self.path)
+
+
 def read_extract_archive(archive: DataFrame, encoding: str = ENCODING) -> DataFrame:
-    """Records of the files that a table holds as `file_name` and binary `content`."""
+    """Records of the files that a table holds as `file_name` and binary `content`.
+
+    A row cannot be split, so very large files belong in a folder instead.
+    """
     texts = archive.select("file_name", F.decode("content", encoding).alias("text"))
     return _named_fields(records_of_texts(texts, _field_positions))
 

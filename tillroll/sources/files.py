@@ -1,8 +1,6 @@
 """Listing folders and keeping small JSON notes on any file system that Spark can reach."""
 
-import hashlib
 import json
-from collections.abc import Iterable
 from contextlib import closing
 from typing import Any
 
@@ -45,8 +43,3 @@ def read_json(spark: SparkSession, path: str) -> Any:
     filesystem, hadoop_path = _resolve(spark, path)
     with closing(filesystem.open(hadoop_path)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-
-
-def digest(paths: Iterable[str]) -> str:
-    """A short, stable name for a set of paths."""
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]

@@ -77,9 +77,13 @@ class Warehouse:
         return Tables(open_table)
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a folder of input tables keeps one of them, as a file or a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """`<folder>/<name>.parquet`, a file or a folder of files, under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
