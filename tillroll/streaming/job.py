@@ -7,10 +7,12 @@ dropped, and it is kept in RocksDB so that it need not fit the executors' memory
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.operators.sizing import shuffle_partitions
 from tillroll.session import temporary_settings
+from tillroll.sources.scratch import materialize
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,6 +36,13 @@ class StreamingJob:
     interval: str | None = None
     state_partitions: int | None = None
 
+    def _static_side(self, rows: DataFrame, key: str) -> DataFrame:
+        """Rows that every batch joins to, partitioned and sorted once instead of in each batch."""
+        partitions = self.state_partitions or shuffle_partitions(self.spark)
+        # A checkpoint remembers its partitioning only if it was not planned adaptively.
+        with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query with those `STATE_SETTINGS` that the session leaves open."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

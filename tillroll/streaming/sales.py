@@ -10,7 +10,6 @@ from tillroll.operators.cleaning import clean_lines, storable_lines
 from tillroll.operators.sales import invoices_with_country
 from tillroll.operators.shaping import union_all
 from tillroll.schemas import MONEY
-from tillroll.sources.scratch import stage
 from tillroll.sources.tables import Tables
 from tillroll.streaming.inputs import combine_in_tasks
 from tillroll.streaming.job import StreamingJob
@@ -56,8 +55,8 @@ class CountryRevenue(StreamingJob):
 
     def start(self, items: DataFrame, stored: Tables) -> StreamingQuery:
         """Invoices and customers are read as they are now. An unknown country is a group of its own."""
-        headers = invoices_with_country(stored, "left")
-        places = stage(headers.select("invoice_no", month_of("invoice_date").alias("month"), "country"))
+        headers = invoices_with_country(stored, "left").withColumn("month", month_of("invoice_date"))
+        places = self._static_side(headers.select("invoice_no", "month", "country"), "invoice_no")
         amounts = {
             "line_items": F.lit(1).cast("bigint"),
             "units_sold": F.col("quantity").cast("bigint"),
