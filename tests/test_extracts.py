@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.shops import HEADER, to_csv, write_shop
 from tests.support import assert_same_rows, duck, parse_extract, physical_plan
 from tillroll.operators.cleaning import DROP_REASONS
 from tillroll.queries import loading, streams
-from tillroll.sources.extracts import read_extract_folder
+from tillroll.sources.extracts import read_extract_archive, read_extract_folder
+from tillroll.sources.tables import read_table
 
 ODD_FILES = {
     "line ends.csv": f'\r\n\n{HEADER}\r\n1,a,"x\r\ny\n\nz",2\n\r\n2,b,"ends in CR\r"\r\n3,c'.encode(),
@@ -46,11 +48,18 @@ def as_raw_shop(folder: Path, records: list[tuple]) -> str:
 
 
 @pytest.mark.parametrize("shop", ["medium_shop", "awkward_shop", "empty_shop"])
-def test_archive_is_read_without_a_shuffle(spark, request, shop):
+def test_an_archive_of_ordinary_files_is_read_without_a_shuffle(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     records = loading.read_extract_files(spark, data_dir)
     assert_same_rows(records, archived_records(data_dir))
-    assert "Exchange" not in physical_plan(records)
+    assert "Exchange" not in physical_plan(records).split("== Initial Plan ==")[0]
+
+
+def test_a_large_archived_file_is_parsed_by_several_tasks(spark, awkward_shop):
+    records = read_extract_archive(read_table(spark, awkward_shop, "extract_files"), whole_file_bytes=25_000)
+    assert_same_rows(records, archived_records(awkward_shop))
+    tasks = Counter(name for name, _ in records.select("file_name", F.spark_partition_id()).distinct().collect())
+    assert tasks["a.csv"] > 1 and min(tasks.values()) == 1
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 150, 0])

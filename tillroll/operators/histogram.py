@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tillroll.operators.sizing import local_if_few
 from tillroll.sources.scratch import materialize
 
 
@@ -18,8 +19,8 @@ def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int) -> DataFr
     """
     counts = materialize(df.groupBy(*by, value).agg(F.count("*").alias("customers")))
     margin = F.when(F.min(value) == F.max(value), F.expr("0.5BD")).otherwise(0)
-    ranges = counts.groupBy(*by).agg(
-        (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high")
+    ranges = local_if_few(
+        counts.groupBy(*by).agg((F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"))
     )
 
     scaled, span = (F.col(value) - F.col("low")) * bins, F.col("high") - F.col("low")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.shaping import small_table
+
 _BYTES_PER_TASK = 16 * 2**20
 
 
@@ -16,6 +18,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
+def local_if_few(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """At most `max_rows` rows as a local table, which Spark knows it can broadcast; more as they are."""
+    rows = df.take(max_rows + 1)
+    if len(rows) > max_rows:
+        return df
+    return small_table(df.sparkSession, rows, df.schema.toNullable().toDDL())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

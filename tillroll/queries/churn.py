@@ -34,6 +34,7 @@ def _trained(customers: DataFrame) -> Outputs:
 
 
 def saved_model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the churn model of these tables is saved. It is fitted first if need be."""
     return _trained(_behaviour(spark, data_dir)).model_folder(jobs.MODEL)
 
 

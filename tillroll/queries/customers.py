@@ -18,10 +18,12 @@ from tillroll.sources.tables import read_tables
 
 
 def stored_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared input: the stored customers' three measures and churn label."""
     return rfm.customer_rfm(order_totals(read_tables(spark, data_dir)), SNAPSHOT)
 
 
 def extract_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared input: the invoices of the raw lines, with their revenue."""
     return normalize.orders_of_lines(loading.storable_lines(spark, data_dir), LINE_ORDER)
 
 

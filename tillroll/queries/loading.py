@@ -12,6 +12,7 @@ from tillroll.sources.tables import read_table, read_tables
 
 
 def storable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared input: the raw lines that pass cleaning and fit the tables."""
     return cleaning.storable_lines(clean_transactions(spark, data_dir))
 
 

@@ -27,6 +27,7 @@ def _outputs(customers: DataFrame) -> Outputs:
 
 
 def saved_model(customers: DataFrame) -> SegmentModel:
+    """These customers' segmentation model, loaded from storage. It is fitted first if need be."""
     outputs = _outputs(customers)
     if not has_model(outputs, jobs.MODEL):
         SegmentModel.fit(customers).save(outputs.spark, outputs.model_folder(jobs.MODEL))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.labels import lookup
 from tillroll.functions.parsing import null_if_missing, strip
 from tillroll.operators.shaping import evaluated_once
+from tillroll.operators.sizing import spread
 from tillroll.schemas import EXTRACT_FIELDS, HEADER_ALIASES, INPUT_TABLES, LINE_ORDER
 from tillroll.sources import files
 from tillroll.sources.csv_records import fields_of, records_of_splits, records_of_texts
@@ -26,8 +27,9 @@ ENCODING = "ISO-8859-1"
 # The columns that put records in extract order.
 EXTRACT_ORDER = ("file_name", "record_no")
 
-# A larger file is read by several tasks.
+# A larger file is shared among tasks. That costs more in a folder than in an archive table.
 WHOLE_FILE_BYTES = 32 * 2**20
+WHOLE_ARCHIVED_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -50,13 +52,16 @@ class RawSource:
         return spark.read.schema(INPUT_TABLES["raw_transactions"]).parquet(self.path)
 
 
-def read_extract_archive(archive: DataFrame, encoding: str = ENCODING) -> DataFrame:
+def read_extract_archive(
+    archive: DataFrame, encoding: str = ENCODING, whole_file_bytes: int = WHOLE_ARCHIVED_BYTES
+) -> DataFrame:
     """Records of the files that a table holds as `file_name` and binary `content`.
 
-    A row cannot be split, so very large files belong in a folder instead.
+    The task that reads a large file only cuts it into records; these are parsed on all cores.
     """
-    texts = archive.select("file_name", F.decode("content", encoding).alias("text"))
-    return _named_fields(records_of_texts(texts, _field_positions))
+    is_large = F.octet_length("content") > whole_file_bytes
+    small, large = (_records_of_contents(archive.where(part), encoding) for part in (~is_large, is_large))
+    return _named_fields(small.unionByName(spread(large, *EXTRACT_ORDER)))
 
 
 def read_extract_folder(
@@ -71,9 +76,9 @@ def read_extract_folder(
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     listing = spark.read.format("binaryFile").load(folder).where(wanted)
     small = listing.where(~is_large).select(scanned_file_name().alias("file_name"), "content")
-    records = read_extract_archive(small, encoding)
+    records = _records_of_contents(small, encoding)
     if listing.where(is_large).isEmpty():
-        return records
+        return _named_fields(records)
 
     lines = (
         spark.read.text(folder, lineSep="\n")
@@ -85,7 +90,7 @@ def read_extract_folder(
             F.decode(F.col("value").cast("binary"), encoding).alias("text"),
         )
     )
-    return records.unionByName(_named_fields(records_of_splits(lines, _field_positions)))
+    return _named_fields(records.unionByName(records_of_splits(lines, _field_positions)))
 
 
 def scanned_file_name() -> Column:
@@ -115,6 +120,11 @@ def with_archived_names(restored: DataFrame) -> DataFrame:
     return restored.withColumn("file_name", F.url_decode("file_name"))
 
 
+def _records_of_contents(contents: DataFrame, encoding: str) -> DataFrame:
+    texts = contents.select("file_name", F.decode("content", encoding).alias("text"))
+    return records_of_texts(texts, _field_positions)
+
+
 def _field_positions(header: Column) -> Column:
     """For each of `EXTRACT_FIELDS`, its index in a file with this header, or -1."""
 
