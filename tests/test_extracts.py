@@ -17,7 +17,7 @@ from tillroll.sources.tables import read_table
 
 ODD_FILES = {
     "line ends.csv": f'\r\n\n{HEADER}\r\n1,a,"x\r\ny\n\nz",2\n\r\n2,b,"ends in CR\r"\r\n3,c'.encode(),
-    "quotes+%41.csv": f'{HEADER}\n1,7" TRAY,"say ""hi""",""\n"a"b,\\,"\\", "x"\n""\n,\n \n#1,"NA", NA\n'.encode(),
+    "quotes+%41[a]*.csv": f'{HEADER}\n1,7" TRAY,"say ""hi""",""\n"a"b,\\,"\\", "x"\n""\n,\n \n#1,"NA", NA\n'.encode(),
     "columns.csv": b'Note,"Unit Price",A,B,C,D,E,F,G,H, INVOICE\t\nn,2.5,,,,,,,,,77,surplus\nn,3.5\n',
     "unclosed.csv": f'{HEADER}\n1,a,"never closed\n2,b,c'.encode(),
     "latin.csv": HEADER.encode() + b"\n1,\xe9,\xa3\x85\xa0,\x00\n",
@@ -77,8 +77,8 @@ def test_a_field_may_be_longer_than_a_split(spark, configure, tmp_path, whole_fi
 
 
 def test_only_the_named_files_are_read(spark, tmp_path):
-    expected = [record for record in deliver(tmp_path, ODD_FILES) if record[0] == "quotes+%41.csv"]
-    assert_same_rows(read_extract_folder(spark, str(tmp_path), only=["quotes+%41.csv"]), expected)
+    expected = [record for record in deliver(tmp_path, ODD_FILES) if record[0] == "quotes+%41[a]*.csv"]
+    assert_same_rows(read_extract_folder(spark, str(tmp_path), only=["quotes+%41[a]*.csv"]), expected)
 
 
 @pytest.mark.parametrize("shop", ["small_shop", "awkward_shop", "empty_shop"])

@@ -173,6 +173,12 @@ def test_fewer_distinct_customers_than_tiers(spark, tmp_path):
     assert_same_rows(compare_cluster_counts(with_coordinates(few)).select("k", "customers"), [(2, 2), (2, 1)])
 
 
+def test_identical_customers_form_one_tier(spark):
+    copies = spark.range(6).selectExpr("id AS customer_id", "7 AS recency", "1L AS frequency", "0.1D AS monetary")
+    placed = SegmentModel.fit(copies).assign(copies)
+    assert_same_rows(placed.select("cluster", "cluster_name", "distance"), [(0, "Champions", 0.0)] * 6)
+
+
 def test_sample_is_fair_and_repeatable(spark):
     many = spark.range(20_000).selectExpr(
         "id AS customer_id", "1 AS recency", "-1D AS monetary", "'Lost' AS cluster_name"

@@ -50,13 +50,13 @@ def with_nearest(points: DataFrame, centres: Mapping[int, Centre]) -> DataFrame:
 
 
 def best_centres(points: DataFrame, k: int, starts: int = 10, seed: int = SEED) -> list[Centre]:
-    """The centres of the tightest of several k-means runs; fewer if there are not k distinct points.
+    """The centres of the tightest of several k-means runs, or the distinct points if there are at most k.
 
     They are sorted, so that it does not matter which of two starts with the same result wins.
     """
-    vectors, size = training_set(points, ["customer_id"], AXES)
-    if not size:
-        return []
+    if len(distinct := points.select(*AXES).distinct().take(k + 1)) <= k:
+        return sorted(map(tuple, distinct))
+    vectors = training_set(points, ["customer_id"], AXES).rows
 
     def run(start: int) -> tuple[float, list[Centre]]:
         fitted = KMeans(featuresCol=VECTOR, k=k, seed=seed + start, maxIter=300, tol=0.003).fit(vectors)

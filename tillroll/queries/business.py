@@ -71,7 +71,7 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_AOV_SQL = f"""
-SELECT month, (sign(revenue) * (((abs(revenue) * 200)::HUGEINT + num_orders) // (2 * num_orders))::BIGINT
+SELECT month, (sign(revenue) * (((abs(revenue) * 200)::HUGEINT + num_orders) // (2 * num_orders))::DECIMAL(30)
     * 0.01)::DECIMAL(31, 2) AS avg_order_value
 FROM ({MONTHLY_REVENUE_SQL})
 """

@@ -91,7 +91,7 @@ def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OVERVIEW_KPIS_SQL = f"""
-SELECT sum(monetary::DECIMAL(31, 2))::DECIMAL(31, 2) AS total_revenue, count(*) AS total_customers,
+SELECT (SELECT sum(monetary) FROM ({RFM_BASE_SQL}))::DECIMAL(31, 2) AS total_revenue, count(*) AS total_customers,
     100 * avg(churned) AS churn_rate_pct, avg(avg_order_value) AS avg_order_value
 FROM ({CUSTOMER_FEATURES_SQL})
 """

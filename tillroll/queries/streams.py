@@ -1,6 +1,5 @@
 """Backfills of the streaming jobs: stored rows go through a job in batches, and its table is returned."""
 
-from math import ceil
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from tillroll.sources.extracts import restore_archive, with_archived_names
 from tillroll.sources.scratch import workspace
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.streaming.customers import ChurnAlerts, CustomerRfm, RequestScorer
-from tillroll.streaming.inputs import BACKFILL_BATCHES, replay
+from tillroll.streaming.inputs import BACKFILL_BATCHES, FILES_PER_BATCH, replay
 from tillroll.streaming.job import StreamingJob
 from tillroll.streaming.loading import ExtractMonitor, TableLoader
 from tillroll.streaming.sales import CountryRevenue, WeeklySales
@@ -51,7 +50,7 @@ def stream_extract_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, deliveries = read_table(spark, data_dir, "extract_files"), workspace(spark, "deliveries")
     restore_archive(archive, deliveries)
     job = ExtractMonitor(spark, workspace(spark, "stream"))
-    job.start(deliveries, max(1, ceil(archive.count() / BACKFILL_BATCHES))).awaitTermination()
+    job.start(deliveries, min(archive.count() // BACKFILL_BATCHES + 1, FILES_PER_BATCH)).awaitTermination()
     return with_archived_names(job.read())
 
 

@@ -72,17 +72,17 @@ def read_extract_folder(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Records of the files in a folder, or of those named in `only`."""
-    wanted = F.lit(True) if only is None else scanned_file_name().isin(list(only))
+    paths = [folder] if only is None else [f"{folder}/{_escape_glob(name)}" for name in only]
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    listing = spark.read.format("binaryFile").load(folder).where(wanted)
+    listing = spark.read.format("binaryFile").load(paths)
     small = listing.where(~is_large).select(scanned_file_name().alias("file_name"), "content")
     records = _records_of_contents(small, encoding)
     if listing.where(is_large).isEmpty():
         return _named_fields(records)
 
     lines = (
-        spark.read.text(folder, lineSep="\n")
-        .where(wanted & is_large)
+        spark.read.text(paths, lineSep="\n")
+        .where(is_large)
         .select(
             scanned_file_name().alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -120,6 +120,10 @@ def with_archived_names(restored: DataFrame) -> DataFrame:
     return restored.withColumn("file_name", F.url_decode("file_name"))
 
 
+def _escape_glob(name: str) -> str:
+    return re.sub(r"[][{}*?\\]", lambda special: "\\" + special[0], name)
+
+
 def _records_of_contents(contents: DataFrame, encoding: str) -> DataFrame:
     texts = contents.select("file_name", F.decode("content", encoding).alias("text"))
     return records_of_texts(texts, _field_positions)

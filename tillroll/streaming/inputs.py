@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources.scratch import workspace
 
+FILES_PER_BATCH = 1_000
 BACKFILL_BATCHES = 3
 
 # A batch is cut into a file per core, unless that would make the files smaller than about this.
@@ -21,7 +22,9 @@ def watch_files(spark: SparkSession, schema: StructType | str, files_per_batch:
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of Parquet files as they land in a folder."""
     return watch_files(spark, schema, files_per_batch).parquet(folder)
 

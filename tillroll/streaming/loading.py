@@ -11,7 +11,7 @@ from tillroll.schemas import CLEAN_LINES, LINE_ORDER, STORED_TABLES
 from tillroll.session import concurrently
 from tillroll.sources.extracts import read_extract_folder, scanned_file_name
 from tillroll.sources.tables import Tables
-from tillroll.streaming.inputs import watch_files
+from tillroll.streaming.inputs import FILES_PER_BATCH, watch_files
 from tillroll.streaming.job import StreamingJob
 from tillroll.streaming.sinks import AppendTable, UpsertTable
 
@@ -60,7 +60,7 @@ class TableLoader(StreamingJob):
 class ExtractMonitor(StreamingJob):
     """Logs, for each CSV extract that lands in a folder, how many records each cleaning rule drops."""
 
-    def start(self, deliveries: str, files_per_batch: int = 1_000) -> StreamingQuery:
+    def start(self, deliveries: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Watch the folder. Files must appear whole, for instance by being renamed into it.
 
         The stream carries only the names of new files, at most `files_per_batch` at a time. The
