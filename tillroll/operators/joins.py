@@ -6,6 +6,7 @@ size, and beyond 2,000 partitions it sees only the average size of most shuffle
 """
 
 from collections.abc import Sequence
+from itertools import chain
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -32,17 +33,22 @@ def lookup_join(
     """`rows.join(table, key, how)` for an inner, left or anti join to a table with unique keys.
 
     If either side is small enough to be broadcast, they are joined as they are. Otherwise the rows
-    of hot keys are spread by a hash of `row_id`, and the table's row for such a key is repeated
-    for every piece. The sample that finds hot keys affects only the balance, never the result. It
-    is drawn from `counted_in` where `rows` would be costly to compute twice.
+    of a hot key are spread by a hash of `row_id` over as many pieces as its share calls for, and the
+    table's row is repeated for every piece. The sample that finds hot keys affects only the balance,
+    never the result. It is drawn from `counted_in` where `rows` would be costly to compute twice.
     """
     source = rows if counted_in is None else counted_in
     hot = {} if fits_broadcast(table) or fits_broadcast(source) else _hot_keys(source.select(key))
     if not hot:
         return rows.join(table, key, how)
 
-    pieces = ceil(max(hot.values()) * shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION)
-    last_piece = F.when(F.col(key).isin(list(hot)) | F.isnull(key), pieces - 1).otherwise(0)
+    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
+    last_of = {value: ceil(share * pieces) - 1 for value, share in hot.items()}
+    last_piece = F.when(F.isnull(key), last_of.pop(None, 0))
+    if last_of:
+        own = F.create_map(*map(F.lit, chain.from_iterable(last_of.items())))[F.col(key)]
+        last_piece = last_piece.when(F.col(key).isin(list(last_of)), own)
+    last_piece = last_piece.otherwise(0)
     salted = rows.withColumn("_piece", F.pmod(F.xxhash64(*row_id), last_piece + 1).cast("int"))
     repeated = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), last_piece)))
     return salted.join(repeated, [key, "_piece"], how).drop("_piece")

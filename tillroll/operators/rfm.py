@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import days_until, local_time, whole_days_between
 from tillroll.functions.labels import rule_segment
-from tillroll.functions.money import mean_in_cents, money_sum, round_half_even
+from tillroll.functions.money import line_revenue, mean_in_cents, money_sum, round_half_even
 from tillroll.operators.ranking import quantile_cuts
 from tillroll.operators.sales import known_before, order_totals, sales_lines, with_customer
 from tillroll.settings import CHURN_DAYS
@@ -76,14 +76,26 @@ def avg_order_value() -> Column:
 def customer_behaviour(tables: Tables, snapshot: date, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Recency, the eight behaviour features and the churn label of every buying customer.
 
-    Only the count of different products needs the single lines, and of those only the keys. It is
-    taken apart from the rest, which comes from order totals.
+    The lines are scanned and joined once. They are totalled both by order and by product of each
+    customer, keys that spread even the largest customer, and these totals are then counted.
     """
-    mean_price = mean_in_cents(F.sum("summed_prices"), F.sum("lines"))
-    variety = sales_lines(tables).groupBy("customer_id").agg(F.count_distinct("stock_code").alias("unique_products"))
+    lines = with_customer(sales_lines(tables))
+    by_order, by_product = ["customer_id", "invoice_no"], ["customer_id", "stock_code"]
+    is_order = F.grouping("stock_code") == 1
+    parts = lines.groupingSets([by_order, by_product], *by_order, "stock_code").agg(
+        is_order.alias("is_order"),
+        F.max("invoice_date").alias("invoice_date"),
+        F.when(is_order, money_sum(line_revenue())).alias("revenue"),
+        F.when(is_order, F.sum("unit_price")).alias("summed_prices"),
+        F.when(is_order, F.count("*")).alias("lines"),
+    )
     totals = customer_totals(
-        order_totals(tables), monetary=F.sum("revenue").cast("double"), avg_unit_price=mean_price.cast("double")
-    ).join(variety, "customer_id")
+        parts,
+        frequency=F.count_if("is_order"),
+        monetary=F.sum("revenue").cast("double"),
+        unique_products=F.count("stock_code"),
+        avg_unit_price=mean_in_cents(F.sum("summed_prices"), F.sum("lines")).cast("double"),
+    )
     recency = days_until(snapshot, "last_purchase_at")
     lifespan = whole_days_between("first_purchase_at", "last_purchase_at")
     return totals.select(
