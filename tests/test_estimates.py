@@ -1,15 +1,11 @@
 """The estimates stay within their stated error of the exact answers."""
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 import pytest
 
-from tests.support import sql_frame
-from tillroll.operators import sketches
+from tests.support import assert_matches_sql, physical_plan, sql_frame
 from tillroll.queries import estimates
 from tillroll.queries.business import SALES_SQL
-from tillroll.sources.tables import read_tables
 
 
 @pytest.mark.parametrize("shop", ["medium_shop", "awkward_shop"])
@@ -40,31 +36,19 @@ def test_quintile_edges(spark, request, shop):
             assert (values < edge).mean() - slack <= part / 5 <= (values <= edge).mean() + slack
 
 
-@pytest.mark.parametrize(("shop", "counters"), [("medium_shop", 2_000), ("medium_shop", 40), ("awkward_shop", 10)])
-def test_top_products(spark, request, configure, shop, counters):
+@pytest.mark.parametrize("shop", ["medium_shop", "awkward_shop"])
+def test_top_products_have_no_error_and_need_no_python(spark, request, configure, shop):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     data_dir = request.getfixturevalue(shop)
-    listed = sketches.approx_top_products(read_tables(spark, data_dir), counters=counters).orderBy("rank").toPandas()
-    exact = f"SELECT month, stock_code, sum(quantity) AS units FROM ({SALES_SQL}) WHERE quantity > 0 GROUP BY ALL"
-    for month, sold in sql_frame(data_dir, exact).groupby("month"):
-        units, best = sold.set_index("stock_code").units, listed[listed.month == month].set_index("stock_code")
-        error = units.sum() / (counters + 1)
-        assert best["rank"].tolist() == list(range(1, min(10, len(units)) + 1))
-        assert best.approx_units.is_monotonic_decreasing and set(best.month_units) == {units.sum()}
-        assert (units[best.index] - best.approx_units).between(0, error).all()
-        assert (units.drop(best.index) <= units[best.index].min() + error).all()
-
-
-def test_counters_stay_bounded_over_many_folds(monkeypatch):
-    monkeypatch.setattr(sketches, "_BUFFERED_LINES", 100)
-    draw = np.random.default_rng(1)
-    codes = draw.zipf(1.3, 5_050).astype(str)
-    lines = pd.DataFrame({"month": 1, "stock_code": codes, "units": draw.integers(1, 9, len(codes))})
-    batches = pa.Table.from_pandas(lines).to_batches(max_chunksize=50)
-    summary = pa.Table.from_batches(sketches._summarise(iter(batches), counters=20)).to_pandas()
-    shortfall = lines.groupby("stock_code").units.sum().sub(summary.groupby("stock_code").units.sum(), fill_value=0)
-    assert len(summary) == 21 and summary.units.sum() == lines.units.sum()
-    assert shortfall.between(0, lines.units.sum() / 21).all()
+    exact = f"""
+        SELECT month, row_number() OVER (PARTITION BY month ORDER BY units DESC, stock_code) AS rank, stock_code,
+            units AS approx_units, sum(units) OVER (PARTITION BY month) AS month_units
+        FROM (SELECT month, stock_code, sum(quantity) AS units FROM ({SALES_SQL}) WHERE quantity > 0 GROUP BY ALL)
+        QUALIFY rank <= 10
+    """
+    listed = estimates.approx_top_products(spark, data_dir)
+    assert_matches_sql(listed, data_dir, exact)
+    assert "Arrow" not in physical_plan(listed) and "WindowGroupLimit" in physical_plan(listed)
 
 
 @pytest.mark.parametrize(

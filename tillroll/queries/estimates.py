@@ -20,5 +20,5 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten best-selling products, their units to within 0.05% of the month's."""
+    """Each month's ten best-selling products, from sums that each task has already combined."""
     return sketches.approx_top_products(read_tables(spark, data_dir))
