@@ -57,6 +57,14 @@ def mape(actual: pd.Series, predicted) -> float:
     return 100 * ((actual - predicted).abs() / actual.abs().clip(lower=2**-52)).mean()
 
 
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    revenue = np.random.default_rng(0).uniform(50, 60, 80) + np.abs(np.arange(80) - 30)
+    weeks = [(FIRST_MONDAY + timedelta(weeks=week), amount) for week, amount in enumerate(revenue)]
+    series = small_table(spark, weeks, "week_start date, revenue double")
+    assert fit_seasonal(series).first().converged
+    assert not fit_seasonal(series, max_steps=1).first().converged
+
+
 def test_planted_signals_and_fallbacks(spark):
     signals = {
         "line": (lambda week: 100 + 2 * week, 70),

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tillroll.models.training import MAX_TASK_ROWS, training_tasks
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.loyalty import monthly_churn
 from tillroll.operators.normalize import transactions
+from tillroll.operators.rfm import customer_behaviour
 from tillroll.operators.sales import order_totals
 from tillroll.queries import business, customers, evaluation, exploration, forecasts, loading, stored
 from tillroll.settings import SNAPSHOT
@@ -42,6 +44,16 @@ def test_growing_data_is_neither_force_broadcast_nor_sent_to_one_task(spark, con
     assert not re.search("Broadcast|SinglePartition", physical_plan(query(spark, small_shop)))
 
 
+def test_customer_behaviour_scans_and_joins_the_lines_once(spark, configure, small_shop):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(customer_behaviour(read_tables(spark, small_shop), SNAPSHOT))
+    assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange")) == (2, 1, 4)
+
+
+def test_rows_per_training_task_are_bounded():
+    assert all(10**power / training_tasks(10**power) <= MAX_TASK_ROWS for power in range(12))
+
+
 def test_a_hot_product_is_split_over_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40"})
     tables = Tables.of(

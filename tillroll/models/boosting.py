@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import sqrt
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -25,10 +26,14 @@ class Boosting:
     learning_rate: float = 0.05
     row_sample: float = 0.8
     feature_sample: float = 1.0
-    min_leaf_rows: int = 1
+    leaf_scale: float = 0.0
     bins: int = 64
     seed: int = SEED
 
+    def min_leaf_rows(self, rows: int) -> int:
+        """`leaf_scale` times the square root of the training rows, but at most an eighth of them."""
+        return max(1, min(rows // 8, int(self.leaf_scale * sqrt(rows))))
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -57,7 +62,7 @@ class BoostedTrees:
             stepSize=boosting.learning_rate,
             subsamplingRate=boosting.row_sample,
             featureSubsetStrategy=str(float(boosting.feature_sample)),
-            minInstancesPerNode=boosting.min_leaf_rows,
+            minInstancesPerNode=boosting.min_leaf_rows(training.size),
             maxBins=boosting.bins,
             seed=boosting.seed,
         )

@@ -41,8 +41,20 @@ REQUEST_RANGES = {
 }
 FEATURES = tuple(REQUEST_RANGES)
 
+# What the fields of a what-if request hold until someone changes them.
+PRESETS = {
+    "frequency": 5,
+    "monetary": 500.0,
+    "unique_products": 20,
+    "avg_unit_price": 3.5,
+    "lifespan_days": 180,
+    "avg_order_value": 150.0,
+    "purchase_rate": 0.03,
+    "revenue_per_product": 25.0,
+}
+
 # MLlib does not shrink the values of small leaves, so a minimum leaf size does that job.
-CHURN_BOOSTING = Boosting(trees=300, depth=5, feature_sample=0.8, min_leaf_rows=10, bins=32)
+CHURN_BOOSTING = Boosting(trees=300, depth=5, feature_sample=0.8, leaf_scale=5, bins=32)
 
 
 def _inputs() -> dict[str, Column]:

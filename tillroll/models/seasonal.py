@@ -31,19 +31,24 @@ CHANGE_SCALE, TREND_SCALE, SEASON_SCALE, NOISE_SCALE = 0.1, 5.0, 10.0, 0.5
 # On day d since 1970, the trend is level + sum of slopes[j] x max(0, d - knots[j]).
 _MODEL = (
     "method string, level double, knots array<int>, slopes array<double>, "
-    "sines array<double>, cosines array<double>"
+    "sines array<double>, cosines array<double>, converged boolean"
 )
-_MODEL_COLUMNS = ("method", "level", "knots", "slopes", "sines", "cosines")
+_MODEL_COLUMNS = ("method", "level", "knots", "slopes", "sines", "cosines", "converged")
 _MAX_STEPS = 500
 _MIN_VARIANCE = 1e-10
 
 
-def fit_seasonal(series: DataFrame, by: Sequence[str] = (), change_scale: float = CHANGE_SCALE) -> DataFrame:
-    """One model per series, with its `history_weeks`, `last_week` and `method`: seasonal or mean."""
+def fit_seasonal(
+    series: DataFrame, by: Sequence[str] = (), change_scale: float = CHANGE_SCALE, max_steps: int = _MAX_STEPS
+) -> DataFrame:
+    """One model per series, with its `history_weeks`, `last_week` and `method`: seasonal or mean.
+
+    A fit that runs out of steps does not stop the other series; its row has `converged` false.
+    """
 
     @F.pandas_udf(_MODEL)
     def fit(days: pd.Series, revenues: pd.Series) -> pd.DataFrame:
-        models = [_fit_series(*history, change_scale) for history in zip(days, revenues)]
+        models = [_fit_series(*history, change_scale, max_steps) for history in zip(days, revenues)]
         return pd.DataFrame(models, columns=_MODEL_COLUMNS)
 
     week = F.struct(F.unix_date("week_start").alias("day"), F.col("revenue").cast("double").alias("revenue"))
@@ -80,9 +85,9 @@ def seasonal_forecast(models: DataFrame, after: date | None = None, horizon: int
     )
 
 
-def _fit_series(days: np.ndarray, revenue: np.ndarray, change_scale: float) -> tuple:
+def _fit_series(days: np.ndarray, revenue: np.ndarray, change_scale: float, max_steps: int) -> tuple:
     if len(days) < MIN_WEEKS or revenue.min() == revenue.max():
-        return "mean", revenue.mean(), [], [], [], []
+        return "mean", revenue.mean(), [], [], [], [], True
 
     last_change = int(len(days) * CHANGEPOINT_RANGE) - 1
     knots = days[np.linspace(0, last_change, CHANGEPOINTS + 1).round().astype(int)]
@@ -92,16 +97,17 @@ def _fit_series(days: np.ndarray, revenue: np.ndarray, change_scale: float) -> t
     smooth = np.column_stack([np.ones(len(days)), ramps[:, 0], np.sin(angles), np.cos(angles)])
     precisions = np.repeat([TREND_SCALE**-2, SEASON_SCALE**-2], [2, 2 * HARMONICS])
 
-    weights, changes = _posterior_mode(smooth, precisions, ramps[:, 1:], change_scale, revenue / peak)
+    scaled = revenue / peak
+    weights, changes, converged = _posterior_mode(smooth, precisions, ramps[:, 1:], change_scale, scaled, max_steps)
     slopes = np.append(weights[1], changes) * peak / span
     sines, cosines = np.split(weights[2:] * peak, 2)
-    return "seasonal", weights[0] * peak, knots[slopes != 0], slopes[slopes != 0], sines, cosines
+    return "seasonal", weights[0] * peak, knots[slopes != 0], slopes[slopes != 0], sines, cosines, converged
 
 
 def _posterior_mode(
-    smooth: np.ndarray, precisions: np.ndarray, ramps: np.ndarray, change_scale: float, y: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the `smooth` columns, which have normal priors, and of the Laplace `ramps`.
+    smooth: np.ndarray, precisions: np.ndarray, ramps: np.ndarray, change_scale: float, y: np.ndarray, max_steps: int
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Weights of the `smooth` columns, which have normal priors, of the Laplace `ramps`, and whether they converged.
 
     Given the noise variance, the smooth weights can be eliminated, which leaves a small lasso;
     given the weights, the variance has a closed form. Alternating moves the variance steadily
@@ -113,27 +119,28 @@ def _posterior_mode(
     def best_variance(squares: float) -> float:
         return max(2 * squares / (n + np.sqrt(n * n + 4 * squares / NOISE_SCALE**2)), _MIN_VARIANCE)
 
-    def climb(variance: float) -> tuple[float, np.ndarray, np.ndarray]:
+    def climb(variance: float) -> tuple[float, np.ndarray, np.ndarray, bool]:
         changes = np.zeros(ramps.shape[1])
-        for _ in range(_MAX_STEPS):
+        for _ in range(max_steps):
             explained = np.linalg.solve(own + np.diag(variance * precisions), mixed)
             rest = plain - mixed.T @ explained
-            changes = _lasso(rest[:-1, :-1], rest[:-1, -1], variance / change_scale, changes)
+            changes, solved = _lasso(rest[:-1, :-1], rest[:-1, -1], variance / change_scale, changes)
             weights = explained[:, -1] - explained[:, :-1] @ changes
             squares = np.square(y - smooth @ weights - ramps @ changes).sum()
             previous, variance = variance, best_variance(squares)
-            if abs(variance - previous) <= 1e-6 * variance:
+            if converged := solved and abs(variance - previous) <= 1e-6 * variance:
                 break
         misfit = n * np.log(variance) + squares / variance + variance / NOISE_SCALE**2
-        return misfit + precisions @ weights**2 + 2 * np.abs(changes).sum() / change_scale, weights, changes
+        penalty = precisions @ weights**2 + 2 * np.abs(changes).sum() / change_scale
+        return misfit + penalty, weights, changes, bool(converged)
 
     unexplained = np.linalg.qr(np.column_stack([smooth, targets]), mode="r")[-1, -1] ** 2
     modes = [climb(best_variance(squares)) for squares in (unexplained, y @ y)]
     return min(modes, key=lambda mode: mode[0])[1:]
 
 
-def _lasso(gram: np.ndarray, target: np.ndarray, penalty: float, x: np.ndarray) -> np.ndarray:
-    """Minimise x'Gx / 2 - target'x + penalty |x| by an active-set search that starts from x."""
+def _lasso(gram: np.ndarray, target: np.ndarray, penalty: float, x: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Minimise x'Gx / 2 - target'x + penalty |x| by an active-set search from x, and tell if it ended."""
     signs = np.sign(x)
     for _ in range(_MAX_STEPS):
         active, trial = signs.nonzero()[0], np.zeros_like(x)
@@ -147,6 +154,6 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalty: float, x: np.ndarray)
         pull = np.where(signs == 0, target - gram @ x, 0)
         strongest = np.abs(pull).argmax()
         if abs(pull[strongest]) <= penalty * (1 + 1e-9):
-            break
+            return x, True
         signs[strongest] = np.sign(pull[strongest])
-    return x
+    return x, False

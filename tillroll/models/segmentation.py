@@ -54,7 +54,9 @@ def best_centres(points: DataFrame, k: int, starts: int = 10, seed: int = SEED)
 
     They are sorted, so that it does not matter which of two starts with the same result wins.
     """
-    if len(distinct := points.select(*AXES).distinct().take(k + 1)) <= k:
+    # A glance at the first rows nearly always shows more than k points, and saves the shuffle.
+    places = points.select(*AXES)
+    if len(set(places.take(100 * k))) <= k and len(distinct := places.distinct().take(k + 1)) <= k:
         return sorted(map(tuple, distinct))
     vectors = training_set(points, ["customer_id"], AXES).rows
 

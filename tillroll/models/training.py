@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.scratch import materialize
 
 VECTOR = "_features"
+MAX_TASK_ROWS = 50_000
 
 
 class TrainingSet(NamedTuple):
@@ -27,16 +28,23 @@ def training_set(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
     """Vectors and labels, checkpointed in a layout that depends on the rows alone.
 
     MLlib seeds its sampling per partition, so file layout or cluster size would otherwise change
-    the model. A fit makes hundreds of short passes, each paying for every task that it launches;
-    the number of tasks and their size therefore both grow with the square root of the rows.
+    the model.
     """
     rows = materialize(rows.select(*keys, *features, *labels))
     size = rows.count()
-    tasks = max(1, ceil(sqrt(size) / 60))
-    ordered = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    ordered = rows.repartition(training_tasks(size), *keys).sortWithinPartitions(*keys)
     return TrainingSet(materialize(with_vector(ordered, features).select(VECTOR, *labels)), size)
 
 
+def training_tasks(rows: int) -> int:
+    """A fit makes hundreds of short passes, each paying for every task that it launches.
+
+    Tasks therefore start small and grow with the square root of the rows, up to `MAX_TASK_ROWS`.
+    From there on only their number grows.
+    """
+    return max(1, ceil(sqrt(rows) / 60), ceil(rows / MAX_TASK_ROWS))
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A short name for the rows' values that does not depend on their order."""
     digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
