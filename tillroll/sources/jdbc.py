@@ -1,17 +1,18 @@
 """Publishing the four tables to a relational database, and reading from it."""
 
+import os
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from string import digits
+from itertools import accumulate, pairwise
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillroll.sources.scratch import runs_in_one_process
+from tillroll.sources.scratch import runs_in_one_process, stage
 from tillroll.sources.tables import Tables
 
 # Session settings below this prefix are JDBC options: url, user, password and so on.
@@ -22,6 +23,11 @@ _WRITE_ATTEMPTS = 3
 
 _TEXT_KEYS = ("invoice_no", "stock_code")
 _MIN_KEY_LENGTH = 64
+_NULLABLE = {"customers": "country", "products": "description", "invoices": "customer_id"}
+_REFERENCES = {
+    "invoices": {"customer_id": "customers"},
+    "invoice_items": {"invoice_no": "invoices", "stock_code": "products"},
+}
 
 # Derby reports a successfully closed database as an error with this state.
 _DERBY_CLOSED = "08006"
@@ -48,29 +54,34 @@ class Database:
             raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
         return cls(spark, options.pop("url"), options)
 
-    def write_tables(self, tables: Tables, batch_rows: int = BATCH_ROWS) -> None:
-        """Create the four tables if absent and fill them, parents first.
+    def write_tables(self, tables: Tables, batch_rows: int = BATCH_ROWS, foreign_keys: bool = False) -> None:
+        """Create the four tables if absent, with primary keys and NOT NULL, and fill them, parents first.
 
-        Tables that already hold rows are refused before anything is written, because a second
-        run would repeat every key.
+        Only missing rows are written, so a publish that stopped is completed by running it again. A
+        table that holds any other row is refused. With `foreign_keys`, so are rows without a parent.
+
+        Many databases take texts that differ only in case or padding for equal. Each text key
+        therefore has a `<key>_hash` column beside it, which makes the constraints exact.
         """
-        sizes = {name: self._prepare(rows, name) for name, rows in tables.items()}
         for name, rows in tables.items():
-            self._fill(self._writer(rows, name).option("batchsize", batch_rows), name, sizes[name])
+            self._create(_with_key_hashes(rows), name, foreign_keys)
+        missing = {name: self._missing(rows, name) for name, rows in tables.items()}
+        for name, rows in tables.items():
+            self._fill(rows, missing[name], name, batch_rows)
 
     def read_tables(self) -> Tables:
         return Tables(self.read_table)
 
     def read_table(self, name: str) -> DataFrame:
-        """A whole table, read in parallel slices of its first column, which is its key."""
+        """A whole table, read in parallel ranges of its first column, which is its key."""
         key = self._reader().option("dbtable", name).load().schema[0]
         column = self.quoted(key.name)
-        if isinstance(key.dataType, StringType):
-            slices = [f"{column} LIKE '%{digit}'" for digit in digits]
-            slices.append(f"{column} IS NULL OR NOT ({' OR '.join(slices)})")
-            return self._reader().jdbc(self.url, name, predicates=slices).coalesce(self.connections)
         low, high = self.read_query(f"SELECT MIN({column}) lo, MAX({column}) hi FROM {name}").first()
-        return self._reader().jdbc(self.url, name, key.name, low or 0, high or 0, self.connections)
+        if isinstance(key.dataType, StringType):
+            rows = self._reader().jdbc(self.url, name, predicates=self._text_ranges(name, column, low, high))
+        else:
+            rows = self._reader().jdbc(self.url, name, key.name, low or 0, high or 0, self.connections)
+        return rows.drop(*[f"{key}_hash" for key in _TEXT_KEYS])
 
     def read_query(self, statement: str) -> DataFrame:
         """The result of a statement that the database runs. It comes over one connection."""
@@ -82,42 +93,94 @@ class Database:
 
     def quoted(self, column: str) -> str:
         """The column's name as a statement for this database must spell it."""
-        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        return dialects.get(self.url).quoteIdentifier(column)
-
-    def _prepare(self, rows: DataFrame, name: str) -> int:
-        """Make sure of an empty table for the rows, and return their number.
-
-        Text keys become VARCHAR, which every database can compare and index, long enough for all.
-        """
-        keys = [key for key in _TEXT_KEYS if key in rows.columns]
-        lengths = [F.greatest(F.max(F.octet_length(key)), F.lit(_MIN_KEY_LENGTH)) for key in keys]
-        size, *longest = rows.agg(F.count("*"), *lengths).first()
-        types = ", ".join(f"{key} VARCHAR({length})" for key, length in zip(keys, longest))
-        self._writer(rows.limit(0), name).save(mode="append", **({"createTableColumnTypes": types} if keys else {}))
-        if self.row_count(name):
-            raise ValueError(f"Table {name} already holds rows")
-        return size
-
-    def _fill(self, writer: DataFrameWriter, name: str, expected: int) -> None:
-        """Write the rows to an empty table exactly once.
+        return self._dialect().quoteIdentifier(column)
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _text_ranges(self, name: str, column: str, low: str | None, high: str | None) -> list[str]:
+        """Conditions for ranges of similar size, from the counts of the first two characters that keys differ in."""
+        prefix = f"SUBSTR({column}, 1, {min(len(os.path.commonprefix([low or '', high or ''])) + 2, _MIN_KEY_LENGTH)})"
+        with self._connection(name) as connection:
+            counted = connection.createStatement().executeQuery(
+                f"SELECT head, COUNT(*) FROM (SELECT {prefix} AS head FROM {name}) heads GROUP BY head ORDER BY head"
+            )
+            heads = [(counted.getString(1), counted.getLong(2)) for _ in iter(counted.next, False)]
+        *rows_before, total = accumulate((count for _, count in heads), initial=0)
+        starts = {}
+        for (head, _), before in zip(heads, rows_before):
+            # Only plain letters and digits are safe in a literal on every database.
+            if head and head.isascii() and head.isalnum() and (share := before * self.connections // total):
+                starts.setdefault(share, f"'{head}'")
+        if not (cuts := list(starts.values())):
+            return ["1 = 1"]
+        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        return [f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _create(self, rows: DataFrame, name: str, foreign_keys: bool) -> None:
+        """Text keys become VARCHAR, which every database can compare and index, long enough for all."""
+        utilities = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+
+        def definition(column: str) -> str:
+            if column in _TEXT_KEYS:
+                kind = f"VARCHAR({max(rows.agg(F.max(F.octet_length(column))).first()[0] or 0, _MIN_KEY_LENGTH)})"
+            else:
+                data_type = rows._jdf.schema().apply(column).dataType()
+                kind = utilities.getJdbcType(data_type, self._dialect()).databaseTypeDefinition()
+            return f"{self.quoted(column)} {kind}{'' if _NULLABLE.get(name) == column else ' NOT NULL'}"
+
+        def exactly(key: str) -> str:
+            return ", ".join(map(self.quoted, [key, f"{key}_hash"] if key in _TEXT_KEYS else [key]))
+
+        with self._connection(name) as connection:
+            if not utilities.tableExists(connection, self._jdbc_options(name)):
+                parts = [*map(definition, rows.columns), f"PRIMARY KEY ({exactly(rows.columns[0])})"]
+                for key, parent in _REFERENCES.get(name, {}).items() if foreign_keys else ():
+                    parts.append(f"FOREIGN KEY ({exactly(key)}) REFERENCES {parent} ({exactly(key)})")
+                connection.createStatement().executeUpdate(f"CREATE TABLE {name} ({', '.join(parts)})")
+
+    def _missing(self, rows: DataFrame, name: str) -> DataFrame:
+        if not self.row_count(name):
+            return rows
+        present = stage(self.read_table(name).to(rows.schema))
+        if not present.exceptAll(rows).isEmpty():
+            raise ValueError(f"Table {name} already holds rows that are not being published")
+        return rows.join(present.select(rows.columns[0]), rows.columns[0], "left_anti")
+
+    def _fill(self, rows: DataFrame, missing: DataFrame, name: str, batch_rows: int) -> None:
+        """Write the missing rows exactly once.
 
         A task is one transaction, so a retry normally starts clean. But a task whose executor is
-        lost just after its commit runs again; the count shows that, and the table is refilled.
+        lost just after its commit runs again and breaks the key; what is still missing then follows.
         """
-        for attempt in range(_WRITE_ATTEMPTS):
-            writer.save(mode="overwrite" if attempt else "append", truncate=True)
-            if self.row_count(name) == expected:
-                return
-        raise RuntimeError(f"Table {name} does not hold the {expected} rows that were written to it")
+        columns = self._reader().option("dbtable", name).load().columns
+        options = {"numPartitions": self.connections, "batchsize": batch_rows, **self.options}
+        for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
+            try:
+                writer = _with_key_hashes(missing).select(columns).write.format("jdbc")
+                writer.options(url=self.url, dbtable=name, **options).save(mode="append")
+                break
+            except Py4JJavaError:
+                if not attempts_left:
+                    raise
+                missing = self._missing(rows, name)
+        if self.row_count(name) != (expected := rows.count()):
+            raise RuntimeError(f"Table {name} does not hold the {expected} rows that were written to it")
+
+    def _jdbc_options(self, name: str):
+        settings = self.spark._jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": name, **self.options})
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite(settings)
+
+    def _connection(self, name: str):
+        return closing(self._dialect().createConnectionFactory(self._jdbc_options(name)).apply(-1))
 
     def _reader(self) -> DataFrameReader:
         defaults = {"preferTimestampNTZ": True, "fetchsize": BATCH_ROWS}
         return self.spark.read.format("jdbc").options(url=self.url, **{**defaults, **self.options})
 
-    def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
-        defaults = {"numPartitions": self.connections}
-        return rows.write.format("jdbc").options(url=self.url, dbtable=name, **{**defaults, **self.options})
+
+def _with_key_hashes(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({f"{key}_hash": F.xxhash64(key) for key in _TEXT_KEYS if key in rows.columns})
 
 
 @contextmanager
