@@ -10,10 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, assert_same_rows
-from tillroll.operators.analyst_sql import run_sql
+from tillroll.operators.analyst_sql import run_sql, split_statements
 from tillroll.operators.sales import day_after_last_invoice
+from tillroll.operators.shaping import small_table
 from tillroll.plans.features import export_weekly_features
 from tillroll.plans.reports import business_pack
+from tillroll.plans.sql_script import StatementFailed, export_script
 from tillroll.queries import business, stored
 from tillroll.session import concurrently
 from tillroll.settings import SNAPSHOT
@@ -68,19 +70,30 @@ def test_a_cluster_must_name_shared_storage():
         scratch.workspace(SimpleNamespace(sparkContext=context, conf={}), "anything")
 
 
-def test_every_value_survives_the_database(spark, awkward_shop):
+def test_every_value_survives_the_database_and_a_stopped_publish(spark, awkward_shop, small_shop):
     tables = read_tables(spark, awkward_shop)
+    padded = small_table(spark, [("SHIP ", "equal to SHIP in SQL")], "stock_code string, description string")
+    tables = tables.replacing(products=tables.products.union(padded))
     with session_database(spark) as embedded:
         database = Database(spark, embedded.url, connections=3)
+        database.write_tables(tables.replacing(invoice_items=tables.invoice_items.where("id < 500")))
         database.write_tables(tables)
         with pytest.raises(ValueError, match="already holds rows"):
-            database.write_tables(tables)
+            database.write_tables(read_tables(spark, small_shop))
         for name, copy in database.read_tables().items():
             assert copy.dtypes == tables[name].dtypes and copy.rdd.getNumPartitions() == 3
             assert_same_rows(copy, tables[name])
 
 
-def test_rows_that_were_committed_twice_are_written_afresh(spark, awkward_shop, monkeypatch):
+def test_the_database_enforces_its_keys(spark, awkward_shop):
+    tables = read_tables(spark, awkward_shop)
+    with session_database(spark) as database, pytest.raises(Py4JJavaError, match="foreign key"):
+        database.write_tables(tables, foreign_keys=True)
+    with session_database(spark) as database, pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.write_tables(tables.replacing(customers=tables.customers.union(tables.customers).coalesce(1)))
+
+
+def test_a_write_that_is_repeated_after_its_commit_doubles_nothing(spark, awkward_shop, monkeypatch):
     save = DataFrameWriter.save
 
     def append_twice(writer, mode, **options):
@@ -107,6 +120,33 @@ def test_bound_values_are_only_ever_data(spark, awkward_shop):
     assert run_sql(tables, "SELECT :at AS at", {"at": datetime(2011, 1, 1)}).dtypes == [("at", "timestamp_ntz")]
 
 
+def test_the_view_always_belongs_to_the_given_tables(spark, awkward_shop, small_shop):
+    for shop in (awkward_shop, small_shop):
+        statement = "SELECT count(*) AS n FROM IDENTIFIER(:t)"
+        counted = run_sql(read_tables(spark, shop), statement, {"t": "vw_transactions"})
+        assert_matches_sql(counted, shop, f"SELECT count(*) AS n FROM ({stored.TRANSACTIONS_VIEW_SQL})")
+
+
+def test_semicolons_in_quotes_and_comments_do_not_split():
+    statements = [r"""SELECT ';', 'it''s;', "\";", r'\', 1 AS `a;b` -- don't;""", "SELECT /* a; /* b; */ c; */ 2"]
+    assert list(split_statements("-- first;\n;" + "\n;;\n".join(statements) + "; /* end; */")) == statements
+
+
+def test_a_script_replaces_earlier_results_unless_it_fails(spark, small_shop, tmp_path):
+    def written() -> list[str]:
+        return sorted(path.name for path in Path(publishing.current_version(spark, folder)).glob("statement-*"))
+
+    tables, folder = read_tables(spark, small_shop), str(tmp_path)
+    results = export_script(tables, "SELECT * FROM invoices; SELECT 1 AS a, 2 AS A WHERE false", folder)
+    assert_same_rows(results[1], tables.invoices)
+    assert results[2].columns == ["a", "A_2"] and results[2].isEmpty()
+    with pytest.raises(StatementFailed, match="Statement 2 failed: SELECT raise_error"):
+        export_script(tables, "SELECT 1; SELECT raise_error('no') FROM invoices; SELECT 3", folder)
+    assert written() == ["statement-001", "statement-002"]
+    export_script(tables, "SELECT 1", folder)
+    assert written() == ["statement-001"]
+
+
 def test_the_default_snapshot_follows_the_last_invoice(spark, awkward_shop):
     assert day_after_last_invoice(read_tables(spark, awkward_shop).invoices) == date(2012, 1, 3)
 

@@ -1,10 +1,11 @@
 """Ad hoc SQL over the stored tables."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.dates import local_time
 from tillroll.operators.normalize import transactions
@@ -12,6 +13,10 @@ from tillroll.sources.tables import Tables
 
 TRANSACTIONS_VIEW = "vw_transactions"
 
+# Raw strings, other strings, quoted names, line comments, the start of a block comment, and any other character.
+_TOKEN = re.compile(r"""\b[rR](['"]).*?\1|(['"])(?:\\.|(?!\2)[^\\])*\2|`[^`]*`|--[^\n]*|/\*|\S""", re.DOTALL)
+_COMMENT_MARK = re.compile(r"/\*|\*/")
+
 
 def register_transactions_view(tables: Tables) -> DataFrame:
     """Offer the flattened lines as `vw_transactions`, and return them."""
@@ -20,19 +25,52 @@ def register_transactions_view(tables: Tables) -> DataFrame:
     return lines
 
 
-def run_sql(tables: Tables, statement: str, values: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run a statement over the four tables and `vw_transactions`, binding its `:name` markers.
-
-    Values are bound after parsing, so quotes in them cannot alter the statement. A datetime
-    without a zone is bound without one, like the times in the tables.
-    """
+def offer_tables(tables: Tables, sql: str) -> SparkSession:
+    """Register the four tables and `vw_transactions` for the given SQL, and return their session."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    # Planning the view samples the largest table, which other statements should not wait for.
-    if TRANSACTIONS_VIEW in statement.lower():
-        register_transactions_view(tables)
-    bound = {
+    # Finding hot keys samples the largest table, which SQL that does not name the view should not wait for.
+    transactions(tables, split_hot_keys=TRANSACTIONS_VIEW in sql.lower()).createOrReplaceTempView(TRANSACTIONS_VIEW)
+    return tables.invoices.sparkSession
+
+
+def bound_values(values: Mapping[str, Any] | None) -> dict[str, Any]:
+    """Values for `:name` markers. A datetime without a zone stays without one, like the times in the tables."""
+    return {
         name: local_time(value) if isinstance(value, datetime) and value.tzinfo is None else value
         for name, value in (values or {}).items()
     }
-    return tables.invoices.sparkSession.sql(statement, args=bound)
+
+
+def run_sql(tables: Tables, statement: str, values: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run a statement over the four tables and `vw_transactions`, binding its `:name` markers.
+
+    Values are bound after parsing, so quotes in them cannot alter the statement.
+    """
+    return offer_tables(tables, statement).sql(statement, args=bound_values(values))
+
+
+def split_statements(script: str) -> Iterator[str]:
+    """The statements between semicolons that stand outside quotes and comments. Empty ones are left out."""
+    start, position = None, 0
+    while token := _TOKEN.search(script, position):
+        position = token.end()
+        if token[0] == "/*":
+            position = _end_of_comment(script, position)
+        elif token[0] == ";":
+            if start is not None:
+                yield script[start : token.start()].rstrip()
+            start = None
+        elif start is None and not token[0].startswith("--"):
+            start = token.start()
+    if start is not None:
+        yield script[start:].rstrip()
+
+
+def _end_of_comment(script: str, position: int) -> int:
+    depth = 1
+    for mark in _COMMENT_MARK.finditer(script, position):
+        depth += 1 if mark[0] == "/*" else -1
+        if not depth:
+            return mark.end()
+    raise ValueError("A comment in the script is never closed")

@@ -56,6 +56,13 @@ def orders_of_lines(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     return totals.select(key, "first.*", "revenue").drop(*order)
 
 
+def sales_of_lines(lines: DataFrame, order: Sequence[str]) -> Tables:
+    """The invoices and items of an extract, for analysis only: the ids spread the items but do not number them."""
+    lines = stage(lines.select(*order, *ITEM_COLUMNS, "invoice_date", "customer_id"))
+    items = lines.select(F.xxhash64(*order).alias("id"), *ITEM_COLUMNS)
+    return Tables.of(invoices=build_parent(lines, "invoices", order), invoice_items=items)
+
+
 def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Of rows with unique keys, those whose key, the first column of `stored`, does not occur there."""
     key = stored.columns[0]
@@ -85,14 +92,20 @@ def new_rows(lines: DataFrame, stored: Tables, order: Sequence[str]) -> Tables:
     )
 
 
-def transactions(tables: Tables) -> DataFrame:
+def transactions(tables: Tables, split_hot_keys: bool = True) -> DataFrame:
     """One row per line whose invoice, customer and product are all known, with its revenue.
 
     Customers are joined to the invoices rather than to the many lines, and the long descriptions
-    come last, so they are never shuffled with a line.
+    come last, so they are never shuffled with a line. Without `split_hot_keys` the rows are the
+    same and no sample is drawn, but skew is left to adaptive execution.
     """
-    lines = sales_lines(tables.replacing(invoices=invoices_with_country(tables)))
-    return lookup_join(lines, tables.products, "stock_code", ["id"], counted_in=tables.invoice_items).select(
+    if split_hot_keys:
+        lines = sales_lines(tables.replacing(invoices=invoices_with_country(tables)))
+        lines = lookup_join(lines, tables.products, "stock_code", ["id"], counted_in=tables.invoice_items)
+    else:
+        headers = tables.invoices.join(tables.customers, "customer_id")
+        lines = tables.invoice_items.join(headers, "invoice_no").join(tables.products, "stock_code")
+    return lines.select(
         "id",
         "invoice_no",
         "invoice_date",
