@@ -41,11 +41,15 @@ def published_versions(spark: SparkSession, folder: str) -> list[str]:
     return [path for _, path in _attempts(spark, folder) if files.exists(spark, f"{path}/{MARKER}")]
 
 
+def newest_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Like `published_versions` in reverse, looking no further back than the caller reads."""
+    return (path for _, path in reversed(_attempts(spark, folder)) if files.exists(spark, f"{path}/{MARKER}"))
+
+
 def current_version(spark: SparkSession, folder: str) -> str:
     """The path of the newest complete version."""
-    for _, path in reversed(_attempts(spark, folder)):
-        if files.exists(spark, f"{path}/{MARKER}"):
-            return path
+    for path in newest_first(spark, folder):
+        return path
     raise FileNotFoundError(f"Nothing has been published in {folder}")
 
 
@@ -60,7 +64,7 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """The rows of all the paths. Without any, an empty table that Catalyst knows to be empty."""
-    rows = spark.read.schema(schema).parquet(*paths)
+    rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
     return rows if paths else rows.limit(0)
 
 

@@ -1,13 +1,18 @@
 """The four normalised tables, read from plain Parquet or from a warehouse of loads."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import INPUT_TABLES, STORED_TABLES
-from tillroll.sources.publishing import new_version, published_versions, read_parquet
+from tillroll.sources import files
+from tillroll.sources.publishing import new_version, newest_first, read_parquet
+
+# A version with this file holds all the rows of the versions before it.
+_COMPLETE = "_COMPLETE"
 
 
 class Tables:
@@ -60,16 +65,39 @@ class Warehouse:
 
     def tables(self) -> Tables:
         """The tables as they are now; later loads do not show in the result."""
-        return self._read(published_versions(self.spark, self.folder))
+        return self.read(self.versions())
+
+    def versions(self) -> list[str]:
+        """The latest rewrite of the whole tables, if there is one, and the loads since."""
+        versions = []
+        for path in newest_first(self.spark, self.folder):
+            versions.append(path)
+            if files.exists(self.spark, f"{path}/{_COMPLETE}"):
+                break
+        return versions[::-1]
 
     def append(self, additions: Tables) -> Tables:
         """Add one load, parents first, creating the tables if absent. Returns it as written."""
         with new_version(self.spark, self.folder) as load:
             for name, rows in additions.items():
                 rows.write.parquet(f"{load}/{name}")
-        return self._read([load])
+        return self.read([load])
+
+    @contextmanager
+    def rewrite(self, note: Mapping | None = None) -> Iterator[str]:
+        """Yield the path of a version that, if the block succeeds, takes the place of all earlier ones."""
+        with new_version(self.spark, self.folder) as path:
+            yield path
+            files.write_json(self.spark, f"{path}/{_COMPLETE}", note or {})
+
+    def note(self) -> dict:
+        """What the latest `rewrite` was given to remember."""
+        notes = [f"{path}/{_COMPLETE}" for path in self.versions()[:1]]
+        return files.read_json(self.spark, notes[0]) if notes and files.exists(self.spark, notes[0]) else {}
+
+    def read(self, loads: list[str]) -> Tables:
+        """The rows of the given versions, published or not."""
 
-    def _read(self, loads: list[str]) -> Tables:
         def open_table(name: str) -> DataFrame:
             paths = [f"{load}/{name}" for load in loads]
             return read_parquet(self.spark, paths, STORED_TABLES[name])
