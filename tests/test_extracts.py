@@ -1,6 +1,9 @@
 """Reading CSV extracts, against Python's own CSV reader. The malformed files are made up for the tests."""
 
+import gzip
 import random
+import re
+from codecs import BOM_UTF8
 from collections import Counter
 from pathlib import Path
 
@@ -12,7 +15,8 @@ from tests.shops import HEADER, to_csv, write_shop
 from tests.support import assert_same_rows, duck, parse_extract, physical_plan
 from tillroll.operators.cleaning import DROP_REASONS
 from tillroll.queries import loading, streams
-from tillroll.sources.extracts import read_extract_archive, read_extract_folder
+from tillroll.sources.extracts import read_extract_archive, read_extract_folder, restore_archive, with_archived_names
+from tillroll.sources.files import list_files
 from tillroll.sources.tables import read_table
 
 ODD_FILES = {
@@ -23,6 +27,14 @@ ODD_FILES = {
     "latin.csv": HEADER.encode() + b"\n1,\xe9,\xa3\x85\xa0,\x00\n",
     "header only.csv": HEADER.encode(),
     "empty.csv": b"",
+    "marked.csv": BOM_UTF8 + f"{HEADER}\n1,a\n".encode(),
+    "marked quote.csv": BOM_UTF8 + b'"x,Price\n1,2"\n3,4',
+    "marked blank.csv": BOM_UTF8 + f"\n{HEADER}\n1,a".encode(),
+    "really.csv.gz": gzip.compress(f"{HEADER}\n1,a\n2,b\n".encode(), compresslevel=0, mtime=0),
+    "only named.csv.gz": f"{HEADER}\n1,a\n".encode(),
+    "_late %41 é.csv": f"{HEADER}\n1,a\n".encode(),
+    "day=1/.dotted.csv": f'{HEADER}\n1,"never closed\n'.encode(),
+    "day=1/latin.csv": f"{HEADER}\n7,below\n".encode(),
 }
 
 
@@ -34,6 +46,7 @@ def random_extract(seed: int) -> bytes:
 
 def deliver(folder: Path, extracts: dict[str, bytes]) -> list[tuple]:
     for name, content in extracts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     return [record for name, content in extracts.items() for record in parse_extract(name, content)]
 
@@ -52,14 +65,49 @@ def test_an_archive_of_ordinary_files_is_read_without_a_shuffle(spark, request,
     data_dir = request.getfixturevalue(shop)
     records = loading.read_extract_files(spark, data_dir)
     assert_same_rows(records, archived_records(data_dir))
-    assert "Exchange" not in physical_plan(records).split("== Initial Plan ==")[0]
+    plan = physical_plan(records).split("== Initial Plan ==")[0]
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
 
 
-def test_a_large_archived_file_is_parsed_by_several_tasks(spark, awkward_shop):
-    records = read_extract_archive(read_table(spark, awkward_shop, "extract_files"), whole_file_bytes=25_000)
+def test_a_large_archived_file_can_be_parsed_by_several_tasks(spark, awkward_shop):
+    records = read_extract_archive(read_table(spark, awkward_shop, "extract_files"), spread_records=True)
     assert_same_rows(records, archived_records(awkward_shop))
     tasks = Counter(name for name, _ in records.select("file_name", F.spark_partition_id()).distinct().collect())
-    assert tasks["a.csv"] > 1 and min(tasks.values()) == 1
+    assert tasks["a.csv"] > 1
+
+
+def test_archive_folder_and_restored_archive_agree(spark, tmp_path):
+    # Python's reader ends a line at a lone carriage return, so these records are stated by hand.
+    extracts = ODD_FILES | {"cr.csv": b"Country\nFrance\r", "cr alone.csv": b"Country\nFrance\r\n\r"}
+    countries = [("cr.csv", 1, "France\r"), ("cr alone.csv", 1, "France"), ("cr alone.csv", 2, "\r")]
+    expected = [record for record in deliver(tmp_path / "in", extracts) if record[0] in ODD_FILES]
+    expected += [(name, number, *[None] * 7, country) for name, number, country in countries]
+    for whole_file_bytes in (10**6, 0):
+        assert_same_rows(read_extract_folder(spark, str(tmp_path / "in"), whole_file_bytes=whole_file_bytes), expected)
+
+    long_name = "é" * 300 + ".csv"
+    expected += parse_extract(long_name, extracts["marked.csv"])
+    shop = write_shop(tmp_path / "shop", extract_files=[*extracts.items(), (long_name, extracts["marked.csv"])])
+    archive, restored = read_table(spark, shop, "extract_files"), str(tmp_path / "restored")
+    assert_same_rows(read_extract_archive(archive), expected)
+    names = restore_archive(archive, restored)
+    assert_same_rows(with_archived_names(read_extract_folder(spark, restored), names), expected)
+
+
+def test_a_large_file_is_never_shuffled_by_its_name_alone(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "300"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    expected = deliver(tmp_path, {"large.csv": random_extract(99)})
+    records = read_extract_folder(spark, str(tmp_path), whole_file_bytes=0)
+    assert_same_rows(records, expected)
+    assert not re.search(r"hashpartitioning\(file_name#\d+, \d+\)", physical_plan(records))
+
+
+def test_a_quote_that_never_closes_is_named(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    deliver(tmp_path, {"stray.csv": f'{HEADER}\n1,a\n2,"b\n'.encode() + b"3,c\n" * 500})
+    with pytest.raises(ValueError, match="Record 2 of stray.csv"):
+        read_extract_folder(spark, str(tmp_path), whole_file_bytes=0, max_record_bytes=1000)
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 150, 0])
@@ -78,7 +126,8 @@ def test_a_field_may_be_longer_than_a_split(spark, configure, tmp_path, whole_fi
 
 def test_only_the_named_files_are_read(spark, tmp_path):
     expected = [record for record in deliver(tmp_path, ODD_FILES) if record[0] == "quotes+%41[a]*.csv"]
-    assert_same_rows(read_extract_folder(spark, str(tmp_path), only=["quotes+%41[a]*.csv"]), expected)
+    chosen = [file for file in list_files(spark, str(tmp_path)) if file.name.startswith("quotes")]
+    assert_same_rows(read_extract_folder(spark, str(tmp_path), only=chosen), expected)
 
 
 @pytest.mark.parametrize("shop", ["small_shop", "awkward_shop", "empty_shop"])
@@ -106,3 +155,27 @@ def test_streamed_funnel_of_the_archive(spark, request, tmp_path, shop):
         for name, size in Counter(record[0] for record in records).items()
     ]
     assert_same_rows(streams.stream_extract_funnel(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
+def test_streamed_merge_of_the_archive(spark, request, tmp_path, shop):
+    def standard(moment: str | None) -> str | None:
+        day_first = re.fullmatch(r"(\d\d?)/(\d\d?)/(\d{4}) (\d\d?):(\d\d)", moment or "")
+        return "{2}-{1:0>2}-{0:0>2} {3:0>2}:{4}:00".format(*day_first.groups()) if day_first else moment
+
+    data_dir = request.getfixturevalue(shop)
+    records = [(*record[:6], standard(record[6]), *record[7:]) for record in archived_records(data_dir)]
+    expected = duck(as_raw_shop(tmp_path, records)).execute(f"""
+        WITH fresh AS (FROM ({loading.STORABLE_LINES_SQL}) ANTI JOIN '{data_dir}/invoices.parquet' USING (invoice_no)),
+        countries AS (
+            SELECT DISTINCT ON (customer_id) customer_id, country
+            FROM (SELECT *, -1 AS line_id FROM '{data_dir}/customers.parquet' UNION ALL BY NAME FROM fresh)
+            ORDER BY line_id),
+        orders AS (
+            SELECT invoice_no, arg_min(invoice_date, line_id) AS opened, arg_min(customer_id, line_id) AS customer_id,
+                count(*) AS line_items, sum(quantity::DECIMAL(20) * unit_price) AS revenue
+            FROM fresh GROUP BY invoice_no)
+        SELECT invoice_no, opened, customer_id, country, line_items, revenue
+        FROM orders JOIN countries USING (customer_id)
+    """)
+    assert_same_rows(streams.stream_merge_extracts(spark, data_dir), expected.fetchall())

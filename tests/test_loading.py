@@ -8,17 +8,19 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.shops import DIRTY_EXTRACT, HEADER, to_csv
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
+from tillroll.functions.parsing import STANDARD_TIME, to_local_time
 from tillroll.operators import cleaning, normalize
 from tillroll.operators.audit import integrity_audit
 from tillroll.operators.rfm import customer_features
 from tillroll.operators.sales import order_totals
-from tillroll.plans.loading import load_lines
+from tillroll.plans import compaction
+from tillroll.plans.loading import load_lines, reconcile
 from tillroll.plans.rfm_refresh import RfmTable
 from tillroll.queries.customers import extract_orders
 from tillroll.settings import SNAPSHOT
 from tillroll.sources import files
-from tillroll.sources.extracts import EXTRACT_ORDER, read_extract_archive
+from tillroll.sources.extracts import EXTRACT_ORDER, RawSource, read_extract_archive
 from tillroll.sources.tables import read_tables
 
 NEXT_EXTRACT = to_csv(
@@ -84,6 +86,7 @@ def test_merge_survives_a_stop_between_tables_and_a_repeat(load, outputs, monkey
     )
     assert_same_rows(merged.added.invoices, [("2001", datetime(2011, 10, 1, 10), 1)])
     assert merged.after.customers.where("customer_id = 1").first().country == "France"
+    assert_same_rows(outputs.read_report("load", "line_fates").select("clean_rows", "resent", "loaded"), [(3, 1, 2)])
 
     repeated = load(NEXT_EXTRACT)
     assert {row.rows_added for row in repeated.changes().collect()} == {0}
@@ -94,6 +97,57 @@ def test_merge_survives_a_stop_between_tables_and_a_repeat(load, outputs, monkey
     )
 
 
+def test_resent_invoices_are_compared_line_by_line(load, outputs, tmp_path):
+    stored = load(DIRTY_EXTRACT).after
+    lines = DIRTY_EXTRACT.splitlines()
+    again = [*lines[:2], *lines[3:6], lines[5], lines[6].replace(b"3.0", b"4")]
+    (tmp_path / "again.csv").write_bytes(b"\n".join(again))
+    verdicts = reconcile(RawSource(str(tmp_path / "again.csv")), stored, outputs)
+    assert_same_rows(
+        verdicts.select("invoice_no", "extra_lines", "missing_lines", "status"),
+        [
+            ("1001", 0, 1, "partial"),
+            ("1002", 0, 0, "identical"),
+            ("1003", 1, 0, "conflict"),
+            ("1004", 0, 0, "conflict"),
+        ],
+    )
+    left_over = outputs.read_report("resent", "lines_left_over").select("invoice_no", "side", "copies")
+    assert_same_rows(left_over, [("1001", "stored", 1), ("1003", "resent", 1)])
+    totals = outputs.read_report("resent", "totals")
+    assert_same_rows(totals, [("partial", 1, 2), ("identical", 1, 1), ("conflict", 2, 3)])
+
+
+def test_compaction_changes_no_row_and_later_loads_go_on(spark, awkward_shop, load, outputs, monkeypatch):
+    original, warehouse = read_tables(spark, awkward_shop), outputs.warehouse
+    warehouse.append(original)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="differ from the originals"):
+        patch.setattr(compaction, "lookup_join", lambda items, months, key, *_: items.join(months, key))
+        compaction.compact(warehouse.tables(), warehouse)
+
+    layout = compaction.compact(warehouse.tables(), warehouse)
+    expected = """
+        SELECT coalesce(strftime(invoice_date, '%Y-%m'), 'none') AS month, count(*) AS row_count,
+            sum(quantity::DECIMAL(20) * unit_price) AS revenue, 1 AS files
+        FROM invoice_items LEFT JOIN invoices USING (invoice_no) GROUP BY ALL
+    """
+    assert_matches_sql(layout.where("table_name = 'invoice_items'").drop("table_name", "bytes"), awkward_shop, expected)
+    for name, rows in warehouse.tables().items():
+        assert_same_rows(rows, original[name])
+
+    added = load(NEXT_EXTRACT).added.invoice_items.count()
+    assert compaction.compact(warehouse.tables(), warehouse, rows_per_file=20).agg(F.max("files")).first()[0] > 1
+    assert added and load(NEXT_EXTRACT).after.invoice_items.count() == original.invoice_items.count() + added
+
+
+def test_a_time_must_follow_one_of_the_patterns_exactly(spark):
+    good = ["2011-03-01 08:05:00", "1/3/2011 8:05", "01/03/2011 08:05"]
+    bad = ["29/2/2011 8:05", "1/3/2011 24:00", "001/3/2011 8:05", "1/3/11 8:05", '"1/3/2011 8:05"', "1/3/2011 8:05 "]
+    texts = spark.createDataFrame(zip(good + bad), "text string")
+    parsed = texts.select("text", to_local_time(texts.text, [STANDARD_TIME, "d/M/yyyy H:mm"]).alias("at")).dropna()
+    assert_same_rows(parsed, [(text, datetime(2011, 3, 1, 8, 5)) for text in good])
+
+
 def test_audit_counts_repeated_keys(spark, small_shop):
     tables = read_tables(spark, small_shop)
     doubled = tables.replacing(**{name: rows.union(rows.limit(2)) for name, rows in tables.items()})

@@ -17,12 +17,13 @@ from tillroll.operators.shaping import small_table
 from tillroll.queries import loading, streams
 from tillroll.schemas import INPUT_TABLES
 from tillroll.settings import SNAPSHOT
+from tillroll.sources.ranged import RangedTable
 from tillroll.sources.tables import read_tables
 from tillroll.streaming import sinks
 from tillroll.streaming.customers import ChurnAlerts, CustomerRfm, RequestScorer
 from tillroll.streaming.inputs import combine_in_tasks, read_stream, replay
 from tillroll.streaming.job import STATE_SETTINGS
-from tillroll.streaming.loading import ExtractMonitor, TableLoader
+from tillroll.streaming.loading import ExtractMerger, ExtractMonitor, TableLoader
 from tillroll.streaming.sales import CountryRevenue, WeeklySales
 
 AWKWARD = shops.awkward_tables()
@@ -75,11 +76,28 @@ def test_weekly_distinct_counts_span_restarts(spark, tmp_path, awkward_shop, lan
     assert not STATE_SETTINGS.keys() & spark.conf.getAll.keys()
 
 
+def test_weekly_sales_read_each_line_once_in_the_date_pattern_of_the_feed(spark, tmp_path, land):
+    lines = [(number, "1", "A", "MUG", "2", "12/1/2010 8:26", "1.50", "7", "Malta") for number in range(3)]
+    job = WeeklySales(spark, str(tmp_path / "job"))
+    query = job.start(land("raw_transactions", lines), "M/d/yyyy H:mm")
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 3
+    assert_same_rows(job.read(), [(date(2010, 11, 29), Decimal("9.00"), 1, 1, 6)])
+
+
+def test_a_few_keys_read_only_their_ranges(spark):
+    table = RangedTable.store(spark.range(1000).selectExpr("string(id) AS key", "id"), "key", rows_per_range=100)
+    wanted = small_table(spark, [("",), ("555",)], "key string")
+    around = table.around(wanted)
+    assert around.select("_metadata.file_path").distinct().count() == 2
+    assert_same_rows(wanted.join(around, "key"), [("555", 555)])
+
+
 def test_country_totals_span_restarts(spark, tmp_path, awkward_shop, land, crash_then_resume):
     items, stored = AWKWARD["invoice_items"], read_tables(spark, awkward_shop)
     job = CountryRevenue(spark, str(tmp_path / "job"))
     job.start(land("invoice_items", items[:500]), stored).awaitTermination()
-    crash_then_resume(job, land("invoice_items", items[500:]), stored)
+    crash_then_resume(job, land("invoice_items", items[500:]), stored, 50)
     assert_matches_sql(job.read(), awkward_shop, streams.COUNTRY_REVENUE_SQL)
 
 
@@ -88,7 +106,9 @@ def test_lines_and_invoices_wait_for_each_other(spark, tmp_path, land, crash_the
     job = CustomerRfm(spark, str(tmp_path / "job"))
     invoices = land("invoices", [("A", spring, 1), ("lines come later", spring, 2), ("never any lines", winter, 2)])
     items = land("invoice_items", [(1, "A", "P", 1, price), (2, "header comes later", "P", 2, price)])
-    job.start(invoices, items).awaitTermination()
+    query = job.start(invoices, items)
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [4]
     assert_same_rows(job.read(SNAPSHOT), [(1, spring, spring, 253, 1, Decimal("2.50"), 1)])
 
     invoices = land("invoices", [("header comes later", winter, 1)])
@@ -124,6 +144,40 @@ def test_each_file_is_logged_once_however_old(spark, tmp_path, crash_then_resume
     os.utime(deliveries / "a.csv", (10**9, 10**9))
     crash_then_resume(job, str(deliveries))
     assert_same_rows(job.read(), [(name, 13, 2, 1, 2, 1, 7) for name in ("a.csv", "b.csv")])
+    (deliveries / "_late.csv").write_bytes(shops.DIRTY_EXTRACT)
+    with pytest.raises(ValueError, match="cannot see _late.csv"):
+        job.start(str(deliveries))
+
+
+def test_merged_extracts_survive_late_files_a_crash_and_compaction(spark, tmp_path, crash_then_resume):
+    def deliver(name: str, *lines: str) -> None:
+        (deliveries / name).write_text("\n".join([shops.HEADER, *lines]), encoding="utf-8")
+
+    shop = shops.write_shop(
+        tmp_path / "shop",
+        customers=[(1, "Malta")],
+        invoices=[("OLD", datetime(2010, 1, 1), 1)],
+        invoice_items=[(40, "OLD", "A", 1, Decimal(1))],
+    )
+    deliveries, job = tmp_path / "deliveries", ExtractMerger(spark, str(tmp_path / "job"))
+    inputs = str(deliveries), read_tables(spark, shop), "UTF-8", ["M/d/yyyy H:mm"]
+    deliveries.mkdir()
+    deliver("b.csv", "NEW,A,MUG,1,12/2/2010 9:00,1,1,Spain", "OLD,A,MUG,1,12/2/2010 9:00,1,1,Spain")
+    job.start(*inputs).awaitTermination()
+    faulty = "NEW,,X,1,12/1/2010 8:26,1,2,", "NEW,A,X,1,13/1/2010 8:26,1,2,"
+    deliver("a.csv", "NEW,A,CAFÉ,2,12/1/2010 8:26,1,2,Peru", *faulty)
+    crash_then_resume(job, *inputs)
+    job.compact()
+    deliver("c.csv", "NEW,A,MUG,3,12/3/2010 9:00,1,2,Chile")
+    job.start(*inputs).awaitTermination()
+
+    tables = job.tables()
+    assert_same_rows(tables.customers, [(1, "Malta"), (2, "Peru")])
+    assert_same_rows(tables.products, [("A", "CAFÉ")])
+    assert_same_rows(job.added().invoices, [("NEW", datetime(2010, 12, 1, 8, 26), 2)])
+    assert_same_rows(tables.invoice_items.select("id", "quantity"), [(40, 1), (41, 1), (42, 2), (43, 3)])
+    fates = job.report.read().select("bad_date", "quarantined", "resent", "loaded")
+    assert_same_rows(fates, [(0, 0, 1, 1), (1, 1, 0, 1), (0, 0, 0, 1)])
 
 
 def test_a_retry_is_not_answered_again(spark, tmp_path, awkward_shop, land, crash_then_resume):

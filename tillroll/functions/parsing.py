@@ -1,8 +1,15 @@
 """Lenient parsing of extract text. Bad input never raises, with or without ANSI mode."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# One or several of Spark's datetime patterns. None stands for `STANDARD_TIME`.
+DatePatterns = str | Sequence[str] | None
+STANDARD_TIME = "yyyy-MM-dd HH:mm:ss"
+
 # Spellings of "no value" in an extract.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
@@ -16,7 +23,6 @@ _WHITE_SPACE_POINTS = (
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
 _NUMERAL = r"(?:[0-9]{1,14}(?:\.[0-9]*)?|\.[0-9]+)"
-_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def null_if_missing(text: Column) -> Column:
@@ -51,9 +57,26 @@ def to_whole_number(numeral: Column) -> Column:
     return F.coalesce(F.substring_index(numeral, ".", 1).try_cast("bigint"), F.lit(0))
 
 
-def to_local_time(text: Column, pattern: str | None = None) -> Column:
-    """A zoneless time, or null. Without a pattern, only yyyy-MM-dd HH:mm:ss is accepted."""
-    if pattern is None:
-        return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
-    options = {"timestampNTZFormat": pattern, "sep": "\x1f"}
-    return F.from_csv(text, "time timestamp_ntz", options)["time"]
+def to_local_time(text: Column, patterns: DatePatterns = None) -> Column:
+    """A zoneless time by the first pattern that the text follows exactly, or null."""
+    patterns = [patterns] if isinstance(patterns, str) else patterns or [STANDARD_TIME]
+    return F.coalesce(*[F.when(text.rlike(_shape_of(pattern)), _parse_time(text, pattern)) for pattern in patterns])
+
+
+def _parse_time(text: Column, pattern: str) -> Column:
+    if pattern == STANDARD_TIME:
+        return text.try_cast("timestamp_ntz")
+    return F.from_csv(text, "time timestamp_ntz", {"timestampNTZFormat": pattern, "sep": "\x1f"})["time"]
+
+
+def _shape_of(pattern: str) -> str:
+    """A regular expression for a pattern's text. Spark's parsers alone let signs and extra digits through."""
+
+    def shape(field: re.Match) -> str:
+        if not field[1]:
+            return re.escape(field[0].strip("'") or "'")
+        if field[0] == "yyyy":
+            return "(?!0000)[0-9]{4}"
+        return f"[0-9]{{{len(field[0])},2}}" if field[1] in "MdHhms" and len(field[0]) <= 2 else ".+"
+
+    return r"\A" + re.sub(r"([A-Za-z])\1*|'[^']*'|.", shape, pattern) + r"\z"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import parsing
-from tillroll.operators.shaping import evaluated_once, union_all
+from tillroll.operators.shaping import evaluated_once, side_by_side, union_all
 from tillroll.schemas import HEADER_ALIASES, TEXT_LIMITS
 
 CANCELLATION_PREFIX = "C"
@@ -36,7 +36,7 @@ def union_extracts(*extracts: DataFrame) -> DataFrame:
     return union_all(map(normalize_columns, extracts))
 
 
-def inspect_lines(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
+def inspect_lines(raw: DataFrame, date_pattern: parsing.DatePatterns = None) -> DataFrame:
     """Parse every line and add `dropped_for`: the first rule that it fails, or null.
 
     The numbers of a dropped line are left null, because a cast that fails is costly.
@@ -71,7 +71,7 @@ def kept_lines(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("dropped_for").isNull()).drop("dropped_for")
 
 
-def clean_lines(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
+def clean_lines(raw: DataFrame, date_pattern: parsing.DatePatterns = None) -> DataFrame:
     """Typed sales lines: those with a customer, positive amounts and a real time, not cancelled."""
     return kept_lines(evaluated_once(inspect_lines(raw, date_pattern)))
 
@@ -86,6 +86,13 @@ def funnel_counts(inspected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def line_fates(inspected: DataFrame, storable: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One row: the `funnel_counts`, and how many of the clean lines were `quarantined`, `resent` and `loaded`."""
+    funnel = funnel_counts(inspected)
+    counts = side_by_side(funnel, storable.agg(F.count("*").alias("fit")), loaded.agg(F.count("*").alias("loaded")))
+    return counts.selectExpr(*funnel.columns, "clean_rows - fit AS quarantined", "fit - loaded AS resent", "loaded")
+
+
 def cleaning_funnel(inspected: DataFrame) -> DataFrame:
     """The overall counts as six numbered stages, of which the last five add up to the first."""
     counts = funnel_counts(inspected)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue, money_sum
-from tillroll.operators import cleaning
+from tillroll.functions.parsing import DatePatterns
+from tillroll.operators import cleaning, reconciliation
 from tillroll.operators.audit import integrity_audit, load_summary
-from tillroll.operators.normalize import new_rows, without_resent_lines
+from tillroll.operators.normalize import new_rows, sales_of_lines, without_resent_lines
 from tillroll.operators.shaping import side_by_side, union_all
 from tillroll.plans.outputs import Outputs
 from tillroll.sources.extracts import RawSource
@@ -64,7 +65,7 @@ class Load:
         return union_all(change(name, added) for name, added in self.added.items())
 
 
-def load_lines(raw: DataFrame, order: Sequence[str], outputs: Outputs, date_pattern: str | None = None) -> Load:
+def load_lines(raw: DataFrame, order: Sequence[str], outputs: Outputs, date_pattern: DatePatterns = None) -> Load:
     """Merge raw lines, whose `order` columns give extract order, into the output's tables.
 
     The first load creates the tables. Stored rows never change, and lines of an invoice that is
@@ -72,7 +73,8 @@ def load_lines(raw: DataFrame, order: Sequence[str], outputs: Outputs, date_patt
     again, after a stop or by mistake, loses and doubles nothing.
 
     The cleaning funnel is published as a report, and lines that break the table schema go to the
-    `quarantine` report instead of failing the load. The extract is parsed only once.
+    `quarantine` report instead of failing the load. `line_fates` accounts for every line, resent
+    ones included. The extract is parsed only once.
     """
     # With the verdict stored, each table's build reads only the columns that it needs.
     inspected = stage(cleaning.inspect_lines(raw, date_pattern).withColumn("is_rejected", cleaning.breaks_schema()))
@@ -82,8 +84,9 @@ def load_lines(raw: DataFrame, order: Sequence[str], outputs: Outputs, date_patt
 
     warehouse = outputs.warehouse
     before = warehouse.tables()
-    incoming = without_resent_lines(cleaning.in_stored_units(clean.where("NOT is_rejected")), before.invoices, order)
-    added = warehouse.append(new_rows(incoming, before, order))
+    storable = cleaning.in_stored_units(clean.where("NOT is_rejected"))
+    added = warehouse.append(new_rows(without_resent_lines(storable, before.invoices, order), before, order))
+    outputs.report("load", "line_fates", cleaning.line_fates(inspected, storable, added.invoice_items))
     return Load(inspected, before, added, warehouse.tables())
 
 
@@ -95,3 +98,17 @@ def load_and_verify(source: RawSource, outputs: Outputs) -> DataFrame:
     if broken := {rule: findings[rule] for rule in BROKEN_KEYS if findings[rule]}:
         raise ValueError(f"The loaded tables have broken keys: {broken}")
     return written["summary"]
+
+
+def reconcile(source: RawSource, stored: Tables, outputs: Outputs) -> DataFrame:
+    """Publish how the invoices that a load would skip compare with the stored ones, and return that.
+
+    The lines left over and the totals per status are published beside it. The tables stay as they are.
+    """
+    lines = cleaning.storable_lines(cleaning.clean_lines(source.read(outputs.spark), source.date_pattern))
+    resent = reconciliation.ResentInvoices.find(sales_of_lines(lines, source.order), stored)
+    written = outputs.report_all("resent", {"invoices": resent.verdicts(), "lines_left_over": resent.left_over()})
+    by_status = written["invoices"].groupBy("status")
+    totals = by_status.agg(F.count("*").alias("invoices"), F.sum("resent_lines").alias("lines"))
+    outputs.report("resent", "totals", totals)
+    return written["invoices"]

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, normalize
-from tillroll.plans.loading import load_lines
+from tillroll.plans.loading import load_lines, reconcile
 from tillroll.plans.outputs import Outputs
 from tillroll.schemas import LINE_ORDER
 from tillroll.sources import extracts
 from tillroll.sources.scratch import materialize, workspace
-from tillroll.sources.tables import read_table, read_tables
+from tillroll.sources.tables import read_table, read_tables, table_path
 
 
 def storable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +24,8 @@ def read_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived extracts to a delivery folder, load that into empty tables and verify them."""
     deliveries = workspace(spark, "deliveries")
-    extracts.restore_archive(read_table(spark, data_dir, "extract_files"), deliveries)
-    records = extracts.with_archived_names(extracts.read_extract_folder(spark, deliveries))
+    names = extracts.restore_archive(read_table(spark, data_dir, "extract_files"), deliveries)
+    records = extracts.with_archived_names(extracts.read_extract_folder(spark, deliveries), names)
     return load_lines(records, extracts.EXTRACT_ORDER, Outputs.scratch(spark, "load")).summary()
 
 
@@ -172,3 +172,31 @@ def merge_new_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs.scratch(spark, "merge")
     outputs.warehouse.append(read_tables(spark, data_dir))
     return load_lines(read_table(spark, data_dir, "raw_transactions"), LINE_ORDER, outputs).changes()
+
+
+RESENT_INVOICES_SQL = f"""
+WITH headers AS (
+    SELECT invoice_no, sent.invoice_date <> invoices.invoice_date
+        OR sent.customer_id IS DISTINCT FROM invoices.customer_id AS header_differs
+    FROM ({BUILD_INVOICES_SQL}) sent JOIN invoices USING (invoice_no)),
+copies AS (
+    SELECT * EXCLUDE (id), quantity::DECIMAL(20) * unit_price AS amount,
+        row_number() OVER (PARTITION BY is_resent, invoice_no, stock_code, quantity, unit_price) AS copy_no
+    FROM (SELECT *, true AS is_resent FROM ({BUILD_INVOICE_ITEMS_SQL}) UNION ALL SELECT *, false FROM invoice_items)),
+paired AS (
+    SELECT invoice_no, sent.amount AS sent, kept.amount AS kept
+    FROM (FROM copies WHERE is_resent) sent
+    FULL JOIN (FROM copies WHERE NOT is_resent) kept USING (invoice_no, stock_code, quantity, unit_price, copy_no))
+SELECT invoice_no, count(sent) AS resent_lines, count(kept) AS stored_lines,
+    coalesce(sum(sent), 0)::DECIMAL(31, 2) AS resent_revenue, coalesce(sum(kept), 0)::DECIMAL(31, 2) AS stored_revenue,
+    count(*) - count(kept) AS extra_lines, count(*) - count(sent) AS missing_lines, header_differs,
+    CASE WHEN header_differs OR extra_lines > 0 THEN 'conflict' WHEN missing_lines > 0 THEN 'partial'
+        ELSE 'identical' END AS status
+FROM headers JOIN paired USING (invoice_no) GROUP BY invoice_no, header_differs
+"""
+
+
+def reconcile_resent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that a merge of the raw lines skips, and whether they agree with the stored ones."""
+    source = extracts.RawSource(table_path(data_dir, "raw_transactions"), "parquet")
+    return reconcile(source, read_tables(spark, data_dir), Outputs.scratch(spark, "reconcile"))

@@ -1,10 +1,13 @@
 """Backfills of the streaming jobs: stored rows go through a job in batches, and its table is returned."""
 
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.parsing import STANDARD_TIME
 from tillroll.operators.normalize import transactions
+from tillroll.operators.sales import invoices_with_country, order_totals
 from tillroll.operators.sizing import task_count
 from tillroll.queries import loading
 from tillroll.queries.business import SALES_SQL
@@ -16,7 +19,7 @@ from tillroll.sources.tables import read_table, read_tables
 from tillroll.streaming.customers import ChurnAlerts, CustomerRfm, RequestScorer
 from tillroll.streaming.inputs import BACKFILL_BATCHES, FILES_PER_BATCH, replay
 from tillroll.streaming.job import StreamingJob
-from tillroll.streaming.loading import ExtractMonitor, TableLoader
+from tillroll.streaming.loading import ExtractMerger, ExtractMonitor, TableLoader
 from tillroll.streaming.sales import CountryRevenue, WeeklySales
 
 Job = TypeVar("Job", bound=StreamingJob)
@@ -47,11 +50,33 @@ def stream_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_extract_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of the archived extracts, and log what the cleaning rules drop from each file."""
-    archive, deliveries = read_table(spark, data_dir, "extract_files"), workspace(spark, "deliveries")
-    restore_archive(archive, deliveries)
+    deliveries, names, files_per_batch = _deliver_archive(spark, data_dir)
     job = ExtractMonitor(spark, workspace(spark, "stream"))
-    job.start(deliveries, min(archive.count() // BACKFILL_BATCHES + 1, FILES_PER_BATCH)).awaitTermination()
-    return with_archived_names(job.read())
+    job.start(deliveries, files_per_batch=files_per_batch).awaitTermination()
+    return with_archived_names(job.read(), names)
+
+
+def stream_merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archived extracts into the stored tables as they arrive, and total each added invoice."""
+    deliveries, names, files_per_batch = _deliver_archive(spark, data_dir)
+    job = ExtractMerger(spark, workspace(spark, "stream"))
+    job.start(
+        deliveries,
+        read_tables(spark, data_dir),
+        date_pattern=(STANDARD_TIME, "d/M/yyyy H:mm"),
+        files_per_batch=files_per_batch,
+        renamed=partial(with_archived_names, names=names),
+    ).awaitTermination()
+    added = job.added().replacing(customers=job.tables().customers)
+    orders = order_totals(added.replacing(invoices=invoices_with_country(added)))
+    return orders.selectExpr("invoice_no", "invoice_date", "customer_id", "country", "lines AS line_items", "revenue")
+
+
+def _deliver_archive(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, int]:
+    """A folder of the archived extracts, their real names, and how many of them make a batch."""
+    deliveries = workspace(spark, "deliveries")
+    names = restore_archive(read_table(spark, data_dir, "extract_files"), deliveries)
+    return deliveries, names, min(names.count() // BACKFILL_BATCHES + 1, FILES_PER_BATCH)
 
 
 WEEKLY_SALES_SQL = f"""

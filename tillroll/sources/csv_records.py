@@ -1,26 +1,21 @@
 """Cutting CSV files into numbered records, and records into fields.
 
 Spark's CSV source does not fit extracts: it assumes one header for all files, does not tell a
-record's position, and reads a file in a single task once fields may hold line breaks. Both
-functions here return `file_name`, `record_no` (from 1), the `record`, and its file's `header`.
+record's position, and reads a file in a single task once fields may hold line breaks.
 """
 
 from collections.abc import Callable
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.shaping import small_table
-from tillroll.sources.scratch import stage
-
 # RFC 4180 with the usual leniency: a quote is special only at the start of a field. All
 # repetitions are possessive, so matching takes linear time and constant stack.
 _QUOTED = r'"(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:{_QUOTED}"?)?+{_PLAIN}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_QUOTES = rf"\A(?:(?>{_FIELD}),)*+{_QUOTED}\z"
+_ENDS_IN_QUOTES = rf"\A(?:(?>{_FIELD})(?:,|\r?\n))*+{_QUOTED}\z"
 
 HeaderReader = Callable[[Column], Column]
 
@@ -37,10 +32,28 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
+def first_record(text: Column) -> Column:
+    return F.regexp_extract(text, _RECORD, 0)
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether text that begins with a record ends inside a quoted field."""
+    return text.contains('"') & text.rlike(_ENDS_IN_QUOTES)
+
+
+def before_last_line_feed(text: Column) -> Column:
+    """Text that holds the same records as the given one once a line feed is added to it."""
+    return (
+        F.when(text.endswith("\n"), F.left(text, F.length(text) - 1))
+        .when(ends_in_quotes(text), F.concat(text, F.lit('"')))
+        .otherwise(F.concat(text, F.lit("\r")))
+    )
+
+
 def records_of_texts(texts: DataFrame, read_header: HeaderReader) -> DataFrame:
-    """Records of files given as one `text` per `file_name`. Needs no shuffle."""
+    """From one `text` per `file_name`: `record_no` (from 1), the `record` and its file's `header`. No shuffle."""
     return (
-        texts.withColumn("header", read_header(F.regexp_extract("text", _RECORD, 0)))
+        texts.withColumn("header", read_header(first_record(F.col("text"))))
         .select(
             "file_name",
             "header",
@@ -49,82 +62,3 @@ def records_of_texts(texts: DataFrame, read_header: HeaderReader) -> DataFrame:
         .where("record_no > 0")
         .withColumn("record_no", F.col("record_no").cast("bigint"))
     )
-
-
-def records_of_splits(lines: DataFrame, read_header: HeaderReader) -> DataFrame:
-    """Records of files that many tasks read, as `text` per `file_name`, `split` and `line_no`.
-
-    A task cannot know whether its split begins inside a quoted field. It therefore numbers its
-    lines for both cases, and one summary row per split then settles which case holds.
-    """
-    numbered = stage(_number_for_both_cases(lines))
-    case = F.when(F.col("begins_quoted"), F.col("if_quoted")).otherwise(F.col("if_plain"))
-    pieces = numbered.join(_split_beginnings(numbered), ["file_name", "split"]).select(
-        "file_name",
-        (F.col("records_before") + case["records"] - 1).alias("record_no"),
-        F.struct("split", "line_no", "text").alias("piece"),
-        (case["continues"] | case["left_open"]).alias("is_part"),
-    )
-    whole = pieces.where(~F.col("is_part") & ~_is_blank(F.col("piece.text"))).select(
-        "file_name", "record_no", F.col("piece.text").alias("record")
-    )
-    joined = (
-        pieces.where("is_part")
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list("piece"))["text"], "\n").alias("record"))
-    )
-    records = whole.unionByName(joined).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-    headers = records.where("record_no = 0").select(
-        "file_name", read_header(F.col("record")).alias("header")
-    )
-    return records.where("record_no > 0").join(stage(headers), "file_name")
-
-
-def _is_blank(line: Column) -> Column:
-    return line.isin("", "\r")
-
-
-def _number_for_both_cases(lines: DataFrame) -> DataFrame:
-    """Add `if_plain` and `if_quoted`: each line's state if its split begins that way.
-
-    A line keeps the quoting state, flips it, or ends the same way whatever it was. The state
-    before a line is thus the parity of the opening lines since the last of that third kind.
-    """
-    in_split = Window.partitionBy("file_name", "split").orderBy("line_no")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    text, opens, stays_open = F.col("text"), F.col("opens"), F.col("stays_open")
-    counted = (
-        lines.withColumn("opens", text.rlike(_ENDS_IN_QUOTES))
-        .withColumn("stays_open", F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES))
-        .withColumn("opened", F.count_if(opens).over(earlier))
-        .withColumn("settled", F.max(F.when(opens == stays_open, F.col("opened"))).over(earlier))
-    )
-
-    def state(begins_quoted: bool) -> Column:
-        continues = (F.col("opened") - F.coalesce("settled", F.lit(-begins_quoted))) % 2 == 1
-        return F.struct(
-            continues.alias("continues"),
-            F.when(continues, stays_open).otherwise(opens).alias("left_open"),
-            F.count_if(~continues & ~_is_blank(text)).over(so_far).alias("records"),
-        )
-
-    return counted.select(*lines.columns, state(False).alias("if_plain"), state(True).alias("if_quoted"))
-
-
-def _split_beginnings(numbered: DataFrame) -> DataFrame:
-    """How each split begins, from how the one before it ends. Collects one row per split."""
-    endings = (
-        numbered.groupBy("file_name", "split")
-        .agg(*[F.max_by(case, "line_no").alias(case) for case in ("if_plain", "if_quoted")])
-        .collect()
-    )
-    beginnings = []
-    for file_name, splits in groupby(sorted(endings), key=lambda ending: ending.file_name):
-        quoted, records = False, 0
-        for ending in splits:
-            beginnings.append((file_name, ending.split, quoted, records))
-            case = ending.if_quoted if quoted else ending.if_plain
-            quoted, records = case.left_open, records + case.records
-    schema = "file_name string, split bigint, begins_quoted boolean, records_before bigint"
-    return small_table(numbered.sparkSession, beginnings, schema)

@@ -5,31 +5,37 @@ read by its own header, so spelling and column order may differ from one deliver
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
+from uuid import uuid4
 
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import lookup
-from tillroll.functions.parsing import null_if_missing, strip
-from tillroll.operators.shaping import evaluated_once
+from tillroll.functions.parsing import DatePatterns, null_if_missing, strip
+from tillroll.operators.joins import lookup_join
+from tillroll.operators.shaping import evaluated_once, small_table, union_all
 from tillroll.operators.sizing import spread
 from tillroll.schemas import EXTRACT_FIELDS, HEADER_ALIASES, INPUT_TABLES, LINE_ORDER
 from tillroll.sources import files
-from tillroll.sources.csv_records import fields_of, records_of_splits, records_of_texts
+from tillroll.sources.csv_records import before_last_line_feed, fields_of, records_of_texts
+from tillroll.sources.csv_splits import MAX_RECORD_BYTES, records_of_splits
+from tillroll.sources.scratch import stage
 
 ENCODING = "ISO-8859-1"
 
 # The columns that put records in extract order.
 EXTRACT_ORDER = ("file_name", "record_no")
 
-# A larger file is shared among tasks. That costs more in a folder than in an archive table.
+# A larger file is shared among tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
-WHOLE_ARCHIVED_BYTES = 2**20
+
+# Names that Spark's listing hides, and names that its text source takes for compressed files.
+HIDDEN_NAME = re.compile(r"(^|/)[_.]|\._COPYING_$")
+_COMPRESSED_NAME = re.compile(r"\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -39,7 +45,7 @@ class RawSource:
     path: str
     format: Literal["csv", "parquet"] = "csv"
     encoding: str = ENCODING
-    date_pattern: str | None = None
+    date_pattern: DatePatterns = None
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -52,72 +58,93 @@ class RawSource:
         return spark.read.schema(INPUT_TABLES["raw_transactions"]).parquet(self.path)
 
 
-def read_extract_archive(
-    archive: DataFrame, encoding: str = ENCODING, whole_file_bytes: int = WHOLE_ARCHIVED_BYTES
-) -> DataFrame:
-    """Records of the files that a table holds as `file_name` and binary `content`.
+def read_extract_archive(archive: DataFrame, encoding: str = ENCODING, spread_records: bool = False) -> DataFrame:
+    """Records of the files that a table holds as `file_name` and binary `content`, in one scan.
 
-    The task that reads a large file only cuts it into records; these are parsed on all cores.
+    A file is one value of the table and so is cut into records by one task. If a few files hold
+    much of the archive, `spread_records` has all cores parse the records, at the price of a shuffle.
     """
-    is_large = F.octet_length("content") > whole_file_bytes
-    small, large = (_records_of_contents(archive.where(part), encoding) for part in (~is_large, is_large))
-    return _named_fields(small.unionByName(spread(large, *EXTRACT_ORDER)))
+    records = _records_of_contents(archive, encoding)
+    return _named_fields(spread(records, *EXTRACT_ORDER) if spread_records else records)
 
 
 def read_extract_folder(
     spark: SparkSession,
     folder: str,
-    only: Collection[str] | None = None,
+    only: Collection[files.File] | None = None,
     encoding: str = ENCODING,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
-    """Records of the files in a folder, or of those named in `only`."""
-    paths = [folder] if only is None else [f"{folder}/{_escape_glob(name)}" for name in only]
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    listing = spark.read.format("binaryFile").load(paths)
-    small = listing.where(~is_large).select(scanned_file_name().alias("file_name"), "content")
-    records = _records_of_contents(small, encoding)
-    if listing.where(is_large).isEmpty():
-        return _named_fields(records)
-
-    lines = (
-        spark.read.text(paths, lineSep="\n")
-        .where(is_large)
-        .select(
-            scanned_file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.decode(F.col("value").cast("binary"), encoding).alias("text"),
-        )
-    )
-    return _named_fields(records.unionByName(records_of_splits(lines, _field_positions)))
-
-
-def scanned_file_name() -> Column:
-    """The name of the file that a row comes from; Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-
-
-def restore_archive(archive: DataFrame, folder: str) -> None:
-    """Write an archive table's files into a delivery folder, from the executors.
-
-    Characters that a file system rejects or that would hide a file from Spark are
-    percent-encoded in the name; `with_archived_names` undoes that.
+    """Records of one file, of every file below a folder, or of those of them that are listed in `only`.
+
+    `file_name` is the path below the folder. Neither a file's name nor its size affects its rows:
+    none is skipped or decompressed, and the bytes are parsed as `read_extract_archive` parses them.
+    """
+    listed = files.list_files(spark, folder) if only is None else only
+    root = files.folder_uri(spark, folder)
+    small = [file.name for file in listed if 0 < file.size <= whole_file_bytes]
+    large = [file.name for file in listed if file.size > whole_file_bytes]
+    everything = folder if only is None and not (small and large) else None
+
+    contents = [scan.select("file_name", "content") for scan in _scans(spark, "binaryFile", root, small, everything)]
+    contents = contents or [small_table(spark, [], INPUT_TABLES["extract_files"])]
+    records = _records_of_contents(union_all(contents), encoding)
+    if large:
+        place = "_metadata.file_size", F.col("_metadata.file_block_start").alias("split")
+        scans = _scans(spark, "text", root, large, everything)
+        lines = union_all(scan.select("file_name", *place, scan.value.cast("binary").alias("line")) for scan in scans)
+        records = records.unionByName(records_of_splits(lines, encoding, _field_positions, max_record_bytes))
+    return _named_fields(records)
+
+
+def scanned_file_name(root: str) -> Column:
+    """The path, below the folder with the URI `root`, of the file that a row comes from."""
+    depth = urlsplit(root).path.count("/")
+    below = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?+(/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
+def restore_archive(archive: DataFrame, folder: str) -> DataFrame:
+    """Write an archive table's files into a delivery folder, each with a final line end.
+
+    A file lies in a sub-folder named by a digest, which any storage accepts. Returns the table of
+    the real names, for `with_archived_names`.
     """
-    target = files.make_folder(archive.sparkSession, folder)
+    named = archive.withColumn("delivery", F.sha2("file_name", 224))
+    line = F.encode(before_last_line_feed(F.col("text")), ENCODING).cast("string")
+    texts = named.select("delivery", F.decode("content", ENCODING).alias("text"))
+    texts.select("delivery", line.alias("value")).write.partitionBy("delivery").text(folder, "none", lineSep="\n")
+    return stage(named.select("delivery", "file_name"))
 
-    def write_files(rows: Iterator[Row]) -> None:
-        filesystem, root = fs.FileSystem.from_uri(target)
-        for file_name, content in rows:
-            name = re.sub(r"^[_.]", lambda first: f"%{ord(first[0]):X}", quote(file_name, safe=""))
-            with filesystem.open_output_stream(f"{root}/{name}", compression=None) as stream:
-                stream.write(content)
 
-    archive.select("file_name", "content").foreachPartition(write_files)
+def with_archived_names(restored: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows that were read from restored files, with the `file_name` that the archive has."""
+    rows = restored.withColumn("delivery", F.regexp_extract("file_name", "^delivery=([0-9a-f]+)/", 1)).drop("file_name")
+    return lookup_join(rows, names, "delivery", rows.columns).select(restored.columns)
 
 
-def with_archived_names(restored: DataFrame) -> DataFrame:
-    return restored.withColumn("file_name", F.url_decode("file_name"))
+def _scans(
+    spark: SparkSession, source: str, root: str, names: Sequence[str], everything: str | None
+) -> Iterator[DataFrame]:
+    """Scans of the named files below `root`, with their `file_name`. `everything` is a path that holds just them.
+
+    Files that Spark would hide or decompress are mounted under plain names in a Hadoop view, which copies nothing.
+    """
+
+    def reader(**options: str):
+        return spark.read.format(source).options(lineSep="\n", recursiveFileLookup=True, **options)
+
+    awkward = [name for name in names if HIDDEN_NAME.search(name) or source == "text" and _COMPRESSED_NAME.search(name)]
+    paths = [f"{unquote(root)}/{name}" for name in sorted(set(names) - set(awkward))]
+    if paths:
+        paths = [everything] if everything and not awkward else paths
+        yield reader().load(list(map(_escape_glob, paths))).withColumn("file_name", scanned_file_name(root))
+    if awkward:
+        view, targets = f"extracts{uuid4().hex}", {name.encode().hex(): f"{root}/{quote(name)}" for name in awkward}
+        links = {f"fs.viewfs.mounttable.{view}.link./{alias}": target for alias, target in targets.items()}
+        mounted = reader(**links).load([f"viewfs://{view}/{alias}" for alias in targets])
+        yield mounted.withColumn("file_name", F.unhex("_metadata.file_name").cast("string"))
 
 
 def _escape_glob(name: str) -> str:

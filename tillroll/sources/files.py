@@ -2,11 +2,19 @@
 
 import json
 from contextlib import closing
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """`name` is the path below the listed folder, and `modified` is in milliseconds since 1970."""
+
+    name: str
+    size: int
+    modified: int
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -17,11 +25,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create the folder if it is absent and return its full URI."""
+def folder_uri(spark: SparkSession, path: str) -> str:
+    """The full, percent-encoded URI of a folder, or of the folder that a file is in."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    status = filesystem.getFileStatus(hadoop_path)
+    folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
+    return folder.toUri().toString().rstrip("/")
+
+
+def list_files(spark: SparkSession, path: str) -> list[File]:
+    """The file at a path, or every file below it. Unlike Spark's own listing, this hides no name."""
     filesystem, hadoop_path = _resolve(spark, path)
-    filesystem.mkdirs(hadoop_path)
-    return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
+    found, pending = [], [("", hadoop_path)]
+    while pending:
+        prefix, folder = pending.pop()
+        for entry in filesystem.listStatus(folder):
+            child = entry.getPath()
+            if entry.isDirectory():
+                pending.append((f"{prefix}{child.getName()}/", child))
+            else:
+                found.append(File(prefix + child.getName(), entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

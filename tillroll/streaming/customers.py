@@ -12,6 +12,7 @@ from tillroll.models.churn import ChurnModel
 from tillroll.operators.loyalty import lapses
 from tillroll.operators.rfm import churn_label, combine_totals, customer_totals
 from tillroll.operators.sales import with_customer
+from tillroll.operators.shaping import union_all
 from tillroll.schemas import CUSTOMER_TOTALS, MONEY
 from tillroll.settings import CHURN_DAYS
 from tillroll.streaming.inputs import combine_in_tasks
@@ -23,19 +24,25 @@ class CustomerRfm(StreamingJob):
     """Purchase times, frequency and spend per customer, from streams of invoices and of their items."""
 
     def start(self, invoices: DataFrame, items: DataFrame) -> StreamingQuery:
-        """Whichever of an invoice and its lines comes first waits in the join's state.
+        """The state is one row per invoice number: its header, if that has come, and its lines' total.
 
-        Lines reach the join as partial totals, and an invoice's first line also sends one row that
-        counts the order. Each batch thus yields increments, which the table adds to its customers.
+        A batch yields, for each invoice that it mentions, what it brought and the state afterwards.
+        Together they give the increments that the table adds to its customers.
         """
-        amounts = combine_in_tasks(items.select("invoice_no", line_revenue().cast(MONEY).alias("revenue")), ["revenue"])
-        openings = amounts.select("invoice_no").dropDuplicates().withColumns({"revenue": F.lit(0), "orders": F.lit(1)})
-        increments = amounts.withColumn("orders", F.lit(0)).unionByName(openings)
+        headers = with_customer(invoices).select("invoice_no", "invoice_date", "customer_id")
+        mentions = union_all([headers, items.select("invoice_no", line_revenue().cast(MONEY).alias("revenue"))])
+        counts = {"headers": F.isnotnull("customer_id"), "lines": F.isnotnull("revenue")}
+        brought = mentions.withColumns({name: is_one.cast("bigint") for name, is_one in counts.items()})
+        so_far = brought.groupBy("invoice_no").agg(
+            F.max("invoice_date").alias("invoice_date"),
+            F.max("customer_id").alias("customer_id"),
+            *[F.sum(name).alias(f"all_{name}") for name in ("revenue", *counts)],
+        )
 
-        def add(matched: DataFrame, batch_id: int) -> None:
-            self._table.upsert(customer_totals(matched, frequency=F.sum("orders")), batch_id)
+        def add(batch: DataFrame, batch_id: int) -> None:
+            self._table.upsert(customer_totals(_increments(batch), frequency=F.count_if("is_new")), batch_id)
 
-        return self._start(increments.join(with_customer(invoices), "invoice_no").writeStream.foreachBatch(add))
+        return self._start(union_all([brought, so_far]).writeStream.outputMode("update").foreachBatch(add))
 
     def read(self, snapshot: date, churn_days: int = CHURN_DAYS) -> DataFrame:
         recency = days_until(snapshot, "last_purchase_at")
@@ -54,6 +61,16 @@ class CustomerRfm(StreamingJob):
         return UpsertTable(self.spark, f"{self.folder}/customer_totals", CUSTOMER_TOTALS, combine_totals)
 
 
+def _increments(batch: DataFrame) -> DataFrame:
+    """What a batch adds for each invoice that now has a header and lines: all of it if that is new."""
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in batch.columns[3:]]
+    header = [F.max(name).alias(name) for name in ("invoice_date", "customer_id")]
+    matched = batch.groupBy("invoice_no").agg(*header, *sums).where("all_headers > 0 AND all_lines > 0")
+    is_new = (F.col("headers") == F.col("all_headers")) | (F.col("lines") == F.col("all_lines"))
+    revenue = F.when(is_new, F.col("all_revenue")).otherwise(F.col("revenue"))
+    return matched.withColumns({"is_new": is_new, "revenue": revenue})
+
+
 class ChurnAlerts(StreamingJob):
     """An alert for every stretch in which a customer did not buy for too long, closed by their return."""
 

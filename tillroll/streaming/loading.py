@@ -1,80 +1,175 @@
-"""Streams at the door: loading raw lines into the four tables, and accounting for CSV deliveries."""
+"""Streams at the door: loading raw lines or CSV deliveries into the four tables, and accounting for them."""
 
+from collections.abc import Callable
 from functools import partial
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillroll.operators import cleaning
+from tillroll.functions.parsing import DatePatterns
+from tillroll.operators import cleaning, normalize
 from tillroll.operators.normalize import ITEM_COLUMNS, PARENT_COLUMNS, first_lines
-from tillroll.schemas import CLEAN_LINES, LINE_ORDER, STORED_TABLES
+from tillroll.plans.compaction import compact
+from tillroll.schemas import CLEAN_LINES, STORED_TABLES
 from tillroll.session import concurrently
-from tillroll.sources.extracts import read_extract_folder, scanned_file_name
-from tillroll.sources.tables import Tables
+from tillroll.sources import files
+from tillroll.sources.extracts import ENCODING, HIDDEN_NAME, read_extract_folder, scanned_file_name
+from tillroll.sources.scratch import stage
+from tillroll.sources.tables import Tables, Warehouse
 from tillroll.streaming.inputs import FILES_PER_BATCH, watch_files
 from tillroll.streaming.job import StreamingJob
 from tillroll.streaming.sinks import AppendTable, UpsertTable
 
+_FUNNEL = ", ".join(f"{name} bigint" for name in ("raw_rows", *cleaning.DROP_REASONS, "clean_rows"))
 
-class TableLoader(StreamingJob):
-    """Keeps the four tables loaded from raw lines. An item's id is its `line_id`.
 
-    A customer, product or invoice remembers the line that it came from, so a line with a smaller
-    id takes over even if it arrives later. The tables themselves are the only state.
+class _TableKeeper(StreamingJob):
+    """The four tables of a stream, which are also its only state.
+
+    A customer, product or invoice remembers the `PLACE` of the line that it came from, so an earlier
+    line takes over even if it arrives later.
     """
 
-    def start(self, raw: DataFrame) -> StreamingQuery:
-        return self._start(cleaning.clean_lines(raw).writeStream.foreachBatch(self._load))
+    PLACE: ClassVar[str]
 
     def tables(self) -> Tables:
-        parents = {name: self._parent(name).read().drop(*LINE_ORDER) for name in PARENT_COLUMNS}
-        return Tables.of(**parents, invoice_items=self._items.read())
+        return self._tables(self._items.batch_ids())
+
+    def compact(self) -> DataFrame:
+        """Gather the items of all finished batches into few files by month. The stream may go on meanwhile."""
+        finished = self._items.batch_ids()[:-1]
+        return compact(self._tables(finished), self._compacted, {"last_batch": max(finished, default=-1)})
 
     @property
     def quarantine(self) -> AppendTable:
         """Lines that break the table schema, once for each rule."""
-        return AppendTable(self.spark, f"{self.folder}/quarantine", f"line_id bigint, {CLEAN_LINES}, rule string")
+        return AppendTable(self.spark, f"{self.folder}/quarantine", f"{self.PLACE}, {CLEAN_LINES}, rule string")
+
+    @property
+    def _order(self) -> list[str]:
+        return StructType.fromDDL(self.PLACE).names
 
     @property
     def _items(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/invoice_items", STORED_TABLES["invoice_items"])
 
+    @property
+    def _compacted(self) -> Warehouse:
+        return Warehouse(self.spark, f"{self.folder}/compacted")
+
     def _parent(self, name: str) -> UpsertTable:
-        earliest = partial(first_lines, table=name, order=LINE_ORDER)
-        return UpsertTable(self.spark, f"{self.folder}/{name}", f"{STORED_TABLES[name]}, line_id bigint", earliest)
+        earliest = partial(first_lines, table=name, order=self._order)
+        return UpsertTable(self.spark, f"{self.folder}/{name}", f"{STORED_TABLES[name]}, {self.PLACE}", earliest)
 
-    def _load(self, clean: DataFrame, batch_id: int) -> None:
-        lines = cleaning.storable_lines(clean.persist())
+    def _tables(self, batch_ids: list[int]) -> Tables:
+        last_compacted = self._compacted.note().get("last_batch", -1)
+        recent = self._items.read(batch_id for batch_id in batch_ids if batch_id > last_compacted)
+        parents = {name: self._parent(name).read().drop(*self._order) for name in PARENT_COLUMNS}
+        return Tables.of(**parents, invoice_items=self._compacted.tables().invoice_items.union(recent))
+
+    def _write(self, parents: dict[str, DataFrame], items: DataFrame, batch_id: int) -> None:
+        upserts = [partial(self._parent(name).upsert, rows, batch_id) for name, rows in parents.items()]
+        concurrently(items.sparkSession, upserts)
+        self._items.append(items, batch_id)
 
-        def upsert(name: str) -> None:
-            self._parent(name).upsert(first_lines(lines, name, LINE_ORDER), batch_id)
 
+class TableLoader(_TableKeeper):
+    """Keeps the four tables loaded from raw lines. An item's id is its `line_id`."""
+
+    PLACE = "line_id bigint"
+
+    def start(self, raw: DataFrame, date_pattern: DatePatterns = None) -> StreamingQuery:
+        return self._start(cleaning.clean_lines(raw, date_pattern).writeStream.foreachBatch(self._load))
+
+    def _load(self, clean: DataFrame, batch_id: int) -> None:
+        lines = cleaning.storable_lines(clean.persist())
         try:
             self.quarantine.append(cleaning.schema_violations(clean), batch_id)
-            concurrently(clean.sparkSession, [partial(upsert, name) for name in PARENT_COLUMNS])
-            self._items.append(lines.selectExpr("line_id AS id", *ITEM_COLUMNS), batch_id)
+            parents = {name: first_lines(lines, name, self._order) for name in PARENT_COLUMNS}
+            self._write(parents, lines.selectExpr("line_id AS id", *ITEM_COLUMNS), batch_id)
         finally:
             clean.unpersist()
 
 
-class ExtractMonitor(StreamingJob):
-    """Logs, for each CSV extract that lands in a folder, how many records each cleaning rule drops."""
+class ExtractMerger(_TableKeeper):
+    """Merges the CSV extracts that land in a folder into its own copy of the stored tables.
+
+    Rows stored beforehand never change, and lines of their invoices count as resent. An invoice
+    that the stream has added may gain lines from any later file.
+    """
 
-    def start(self, deliveries: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        """Watch the folder. Files must appear whole, for instance by being renamed into it.
+    PLACE = "file_name string, record_no bigint"
+
+    def start(
+        self,
+        deliveries: str,
+        stored: Tables,
+        encoding: str = ENCODING,
+        date_pattern: DatePatterns = None,
+        files_per_batch: int = FILES_PER_BATCH,
+        renamed: Callable[[DataFrame], DataFrame] = lambda records: records,
+    ) -> StreamingQuery:
+        """Only the first start copies `stored`. `renamed` may give records the `file_name` to order them by."""
+        if not self._before.versions():
+            self._before.append(stored)
+        before = self._before.tables()
+        last_stored_id = before.invoice_items.agg(F.max("id")).first()[0] or 0
+
+        def merge(records: DataFrame, batch_id: int) -> None:
+            inspected = stage(renamed(cleaning.inspect_lines(records, date_pattern)))
+            previous = self.report.read([batch_id - 1]).first()
+            self._merge(inspected, before, previous.last_id if previous else last_stored_id, batch_id)
+
+        return self._start(_for_each_delivery(self.spark, deliveries, encoding, files_per_batch, merge))
 
-        The stream carries only the names of new files, at most `files_per_batch` at a time. The
-        batch reader then parses those files, so a very large one is split like anywhere else.
-        """
+    def tables(self) -> Tables:
+        before, added = self._before.tables(), self.added()
+        return Tables(lambda name: before[name].union(added[name]))
 
-        def log_files(arrived: DataFrame, batch_id: int) -> None:
-            names = [row.file_name for row in arrived.collect()]
-            records = read_extract_folder(arrived.sparkSession, deliveries, only=names)
-            self._log.append(cleaning.funnel_counts(cleaning.inspect_lines(records), ["file_name"]), batch_id)
+    def added(self) -> Tables:
+        """The rows that the stream has added to each table."""
+        return super().tables()
 
-        listing = "path string, modificationTime timestamp, length bigint, content binary"
-        arrivals = watch_files(self.spark, listing, files_per_batch).format("binaryFile").load(deliveries)
-        return self._start(arrivals.select(scanned_file_name().alias("file_name")).writeStream.foreachBatch(log_files))
+    @property
+    def report(self) -> AppendTable:
+        """Per batch: the cleaning funnel, what became of the clean lines, and the last item id given out."""
+        schema = f"{_FUNNEL}, quarantined bigint, resent bigint, loaded bigint, last_id bigint"
+        return AppendTable(self.spark, f"{self.folder}/report", schema)
+
+    @property
+    def _before(self) -> Warehouse:
+        return Warehouse(self.spark, f"{self.folder}/before")
+
+    def _merge(self, inspected: DataFrame, before: Tables, last_id: int, batch_id: int) -> None:
+        clean = cleaning.kept_lines(inspected)
+        storable = cleaning.storable_lines(clean)
+        lines = normalize.without_resent_lines(storable, before.invoices, self._order)
+        self.quarantine.append(cleaning.schema_violations(clean), batch_id)
+        firsts = {name: first_lines(lines, name, self._order) for name in PARENT_COLUMNS}
+        parents = {name: normalize.unseen(rows, before[name]) for name, rows in firsts.items()}
+        self._write(parents, normalize.build_items(lines, self._order, last_id + 1), batch_id)
+        fates = cleaning.line_fates(inspected, storable, lines)
+        self.report.append(fates.withColumn("last_id", F.col("loaded") + last_id), batch_id)
+
+
+class ExtractMonitor(StreamingJob):
+    """Logs, for each CSV extract that lands in a folder, how many records each cleaning rule drops."""
+
+    def start(
+        self,
+        deliveries: str,
+        encoding: str = ENCODING,
+        date_pattern: DatePatterns = None,
+        files_per_batch: int = FILES_PER_BATCH,
+    ) -> StreamingQuery:
+        def log_files(records: DataFrame, batch_id: int) -> None:
+            inspected = cleaning.inspect_lines(records, date_pattern)
+            self._log.append(cleaning.funnel_counts(inspected, ["file_name"]), batch_id)
+
+        return self._start(_for_each_delivery(self.spark, deliveries, encoding, files_per_batch, log_files))
 
     def read(self) -> DataFrame:
         """One row per file that holds a record."""
@@ -82,5 +177,31 @@ class ExtractMonitor(StreamingJob):
 
     @property
     def _log(self) -> AppendTable:
-        counts = ", ".join(f"{name} bigint" for name in ("raw_rows", *cleaning.DROP_REASONS, "clean_rows"))
-        return AppendTable(self.spark, f"{self.folder}/funnel_log", f"file_name string, {counts}")
+        return AppendTable(self.spark, f"{self.folder}/funnel_log", f"file_name string, {_FUNNEL}")
+
+
+def _for_each_delivery(
+    spark: SparkSession, folder: str, encoding: str, files_per_batch: int, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Hand over the records of new files. They must appear whole, for instance by being moved into the folder.
+
+    The stream carries only names and sizes, at most `files_per_batch` at a time. The batch reader
+    then parses those files, so a very large one is split like anywhere else. Spark never reports a
+    name that begins with `_` or `.`, so such a file stops the stream rather than go unnoticed.
+    """
+
+    def refuse_hidden_files() -> None:
+        for file in files.list_files(spark, folder):
+            if file.size and HIDDEN_NAME.search(file.name):
+                raise ValueError(f"A stream cannot see {file.name} in {folder}; rename it and start again")
+
+    def read_batch(arrived: DataFrame, batch_id: int) -> None:
+        refuse_hidden_files()
+        listed = [files.File(*row) for row in arrived.collect()]
+        handle(read_extract_folder(arrived.sparkSession, folder, listed, encoding), batch_id)
+
+    refuse_hidden_files()
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    arrivals = watch_files(spark, listing, files_per_batch).load(folder, "binaryFile", recursiveFileLookup=True)
+    name = scanned_file_name(files.folder_uri(spark, folder))
+    return arrivals.select(name, "length", F.unix_millis("modificationTime")).writeStream.foreachBatch(read_batch)

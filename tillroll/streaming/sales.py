@@ -1,4 +1,4 @@
-"""Running sales totals. Spark's state store holds them, and each batch upserts those that changed."""
+"""Running sales totals, of which each batch upserts those that it changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import month_label, month_of, week_of
 from tillroll.functions.money import line_revenue, money_sum
+from tillroll.functions.parsing import DatePatterns
 from tillroll.operators.cleaning import clean_lines, storable_lines
-from tillroll.operators.sales import invoices_with_country
-from tillroll.operators.shaping import union_all
+from tillroll.operators.sales import invoices_with_country, order_totals
+from tillroll.operators.shaping import evaluated_once, union_all
 from tillroll.schemas import MONEY
+from tillroll.sources.ranged import ROWS_PER_RANGE, RangedTable
 from tillroll.sources.tables import Tables
 from tillroll.streaming.inputs import combine_in_tasks
 from tillroll.streaming.job import StreamingJob
@@ -19,16 +21,26 @@ from tillroll.streaming.sinks import UpsertTable, latest_by
 class WeeklySales(StreamingJob):
     """Revenue, orders, customers and units per week, from raw lines under their own date and customer."""
 
-    def start(self, raw: DataFrame) -> StreamingQuery:
+    def start(self, raw: DataFrame, date_pattern: DatePatterns = None) -> StreamingQuery:
         """Streams have no exact distinct count, so first sightings in a week are counted instead.
 
         Each sighting is a small state row of its own. No week has to hold a set of its members.
+        The amounts and the sightings read the same shuffle, so a line is cleaned only once.
         """
-        lines = storable_lines(clean_lines(raw)).withColumn("week_start", week_of("invoice_date"))
-        amounts = lines.select("week_start", line_revenue().alias("revenue"), "quantity")
-        members = lines.select("week_start", "invoice_no", F.col("customer_id").cast("string"))
-        sightings = members.unpivot("week_start", ["invoice_no", "customer_id"], "kind", "member")
-        first_sightings = combine_in_tasks(sightings).dropDuplicates()
+        lines = storable_lines(clean_lines(raw, date_pattern)).select(
+            week_of("invoice_date").alias("week_start"),
+            line_revenue().cast(MONEY).alias("revenue"),
+            F.col("quantity").cast("bigint"),
+            "invoice_no",
+            F.col("customer_id").cast("string"),
+        )
+        sighting = ["week_start", "kind", "member"]
+        both_kinds = lines.unpivot(["week_start", "revenue", "quantity"], None, "kind", "member")
+        shared = evaluated_once(combine_in_tasks(both_kinds, ["revenue", "quantity"]).repartition(*sighting))
+        is_order = F.col("kind") == "invoice_no"
+        once = [F.when(is_order, F.col(name)).alias(name) for name in ("revenue", "quantity")]
+        amounts = shared.select("week_start", *once)
+        first_sightings = shared.select(sighting).dropDuplicates()
         weeks = (
             union_all([amounts, first_sightings])
             .groupBy("week_start")
@@ -53,27 +65,20 @@ class WeeklySales(StreamingJob):
 class CountryRevenue(StreamingJob):
     """Lines, units and revenue per month and country, from items of invoices that are already stored."""
 
-    def start(self, items: DataFrame, stored: Tables) -> StreamingQuery:
-        """Invoices and customers are read as they are now. An unknown country is a group of its own."""
+    def start(self, items: DataFrame, stored: Tables, rows_per_range: int = ROWS_PER_RANGE) -> StreamingQuery:
+        """Invoices and customers are read as they are now. An unknown country is a group of its own.
+
+        They are stored by ranges of invoice numbers, and a batch reads only the ranges that it touches.
+        """
         headers = invoices_with_country(stored, "left").withColumn("month", month_of("invoice_date"))
-        places = self._static_side(headers.select("invoice_no", "month", "country"), "invoice_no")
-        amounts = {
-            "line_items": F.lit(1).cast("bigint"),
-            "units_sold": F.col("quantity").cast("bigint"),
-            "revenue": line_revenue().cast(MONEY),
-        }
-        totals = (
-            combine_in_tasks(items.withColumns(amounts).select("invoice_no", *amounts), sums=list(amounts))
-            .join(places, "invoice_no")
-            .groupBy("month", "country")
-            .agg(
-                F.sum("line_items").alias("line_items"),
-                F.sum("units_sold").alias("units_sold"),
-                money_sum("revenue").alias("revenue"),
-            )
-            .withColumn("month", month_label("month"))
-        )
-        return self._start(totals.writeStream.outputMode("update").foreachBatch(self._table.upsert))
+        places = RangedTable.store(headers.select("invoice_no", "month", "country"), "invoice_no", rows_per_range)
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            orders = order_totals(Tables.of(invoice_items=batch, invoices=places.around(batch)))
+            added = _country_totals(orders.withColumnsRenamed({"lines": "line_items", "units": "units_sold"}))
+            self._table.upsert(added.withColumn("month", month_label("month")), batch_id)
+
+        return self._start(items.writeStream.foreachBatch(add))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -81,4 +86,12 @@ class CountryRevenue(StreamingJob):
     @property
     def _table(self) -> UpsertTable:
         schema = f"month string, country string, line_items bigint, units_sold bigint, revenue {MONEY}"
-        return UpsertTable(self.spark, f"{self.folder}/country_revenue", schema, latest_by(["month", "country"]))
+        return UpsertTable(self.spark, f"{self.folder}/country_revenue", schema, _country_totals)
+
+
+def _country_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("month", "country").agg(
+        F.sum("line_items").alias("line_items"),
+        F.sum("units_sold").alias("units_sold"),
+        money_sum("revenue").alias("revenue"),
+    )

@@ -4,7 +4,7 @@ Each micro-batch is published under its own id. Spark repeats the last batch aft
 repeat then replaces the earlier attempt instead of adding to it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from tillroll.sources import files
 from tillroll.sources.publishing import new_version, published_versions, read_parquet
 
 BATCH = "_batch"
-_COMPLETE = "-complete"
+_PREFIX, _COMPLETE = "batch-", "-complete"
 
 # Reduces rows of several batches, which carry their `BATCH`, to one row per key without it.
 Merge = Callable[[DataFrame], DataFrame]
@@ -29,9 +29,13 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         _write(rows, f"{self.folder}/{_batch_name(batch_id)}")
 
-    def read(self) -> DataFrame:
-        batches = [f"{self.folder}/{name}" for name in files.list_names(self.spark, self.folder)]
-        paths = [path for batch in batches for path in published_versions(self.spark, batch)[-1:]]
+    def batch_ids(self) -> list[int]:
+        return [int(name.removeprefix(_PREFIX)) for name in files.list_names(self.spark, self.folder)]
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all."""
+        names = map(_batch_name, self.batch_ids() if batch_ids is None else batch_ids)
+        paths = [path for name in names for path in published_versions(self.spark, f"{self.folder}/{name}")[-1:]]
         return read_parquet(self.spark, paths, self.schema)
 
 
@@ -79,7 +83,7 @@ def latest_by(keys: Sequence[str]) -> Merge:
 
 
 def _batch_name(batch_id: int) -> str:
-    return f"batch-{batch_id:010d}"
+    return f"{_PREFIX}{batch_id:010d}"
 
 
 def _write(rows: DataFrame, folder: str) -> None:
