@@ -7,7 +7,7 @@ import pytest
 
 from tests import shops
 from tillroll.plans.outputs import Outputs
-from tillroll.queries import churn, forecasts
+from tillroll.queries import churn, end_to_end, forecasts
 from tillroll.session import build_session, temporary_settings
 
 
@@ -28,13 +28,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_data() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample shops sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_shop(sample_data) -> str:
+    return str(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_shop(sample_data) -> str:
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,7 +66,10 @@ def in_background(spark):
 def full_fits(in_background, medium_shop, awkward_shop) -> dict[str, Future]:
     """Results of the queries that fit all their trees, by name. They are slow, so they start together."""
     shop_of = {
-        churn.score_customers: medium_shop,
+        churn.churn_training: medium_shop,
+        churn.churn_cross_validation: medium_shop,
+        churn.churn_forward_backtest: medium_shop,
+        end_to_end.end_to_end_run: medium_shop,
         forecasts.revenue_forecast_backtest: medium_shop,
         forecasts.product_boosted_forecast: medium_shop,
         forecasts.country_forecast_backtest: awkward_shop,

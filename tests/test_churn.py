@@ -1,7 +1,7 @@
 """The churn models, against brute-force versions and on held-out customers."""
 
 from datetime import date
-from itertools import combinations
+from itertools import combinations, product
 from math import comb
 
 import numpy as np
@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import FEW_CHURN_TREES, assert_same_rows, pairwise_auc, sql_frame
+from tillroll.cli import main
 from tillroll.models import shapley
 from tillroll.models.boosting import saved_nodes
-from tillroll.models.churn import FEATURES, ChurnModel, LogisticBaseline, cross_validate, forward_backtest
+from tillroll.models.churn import FEATURES, PRESETS, ChurnModel, LogisticBaseline, cross_validate, forward_backtest
 from tillroll.operators.rfm import customer_features
 from tillroll.operators.sales import known_before
 from tillroll.operators.sampling import TRAIN, in_split, stratified_split
@@ -150,6 +151,32 @@ def test_shapley_values_match_all_coalitions(spark, features, trained):
     np.testing.assert_allclose(explained.base_value, worth[frozenset()])
 
 
+def test_what_if_effects_match_scoring_all_coalitions(spark, trained):
+    entry = PRESETS | {"frequency": 1, "monetary": 40.0, "lifespan_days": 1, "purchase_rate": 0.9, "unique_products": 2}
+    options = [f"--{name.replace('_', '-')}={value}" for name, value in entry.items() if value != PRESETS[name]]
+    main(["what-if", "--output", trained.root, *options])
+    answer = trained.read_report("what_if", "answers").first()
+
+    coalitions = list(product([0, 1], repeat=8))
+    blends = [(known, *[float((PRESETS, entry)[k][name]) for k, name in zip(known, FEATURES)]) for known in coalitions]
+    model = ChurnModel.load(spark, trained.model_folder(MODEL))
+    scored = model.score(spark.createDataFrame(blends, ["known", *FEATURES]))
+    chance = {tuple(row.known): row.churn_probability for row in scored.collect()}
+    worth = {known: np.log(p / (1 - p)) for known, p in chance.items()}
+    assert (answer.preset_probability, answer.churn_probability) == (chance[coalitions[0]], chance[coalitions[-1]])
+    for i, name in enumerate(FEATURES):
+        gains = [(worth[(*k[:i], 1, *k[i + 1 :])] - worth[k]) / (8 * comb(7, sum(k))) for k in coalitions if not k[i]]
+        assert answer[f"effect_{name}"] == pytest.approx(sum(gains), abs=1e-10)
+    assert answer.effect_avg_unit_price == 0 != answer.effect_lifespan_days
+
+
+def test_a_file_of_entries_is_answered_and_invalid_ones_kept_apart(trained, tmp_path):
+    (tmp_path / "entries.csv").write_text("request_id,monetary\n1,500\n1,500\n2,90\n3,1\n4,\n5,lots\n")
+    main(["what-if", "--output", trained.root, "--requests", str(tmp_path / "entries.csv")])
+    assert_same_rows(trained.read_report("what_if", "answers").select("request_id"), [(1,), (2,)])
+    assert_same_rows(trained.read_report("what_if", "invalid_requests").select("request_id"), [(3,), (4,), (5,)])
+
+
 def test_requests_are_validated_on_inclusive_ranges(spark, awkward_shop, trained):
     model = ChurnModel.load(spark, trained.model_folder(MODEL))
     answers = {row.request_id: row for row in model.answer(read_table(spark, awkward_shop, "churn_requests")).collect()}
@@ -204,6 +231,8 @@ def test_one_class_gives_null_weights_and_areas(spark, trained, tmp_path):
         churn.churn_shapley_values,
         churn.score_customers,
         churn.score_churn_requests,
+        churn.explain_what_if,
+        churn.calibrate_churn_scores,
         churn.win_back_list,
         streams.stream_score_requests,
     ],
@@ -212,18 +241,50 @@ def test_no_customers_give_no_rows(spark, empty_shop, query):
     assert query(spark, empty_shop).collect() == []
 
 
+def test_no_customers_still_give_eight_importances(spark, empty_shop):
+    expected = [(name, 0.0, rank) for rank, name in enumerate(sorted(FEATURES), start=1)]
+    assert_same_rows(churn.churn_shapley_importance(spark, empty_shop), expected)
+
+
 @pytest.fixture(scope="module")
-def scored(full_fits) -> pd.DataFrame:
+def scored(spark, medium_shop, full_fits) -> pd.DataFrame:
     """Scores of the model with all 300 trees, which the queries in the tests below then load."""
-    return by_customer(full_fits["score_customers"].result())
+    training = by_customer(full_fits["churn_training"].result())
+    return by_customer(churn.score_customers(spark, medium_shop)).join(training)
 
 
-def test_held_out_accuracy(spark, medium_shop, features, trained, scored):
-    held_out = by_customer(trained.read_report("churn", "training_scores")).split == "test"
-    assert 0.7 < pairwise_auc(features.churned[held_out], scored.churn_probability[held_out]) < 0.95
+def test_held_out_accuracy(spark, medium_shop, features, scored):
+    held_out = scored[scored.split == "test"]
+    assert 0.7 < pairwise_auc(held_out.churned, held_out.churn_probability) < 0.95
+    assert scored.churn_probability.equals(scored.boosted_probability)
     assert abs(scored.churn_probability.mean() - features.churned.mean()) < 0.05
     assert (scored.prediction == "Churned").equals(scored.churn_probability >= 0.5)
-    assert churn.churn_learning_curve(spark, medium_shop).count() == 300
+    losses = dict(churn.churn_learning_curve(spark, medium_shop).collect())
+    assert len(losses) == 300 and losses[300] < losses[1] + 0.01
+
+
+def test_cross_validated_accuracy_of_the_full_ensemble(full_fits):
+    assert 0.66 < full_fits["churn_cross_validation"].result().first().mean_auc < 0.95
+
+
+def test_the_full_ensemble_predicts_the_future_better_than_frequency(full_fits):
+    scored = full_fits["churn_forward_backtest"].result().toPandas()
+    by_frequency = pairwise_auc(scored.churned, -scored.frequency)
+    assert by_frequency < pairwise_auc(scored.churned, scored.churn_probability) < 0.95
+
+
+def test_calibration_is_the_isotonic_fit_of_the_held_out_customers(spark, medium_shop, scored):
+    groups = scored[scored.split == "test"].groupby("boosted_probability").churned
+    churned, customers = (np.concatenate([[0], total.cumsum()]) for total in (groups.sum(), groups.size()))
+
+    def least_rate(first: int, at: int) -> float:
+        return ((churned[at + 1 :] - churned[first]) / (customers[at + 1 :] - customers[first])).min()
+
+    fitted = [max(least_rate(first, at) for first in range(at + 1)) for at in range(groups.ngroups)]
+    result = by_customer(churn.calibrate_churn_scores(spark, medium_shop))
+    expected = np.interp(scored.boosted_probability, groups.size().index, fitted)
+    np.testing.assert_allclose(result.calibrated_probability, expected, atol=1e-9)
+    assert (result.risk_band == "high").equals(result.calibrated_probability >= 0.6)
 
 
 def test_contributions_add_up_to_the_log_odds(spark, medium_shop, scored):

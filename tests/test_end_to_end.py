@@ -5,14 +5,15 @@ import pytest
 from tests import shops
 from tests.support import FEW_CHURN_TREES, FEW_FORECAST_TREES, assert_matches_sql, assert_same_rows, pairwise_auc
 from tillroll.cli import main
-from tillroll.plans.end_to_end import STAGES, RunSettings, run_all
+from tillroll.plans.end_to_end import STAGES, Run, RunSettings, run_all
 from tillroll.plans.outputs import Outputs
 from tillroll.queries import loading, streams
 from tillroll.queries.customers import CUSTOMER_FEATURES_SQL
 from tillroll.queries.end_to_end import end_to_end_run
-from tillroll.settings import SNAPSHOT
+from tillroll.settings import SNAPSHOT, YEARS
 from tillroll.sources.extracts import RawSource
-from tillroll.sources.publishing import published_versions
+from tillroll.sources.publishing import current_version, published_versions
+from tillroll.sources.tables import read_tables
 from tillroll.streaming.sales import CountryRevenue
 
 SETTINGS = RunSettings(SNAPSHOT, churn_boosting=FEW_CHURN_TREES, forecast_boosting=FEW_FORECAST_TREES)
@@ -50,6 +51,33 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, small_shop, tmp_path, outpu
         run_all(source, outputs, RunSettings())
 
 
+def test_the_full_run_ranks_churned_customers_first(full_fits):
+    customers = full_fits["end_to_end_run"].result().toPandas()
+    assert customers.cluster_name.nunique() == 4
+    assert pairwise_auc(customers.churned, customers.churn_probability) >= 0.65
+
+
+def test_a_changed_file_of_the_same_name_is_another_run(tmp_path, outputs, monkeypatch):
+    def lose_power(*_):
+        raise OSError("power cut")
+
+    monkeypatch.setattr("tillroll.plans.end_to_end.load_and_verify", lose_power)
+    extract = tmp_path / "extract.csv"
+    extract.write_bytes(shops.DIRTY_EXTRACT)
+    with pytest.raises(OSError, match="power cut"):
+        run_all(RawSource(str(extract)), outputs, SETTINGS)
+    extract.write_bytes(shops.DIRTY_EXTRACT.replace(b"France", b"Greece"))
+    with pytest.raises(ValueError, match="other input files"):
+        run_all(RawSource(str(extract)), outputs, SETTINGS)
+
+
+def test_a_later_invoice_does_not_change_the_years_compared(spark, awkward_shop, outputs):
+    tables = read_tables(spark, awkward_shop)
+    assert not tables.invoices.where("year(invoice_date) = 2012").isEmpty()
+    Run(tables, outputs, RunSettings(SNAPSHOT, YEARS)).exploration_reports()
+    assert outputs.read_report("exploration", "yoy_revenue").columns[-3:] == [f"revenue_{year}" for year in YEARS]
+
+
 def test_an_empty_extract_runs_through(spark, empty_shop):
     assert end_to_end_run(spark, empty_shop).collect() == []
 
@@ -68,6 +96,18 @@ def test_load_stage_and_sql_commands(spark, tmp_path, outputs, capsys):
     statement = "SELECT sum(revenue) FROM vw_transactions WHERE country = :country"
     main(["sql", statement, "--bind", "country=France", "--output", outputs.root])
     assert "50.00" in capsys.readouterr().out
+    main(["compact", "--output", outputs.root])
+    main(["reconcile", "--input", str(tmp_path / "extract.csv"), "--output", outputs.root])
+    assert_same_rows(outputs.read_report("resent", "totals"), [("identical", 4, 6)])
+    main(["drift", "--input", str(tmp_path / "extract.csv"), "--output", outputs.root])
+    assert_same_rows(outputs.read_report("features", "drift").select("distance"), [(0.0,)] * 9)
+
+
+def test_the_sql_command_writes_more_than_it_shows(spark, small_shop, tmp_path, outputs):
+    (tmp_path / "script.sql").write_text("SELECT * FROM invoices;")
+    main(["sql", "--script", str(tmp_path / "script.sql"), "--tables", small_shop, "--output", outputs.root])
+    written = spark.read.parquet(f"{current_version(spark, outputs.report_folder('sql', 'results'))}/statement-001")
+    assert_same_rows(written, read_tables(spark, small_shop).invoices)
 
 
 def test_stream_command(spark, tmp_path, awkward_shop, outputs):

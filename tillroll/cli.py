@@ -5,34 +5,45 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.models.churn import CHURN_BOOSTING
+from tillroll.models.churn import CHURN_BOOSTING, FEATURES, PRESETS, REQUEST_RANGES
 from tillroll.models.forecast import FORECAST_BOOSTING
-from tillroll.operators.analyst_sql import run_sql
+from tillroll.operators.cleaning import clean_lines, storable_lines
+from tillroll.operators.drift import feature_drift
+from tillroll.operators.normalize import sales_of_lines
+from tillroll.operators.rfm import customer_behaviour
 from tillroll.plans import churn
+from tillroll.plans.compaction import compact
 from tillroll.plans.end_to_end import STAGES, Run, RunSettings, run_all
-from tillroll.plans.loading import load_and_verify
+from tillroll.plans.loading import load_and_verify, reconcile
 from tillroll.plans.outputs import Outputs
+from tillroll.plans.sql_script import export_script
 from tillroll.schemas import INPUT_TABLES
 from tillroll.session import build_session
 from tillroll.settings import CHURN_DAYS, HOME_COUNTRY
 from tillroll.sources.extracts import ENCODING, RawSource
 from tillroll.sources.jdbc import Database
+from tillroll.sources.publishing import current_version
 from tillroll.sources.tables import Tables, read_tables
 from tillroll.streaming.customers import ChurnAlerts, CustomerRfm, RequestScorer
 from tillroll.streaming.inputs import read_stream
-from tillroll.streaming.loading import ExtractMonitor, TableLoader
+from tillroll.streaming.loading import ExtractMerger, ExtractMonitor, TableLoader
 from tillroll.streaming.sales import CountryRevenue, WeeklySales
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 # Each streaming job with what its `start` takes. Table names are sub-folders of the landing folder.
 STREAMS = {
-    "load": (TableLoader, ["raw_transactions"]),
-    "extract_funnel": (ExtractMonitor, ["extracts"]),
-    "weekly_sales": (WeeklySales, ["raw_transactions"]),
+    "load": (TableLoader, ["raw_transactions", "--date_pattern"]),
+    "merge_extracts": (ExtractMerger, ["extracts", "stored tables", "--encoding", "--date_pattern"]),
+    "extract_funnel": (ExtractMonitor, ["extracts", "--encoding", "--date_pattern"]),
+    "weekly_sales": (WeeklySales, ["raw_transactions", "--date_pattern"]),
     "country_revenue": (CountryRevenue, ["invoice_items", "stored tables"]),
     "customer_rfm": (CustomerRfm, ["invoices", "invoice_items"]),
     "churn_alerts": (ChurnAlerts, ["invoices"]),
@@ -61,24 +72,69 @@ def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _stage(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run one stage, replacing what it published before."""
-    run = Run(_tables(spark, arguments), Outputs(spark, arguments.output), _settings(arguments))
-    return STAGES[arguments.name](run)
-
-
-def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Run a statement over the four tables and vw_transactions."""
-    return run_sql(_tables(spark, arguments), arguments.statement, dict(pair.split("=", 1) for pair in arguments.bind))
+    return STAGES[arguments.name](_analysis(spark, arguments))
+
+
+def _reconcile(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Compare the invoices that an extract sends again with the stored ones."""
+    return reconcile(_source(arguments), _tables(spark, arguments), Outputs(spark, arguments.output))
+
+
+def _drift(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Measure how far an extract's customers differ from the stored ones."""
+    source, run = _source(arguments), _analysis(spark, arguments)
+    extract = sales_of_lines(storable_lines(clean_lines(source.read(spark), source.date_pattern)), source.order)
+    sides = [customer_behaviour(tables, run.snapshot) for tables in (run.tables, extract)]
+    return run.outputs.report("features", "drift", feature_drift(*sides, ["recency", *FEATURES]))
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Rewrite the tables of the batch loads, or of a stream, into few files by month."""
+    if arguments.stream:
+        return STREAMS[arguments.stream][0](spark, f"{arguments.output}/streams/{arguments.stream}").compact()
+    warehouse = Outputs(spark, arguments.output).warehouse
+    return compact(warehouse.tables(), warehouse)
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    """Run SQL over the four tables and vw_transactions, write every result whole, and preview the last."""
+    script = Path(arguments.script).read_text(encoding="utf-8-sig") if arguments.script else arguments.statement
+    folder = Outputs(spark, arguments.output).report_folder("sql", arguments.name)
+    values = dict(pair.split("=", 1) for pair in arguments.bind)
+    results = export_script(_tables(spark, arguments), script, folder, values)
+    log.info("The whole results are in %s", current_version(spark, folder))
+    return results[max(results)] if results else None
+
+
+def _what_if(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Answer one what-if entry, or a file of them, with the saved churn model."""
+    fields = {name: F.lit(getattr(arguments, name)) for name in FEATURES}
+    if not arguments.requests:
+        requests = spark.range(1, 2).toDF("request_id")
+    elif arguments.format == "csv":
+        requests = spark.read.csv(arguments.requests, header=True, enforceSchema=False)
+        requests = requests.withColumn("request_id", F.col("request_id").cast("bigint"))
+    else:
+        requests = spark.read.parquet(arguments.requests)
+    entered = {name: F.col(name).try_cast("double") for name in FEATURES if name in requests.columns}
+    outputs = Outputs(spark, arguments.output)
+    answers = churn.answer_what_if(requests.withColumns(fields | entered), outputs)
+    if invalid := outputs.read_report("what_if", "invalid_requests").count():
+        log.warning("%d invalid entries are in %s", invalid, outputs.report_folder("what_if", "invalid_requests"))
+    return answers
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
     """Write the four tables to the database that the spark.tillroll.jdbc.* settings describe."""
-    Database.from_settings(spark).write_tables(_tables(spark, arguments))
+    Database.from_settings(spark).write_tables(_tables(spark, arguments), foreign_keys=arguments.foreign_keys)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a streaming job, resuming from its checkpoint in the output folder."""
 
     def source(name: str):
+        if name.startswith("--"):
+            return getattr(arguments, name.removeprefix("--"))
         if name == "stored tables":
             return _tables(spark, arguments)
         if name == "churn model":
@@ -101,9 +157,14 @@ def _tables(spark: SparkSession, arguments: Arguments) -> Tables:
     return Outputs(spark, arguments.output).warehouse.tables()
 
 
+def _analysis(spark: SparkSession, arguments: Arguments) -> Run:
+    return Run(_tables(spark, arguments), Outputs(spark, arguments.output), _settings(arguments))
+
+
 def _settings(arguments: Arguments) -> RunSettings:
     return RunSettings(
         snapshot=arguments.snapshot,
+        years=tuple(arguments.years),
         churn_days=arguments.churn_days,
         home_country=arguments.home_country,
         churn_boosting=replace(CHURN_BOOSTING, trees=arguments.churn_trees),
@@ -112,15 +173,20 @@ def _settings(arguments: Arguments) -> RunSettings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, extract, stored, analysis = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, extract, feed, stored, analysis = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--output", required=True, help="folder for tables, reports, exports and models")
-    common.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    common.add_argument("--show", type=int, default=20, help="rows to preview; the result is always written whole")
     extract.add_argument("--input", required=True, help="a CSV extract, a folder of them, or Parquet raw lines")
     extract.add_argument("--format", choices=["csv", "parquet"], default="csv")
-    extract.add_argument("--encoding", default=ENCODING)
-    extract.add_argument("--date-pattern", help="for times not written yyyy-MM-dd HH:mm:ss, such as 'M/d/yyyy H:mm'")
+    feed.add_argument("--encoding", default=ENCODING)
+    feed.add_argument(
+        "--date-pattern",
+        action="append",
+        help="such as 'M/d/yyyy H:mm', in place of 'yyyy-MM-dd HH:mm:ss'; repeat it to accept several",
+    )
     stored.add_argument("--tables", help="folder of <table>.parquet to use instead of the output's tables")
     analysis.add_argument("--snapshot", type=date.fromisoformat, help="default: the day after the last invoice")
+    analysis.add_argument("--years", type=int, nargs="+", default=[], help="to compare; default: all with invoices")
     analysis.add_argument("--churn-days", type=int, default=CHURN_DAYS)
     analysis.add_argument("--home-country", default=HOME_COUNTRY)
     analysis.add_argument("--churn-trees", type=int, default=CHURN_BOOSTING.trees)
@@ -134,14 +200,25 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("run", _run, extract, analysis)
-    add("load", _load, extract)
+    add("run", _run, extract, feed, analysis)
+    add("load", _load, extract, feed)
+    add("reconcile", _reconcile, extract, feed, stored)
+    add("drift", _drift, extract, feed, stored, analysis)
     add("stage", _stage, stored, analysis).add_argument("name", choices=STAGES)
-    add("publish", _publish, stored)
+    add("compact", _compact).add_argument("--stream", choices=["load", "merge_extracts"])
+    add("publish", _publish, stored).add_argument("--foreign-keys", action="store_true")
+    what_if = add("what-if", _what_if)
+    what_if.add_argument("--requests", help="entries with a request_id; a column they lack takes the option's value")
+    what_if.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    for name, (low, high) in REQUEST_RANGES.items():
+        what_if.add_argument(f"--{name.replace('_', '-')}", type=float, default=PRESETS[name], help=f"{low} to {high}")
     sql = add("sql", _sql, stored)
-    sql.add_argument("statement")
+    text = sql.add_mutually_exclusive_group(required=True)
+    text.add_argument("statement", nargs="?")
+    text.add_argument("--script", help="a file of statements, separated by semicolons")
+    sql.add_argument("--name", default="results", help="the results replace earlier ones in reports/sql/NAME")
     sql.add_argument("--bind", action="append", default=[], metavar="NAME=TEXT", help="value of :NAME")
-    stream = add("stream", _stream, stored)
+    stream = add("stream", _stream, feed, stored)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder with a sub-folder of arriving files per input")
     stream.add_argument("--interval", help="such as '1 minute'; default: stop once everything is processed")

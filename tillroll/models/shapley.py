@@ -8,15 +8,16 @@ depth of the trees; the customers stay distributed.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.models.boosting import BoostedTrees, saved_nodes
+from tillroll.operators.shaping import small_table, union_all
 from tillroll.operators.sizing import spread
 from tillroll.sources.publishing import current_version
 
@@ -41,15 +42,55 @@ class _TreeTable(NamedTuple):
 
 def explain(customers: DataFrame, model_folder: str) -> DataFrame:
     """A row per customer and feature. `base_value` plus the contributions is their log-odds."""
-    spark = customers.sparkSession
+    trees, contributions, expected = _explainer(customers.sparkSession, model_folder)
+    explained = trees.predict(spread(customers, "customer_id"), "churn_probability").select(
+        "customer_id",
+        F.lit(list(trees.features)).alias("feature"),
+        _values(trees).alias("feature_value"),
+        contributions.alias("contribution"),
+        "churn_probability",
+    )
+    return explained.select(
+        "customer_id",
+        F.inline(F.arrays_zip("feature", "feature_value", "contribution")),
+        F.lit(expected).alias("base_value"),
+        "churn_probability",
+    )
+
+
+def with_effects(rows: DataFrame, model_folder: str, baseline: Mapping[str, float]) -> DataFrame:
+    """Add an `effect_<feature>` for each feature. They add up to the row's log-odds less the baseline's.
+
+    Here a feature that is not known takes its baseline value, so one that equals it has no effect.
+    """
+    trees, contributions, _ = _explainer(rows.sparkSession, model_folder, baseline)
+    effects = {f"effect_{name}": F.col("_effects")[index] for index, name in enumerate(trees.features)}
+    return rows.withColumn("_effects", contributions).withColumns(effects).drop("_effects")
+
+
+def importance(explained: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Every feature, ranked by its mean absolute contribution, which is 0 if no customer was explained."""
+    every_feature = small_table(explained.sparkSession, zip(features), "feature string")
+    mean = F.zeroifnull(F.avg(F.abs("contribution"))).alias("importance")
+    means = union_all([explained.select("feature", "contribution"), every_feature]).groupBy("feature").agg(mean)
+    return means.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+
+
+def _explainer(
+    spark: SparkSession, model_folder: str, baseline: Mapping[str, float] | None = None
+) -> tuple[BoostedTrees, Column, float]:
+    """The saved trees, a row's array of contributions, and the log-odds that these start from."""
     path = current_version(spark, model_folder)
     trees = BoostedTrees.load(spark, path)
+    if trees.model is None:
+        return trees, F.lit([0.0] * len(trees.features)), 0.0
     nodes = defaultdict(dict)
-    for node in saved_nodes(spark, path).collect() if trees.model else []:
+    for node in saved_nodes(spark, path).collect():
         nodes[node.tree][node.node] = node
+    point = baseline and [baseline[name] for name in trees.features]
     # MLlib's margin is half the log-odds.
-    weights = [2 * weight for weight in trees.model.treeWeights] if trees.model else []
-    tables = [_tabulate(nodes[tree], weight, len(trees.features)) for tree, weight in enumerate(weights)]
+    weights = [2 * weight for weight in trees.model.treeWeights]
+    tables = [_tabulate(nodes[tree], weight, len(trees.features), point) for tree, weight in enumerate(weights)]
     # Plain tuples, because executors unpickle a broadcast without this package.
     shared = spark.sparkContext.broadcast(list(map(tuple, tables)))
 
@@ -58,30 +99,15 @@ def explain(customers: DataFrame, model_folder: str) -> DataFrame:
         points = np.stack(values.to_numpy())
         return pd.Series(list(sum(_look_up(_TreeTable(*table), points) for table in shared.value)))
 
-    values = F.array(*[F.col(name).cast("double") for name in trees.features])
-    explained = trees.predict(spread(customers, "customer_id"), "churn_probability").select(
-        "customer_id",
-        F.lit(list(trees.features)).alias("feature"),
-        values.alias("feature_value"),
-        contributions(values).alias("contribution"),
-        "churn_probability",
-    )
-    return explained.select(
-        "customer_id",
-        F.inline(F.arrays_zip("feature", "feature_value", "contribution")),
-        F.lit(float(sum(table.expected for table in tables))).alias("base_value"),
-        "churn_probability",
-    )
+    return trees, contributions(_values(trees)), float(sum(table.expected for table in tables))
 
 
-def importance(explained: DataFrame) -> DataFrame:
-    """Features ranked by their mean absolute contribution."""
-    means = explained.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("importance"))
-    return means.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+def _values(trees: BoostedTrees) -> Column:
+    return F.array(*[F.col(name).cast("double") for name in trees.features])
 
 
 def _leaves(
-    nodes: Mapping[int, Row], node: Row, path: dict[int, _Passage]
+    nodes: Mapping[int, Row], node: Row, path: dict[int, _Passage], baseline: Sequence[float] | None
 ) -> Iterator[tuple[float, dict[int, _Passage]]]:
     if node.left < 0:
         yield node.value, path
@@ -90,11 +116,14 @@ def _leaves(
     left, right = nodes[node.left], nodes[node.right]
     intervals = (low, min(high, node.threshold)), (max(low, node.threshold), high)
     for child, interval in zip((left, right), intervals):
-        passage = _Passage(*interval, share * child.cover / (left.cover + right.cover))
-        yield from _leaves(nodes, child, path | {node.feature: passage})
+        if baseline:
+            going = (baseline[node.feature] <= node.threshold) == (child is left)
+        else:
+            going = child.cover / (left.cover + right.cover)
+        yield from _leaves(nodes, child, path | {node.feature: _Passage(*interval, share * going)}, baseline)
 
 
-def _tabulate(nodes: Mapping[int, Row], weight: float, width: int) -> _TreeTable:
+def _tabulate(nodes: Mapping[int, Row], weight: float, width: int, baseline: Sequence[float] | None) -> _TreeTable:
     """The leaves' contributions to each of `width` features, for every outcome of their paths.
 
     A Shapley value is the integral, over the chance t that any other feature is known, of the
@@ -102,7 +131,7 @@ def _tabulate(nodes: Mapping[int, Row], weight: float, width: int) -> _TreeTable
     Gauss-Legendre quadrature integrates exactly. Short paths are padded with passages that let
     everyone through, and these contribute nothing.
     """
-    values, paths = zip(*_leaves(nodes, nodes[0], {}))
+    values, paths = zip(*_leaves(nodes, nodes[0], {}, baseline))
     values, depth = weight * np.array(values), max(1, *map(len, paths))
     features = np.array([[*path, *[0] * (depth - len(path))] for path in paths])
     passages = np.array([[*path.values(), *[_Passage()] * (depth - len(path))] for path in paths])
@@ -114,7 +143,7 @@ def _tabulate(nodes: Mapping[int, Row], weight: float, width: int) -> _TreeTable
     others = 0
     for chance, root_weight in zip((roots + 1) / 2, root_weights / 2):
         reach = shares[:, None] + chance * change
-        others = others + root_weight * reach.prod(axis=2, keepdims=True) / reach
+        others = others + root_weight * reach.prod(axis=2, keepdims=True) / np.where(reach == 0, 1, reach)
     contributions = (values[:, None, None] * change * others) @ np.eye(width)[features]
     return _TreeTable(features, lows, highs, contributions, values @ shares.prod(axis=1))
 

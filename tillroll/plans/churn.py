@@ -5,17 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.labels import risk_band
 from tillroll.models import shapley
 from tillroll.models.boosting import Boosting
-from tillroll.models.churn import CHURN_BOOSTING, ChurnModel, LogisticBaseline, cross_validate
+from tillroll.models.calibration import Calibration
+from tillroll.models.churn import CHURN_BOOSTING, FEATURES, PRESETS, ChurnModel, LogisticBaseline, cross_validate
 from tillroll.operators import evaluation
 from tillroll.operators.customer_reports import win_back_list
 from tillroll.operators.sampling import TEST, TRAIN, in_split, stratified_split
+from tillroll.operators.sizing import spread
 from tillroll.plans.outputs import Outputs
 from tillroll.session import concurrently
 from tillroll.sources.scratch import materialize
 
-MODEL = "churn"
+MODEL, CALIBRATION = "churn", "churn_calibration"
 
 
 def train_churn(outputs: Outputs, boosting: Boosting = CHURN_BOOSTING) -> DataFrame:
@@ -56,7 +59,7 @@ def _fit_and_evaluate(customers: DataFrame, outputs: Outputs, boosting: Boosting
             "confusion_counts": evaluation.confusion_counts(tested),
             "class_metrics": evaluation.class_metrics(tested),
             "probability_histogram": evaluation.probability_histogram(tested),
-            "shapley_importance": shapley.importance(shapley.explain(test, outputs.model_folder(MODEL))),
+            "shapley_importance": shapley.importance(shapley.explain(test, outputs.model_folder(MODEL)), FEATURES),
         },
     )
     return scores
@@ -70,6 +73,42 @@ def score_customers(customers: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.report("churn", "scored_customers", report)
 
 
+def calibrate_scores(customers: DataFrame, outputs: Outputs, seed: int = CHURN_BOOSTING.seed) -> DataFrame:
+    """Calibrate the saved model on its held-out customers, save that, and publish the corrected risk bands.
+
+    The customers and the seed must be those of the training, so that the same ones are held out.
+    """
+    spark, raw = outputs.spark, "boosted_probability"
+    scored = ChurnModel.load(spark, outputs.model_folder(MODEL)).score(stratified_split(customers, seed=seed), raw)
+    scored = materialize(scored.select("customer_id", "churned", "split", raw))
+    Calibration.fit(in_split(scored, TEST), raw).save(spark, outputs.model_folder(CALIBRATION))
+    calibrated = Calibration.load(spark, outputs.model_folder(CALIBRATION)).apply(scored, raw)
+    banded = calibrated.withColumn("risk_band", risk_band(F.col("calibrated_probability")))
+    return outputs.report("churn", "calibrated_scores", banded)
+
+
+def answer_what_if(requests: DataFrame, outputs: Outputs) -> DataFrame:
+    """Publish the saved model's answer to each valid request, with how far each field moved it from the presets.
+
+    Retries count once. Invalid requests are published apart, as `invalid_requests`.
+    """
+    spark, folder = outputs.spark, outputs.model_folder(MODEL)
+    model = ChurnModel.load(spark, folder)
+    presets = spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in PRESETS.items()})
+    preset_probability = F.lit(model.score(presets).first().churn_probability).cast("double")
+
+    answered = materialize(model.answer(spread(requests.dropDuplicates(["request_id"]), "request_id")))
+    outputs.report("what_if", "invalid_requests", answered.where(~F.col("is_valid")).select(requests.columns))
+    answers = shapley.with_effects(answered.where("is_valid"), folder, PRESETS).select(
+        "request_id",
+        "churn_probability",
+        "action",
+        preset_probability.alias("preset_probability"),
+        *[f"effect_{name}" for name in model.trees.features],
+    )
+    return outputs.report("what_if", "answers", answers)
+
+
 def export_win_back_list(clustered: DataFrame, customers: DataFrame, outputs: Outputs) -> DataFrame:
     """Export the At Risk customers whom the saved model flags too, in order of priority."""
     model = ChurnModel.load(outputs.spark, outputs.model_folder(MODEL))

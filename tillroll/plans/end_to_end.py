@@ -32,9 +32,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Without a snapshot date, the day after the last invoice is taken."""
+    """By default the snapshot is the day after the last invoice, and all years with invoices are compared."""
 
     snapshot: date | None = None
+    years: tuple[int, ...] = ()
     churn_days: int = CHURN_DAYS
     home_country: str = HOME_COUNTRY
     churn_boosting: Boosting = CHURN_BOOSTING
@@ -57,7 +58,7 @@ class Run:
         return reports.business_pack(self.tables, self.outputs, self.snapshot)
 
     def exploration_reports(self) -> DataFrame:
-        years = trading_years(self.tables.invoices) or [self.snapshot.year]
+        years = self.settings.years or trading_years(self.tables.invoices) or [self.snapshot.year]
         return reports.exploration_pack(self.tables, self.outputs, self.snapshot, years, self.settings.home_country)
 
     def customer_features(self) -> DataFrame:
@@ -82,6 +83,10 @@ class Run:
     def scoring(self) -> DataFrame:
         return churn.score_customers(self.outputs.read_export("customer_features"), self.outputs)
 
+    def calibration(self) -> DataFrame:
+        customers = self.outputs.read_export("customer_features")
+        return churn.calibrate_scores(customers, self.outputs, self.settings.churn_boosting.seed)
+
     def win_back_list(self) -> DataFrame:
         clustered = self.outputs.read_export("clustered_customers")
         return churn.export_win_back_list(clustered, self.tables.customers, self.outputs)
@@ -99,18 +104,20 @@ WAVES = (
     ("churn_model", "forecast_models", "segments"),
     ("dashboard", "scoring"),
 )
-ON_REQUEST = ("win_back_list", "outlook", "product_outlook")
+ON_REQUEST = ("calibration", "win_back_list", "outlook", "product_outlook")
 STAGES = {name: getattr(Run, name) for names in (*WAVES, ON_REQUEST) for name in names}
 
 
 def run_all(source: RawSource, outputs: Outputs, settings: RunSettings) -> DataFrame:
     """Run what is not yet finished, and return each customer's measures, segments and churn risk.
 
-    An output folder belongs to one run: resuming it with other input files or settings is refused.
-    The stages of a wave run side by side. If one fails, no later wave starts.
+    An output folder belongs to one run: resuming it with other settings, or with input files that
+    differ in name, size or time, is refused. The stages of a wave run side by side. If one fails, no
+    later wave starts.
     """
     spark = outputs.spark
-    _claim(outputs, {"source": repr(source), "files": files.list_names(spark, source.path), "settings": repr(settings)})
+    inputs = [file._asdict() for file in files.list_files(spark, source.path)]
+    _claim(outputs, {"source": repr(source), "files": inputs, "settings": repr(settings)})
     _run_once(outputs, "load", partial(load_and_verify, source, outputs))
     run = Run(outputs.warehouse.tables(), outputs, settings)
     for wave in WAVES:

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import churn, shapley
 from tillroll.models.churn import FEATURES, ChurnModel, LogisticBaseline
+from tillroll.operators.drift import feature_drift
 from tillroll.operators.evaluation import leakage_screen
+from tillroll.operators.normalize import sales_of_lines
 from tillroll.operators.rfm import customer_behaviour, customer_features
 from tillroll.operators.sampling import TEST, TRAIN, in_split, stratified_split
 from tillroll.plans import churn as jobs
 from tillroll.plans.outputs import Outputs
-from tillroll.queries import segments
+from tillroll.queries import loading, segments
 from tillroll.queries.customers import CUSTOMER_FEATURES_SQL
 from tillroll.queries.saved_models import has_model, outputs_for
+from tillroll.schemas import LINE_ORDER
 from tillroll.settings import SNAPSHOT
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table, read_tables
@@ -81,7 +84,7 @@ def churn_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviours that drive the model, ranked by mean absolute Shapley value."""
-    return shapley.importance(churn_shapley_values(spark, data_dir))
+    return shapley.importance(churn_shapley_values(spark, data_dir), FEATURES)
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +100,17 @@ def score_churn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "is_valid", "churn_probability", "prediction")
 
 
+def explain_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid what-if request's probability and action, and how far each field moved the risk."""
+    return jobs.answer_what_if(read_table(spark, data_dir, "churn_requests"), _trained(_behaviour(spark, data_dir)))
+
+
+def calibrate_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's probability and risk band, corrected to the churn rates of the held-out ones."""
+    customers = _behaviour(spark, data_dir)
+    return jobs.calibrate_scores(customers, _trained(customers))
+
+
 def win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the At Risk customers whom the churn model flags too, likeliest leavers first."""
     customers = _behaviour(spark, data_dir)
@@ -122,3 +136,31 @@ GROUP BY feature
 def feature_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features give the churn label away, by how well each one alone separates the classes."""
     return leakage_screen(customer_behaviour(read_tables(spark, data_dir), SNAPSHOT), ["recency", *FEATURES])
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH sides AS (
+    SELECT *, 1 AS is_stored FROM ({CUSTOMER_FEATURES_SQL})
+    UNION ALL
+    SELECT *, 0 FROM (
+        WITH invoices AS ({loading.BUILD_INVOICES_SQL}), invoice_items AS ({loading.BUILD_INVOICE_ITEMS_SQL})
+        FROM ({CUSTOMER_FEATURES_SQL}))),
+measured AS (
+    UNPIVOT (SELECT is_stored, COLUMNS({["recency", *FEATURES]})::DOUBLE FROM sides)
+    ON COLUMNS(* EXCLUDE is_stored) INTO NAME feature VALUE value),
+gaps AS (
+    SELECT *, sum(is_stored) OVER so_far / nullif(sum(is_stored) OVER whole, 0)
+        - sum(1 - is_stored) OVER so_far / nullif(sum(1 - is_stored) OVER whole, 0) AS gap
+    FROM measured WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value))
+SELECT feature, count(*) FILTER (is_stored = 1) AS stored_customers,
+    count(*) FILTER (is_stored = 0) AS extract_customers, avg(value) FILTER (is_stored = 1) AS stored_mean,
+    avg(value) FILTER (is_stored = 0) AS extract_mean, max(abs(gap)) AS distance
+FROM (SELECT unnest({["recency", *FEATURES]}) AS feature) LEFT JOIN gaps USING (feature)
+GROUP BY feature
+"""
+
+
+def customer_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the raw lines' customers differ from the stored ones in each feature: a sign to retrain."""
+    sides = read_tables(spark, data_dir), sales_of_lines(loading.storable_lines(spark, data_dir), LINE_ORDER)
+    return feature_drift(*[customer_behaviour(tables, SNAPSHOT) for tables in sides], ["recency", *FEATURES])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.end_to_end import RunSettings, run_all
 from tillroll.plans.outputs import Outputs
-from tillroll.settings import SNAPSHOT
+from tillroll.settings import SNAPSHOT, YEARS
 from tillroll.sources.extracts import RawSource
 from tillroll.sources.tables import table_path
 
@@ -12,4 +12,4 @@ from tillroll.sources.tables import table_path
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw lines, build every report and model, and return the customers with tier and risk."""
     source = RawSource(table_path(data_dir, "raw_transactions"), "parquet")
-    return run_all(source, Outputs.scratch(spark, "run"), RunSettings(SNAPSHOT))
+    return run_all(source, Outputs.scratch(spark, "run"), RunSettings(SNAPSHOT, YEARS))
