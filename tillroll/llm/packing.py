@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.functions.arrays import constant_array, interval_of
 from tillroll.llm.batches import map_values
-from tillroll.llm.columns import interval_of, long_array, text_or_empty
+from tillroll.llm.columns import text_or_empty
 from tillroll.operators.ranking import number_rows
 from tillroll.sources.scratch import stage
 
@@ -63,7 +64,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ranked = number_rows(staged, ["length", "doc_id", "start"], "sequence_id", start=0).rows
     ranked = ranked.withColumn("offset", interval_of(F.col("sequence_id"), firsts))
-    first, per_sequence, sequence, offset = (long_array(values)[F.col("offset")] for values in (firsts, *layout))
+    first, per_sequence, sequence, offset = (constant_array(values)[F.col("offset")] for values in (firsts, *layout))
     within = F.col("sequence_id") - first
     return ranked.withColumns(
         {

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import let, long_array
+from tillroll.functions.arrays import constant_array
+from tillroll.llm.columns import let
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.shaping import union_all
 from tillroll.sources.scratch import stage
@@ -103,7 +104,7 @@ def _cell_members(points: DataFrame, grids: list[int], parts: int) -> DataFrame:
     """Each point once for every grid that refines its present one, with its cell there."""
     first = F.col("grid") * parts
     placed = points.withColumn("grid", F.explode(F.sequence(first, first + parts - 1)))
-    walls = long_array([_signed(walls) for walls in grids])[F.col("grid")]
+    walls = constant_array([_signed(walls) for walls in grids])[F.col("grid")]
     # Two cells whose hashes collide are merely searched together.
     return placed.withColumn("cell", F.xxhash64(walls, F.col("point").bitwiseAND(walls)))
 
