@@ -167,7 +167,9 @@ def _in_parts(rows: DataFrame, machine: _RoleMachine, size: int) -> DataFrame:
     while covered < total:
         in_order = F.sort_array(F.collect_list(F.struct("part", "move")))
         wholes = wholes.groupBy("key", F.floor(F.col("part") / size).alias("part")).agg(
-            F.min("first").alias("first"), F.sum("n_parts").alias("n_parts"), machine.compose(in_order.move).alias("move")
+            F.min("first").alias("first"),
+            F.sum("n_parts").alias("n_parts"),
+            machine.compose(in_order.move).alias("move"),
         )
         covered *= size
     joined = lookup_join(parts.drop("move"), stage(wholes.drop("part")), "key", ["part"])
