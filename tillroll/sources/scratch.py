@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -15,14 +17,14 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder below `spark.checkpoint.dir`.
 
-    Only a local session without that setting falls back on a temporary folder.
+    Only a local session without that setting falls back on a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get(CHECKPOINT_SETTING, None)
         if not shared and not runs_in_one_process(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tillroll-"))
+        context.setCheckpointDir(shared or _own_temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -43,3 +45,9 @@ def stage(df: DataFrame) -> DataFrame:
     path = workspace(spark, "staged")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _own_temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tillroll-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
