@@ -14,6 +14,7 @@ from tests.support import assert_same_rows
 from tillroll.llm import queries
 from tillroll.llm.corpus import tokenizer_file
 from tillroll.llm.packing import assemble_sequences, cut_pieces, fullest_subset, place_pieces, plan_sequences
+from tillroll.llm.word_encoder import WordEncoder
 
 LENGTH_COUNTS = st.dictionaries(st.integers(1, 30), st.integers(1, 6), max_size=4)
 
@@ -61,6 +62,20 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, name):
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [7] * padding
 
 
+@pytest.fixture(scope="module")
+def encoders() -> tuple[WordEncoder, Tokenizer]:
+    path = tokenizer_file(queries.PACKING_TOKENIZER)
+    return WordEncoder(path), Tokenizer.from_file(path)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text("aAsßÉÿ×.,' \n\x1c\xa0\u0301İΣ1</w>", max_size=60) | st.text(), min_size=1, max_size=5))
+def test_short_cuts_change_no_id(encoders, texts):
+    encoder, tokenizer = encoders
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([text.encode() for text in texts])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @settings(deadline=None, database=None)
 @given(LENGTH_COUNTS, st.integers(0, 60))
 def test_subset_sum_is_as_full_as_any(counts, room):

@@ -26,6 +26,10 @@ from tillroll.llm.batches import map_texts, map_values
 # How byte-level BPE tokenizers cut a text into words; L and N stand for letters and numbers.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 
+# A tokenizer's file writes a byte as the Latin-1 character if that is visible, else as one from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+BYTE_CHARACTERS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 _NO_MERGE = 2**31
 _CHUNK = 2**14
 _CACHED_WORDS = 500_000
@@ -104,9 +108,7 @@ class BpeCodec:
         extras += [token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")]
         if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        # The file writes a byte as the Latin-1 character if that is visible, else as one from U+0100 on.
-        invisible = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
-        stand_ins = dict(enumerate(invisible, start=256))
+        stand_ins = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
 
         def raw(token: str) -> bytes:
             return token.translate(stand_ins).encode("latin-1")

@@ -10,25 +10,22 @@ length are interchangeable, so the plan needs only the count of each length. It
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate
 from struct import pack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillroll.functions.arrays import constant_array, interval_of
 from tillroll.llm.batches import map_values
 from tillroll.llm.columns import text_or_empty
+from tillroll.llm.word_encoder import WordEncoder
 from tillroll.operators.ranking import number_rows
 from tillroll.sources.scratch import stage
 
 CAPACITY = 2048
 ID_BYTES = 4
 
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 5_000
-
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize each text, add `end_id`, and cut after every `capacity` ids.
@@ -37,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     as little-endian unsigned 32-bit integers. A null or empty text is one piece holding `end_id`.
     Repeated rows each give their pieces, a null id is passed on, and other columns are ignored.
     """
-    encode = partial(_WordwiseEncoder(Tokenizer.from_file(tokenizer_path)).pieces, end_id=end_id, capacity=capacity)
+    encode = partial(_pieces, encoder=WordEncoder(tokenizer_path), end_id=end_id, capacity=capacity)
     cut = map_values(text_or_empty().cast("binary"), encode, "array<struct<start: long, total: long, ids: binary>>")
     return docs.select("doc_id", F.inline_outer(cut)).select(
         "doc_id",
@@ -145,38 +142,10 @@ def _runs(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, int,
         sequence += repeats
 
 
-class _WordwiseEncoder:
-    """Asks the tokenizer once for each distinct word, if it drops white space; otherwise for each text."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        probe = b" It's  a\ttest,\r\n of 12\x0bwords\x0c. "
-        self._by_word = self._ask([probe]) == [b"".join(self._ask(probe.split()))]
-
-    def pieces(self, texts: list[bytes], end_id: int, capacity: int) -> list[list[tuple[int, int, bytes]]]:
-        size, cut = capacity * ID_BYTES, []
-        for ids in self._encode(texts) if self._by_word else self._ask(texts):
-            ids += pack("<I", end_id)
-            total = len(ids) // ID_BYTES
-            cut.append([(at // ID_BYTES, total, ids[at : at + size]) for at in range(0, len(ids), size)])
-        return cut
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            while len(known) > _CACHED_WORDS // 2:
-                known.popitem()
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(words, self._ask(words)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    def _ask(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+def _pieces(texts: list[bytes], encoder: WordEncoder, end_id: int, capacity: int) -> list[list[tuple[int, int, bytes]]]:
+    size, cut = capacity * ID_BYTES, []
+    for ids in encoder.encode(texts):
+        ids += pack("<I", end_id)
+        total = len(ids) // ID_BYTES
+        cut.append([(at // ID_BYTES, total, ids[at : at + size]) for at in range(0, len(ids), size)])
+    return cut
