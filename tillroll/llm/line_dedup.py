@@ -96,7 +96,9 @@ def _with_removals(docs: DataFrame, settings: SpreadSettings) -> DataFrame:
     boilerplate = _boilerplate(occurrences, settings).select("line_hash")
     hits = lookup_join(occurrences, boilerplate, "line_hash", ["key", "position"])
     removals = stage(hits.groupBy("key").agg(F.collect_set("position").alias("removed")))
-    return docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(removals, "key", "left")
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # The removals grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    return rows.join(removals.hint("shuffle_hash"), "key", "left")
 
 
 def _remaining_text() -> Column:

@@ -57,14 +57,14 @@ def drop_near_duplicates(
     prints = stage(docs.select("doc_id", row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
     leaders = _leaders(prints, F.struct(F.isnull("doc_id"), "doc_id", "key"), grid)
     members = lookup_join(prints, leaders, "fingerprint", ["key"])
-    # Only these rows need a shuffle, and only if there are too many of them to broadcast.
     fates = stage(
         members.groupBy("key")
         .agg(F.bool_or(F.col("key") == F.col("leader.key")).alias("leads"), F.count("*").alias("copies"))
         .where(~F.col("leads") | (F.col("copies") > 1))
     )
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    kept = rows.join(fates, "key", "left_anti")
+    # The fates grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    kept = rows.join(fates.hint("shuffle_hash"), "key", "left_anti")
     repeated_leaders = fates.where("leads")
     if not repeated_leaders.isEmpty():
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
