@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.arrays import constant_array
+from tillroll.functions.arrays import constant_array, interval_of
 from tillroll.llm.columns import let
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.shaping import union_all
@@ -59,12 +59,12 @@ def spanning_links(fingerprints: DataFrame, settings: GridSettings = GridSetting
     members, however many of its pairs are close.
     """
     point = embed(F.col("fingerprint"), settings.segment_bits)
-    points = stage(fingerprints.select("fingerprint", point.alias("point"), F.lit(0).alias("grid")))
+    points = stage(fingerprints.select("fingerprint", point.alias("point"), F.lit(0).cast("long").alias("walls")))
     grids, parts, searchable = [0], settings.max_distance + 1, []
     while True:
-        grids = [finer for walls in grids for finer in _finer_grids(walls, parts)]
-        members = _cell_members(points, grids, parts)
-        unused = _BITS - max(map(int.bit_count, grids))
+        finer = [walls for grid in grids for walls in _finer_grids(grid, parts)]
+        members = _cell_members(points, grids, finer)
+        unused = min(len(_unused_walls(walls)) for walls in finer)
         # The fewer walls are left, the less a cut gains, so a cell must be larger to be worth one.
         limit = settings.cell_size * _BITS // max(unused, 1)
         crowded = stage(members.groupBy("cell").count().where(F.col("count") > limit).select("cell"))
@@ -73,6 +73,7 @@ def spanning_links(fingerprints: DataFrame, settings: GridSettings = GridSetting
             break
         searchable.append(lookup_join(members, crowded, "cell", ["fingerprint"], "left_anti"))
         points = stage(lookup_join(members, crowded, "cell", ["fingerprint"]).drop("cell"))
+        grids = sorted(row.walls for row in points.select("walls").distinct().collect())
     cells = union_all(searchable).groupBy("cell").agg(F.collect_list(F.struct("fingerprint", "point")).alias("members"))
     search = partial(_search_cells, max_distance=settings.max_distance)
     return cells.where(F.size("members") > 1).select("members").mapInArrow(search, "fingerprint long, linked long")
@@ -94,19 +95,23 @@ def _signed(bits: int) -> int:
     return bits - (bits >> (_BITS - 1) << _BITS)
 
 
+def _unused_walls(walls: int) -> list[int]:
+    return [wall for wall in range(_BITS) if not walls >> wall & 1]
+
+
 def _finer_grids(walls: int, parts: int) -> list[int]:
     """Deal the walls that a grid lacks out to `parts` copies of it."""
-    unused = [wall for wall in range(_BITS) if not walls >> wall & 1]
-    return [walls | sum(1 << int(wall) for wall in share) for share in np.array_split(unused, parts)]
+    shares = np.array_split(_unused_walls(walls), parts)
+    return [walls | _signed(sum(1 << int(wall) for wall in share)) for share in shares]
 
 
-def _cell_members(points: DataFrame, grids: list[int], parts: int) -> DataFrame:
+def _cell_members(points: DataFrame, grids: list[int], finer: list[int]) -> DataFrame:
     """Each point once for every grid that refines its present one, with its cell there."""
-    first = F.col("grid") * parts
-    placed = points.withColumn("grid", F.explode(F.sequence(first, first + parts - 1)))
-    walls = constant_array([_signed(walls) for walls in grids])[F.col("grid")]
+    parts = len(finer) // len(grids)
+    own = F.slice(constant_array(finer), interval_of(F.col("walls"), grids) * parts + 1, parts)
     # Two cells whose hashes collide are merely searched together.
-    return placed.withColumn("cell", F.xxhash64(walls, F.col("point").bitwiseAND(walls)))
+    cell = F.xxhash64("walls", F.col("point").bitwiseAND(F.col("walls")))
+    return points.withColumn("walls", F.explode(own)).withColumn("cell", cell)
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
