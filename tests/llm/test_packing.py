@@ -13,7 +13,14 @@ from tests.llm.corpora import ODD_ROWS, documents, rows_of, stored_rows
 from tests.support import assert_same_rows
 from tillroll.llm import queries
 from tillroll.llm.corpus import tokenizer_file
-from tillroll.llm.packing import assemble_sequences, cut_pieces, fullest_subset, place_pieces, plan_sequences
+from tillroll.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    fullest_subset,
+    pack_documents,
+    place_pieces,
+    plan_sequences,
+)
 from tillroll.llm.word_encoder import WordEncoder
 
 LENGTH_COUNTS = st.dictionaries(st.integers(1, 30), st.integers(1, 6), max_size=4)
@@ -62,6 +69,16 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, name):
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [7] * padding
 
 
+@pytest.mark.parametrize("tokens", [228, 1100, 1800])
+def test_copies_that_fit_together_badly_are_cut_finer(spark, tokens):
+    rows = rows_of([" ".join(str(n % 7) for n in range(tokens - 1))] * 300)
+    placed = pack_documents(documents(spark, rows), tokenizer_file(queries.PACKING_TOKENIZER), 1).toPandas()
+    assert_gapless(placed, 2048)
+    assert placed.sequence_id.nunique() <= 1.01 * 300 * tokens / 2048 + 1
+    (whole,) = pieces_by_hand(rows[:1], queries.PACKING_TOKENIZER, 2048)
+    assert placed.sort_values("start").groupby("doc_id").ids.agg(b"".join).tolist() == [whole[-1]] * 300
+
+
 @pytest.fixture(scope="module")
 def encoders() -> tuple[WordEncoder, Tokenizer]:
     path = tokenizer_file(queries.PACKING_TOKENIZER)

@@ -1,19 +1,19 @@
 """Packing tokenized documents into training sequences with little padding.
 
-A document longer than a sequence fills whole sequences and leaves a remainder; a shorter one is never
-cut. The remainders are combined by minimum bin slack (Gupta and Ho 1999): the longest opens a
+A document longer than a sequence fills whole sequences and leaves a remainder; a shorter one is all
+remainder. The remainders are combined by minimum bin slack (Gupta and Ho 1999): the longest opens a
 sequence, and a subset-sum over the other lengths fills it as closely as possible. Pieces of equal
-length are interchangeable, so the plan needs only the count of each length. It has at most
-`capacity` entries however large the corpus, and says which rank of which length goes where.
+length are interchangeable, so the plan needs only the count of each length. That is at most
+`capacity` numbers however large the corpus, and the plan says which rank of which length goes where.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from struct import pack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.arrays import constant_array, interval_of
@@ -26,16 +26,49 @@ from tillroll.sources.scratch import stage
 CAPACITY = 2048
 ID_BYTES = 4
 
+_MOST_HALVINGS = 5
+_PIECES = "array<struct<start: long, total: long, ids: binary>>"
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    max_padding: float = 0.04,
+    keep: Column | str = "ids",
+) -> DataFrame:
+    """`place_pieces` of `cut_pieces`, with `keep`, such as a checksum, in place of the ids.
+
+    Some lengths fit together badly, as when many documents are just over half a sequence long. If
+    the padding would exceed the share `max_padding`, remainders of such lengths are cut finer.
+    """
+
+    def cut(finer: Collection[int]) -> tuple[DataFrame, dict[int, int]]:
+        pieces = cut_pieces(docs, tokenizer_path, end_id, capacity, finer)
+        staged = stage(pieces.select(*pieces.columns[:-1], keep))
+        return staged, _length_counts(staged, capacity)
+
+    staged, counts = cut(())
+    if awkward := _awkward_lengths(counts, capacity, max_padding):
+        staged, counts = cut(awkward)
+    return _placed(staged, counts, capacity)
+
+
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, finer: Collection[int] = ()
+) -> DataFrame:
     """Tokenize each text, add `end_id`, and cut after every `capacity` ids.
 
     Per piece: `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens`, and `ids`
-    as little-endian unsigned 32-bit integers. A null or empty text is one piece holding `end_id`.
-    Repeated rows each give their pieces, a null id is passed on, and other columns are ignored.
+    as little-endian unsigned 32-bit integers. A remainder whose length is in `finer` is cut further,
+    into a half, a quarter and so on of the capacity.
+
+    A null or empty text is one piece holding `end_id`. Repeated rows each give their pieces, a null
+    id is passed on, and other columns are ignored. Texts of any length are tokenized whole.
     """
-    encode = partial(_pieces, encoder=WordEncoder(tokenizer_path), end_id=end_id, capacity=capacity)
-    cut = map_values(text_or_empty().cast("binary"), encode, "array<struct<start: long, total: long, ids: binary>>")
+    encode = partial(_pieces, encoder=WordEncoder(tokenizer_path), end_id=end_id, capacity=capacity, finer=set(finer))
+    cut = map_values(text_or_empty().cast("binary"), encode, _PIECES)
     return docs.select("doc_id", F.inline_outer(cut)).select(
         "doc_id",
         "start",
@@ -53,22 +86,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     are passed on, except any that already have the two new names. No pieces give no rows.
     """
     staged = stage(pieces.drop("sequence_id", "offset"))
-    counts = dict(staged.groupBy("length").count().take(capacity + 1))
-    if not all(length and 0 < length <= capacity for length in counts):
-        raise ValueError(f"Every piece must have a length from 1 to {capacity}")
-    runs = sorted(_runs(counts, capacity)) or [(0, 1, 0, 0)]
-    firsts, *layout = zip(*runs)
-
-    ranked = number_rows(staged, ["length", "doc_id", "start"], "sequence_id", start=0).rows
-    ranked = ranked.withColumn("offset", interval_of(F.col("sequence_id"), firsts))
-    first, per_sequence, sequence, offset = (constant_array(values)[F.col("offset")] for values in (firsts, *layout))
-    within = F.col("sequence_id") - first
-    return ranked.withColumns(
-        {
-            "sequence_id": sequence + F.call_function("div", within, per_sequence),
-            "offset": offset + within % per_sequence * F.col("length"),
-        }
-    )
+    return _placed(staged, _length_counts(staged, capacity), capacity)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
@@ -128,6 +146,37 @@ def fullest_subset(counts: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
+def _length_counts(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    counts = dict(pieces.groupBy("length").count().take(capacity + 1))
+    if not all(length and 0 < length <= capacity for length in counts):
+        raise ValueError(f"Every piece must have a length from 1 to {capacity}")
+    return counts
+
+
+def _awkward_lengths(counts: Mapping[int, int], capacity: int, max_padding: float) -> set[int]:
+    """The lengths in badly filled sequences, if the padding beyond one last sequence is too much."""
+    plan, well_filled = list(plan_sequences(counts, capacity)), (1 - max_padding) * capacity
+    if sum(repeats * (well_filled - sum(pattern.elements())) for pattern, repeats in plan) < capacity:
+        return set()
+    return {length for pattern, _ in plan if sum(pattern.elements()) < well_filled for length in pattern}
+
+
+def _placed(staged: DataFrame, counts: Mapping[int, int], capacity: int) -> DataFrame:
+    runs = sorted(_runs(counts, capacity)) or [(0, 1, 0, 0)]
+    firsts, *layout = zip(*runs)
+
+    ranked = number_rows(staged, ["length", "doc_id", "start"], "sequence_id", start=0).rows
+    ranked = ranked.withColumn("offset", interval_of(F.col("sequence_id"), firsts))
+    first, per_sequence, sequence, offset = (constant_array(values)[F.col("offset")] for values in (firsts, *layout))
+    within = F.col("sequence_id") - first
+    return ranked.withColumns(
+        {
+            "sequence_id": sequence + F.call_function("div", within, per_sequence),
+            "offset": offset + within % per_sequence * F.col("length"),
+        }
+    )
+
+
 def _runs(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, int, int, int]]:
     """The plan as runs of pieces in order of length: first rank, pieces per sequence, first sequence, offset."""
     lengths = sorted(counts)
@@ -142,10 +191,16 @@ def _runs(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, int,
         sequence += repeats
 
 
-def _pieces(texts: list[bytes], encoder: WordEncoder, end_id: int, capacity: int) -> list[list[tuple[int, int, bytes]]]:
-    size, cut = capacity * ID_BYTES, []
+def _pieces(texts: list[bytes], encoder: WordEncoder, end_id: int, capacity: int, finer: set[int]) -> list[list[tuple]]:
+    fractions = [capacity >> halvings for halvings in range(1, _MOST_HALVINGS + 1) if capacity >> halvings]
+    cut = []
     for ids in encoder.encode(texts):
         ids += pack("<I", end_id)
         total = len(ids) // ID_BYTES
-        cut.append([(at // ID_BYTES, total, ids[at : at + size]) for at in range(0, len(ids), size)])
+        starts = list(range(0, total, capacity))
+        for fraction in fractions if total - starts[-1] in finer else ():
+            if starts[-1] + fraction < total:
+                starts.append(starts[-1] + fraction)
+        spans = pairwise([*starts, total])
+        cut.append([(start, total, ids[start * ID_BYTES : end * ID_BYTES]) for start, end in spans])
     return cut

@@ -98,9 +98,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The placed pieces of the documents, with a checksum standing in for their ids."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    placed = packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, keep=checksum)
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The padded token ids of the sequences that `packing_manifest` describes."""
+    return packing.assemble_sequences(packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT))
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
