@@ -1,42 +1,66 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to their places in packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept, and is stored as Parquet on shared storage before
-the next begins. All but the last return the columns of the documents.
+the next begins. All but the last return the columns of the documents, further ones included whatever
+their names. Every stage reads whole texts of any length, and gives no rows for an empty table.
+
+    spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.corpus import read_documents
 from tillroll.llm.line_dedup import without_boilerplate
 from tillroll.llm.quality import keep_good_documents
-from tillroll.llm.queries import packing_manifest
+from tillroll.llm.queries import packing_manifest, training_sequences
 from tillroll.llm.secret_scan import SecretScanner, redact_secrets
 from tillroll.llm.simhash import drop_near_duplicates
-from tillroll.sources.scratch import stage
+from tillroll.session import build_session
+from tillroll.sources.publishing import publish, read_published
+from tillroll.sources.scratch import workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break the limits of their language and source."""
+    """Drop the documents that break the limits of their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, a null id does not
+    matter, a value exactly on a limit passes, and repeated rows stay or go together.
+    """
     return keep_good_documents(docs)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share."""
+    """Remove the lines that five or more sources share, and update `n_chars`.
+
+    Every row stays, even one left empty, a repeated one or one without an id. A null text stays
+    null, and a null source does not count as one of the five.
+    """
     return without_boilerplate(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: the one with the least id, nulls last.
+
+    Null and empty texts form one group. Of repeated or otherwise tied rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each credential by a mark."""
+    """Replace each credential by a mark, overlapping ones by a single mark, and update `n_chars`.
+
+    Every row stays, repeated ones too, and nulls stay null.
+    """
     return redact_secrets(docs, SecretScanner().primed_from(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences."""
+    """Tokenize the documents and place their pieces in sequences, those of equal length in order of id.
+
+    A null or empty text is just the end-of-document token. Repeated rows and rows without an id are all placed.
+    """
     return packing_manifest(docs)
 
 
@@ -49,9 +73,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in a folder of tables, and return the last one's result."""
-    docs = read_documents(spark, sf_dir)
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in a folder of tables, and return the last one's result.
+
+    Each result is published under its stage's name in `output`, by default on scratch storage.
+    """
+    docs, output = read_documents(spark, sf_dir), output or workspace(spark, "corpus")
+    for name, step in STAGES:
+        docs = publish(step(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for each stage's result")
+    parser.add_argument("--sequences", action="store_true", help="also write the padded token ids of each sequence")
+    arguments, spark = parser.parse_args(argv), build_session()
+    run(spark, arguments.tables, arguments.output)
+    if arguments.sequences:
+        cleaned = read_published(spark, f"{arguments.output}/secret_scans")
+        publish(training_sequences(cleaned), f"{arguments.output}/sequences")
+
+
+if __name__ == "__main__":
+    main()
