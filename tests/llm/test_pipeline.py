@@ -1,5 +1,8 @@
+from zlib import crc32
+
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, documents, prose, rows_of
+from tillroll.sources.publishing import read_published
 from tillroll.sources.scratch import stage
 
 
@@ -32,7 +35,10 @@ def test_empty_table(spark):
     assert not any(results(spark, []).values())
 
 
-def test_run_packs_most_of_the_stored_documents(spark, small_shop):
-    pieces = corpus_pipeline.run(spark, small_shop).toPandas()
+def test_the_command_packs_most_documents_into_the_sequences_that_it_lists(spark, small_shop, tmp_path):
+    corpus_pipeline.main([small_shop, str(tmp_path), "--sequences"])
+    pieces, sequences = (read_published(spark, str(tmp_path / name)).toPandas() for name in ("packing", "sequences"))
     assert 120 < pieces.doc_id.nunique() < 190
     assert (pieces.groupby("doc_id").length.sum() == pieces.groupby("doc_id").doc_tokens.max()).all()
+    for piece in pieces.merge(sequences, how="left").itertuples():
+        assert crc32(piece.ids[4 * piece.offset : 4 * (piece.offset + piece.length)]) == piece.ids_crc32
