@@ -32,25 +32,28 @@ class PerWorker:
         return slot["unpacked"]
 
 
-def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
+def slice_bounds(values: pa.Array, scale: int = 1) -> Iterator[tuple[int, int]]:
     """Cut strings or binaries into runs of few rows and few bytes. A longer value is a run of its own."""
     ends = np.concatenate([[0], np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)])
     start = 0
     while start < len(values):
-        by_bytes = int(np.searchsorted(ends, ends[start] + _SLICE_BYTES, side="right")) - 1
-        stop = min(max(by_bytes, start + 1), start + _SLICE_ROWS)
+        by_bytes = int(np.searchsorted(ends, ends[start] + scale * _SLICE_BYTES, side="right")) - 1
+        stop = min(max(by_bytes, start + 1), start + scale * _SLICE_ROWS)
         yield start, stop
         start = stop
 
 
-def map_values(column: Column, work: Callable[[list], list], result_type: str) -> Column:
-    """Apply `work`, which turns a list of values into a list of results, to a string or binary column."""
+def map_values(column: Column, work: Callable[[list], list], result_type: str, scale: int = 1) -> Column:
+    """Apply `work`, which turns a list of values into a list of results, to a string or binary column.
+
+    Work that needs little memory per value may ask for slices that are `scale` times as large.
+    """
     data_type = DataType.fromDDL(result_type)
     arrow_type, shared = to_arrow_type(data_type), PerWorker(work)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for start, stop in slice_bounds(values):
+            for start, stop in slice_bounds(values, scale):
                 yield pa.array(shared.value(values[start:stop].to_pylist()), arrow_type)
 
     return F.arrow_udf(over_slices, data_type)(column)

@@ -68,7 +68,7 @@ def cut_pieces(
     id is passed on, and other columns are ignored. Texts of any length are tokenized whole.
     """
     encode = partial(_pieces, encoder=WordEncoder(tokenizer_path), end_id=end_id, capacity=capacity, finer=set(finer))
-    cut = map_values(text_or_empty().cast("binary"), encode, _PIECES)
+    cut = map_values(text_or_empty().cast("binary"), encode, _PIECES, scale=8)
     return docs.select("doc_id", F.inline_outer(cut)).select(
         "doc_id",
         "start",

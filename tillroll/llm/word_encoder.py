@@ -3,9 +3,8 @@
 Two short cuts are tried on probe texts first, and each is taken only if it changes no id.
 """
 
-import re
 from codecs import charmap_decode
-from itertools import filterfalse, pairwise
+from collections.abc import Callable
 from struct import pack
 
 import numpy as np
@@ -16,74 +15,82 @@ from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tillroll.llm.bpe import BYTE_CHARACTERS
 
-_CACHED_WORDS = 400_000
+_REMEMBERED_BYTES = 12 * 2**20
 _WORDS_PER_CALL = 2_000
 
-# Latin-1 letters in UTF-8, and perhaps a full stop or comma.
-_PLAIN_WORD = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]){1,40}[.,]?")
+# A plain word is made of Latin-1 letters, perhaps followed by some of this punctuation.
+_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_PUNCTUATION = '!"#$%&)*,-.:;?]'
 
 
 class WordEncoder:
     """If the tokenizer drops white space, each distinct word is encoded once and remembered.
 
-    If it also does nothing to a plain word but lower-case it and split off its punctuation, such
-    words go straight to its model, thousands in one call.
+    If it also does nothing to a plain word but lower-case it and split off its punctuation, the
+    letters go straight to its model, thousands of words in one call.
     """
 
     def __init__(self, tokenizer_path: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-        text = b" It's  a\ttest,\r\n of 12\x0bwords\x0c. "
-        self._by_word = self._by_tokenizer([text]) == [b"".join(self._by_tokenizer(text.split()))]
-
         suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
-        self._word_ends, self._punctuation = np.zeros((2, max(vocabulary.values()) + 1), bool)
-        for token, id_ in vocabulary.items() if suffix else ():
-            self._word_ends[id_], self._punctuation[id_] = token.endswith(suffix), token in (f".{suffix}", f",{suffix}")
-        shapes = ("{0}", "{0}.", "a{0}b,", "{0}{0}s")
-        words = [shape.format(chr(code)).encode() for shape in shapes for code in range(256)]
-        words = list(filter(_PLAIN_WORD.fullmatch, words))
-        self._model_suffices = bool(suffix) and self._by_model(words) == self._by_tokenizer(words)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._stems, self._others = _Memory(), _Memory()
+
+        text = " It's  a\ttest,\r\n of 12\x0bwords\x0c. "
+        whole, *parts = self._by_tokenizer(pa.array([text, *text.split()])).to_pylist()
+        self._by_word = whole == b"".join(parts)
+        endings = ["", *_PUNCTUATION, _PUNCTUATION]
+        words = pa.array([start + letter + ending for start in ("", "ab") for letter in _LETTERS for ending in endings])
+        marks_ends = bool(suffix) and len(self._by_model(pa.array(list(_LETTERS.lower())))) == len(_LETTERS)
+        self._model_suffices = marks_ends and self._in_two_parts(words).equals(self._by_tokenizer(words))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """For each UTF-8 text, its ids as little-endian unsigned 32-bit integers."""
+        texts = pa.array(texts, pa.binary()).view(pa.string())
         if not self._by_word:
-            return self._by_tokenizer(texts)
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
-        words = split.flatten().view(pa.large_binary()).dictionary_encode()
-        ids = self._of_distinct(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        in_order = pa.array(ids, pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
-
-    def _of_distinct(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            while len(known) > _CACHED_WORDS // 2:
-                known.popitem()
-        new = list(filterfalse(known.__contains__, words))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            if self._model_suffices:
-                plain = list(filter(_PLAIN_WORD.fullmatch, some))
-                known.update(zip(plain, self._by_model(plain)))
-                some = list(filterfalse(known.__contains__, some))
-            known.update(zip(some, self._by_tokenizer(some)))
-        return list(map(known.__getitem__, words))
-
-    def _by_tokenizer(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-    def _by_model(self, plain_words: list[bytes]) -> list[bytes]:
+            return self._by_tokenizer(texts).to_pylist()
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        if self._model_suffices:
+            ids = self._in_two_parts(words.dictionary)
+        else:
+            ids = self._others.ids(words.dictionary, self._by_tokenizer)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    def _in_two_parts(self, words: pa.Array) -> pa.Array:
+        stems = pc.ascii_rtrim(words, _PUNCTUATION)
+        is_plain = pc.equal(pc.utf8_ltrim(stems, _LETTERS), "")
+        first = self._stems.ids(pc.if_else(is_plain, pc.utf8_lower(stems), ""), self._by_model)
+        second = self._others.ids(pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words), self._by_tokenizer)
+        return pc.binary_join_element_wise(first, second, b"")
+
+    def _by_tokenizer(self, texts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings], pa.binary())
+
+    def _by_model(self, stems: pa.Array) -> pa.Array:
         bare = Tokenizer(self._tokenizer.model)
         bare.pre_tokenizer = CharDelimiterSplit(BYTE_CHARACTERS[ord(" ")])
-        text = b" ".join(plain_words).decode().lower().replace(".", " .").replace(",", " ,")
-        spelled, _ = charmap_decode(text.encode(), "strict", BYTE_CHARACTERS)
+        spelled, _ = charmap_decode(" ".join(stems.to_numpy(zero_copy_only=False)).encode(), "strict", BYTE_CHARACTERS)
         ids = np.array(bare.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4")
-        is_last = self._word_ends[ids] & ~np.roll(self._punctuation[ids], -1)
-        packed, ends = ids.tobytes(), ids.itemsize * (np.flatnonzero(is_last) + 1)
-        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        offsets = (ids.itemsize * np.flatnonzero(np.append(True, self._ends_word[ids]))).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+class _Memory:
+    """The ids of the words seen first, which are mostly the frequent ones, up to a fixed size."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def ids(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        starts = range(len(self._words), len(coded.dictionary), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *(encode(coded.dictionary.slice(at, _WORDS_PER_CALL)) for at in starts)])
+        found = ids.take(coded.indices[len(self._words) :])
+        if coded.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = coded.dictionary, ids
+        return found
