@@ -16,6 +16,9 @@ from tillroll.sources import files
 
 _MODEL_TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, GBTRegressionModel)}
 
+# Rows with equal targets can show a gain of this size, and must not be split for it.
+_ROUNDING_NOISE = 1e-12
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -63,6 +66,7 @@ class BoostedTrees:
             subsamplingRate=boosting.row_sample,
             featureSubsetStrategy=str(float(boosting.feature_sample)),
             minInstancesPerNode=boosting.min_leaf_rows(training.size),
+            minInfoGain=_ROUNDING_NOISE,
             maxBins=boosting.bins,
             seed=boosting.seed,
         )

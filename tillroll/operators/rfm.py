@@ -76,25 +76,15 @@ def avg_order_value() -> Column:
 def customer_behaviour(tables: Tables, snapshot: date, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Recency, the eight behaviour features and the churn label of every buying customer.
 
-    The lines are scanned and joined once. They are totalled both by order and by product of each
-    customer, keys that spread even the largest customer, and these totals are then counted.
+    The lines are scanned and joined once. Spark takes the two distinct counts by customer and order
+    and by customer and product first, keys that spread even the largest customer over all tasks.
     """
-    lines = with_customer(sales_lines(tables))
-    by_order, by_product = ["customer_id", "invoice_no"], ["customer_id", "stock_code"]
-    is_order = F.grouping("stock_code") == 1
-    parts = lines.groupingSets([by_order, by_product], *by_order, "stock_code").agg(
-        is_order.alias("is_order"),
-        F.max("invoice_date").alias("invoice_date"),
-        F.when(is_order, money_sum(line_revenue())).alias("revenue"),
-        F.when(is_order, F.sum("unit_price")).alias("summed_prices"),
-        F.when(is_order, F.count("*")).alias("lines"),
-    )
     totals = customer_totals(
-        parts,
-        frequency=F.count_if("is_order"),
-        monetary=F.sum("revenue").cast("double"),
-        unique_products=F.count("stock_code"),
-        avg_unit_price=mean_in_cents(F.sum("summed_prices"), F.sum("lines")).cast("double"),
+        sales_lines(tables),
+        frequency=F.count_distinct("invoice_no"),
+        monetary=F.sum(line_revenue()).cast("double"),
+        unique_products=F.count_distinct("stock_code"),
+        avg_unit_price=mean_in_cents(F.sum("unit_price"), F.count("*")).cast("double"),
     )
     recency = days_until(snapshot, "last_purchase_at")
     lifespan = whole_days_between("first_purchase_at", "last_purchase_at")

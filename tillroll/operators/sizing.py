@@ -6,6 +6,9 @@ from tillroll.operators.shaping import small_table
 
 _BYTES_PER_TASK = 16 * 2**20
 
+# Spark does not cut a scan into tasks smaller than this.
+_LEAST_SCAN_BYTES = 4 * 2**20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's estimate: the file size for a scan, and a gross overestimate after a join."""
@@ -43,3 +46,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by bytes and would otherwise give such work to too few.
     """
     return df.repartition(task_count(df), *keys)
+
+
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+    """`spread` a table whose scan would leave cores idle. A larger one is not shuffled."""
+    is_small = estimated_bytes(scan) < scan.sparkSession.sparkContext.defaultParallelism * _LEAST_SCAN_BYTES
+    return spread(scan, *keys) if is_small else scan

@@ -18,7 +18,7 @@ from tillroll.functions.labels import lookup
 from tillroll.functions.parsing import DatePatterns, null_if_missing, strip
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.shaping import evaluated_once, small_table, union_all
-from tillroll.operators.sizing import spread
+from tillroll.operators.sizing import spread, spread_if_small
 from tillroll.schemas import EXTRACT_FIELDS, HEADER_ALIASES, INPUT_TABLES, LINE_ORDER
 from tillroll.sources import files
 from tillroll.sources.csv_records import before_last_line_feed, fields_of, records_of_texts
@@ -111,11 +111,11 @@ def restore_archive(archive: DataFrame, folder: str) -> DataFrame:
     A file lies in a sub-folder named by a digest, which any storage accepts. Returns the table of
     the real names, for `with_archived_names`.
     """
-    named = archive.withColumn("delivery", F.sha2("file_name", 224))
+    delivery = F.sha2("file_name", 224).alias("delivery")
+    texts = spread_if_small(archive, "file_name").select(delivery, F.decode("content", ENCODING).alias("text"))
     line = F.encode(before_last_line_feed(F.col("text")), ENCODING).cast("string")
-    texts = named.select("delivery", F.decode("content", ENCODING).alias("text"))
     texts.select("delivery", line.alias("value")).write.partitionBy("delivery").text(folder, "none", lineSep="\n")
-    return stage(named.select("delivery", "file_name"))
+    return stage(archive.select(delivery, "file_name"))
 
 
 def with_archived_names(restored: DataFrame, names: DataFrame) -> DataFrame:
