@@ -19,6 +19,7 @@ DISGUISES = {
     "l o s e r": "loser",
     "s.t.u.p.i.d": "stupid",
     "traaaaash": "trash",
+    "dissguusting": "disgusting",
     "p-4-t-h-3-t-1-c": "pathetic",
     "id\u200biot!!": "idiot!!",
 }

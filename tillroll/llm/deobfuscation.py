@@ -36,11 +36,12 @@ _BOUNDARY, _DIGIT, _FIRST_LETTER, _FIRST_FOLDED = 0, 1, 2, 28
 _WINDOW = 2**18
 _CACHED_SPANS = 100_000
 _LONGEST_CACHED = 64
+_AROUND = np.arange(-2, 2)[:, None]
 _GAPS = " .-_*"
 _INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d\u2060\ufeff]")
 
-# The patterns below match a text's shape, where each character is one of: l letter, r the third or later
-# of a run of one letter, d digit, s leet symbol that may end a word, p other leet symbol, g anything else.
+# The patterns below match a text's shape, where each character is one of: l letter, r letter that seems repeated
+# once too often, d digit, s leet symbol that may end a word, p other leet symbol, g anything else.
 _SIGNS = [re.compile(sign) for sign in (rb"r", rb"d(?:l|(?<=ld))", rb"s(?:l|(?<=ls)s?(?!s))", rb"pl")]
 _SPACED = re.compile(rb"g([ldsp](?:g[ldsp]){2,})(?![lrds])")
 
@@ -49,7 +50,9 @@ class Deobfuscator:
     """A character language model and the channel that is decoded under it."""
 
     def __init__(self, trigram_counts: np.ndarray):
-        self._surprise = _smoothed_surprise(trigram_counts.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)).ravel()
+        trigrams = trigram_counts.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
+        self._surprise = _smoothed_surprise(trigrams).ravel()
+        self._seldom_doubled = trigrams.sum(axis=0).diagonal() < np.exp(-_DOUBLING) * trigrams.sum(axis=(0, 2))
         self._shapes = np.full(129, ord("g"), np.uint8)
         for characters, shape in (("0123456789", "d"), ("$@", "s"), ("!+|", "p")):
             self._shapes[code_points(characters)] = ord(shape)
@@ -82,7 +85,8 @@ class Deobfuscator:
         codes = code_points(text)
         is_letter = np.strings.isalpha(codes.view("<U1"))
         shapes = np.where(is_letter, np.uint8(ord("l")), self._shapes[np.minimum(codes, 128)])
-        shapes[2:][(codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]) & is_letter[2:]] = ord("r")
+        again = np.flatnonzero((codes[1:] == codes[:-1]) & is_letter[1:]) + 1
+        shapes[again[self._is_surplus(codes[again + _AROUND])]] = ord("r")
         shape = shapes.tobytes()
         for match in _SPACED.finditer(shape):
             if b"l" in match[1]:
@@ -93,6 +97,16 @@ class Deobfuscator:
                 stop = shape.index(b"g", match.start())
                 yield shape.rindex(b"g", 0, match.start()) + 1, stop
 
+    def _is_surplus(self, codes: np.ndarray) -> np.ndarray:
+        """From the code points `_AROUND` repeated letters: is it a third one, or an unlikely double?
+
+        A letter that the corpus often doubles is left alone, as the word may just be unfamiliar.
+        """
+        before, letter, _, after = _symbols(codes)
+        cost = self._surprise.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
+        gain = cost[before, letter, letter] + cost[letter, letter, after] - cost[before, letter, after]
+        return (codes[0] == codes[1]) | (self._seldom_doubled[letter] & (gain > _DOUBLING))
+
     def _decode(self, span: str) -> str:
         """Viterbi over the span's lattice. A state is the last two symbols; a path is a linked list of readings."""
         surprise, best = self._surprise.item, {_BOUNDARY: (0.0, None)}
@@ -122,7 +136,7 @@ class Deobfuscator:
 
 def _lattice(span: str) -> Iterator[list[tuple[str, list[int], float]]]:
     """For each run of one character, its possible readings with their symbols and prices; then the word's end."""
-    symbol_of = dict(zip(span, _symbols(span).tolist()))
+    symbol_of = dict(zip(span, _symbols(code_points(span)).tolist()))
     body = span.rstrip("!")
     for character, run in groupby(body):
         count, symbol = len(list(run)), symbol_of[character]
@@ -142,8 +156,7 @@ def _lattice(span: str) -> Iterator[list[tuple[str, list[int], float]]]:
     yield [(span[len(body) :], [_BOUNDARY], 0.0)]
 
 
-def _symbols(lowered: str) -> np.ndarray:
-    codes = code_points(lowered)
+def _symbols(codes: np.ndarray) -> np.ndarray:
     folded = _FIRST_FOLDED + codes % (_SYMBOLS - _FIRST_FOLDED)
     letters = np.where(codes < 128, codes - (ord("a") - _FIRST_LETTER), folded)
     return np.where(np.strings.isalpha(codes.view("<U1")), letters, _DIGIT * (codes - ord("0") < 10))
@@ -157,7 +170,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for start, stop in slice_bounds(texts):
             stream = f"  {' '.join(texts[start:stop].to_pylist()).lower()} "
             for at in range(0, len(stream) - 2, _WINDOW):
-                symbols = _symbols(stream[at : at + _WINDOW + 2])
+                symbols = _symbols(code_points(stream[at : at + _WINDOW + 2]))
                 trigrams = (symbols[:-2] * _SYMBOLS + symbols[1:-1]) * _SYMBOLS + symbols[2:]
                 counts += np.bincount(trigrams, minlength=len(counts))
     cube = counts.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
