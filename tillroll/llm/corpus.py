@@ -5,22 +5,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.sizing import estimated_bytes
+from tillroll.operators.sizing import spread_if_small
 from tillroll.sources.tables import table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality bigint, toxic bigint"
 CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
-# Spark does not cut a scan into tasks smaller than this.
-_LEAST_TASK_BYTES = 4 * 2**20
-
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents. A table too small to occupy every core is dealt out, as the work per row is heavy."""
-    docs = spark.read.schema(DOCUMENTS).parquet(table_path(data_dir, "documents"))
-    cores = spark.sparkContext.defaultParallelism
-    return docs.repartition(cores, "doc_id") if estimated_bytes(docs) < cores * _LEAST_TASK_BYTES else docs
+    return spread_if_small(spark.read.schema(DOCUMENTS).parquet(table_path(data_dir, "documents")), "doc_id")
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
