@@ -83,3 +83,8 @@ def test_training_sample_is_bounded_and_keeps_a_rare_label_whole(spark):
     rows = spark.range(20_000).withColumn("label", (F.col("id") < 30).cast("int"))
     counts = dict(balanced_sample(rows, "label", F.col("id"), 400).groupBy("label").count().collect())
     assert counts[1] == 30 and 150 < counts[0] < 250
+
+
+def test_copies_do_not_crowd_a_label_out_of_the_sample(spark):
+    rows = spark.range(20_000).withColumn("label", F.lit(1))
+    assert balanced_sample(rows, "label", F.col("id") % 3, 400).count() == 3

@@ -32,10 +32,10 @@ def balanced_sample(rows: DataFrame, label: str, identity: Column, max_rows: int
     Rows are chosen by a hash of `identity`, which is added as `draw`, so every run takes the same
     ones. Rows that agree in identity and label count once.
     """
-    counts = rows.groupBy(label).count().take(MAX_CLASSES + 1)
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(identity), 1))
+    counts = drawn.groupBy(label).agg(F.approx_count_distinct("draw")).take(MAX_CLASSES + 1)
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values")
-    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(identity), 1))
     if not counts:
         return drawn
     shares = F.create_map(*[F.lit(x) for value, count in counts for x in (value, max_rows / len(counts) / count)])

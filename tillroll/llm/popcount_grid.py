@@ -10,7 +10,8 @@ is the number of walls between two points, and any set of walls is a grid whose
 Points within distance d are separated by at most d walls. If the walls are dealt out to d + 1
 grids, the two therefore share a cell in at least one. Pairs in a cell are screened by Manhattan
 distance and then verified bit by bit. A crowded cell is not searched, but cut again in the same way
-by the walls it has not used, so the work stays bounded per cell and no link is lost.
+by the walls it has not used, so the work stays bounded per cell and no link is lost. Cutting ends
+only when the walls run out, where a cell holds fingerprints with all but identical counts.
 """
 
 from collections.abc import Iterator
