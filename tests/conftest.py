@@ -57,7 +57,7 @@ def empty_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def in_background(spark):
     """Start `work(session, *args)` with settings and views of its own. Small jobs overlap well."""
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(7)
     yield lambda work, *args: pool.submit(work, spark.newSession(), *args)
     pool.shutdown(cancel_futures=True)
 

@@ -85,7 +85,9 @@ def test_every_value_survives_the_database_and_a_stopped_publish(spark, awkward_
             assert_same_rows(copy, tables[name])
 
 
-def test_the_database_enforces_its_keys(spark, awkward_shop):
+def test_the_database_enforces_its_keys(spark, awkward_shop, small_shop):
+    with session_database(spark) as database:
+        database.write_tables(read_tables(spark, small_shop), foreign_keys=True)
     tables = read_tables(spark, awkward_shop)
     with session_database(spark) as database, pytest.raises(Py4JJavaError, match="foreign key"):
         database.write_tables(tables, foreign_keys=True)

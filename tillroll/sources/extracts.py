@@ -114,7 +114,9 @@ def restore_archive(archive: DataFrame, folder: str) -> DataFrame:
     delivery = F.sha2("file_name", 224).alias("delivery")
     texts = spread_if_small(archive, "file_name").select(delivery, F.decode("content", ENCODING).alias("text"))
     line = F.encode(before_last_line_feed(F.col("text")), ENCODING).cast("string")
-    texts.select("delivery", line.alias("value")).write.partitionBy("delivery").text(folder, "none", lineSep="\n")
+    # On some object stores the job's success marker has content, and would count as a delivery.
+    writer = texts.select("delivery", line).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy("delivery").text(folder, "none", lineSep="\n")
     return stage(archive.select(delivery, "file_name"))
 
 

@@ -63,7 +63,8 @@ class CustomerRfm(StreamingJob):
 
 def _increments(batch: DataFrame) -> DataFrame:
     """What a batch adds for each invoice that now has a header and lines: all of it if that is new."""
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in batch.columns[3:]]
+    names = [prefix + name for prefix in ("", "all_") for name in ("revenue", "headers", "lines")]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
     header = [F.max(name).alias(name) for name in ("invoice_date", "customer_id")]
     matched = batch.groupBy("invoice_no").agg(*header, *sums).where("all_headers > 0 AND all_lines > 0")
     is_new = (F.col("headers") == F.col("all_headers")) | (F.col("lines") == F.col("all_lines"))
