@@ -1,9 +1,9 @@
 """Quality rules whose limits come from the corpus, for each language and source.
 
 A fixed limit on word length or symbols suits one language and one kind of site. Here each
-measure is summarised per (lang, source) in a Greenwald-Khanna quantile sketch; tasks sketch what
-they read and the sketches are merged, so a source of any size costs the same to shuffle. The
-limits are Tukey's far fences around the sketched quartiles, and are joined back to the documents.
+measure is summarised per (lang, source) in a `quantile_sketch`; tasks sketch what they read, and
+the sketches are merged per source, per language and for the corpus. The limits are Tukey's far
+fences around the sketched quartiles, and are joined back to the documents.
 Everything is built-in Spark functions.
 """
 
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm import quantile_sketch
 from tillroll.llm.columns import let, lines_of, text_or_empty, trimmed, words_of
 from tillroll.operators.joins import lookup_join
 from tillroll.sources.scratch import stage
@@ -41,7 +42,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """Fences lie `reach` interquartile ranges outside the quartiles.
+    """Fences lie `reach` interquartile ranges outside the quartiles, whose relative error is `sketch_error`.
 
     A group with fewer than `least_documents` usable documents takes the fences of its language,
     and a language with too few those of the corpus. A document is unusable whatever its group
@@ -56,7 +57,7 @@ class QualitySettings:
     )
     reach: float = 3.0
     least_documents: int = 50
-    sketch_accuracy: int = 2000
+    sketch_error: float = 0.002
     least_words: int = 50
     most_repeated_percent: int = 50
 
@@ -106,14 +107,18 @@ def _judge(docs: DataFrame, carried: Column, settings: QualitySettings) -> DataF
 
 def _group_fences(measured: DataFrame, settings: QualitySettings) -> DataFrame:
     """The fences of each group, from the finest level that has enough usable documents."""
+    ratios = F.posexplode(F.array(*[rule.ratio for rule in settings.rules])).alias("rule", "ratio")
+    usable, finest = measured.where(~F.col("base_failed")), ["rule", "language", "group"]
+    own = quantile_sketch.sketch(usable.select("language", "group", ratios), finest, "ratio", settings.sketch_error)
+    sketches = quantile_sketch.merge(own, finest, ["rule", "language"], ["rule"])
     fences = [
-        _fences(rule, F.percentile_approx(rule.ratio, [0.25, 0.75], settings.sketch_accuracy), settings.reach)
-        for rule in settings.rules
+        _fences(rule, F.max(F.when(F.col("rule") == number, F.col("quantiles"))), settings.reach)
+        for number, rule in enumerate(settings.rules)
     ]
     levels = stage(
-        measured.where(~F.col("base_failed"))
-        .rollup("language", "group")
-        .agg(F.count("*").alias("documents"), F.struct(*fences).alias("fences"))
+        quantile_sketch.quantiles(sketches, finest, [0.25, 0.75])
+        .groupBy("language", "group")
+        .agg(F.max("count").alias("documents"), F.struct(*fences).alias("fences"))
     )
     trusted = F.when(F.col("documents") >= settings.least_documents, F.col("fences"))
     groups = levels.where(F.isnotnull("group")).select("language", "group", trusted.alias("own"))
