@@ -14,7 +14,7 @@ from tillroll.operators.shaping import small_table
 # Names that the operators use for their own columns.
 CLASHING = """
     row key kept n_words group counts fences fingerprint component_id leader spans score verdict draw ids start length
-    offset sequence_id removed site hashes position part status toxic _piece a.b
+    offset sequence_id removed site hashes position part status toxic _piece a.b salt copies leads rule ratio
 """.split()
 
 

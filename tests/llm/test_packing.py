@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, documents, rows_of, stored_rows
@@ -118,3 +119,10 @@ def test_empty_table_and_pieces_that_do_not_fit(spark):
     assert place_pieces(cut_pieces(documents(spark, []), path, 1)).collect() == []
     with pytest.raises(ValueError, match="from 1 to 2"):
         place_pieces(cut_pieces(documents(spark, rows_of(["one two three"])), path, 1), capacity=2)
+
+
+def test_repeats_of_one_piece_are_ranked_by_several_tasks(spark):
+    repeats = spark.range(900).selectExpr("7L AS doc_id", "0L AS start", "4L AS length")
+    placed = place_pieces(repeats, capacity=8).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(placed.sequence_id * 8 + placed.offset) == list(range(0, 3600, 4))
+    assert placed.task.value_counts().max() < 450

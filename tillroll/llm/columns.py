@@ -36,6 +36,11 @@ def row_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(text_or_empty()).cast("string"))
 
 
+def row_salt() -> Column:
+    """A column `salt` that tells even repeated rows apart. Stage it before use, so that retries see the same."""
+    return F.monotonically_increasing_id().alias("salt")
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the text, and bring `n_chars` up to date if the table has it."""
     changed = docs.withColumn("text", text)

@@ -12,7 +12,8 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import let, lines_of, row_key, trimmed, with_text
+from tillroll.llm.columns import let, lines_of, row_key, row_salt, trimmed, with_text
+from tillroll.llm.decisions import with_decisions
 from tillroll.operators.joins import lookup_join
 from tillroll.sources.scratch import stage
 
@@ -65,9 +66,9 @@ def _occurrences(docs: DataFrame, settings: SpreadSettings) -> DataFrame:
     """One row per line that is not blank. The hashes are staged, so that no later step reads text."""
     hashes = F.transform(lines_of(F.col("text")), lambda line: let(trimmed(line), _hash_unless_empty))
     site = F.col(settings.site)
-    hashed = docs.select(row_key().alias("key"), F.when(site.isNotNull(), F.xxhash64(site)).alias("site"), hashes)
-    lines = stage(hashed.toDF("key", "site", "hashes")).select(
-        "key", "site", F.posexplode("hashes").alias("position", "line_hash")
+    hashed = docs.select(row_key(), row_salt(), F.when(site.isNotNull(), F.xxhash64(site)), hashes)
+    lines = stage(hashed.toDF("key", "salt", "site", "hashes")).select(
+        "key", "salt", "site", F.posexplode("hashes").alias("position", "line_hash")
     )
     return lines.where(F.isnotnull("line_hash"))
 
@@ -82,7 +83,7 @@ def _boilerplate(occurrences: DataFrame, settings: SpreadSettings) -> DataFrame:
     spread = stage(occurrences.groupBy("line_hash").agg(estimate.alias("sites")).where(F.col("sites") >= least - doubt))
     is_certain = F.col("sites") > least + doubt
     recounted = (
-        lookup_join(occurrences, spread.where(~is_certain).select("line_hash"), "line_hash", ["key", "position"])
+        lookup_join(occurrences, spread.where(~is_certain).select("line_hash"), "line_hash", ["salt", "position"])
         .groupBy("line_hash")
         .agg(F.count_distinct("site").alias("sites"), F.lit(True).alias("exact"))
         .where(F.col("sites") >= least)
@@ -94,11 +95,10 @@ def _with_removals(docs: DataFrame, settings: SpreadSettings) -> DataFrame:
     """Each input row as the struct `row`, with the positions of the lines to be `removed` or null."""
     occurrences = _occurrences(docs, settings)
     boilerplate = _boilerplate(occurrences, settings).select("line_hash")
-    hits = lookup_join(occurrences, boilerplate, "line_hash", ["key", "position"])
-    removals = stage(hits.groupBy("key").agg(F.collect_set("position").alias("removed")))
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    # The removals grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
-    return rows.join(removals.hint("shuffle_hash"), "key", "left")
+    hits = lookup_join(occurrences, boilerplate, "line_hash", ["salt", "position"])
+    removed = F.collect_set("position")
+    removals = hits.groupBy("key").agg(removed.alias("removed"), (F.count("*") / F.size(removed)).alias("copies"))
+    return with_decisions(docs, stage(removals))
 
 
 def _remaining_text() -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.arrays import constant_array, interval_of
 from tillroll.llm.batches import map_values
-from tillroll.llm.columns import text_or_empty
+from tillroll.llm.columns import row_salt, text_or_empty
 from tillroll.llm.word_encoder import WordEncoder
 from tillroll.operators.ranking import number_rows
 from tillroll.sources.scratch import stage
@@ -46,7 +46,7 @@ def pack_documents(
 
     def cut(finer: Collection[int]) -> tuple[DataFrame, dict[int, int]]:
         pieces = cut_pieces(docs, tokenizer_path, end_id, capacity, finer)
-        staged = stage(pieces.select(*pieces.columns[:-1], keep))
+        staged = _staged(pieces.select(*pieces.columns[:-1], keep))
         return staged, _length_counts(staged, capacity)
 
     staged, counts = cut(())
@@ -85,7 +85,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     `doc_id` and `start` go to the earlier sequence; repeated pieces each get a place. All columns
     are passed on, except any that already have the two new names. No pieces give no rows.
     """
-    staged = stage(pieces.drop("sequence_id", "offset"))
+    staged = _staged(pieces)
     return _placed(staged, _length_counts(staged, capacity), capacity)
 
 
@@ -146,6 +146,11 @@ def fullest_subset(counts: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
+def _staged(pieces: DataFrame) -> DataFrame:
+    """Until a piece is placed, its `offset` is a salt, so that the ranking can split many repeats of it."""
+    return stage(pieces.drop("sequence_id", "offset").withColumn("offset", row_salt()))
+
+
 def _length_counts(pieces: DataFrame, capacity: int) -> dict[int, int]:
     counts = dict(pieces.groupBy("length").count().take(capacity + 1))
     if not all(length and 0 < length <= capacity for length in counts):
@@ -165,7 +170,7 @@ def _placed(staged: DataFrame, counts: Mapping[int, int], capacity: int) -> Data
     runs = sorted(_runs(counts, capacity)) or [(0, 1, 0, 0)]
     firsts, *layout = zip(*runs)
 
-    ranked = number_rows(staged, ["length", "doc_id", "start"], "sequence_id", start=0).rows
+    ranked = number_rows(staged, ["length", "doc_id", "start", "offset"], "sequence_id", start=0).rows.drop("offset")
     ranked = ranked.withColumn("offset", interval_of(F.col("sequence_id"), firsts))
     first, per_sequence, sequence, offset = (constant_array(values)[F.col("offset")] for values in (firsts, *layout))
     within = F.col("sequence_id") - first

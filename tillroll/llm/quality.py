@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import quantile_sketch
-from tillroll.llm.columns import let, lines_of, text_or_empty, trimmed, words_of
+from tillroll.llm.columns import let, lines_of, row_salt, text_or_empty, trimmed, words_of
 from tillroll.operators.joins import lookup_join
 from tillroll.sources.scratch import stage
 
@@ -94,9 +94,9 @@ def _judge(docs: DataFrame, carried: Column, settings: QualitySettings) -> DataF
             F.to_json(F.array("lang")).alias("language"),
             F.to_json(F.array("lang", "source")).alias("group"),
             F.inline(F.array("counts")),
-        ).withColumn("base_failed", too_short | repetitive)
+        ).select("*", (too_short | repetitive).alias("base_failed"), row_salt())
     )
-    joined = lookup_join(measured, stage(_group_fences(measured, settings)), "group", ["row.doc_id", *COUNTS], "left")
+    joined = lookup_join(measured, stage(_group_fences(measured, settings)), "group", ["salt"], "left")
     outside = [
         F.when(~rule.ratio.between(F.col(f"fences.{rule.name}.low"), F.col(f"fences.{rule.name}.high")), rule.name)
         for rule in settings.rules

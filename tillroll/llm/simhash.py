@@ -8,12 +8,13 @@ nothing. `popcount_grid` then links the distinct fingerprints, and linked ones f
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_values
-from tillroll.llm.columns import row_key, text_or_empty
+from tillroll.llm.columns import row_key, row_salt, text_or_empty
 from tillroll.llm.components import connected_components
+from tillroll.llm.decisions import with_decisions
 from tillroll.llm.popcount_grid import GridSettings, spanning_links
 from tillroll.llm.shingles import shingle_hashes
 from tillroll.operators.joins import lookup_join
@@ -39,9 +40,9 @@ def near_duplicate_components(
     separate documents. A row without an id joins its component, whose id is null only if no member
     has one. Other columns are ignored, and an empty table gives no rows. Texts are read whole.
     """
-    prints = stage(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
+    prints = stage(docs.select("doc_id", row_salt(), simhash("text", shingle_words).alias("fingerprint")))
     leaders = _leaders(prints, F.col("doc_id"), grid)
-    return lookup_join(prints, leaders, "fingerprint", ["doc_id"], "left").select(
+    return lookup_join(prints, leaders, "fingerprint", ["salt"], "left").select(
         "doc_id", "fingerprint", F.coalesce("leader", "doc_id").alias("component_id")
     )
 
@@ -54,22 +55,20 @@ def drop_near_duplicates(
     The row with the least id stays, and one without an id only if none has any. Ties, as between
     repeated rows, are settled by the rows' hashes, so every run keeps the same one.
     """
-    prints = stage(docs.select("doc_id", row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    prints = stage(docs.select("doc_id", row_key().alias("key"), row_salt(), fingerprint))
     leaders = _leaders(prints, F.struct(F.isnull("doc_id"), "doc_id", "key"), grid)
-    members = lookup_join(prints, leaders, "fingerprint", ["key"])
+    members = lookup_join(prints, leaders, "fingerprint", ["salt"])
     fates = stage(
         members.groupBy("key")
         .agg(F.bool_or(F.col("key") == F.col("leader.key")).alias("leads"), F.count("*").alias("copies"))
         .where(~F.col("leads") | (F.col("copies") > 1))
     )
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    # The fates grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
-    kept = rows.join(fates.hint("shuffle_hash"), "key", "left_anti")
-    repeated_leaders = fates.where("leads")
-    if not repeated_leaders.isEmpty():
-        place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-        copies = rows.join(repeated_leaders, "key", "left_semi").withColumn("place", place)
-        kept = kept.unionByName(copies.where(F.col("place") == 1).drop("place"))
+    decided = with_decisions(docs, fates)
+    kept = decided.where(F.isnull("leads")).select("row")
+    if not fates.where("leads").isEmpty():
+        one_copy = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        kept = kept.union(decided.where("leads").groupBy("key").agg(one_copy).select("row"))
     return kept.select("row.*")
 
 
