@@ -50,6 +50,14 @@ def test_customer_behaviour_scans_and_joins_the_lines_once(spark, configure, sma
     assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange")) == (2, 1, 4)
 
 
+def test_the_audit_reads_no_column_twice(spark, configure, small_shop):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    schemas = re.findall(r"ReadSchema: (.*)", physical_plan(stored.integrity_audit(spark, small_shop)))
+    columns = [name for _, rows in read_tables(spark, small_shop).items() for name in rows.columns]
+    columns.remove("invoice_date")
+    assert sorted(re.findall(r"(\w+):", " ".join(schemas))) == sorted(columns)
+
+
 def test_rows_per_training_task_are_bounded():
     assert all(10**power / training_tasks(10**power) <= MAX_TASK_ROWS for power in range(12))
 
