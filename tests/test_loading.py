@@ -190,3 +190,18 @@ def test_rfm_refresh_counts_no_invoice_twice(spark, awkward_shop, tmp_path, monk
     assert_same_rows(table.read(date(2012, 1, 1)), once)
     with pytest.raises(FileExistsError):
         table.create(order_totals(stored))
+
+
+def test_compacting_the_rfm_table_changes_no_answer(spark, awkward_shop, tmp_path):
+    stored, new_orders = read_tables(spark, awkward_shop), extract_orders(spark, awkward_shop)
+    table = RfmTable(spark, str(tmp_path))
+    table.create(order_totals(stored))
+    table.refresh(new_orders, stored.invoices)
+    before = table.read(SNAPSHOT)
+
+    table.compact()
+    assert_same_rows(table.read(SNAPSHOT), before)
+    assert all("/v000003-" in path for path in table.read(SNAPSHOT).inputFiles())
+
+    table.refresh(new_orders, stored.invoices)
+    assert_same_rows(table.read(SNAPSHOT), before.withColumn("change", F.lit("unchanged")))

@@ -10,10 +10,12 @@ from tillroll.functions.dates import days_until
 from tillroll.operators.normalize import unseen
 from tillroll.operators.rfm import combine_totals, customer_totals
 from tillroll.schemas import CUSTOMER_TOTALS
-from tillroll.sources.publishing import new_version, published_versions, read_parquet
+from tillroll.sources import files
+from tillroll.sources.publishing import COMPLETE, new_version, read_parquet, version_number, versions_in_force
 from tillroll.sources.scratch import materialize
 
 _ROWS = f"{CUSTOMER_TOTALS}, revision int, change string"
+_COUNTED = "invoice_no string"
 
 
 @dataclass(frozen=True)
@@ -29,40 +31,48 @@ class RfmTable:
 
     def create(self, orders: DataFrame) -> None:
         """Write the starting table from the order totals of the stored sales."""
-        if published_versions(self.spark, self.folder):
+        if versions_in_force(self.spark, self.folder):
             raise FileExistsError(f"{self.folder} already holds a table")
-        self._write(customer_totals(orders).withColumn("change", F.lit("inserted")), orders.limit(0), revision=1)
+        self._write(customer_totals(orders).withColumn("change", F.lit("inserted")), orders.limit(0))
 
     def refresh(self, orders: DataFrame, starting_invoices: DataFrame) -> None:
         """Upsert the customers of those orders that neither the start nor a refresh has seen."""
-        revisions = published_versions(self.spark, self.folder)
-        counted = self._read(revisions, "invoices", "invoice_no string")
+        revisions = versions_in_force(self.spark, self.folder)
+        counted = self._read(revisions, "invoices", _COUNTED)
         fresh = materialize(unseen(orders, counted.union(starting_invoices.select("invoice_no"))))
         additions = customer_totals(fresh)
         affected = self._read(revisions, "customers", _ROWS).join(additions, "customer_id", "left_semi")
         previous = materialize(_latest(affected).select(*additions.columns))
         known = previous.select("customer_id", F.lit("updated").alias("change"))
         changed = combine_totals(previous.union(additions)).join(known, "customer_id", "left")
-        self._write(changed.fillna("inserted", "change"), fresh, len(revisions) + 1)
+        self._write(changed.fillna("inserted", "change"), fresh)
+
+    def compact(self) -> None:
+        """Fold all revisions into one, changing no answer. The earlier ones are not read again and may expire."""
+        revisions = versions_in_force(self.spark, self.folder)
+        if len(revisions) > 1:
+            self._write(self._current(revisions), self._read(revisions, "invoices", _COUNTED), complete=True)
 
     def read(self, snapshot: date) -> DataFrame:
         """Every customer at the snapshot; `change` tells what the latest refresh did to them."""
-        revisions = published_versions(self.spark, self.folder)
-        return _latest(self._read(revisions, "customers", _ROWS)).select(
-            "customer_id",
-            days_until(snapshot, "last_purchase_at").alias("recency_days"),
-            "frequency",
-            "monetary",
-            F.when(F.col("revision") == len(revisions), F.col("change")).otherwise("unchanged").alias("change"),
-        )
+        recency = days_until(snapshot, "last_purchase_at").alias("recency_days")
+        customers = self._current(versions_in_force(self.spark, self.folder))
+        return customers.select("customer_id", recency, "frequency", "monetary", "change")
+
+    def _current(self, revisions: list[str]) -> DataFrame:
+        just_written = F.col("revision") == max(map(version_number, revisions), default=0)
+        change = F.when(just_written, F.col("change")).otherwise("unchanged")
+        return _latest(self._read(revisions, "customers", _ROWS)).withColumn("change", change)
 
     def _read(self, revisions: list[str], part: str, schema: str) -> DataFrame:
         return read_parquet(self.spark, [f"{path}/{part}" for path in revisions], schema)
 
-    def _write(self, customers: DataFrame, counted: DataFrame, revision: int) -> None:
+    def _write(self, customers: DataFrame, counted: DataFrame, complete: bool = False) -> None:
         with new_version(self.spark, self.folder) as path:
-            customers.withColumn("revision", F.lit(revision)).write.parquet(f"{path}/customers")
+            customers.withColumn("revision", F.lit(version_number(path))).write.parquet(f"{path}/customers")
             counted.select("invoice_no").write.parquet(f"{path}/invoices")
+            if complete:
+                files.write_json(self.spark, f"{path}/{COMPLETE}", {})
 
 
 def _latest(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from tillroll.sources import files
 
 MARKER = "_PUBLISHED"
+# Where versions add to each other, one with this file holds all that the versions before it do.
+COMPLETE = "_COMPLETE"
 _VERSION = re.compile(r"v([0-9]+)-[0-9a-f]+")
 
 # RFC 4180 quoting, and text exactly as it is.
@@ -46,6 +48,21 @@ def newest_first(spark: SparkSession, folder: str) -> Iterator[str]:
     return (path for _, path in reversed(_attempts(spark, folder)) if files.exists(spark, f"{path}/{MARKER}"))
 
 
+def versions_in_force(spark: SparkSession, folder: str) -> list[str]:
+    """The latest `COMPLETE` version, if there is one, and those published since, oldest first."""
+    versions = []
+    for path in newest_first(spark, folder):
+        versions.append(path)
+        if files.exists(spark, f"{path}/{COMPLETE}"):
+            break
+    return versions[::-1]
+
+
+def version_number(path: str) -> int:
+    """A later version has a higher number, though failed attempts leave gaps."""
+    return int(_VERSION.fullmatch(path.rpartition("/")[2])[1])
+
+
 def current_version(spark: SparkSession, folder: str) -> str:
     """The path of the newest complete version."""
     for path in newest_first(spark, folder):

@@ -9,10 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import INPUT_TABLES, STORED_TABLES
 from tillroll.sources import files
-from tillroll.sources.publishing import new_version, newest_first, read_parquet
-
-# A version with this file holds all the rows of the versions before it.
-_COMPLETE = "_COMPLETE"
+from tillroll.sources.publishing import COMPLETE, new_version, read_parquet, versions_in_force
 
 
 class Tables:
@@ -69,12 +66,7 @@ class Warehouse:
 
     def versions(self) -> list[str]:
         """The latest rewrite of the whole tables, if there is one, and the loads since."""
-        versions = []
-        for path in newest_first(self.spark, self.folder):
-            versions.append(path)
-            if files.exists(self.spark, f"{path}/{_COMPLETE}"):
-                break
-        return versions[::-1]
+        return versions_in_force(self.spark, self.folder)
 
     def append(self, additions: Tables) -> Tables:
         """Add one load, parents first, creating the tables if absent. Returns it as written."""
@@ -88,11 +80,11 @@ class Warehouse:
         """Yield the path of a version that, if the block succeeds, takes the place of all earlier ones."""
         with new_version(self.spark, self.folder) as path:
             yield path
-            files.write_json(self.spark, f"{path}/{_COMPLETE}", note or {})
+            files.write_json(self.spark, f"{path}/{COMPLETE}", note or {})
 
     def note(self) -> dict:
         """What the latest `rewrite` was given to remember."""
-        notes = [f"{path}/{_COMPLETE}" for path in self.versions()[:1]]
+        notes = [f"{path}/{COMPLETE}" for path in self.versions()[:1]]
         return files.read_json(self.spark, notes[0]) if notes and files.exists(self.spark, notes[0]) else {}
 
     def read(self, loads: list[str]) -> Tables:
