@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.corpus import read_documents
-from tillroll.llm.line_dedup import without_boilerplate
+from tillroll.llm.line_dedup import SpreadSettings, without_boilerplate
 from tillroll.llm.quality import keep_good_documents
 from tillroll.llm.queries import packing_manifest, training_sequences
 from tillroll.llm.secret_scan import SecretScanner, redact_secrets
@@ -32,12 +32,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that five or more sources share, and update `n_chars`.
+    """Remove the lines that five or more sources share in five or more distinct texts, and update `n_chars`.
 
     Every row stays, even one left empty, a repeated one or one without an id. A null text stays
-    null, and a null source does not count as one of the five.
+    null, and a null source does not count as one of the five. Copies of a whole text count once, so
+    that a widely copied document reaches the next stage with its own lines.
     """
-    return without_boilerplate(docs)
+    return without_boilerplate(docs, SpreadSettings(copies_count_once=True))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,6 +31,15 @@ def test_each_stage_takes_effect(spark):
     assert {row.doc_id for row in found["packing"]} == set(texts["secret_scans"])
 
 
+def test_one_copy_of_each_widely_copied_document_is_packed(spark):
+    copied = [f"{prose(70)}\n{prose(71)}", prose(72)]
+    texts = [*[copied[0]] * 5, *[f"{copied[1]}\nshared footer"] * 20, *(f"{prose(n)}\nshared footer" for n in range(4))]
+    found = results(spark, rows_of(texts))
+    expected = {0: copied[0], 5: copied[1], **{25 + n: prose(n) for n in range(4)}}
+    assert {row.doc_id: row.text for row in found["secret_scans"]} == expected
+    assert {row.doc_id for row in found["packing"] if row.doc_tokens > 100} == set(expected)
+
+
 def test_empty_table(spark):
     assert not any(results(spark, []).values())
 

@@ -6,6 +6,7 @@ HyperLogLog sketch of its sites, which tasks merge before the shuffle, so a line
 costs one small sketch per task. Only lines whose estimate is too close to call are counted exactly.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import sqrt
 
@@ -20,11 +21,16 @@ from tillroll.sources.scratch import stage
 
 @dataclass(frozen=True)
 class SpreadSettings:
-    """A line on `least_sites` or more distinct values of the column `site` is boilerplate."""
+    """A line on `least_sites` or more distinct values of the column `site` is boilerplate.
+
+    With `copies_count_once`, a line's spread is at most the number of distinct whole texts that hold
+    it. A document is then not taken for boilerplate just because many sites carry a copy of it.
+    """
 
     least_sites: int = 5
     site: str = "source"
     sketch_bits: int = 10
+    copies_count_once: bool = False
 
     @property
     def doubt(self) -> float:
@@ -66,9 +72,12 @@ def _occurrences(docs: DataFrame, settings: SpreadSettings) -> DataFrame:
     """One row per line that is not blank. The hashes are staged, so that no later step reads text."""
     hashes = F.transform(lines_of(F.col("text")), lambda line: let(trimmed(line), _hash_unless_empty))
     site = F.col(settings.site)
-    hashed = docs.select(row_key(), row_salt(), F.when(site.isNotNull(), F.xxhash64(site)), hashes)
-    lines = stage(hashed.toDF("key", "salt", "site", "hashes")).select(
-        "key", "salt", "site", F.posexplode("hashes").alias("position", "line_hash")
+    origins = {"site": F.when(site.isNotNull(), F.xxhash64(site))}
+    if settings.copies_count_once:
+        origins["text_hash"] = F.when(site.isNotNull(), F.xxhash64("text"))
+    hashed = docs.select(row_key(), row_salt(), *origins.values(), hashes)
+    lines = stage(hashed.toDF("key", "salt", *origins, "hashes")).select(
+        "key", "salt", *origins, F.posexplode("hashes").alias("position", "line_hash")
     )
     return lines.where(F.isnotnull("line_hash"))
 
@@ -78,14 +87,17 @@ def _hash_unless_empty(line: Column) -> Column:
 
 
 def _boilerplate(occurrences: DataFrame, settings: SpreadSettings) -> DataFrame:
+    def spread_by(count: Callable[[str], Column]) -> Column:
+        return F.least(count("site"), count("text_hash")) if settings.copies_count_once else count("site")
+
     least, doubt = settings.least_sites, settings.doubt
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", settings.sketch_bits))
+    estimate = spread_by(lambda origin: F.hll_sketch_estimate(F.hll_sketch_agg(origin, settings.sketch_bits)))
     spread = stage(occurrences.groupBy("line_hash").agg(estimate.alias("sites")).where(F.col("sites") >= least - doubt))
     is_certain = F.col("sites") > least + doubt
     recounted = (
         lookup_join(occurrences, spread.where(~is_certain).select("line_hash"), "line_hash", ["salt", "position"])
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("sites"), F.lit(True).alias("exact"))
+        .agg(spread_by(F.count_distinct).alias("sites"), F.lit(True).alias("exact"))
         .where(F.col("sites") >= least)
     )
     return stage(spread.where(is_certain).withColumn("exact", F.lit(False)).unionByName(recounted))
