@@ -54,6 +54,21 @@ def test_the_same_text_passes_only_where_it_is_usual(spark, configure):
     assert all("symbols" in row.broken_rules for row in verdicts if not row.kept)
 
 
+def test_fences_follow_the_higher_quantiles_where_the_quartiles_are_zero(spark):
+    def repetitive(seed: int) -> list[str]:
+        lines = [f"{prose(seed + n, 20)}\nok" for n in range(8)] + ["ok"] * 4
+        return ["\n".join(lines), f"{prose(seed, 22)} {prose(seed + 1, 56)} {prose(seed, 22)}"]
+
+    # The repetitions are made up for the test: 55% duplicate lines, and 44% repeated words.
+    songs = [text for seed in range(40) for text in repetitive(seed)]
+    rows = [
+        *rows_of([*repetitive(0), prose(7) + " & co", *map(prose, range(1300))], source="news"),
+        *rows_of([*songs, *map(prose, range(1300))], 2000, source="songs"),
+    ]
+    broken = {row.doc_id: row.broken_rules for row in assess_quality(documents(spark, rows)).collect() if not row.kept}
+    assert set(broken) == {0, 1} and "duplicate_lines" in broken[0] and broken[1] == "repeated_words"
+
+
 def test_filter_returns_whole_rows(spark):
     docs = documents(spark, ODD_ROWS)
     kept = keep_good_documents(docs)

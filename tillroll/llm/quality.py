@@ -3,7 +3,8 @@
 A fixed limit on word length or symbols suits one language and one kind of site. Here each
 measure is summarised per (lang, source) in a `quantile_sketch`; tasks sketch what they read, and
 the sketches are merged per source, per language and for the corpus. The limits are Tukey's far
-fences around the sketched quartiles, and are joined back to the documents.
+fences around the sketched quartiles, and are joined back to the documents. For a measure that is
+zero in most documents, the quartiles show no spread, so it is also read from higher quantiles.
 Everything is built-in Spark functions.
 """
 
@@ -20,6 +21,9 @@ from tillroll.sources.scratch import stage
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Higher quantiles, and how many interquartile ranges they lie above the upper quartile of a normal distribution.
+_TAIL_RANGES = {0.95: 0.719, 0.99: 1.225}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -27,6 +31,9 @@ class Rule:
 
     `least_spread` stands in for a smaller interquartile range. Without it, a group where most
     documents have no symbol at all would reject a document for having one.
+
+    A rule that gives `occurrence`, what one occurrence adds to its count, has a second upper fence
+    without that stand-in, from the spread of the higher quantiles. One occurrence is not held against it.
     """
 
     name: str
@@ -34,6 +41,7 @@ class Rule:
     per: str
     least_spread: float
     two_sided: bool = False
+    occurrence: int | None = None
 
     @property
     def ratio(self) -> Column:
@@ -47,19 +55,23 @@ class QualitySettings:
     A group with fewer than `least_documents` usable documents takes the fences of its language,
     and a language with too few those of the corpus. A document is unusable whatever its group
     (`base_failed`) below `least_words` words or above `most_repeated_percent` repeated ones.
+
+    The 99th percentile is taken likewise from the finest level with `least_tail_documents`, which leave
+    as many documents above it as `least_documents` do above a quartile. A smaller corpus has no second fences.
     """
 
     rules: Sequence[Rule] = (
         Rule("word_length", "word_chars", "n_words", least_spread=0.5, two_sided=True),
-        Rule("symbols", "n_symbols", "n_words", least_spread=0.04),
-        Rule("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.2),
-        Rule("repeated_words", "n_repeat_words", "n_words", least_spread=0.15),
+        Rule("symbols", "n_symbols", "n_words", least_spread=0.04, occurrence=1),
+        Rule("duplicate_lines", "n_dup_lines", "n_lines", least_spread=0.2, occurrence=1),
+        Rule("repeated_words", "n_repeat_words", "n_words", least_spread=0.15, occurrence=6),
     )
     reach: float = 3.0
     least_documents: int = 50
     sketch_error: float = 0.002
     least_words: int = 50
     most_repeated_percent: int = 50
+    least_tail_documents: int = 1250
 
 
 def assess_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
@@ -97,10 +109,7 @@ def _judge(docs: DataFrame, carried: Column, settings: QualitySettings) -> DataF
         ).select("*", (too_short | repetitive).alias("base_failed"), row_salt())
     )
     joined = lookup_join(measured, stage(_group_fences(measured, settings)), "group", ["salt"], "left")
-    outside = [
-        F.when(~rule.ratio.between(F.col(f"fences.{rule.name}.low"), F.col(f"fences.{rule.name}.high")), rule.name)
-        for rule in settings.rules
-    ]
+    outside = [F.when(_is_outside(rule, F.col("fences")[rule.name]), rule.name) for rule in settings.rules]
     judged = joined.withColumn("broken_rules", F.array_compact(F.array(*outside)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
@@ -111,28 +120,42 @@ def _group_fences(measured: DataFrame, settings: QualitySettings) -> DataFrame:
     usable, finest = measured.where(~F.col("base_failed")), ["rule", "language", "group"]
     own = quantile_sketch.sketch(usable.select("language", "group", ratios), finest, "ratio", settings.sketch_error)
     sketches = quantile_sketch.merge(own, finest, ["rule", "language"], ["rule"])
-    fences = [
-        _fences(rule, F.max(F.when(F.col("rule") == number, F.col("quantiles"))), settings.reach)
+    per_rule = [
+        F.max(F.when(F.col("rule") == number, F.col("quantiles"))).alias(rule.name)
         for number, rule in enumerate(settings.rules)
     ]
     levels = stage(
-        quantile_sketch.quantiles(sketches, finest, [0.25, 0.75])
+        quantile_sketch.quantiles(sketches, finest, [0.25, 0.75, *_TAIL_RANGES])
         .groupBy("language", "group")
-        .agg(F.max("count").alias("documents"), F.struct(*fences).alias("fences"))
+        .agg(F.max("count").alias("documents"), F.struct(*per_rule).alias("body"))
+        .withColumn("tail", F.when(F.col("documents") >= settings.least_tail_documents, F.col("body")))
     )
-    trusted = F.when(F.col("documents") >= settings.least_documents, F.col("fences"))
+    trusted = F.struct(F.when(F.col("documents") >= settings.least_documents, F.col("body")).alias("body"), "tail")
     groups = levels.where(F.isnotnull("group")).select("language", "group", trusted.alias("own"))
     languages = levels.where(F.isnull("group") & F.isnotnull("language")).select("language", trusted.alias("wider"))
-    corpus = levels.where(F.isnull("language")).select("fences").scalar()
-    return lookup_join(groups, languages, "language", ["group"]).select(
-        "group", F.coalesce("own", "wider", corpus).alias("fences")
+    corpus = levels.where(F.isnull("language")).select(F.struct("body", "tail")).scalar()
+    chosen = lookup_join(groups, languages, "language", ["group"]).select(
+        "group", *[F.coalesce(f"own.{part}", f"wider.{part}", corpus[part]).alias(part) for part in ("body", "tail")]
     )
+    fences = [_fences(rule, chosen["body"][rule.name], chosen["tail"][rule.name], settings) for rule in settings.rules]
+    return chosen.select("group", F.struct(*fences).alias("fences"))
+
+
+def _fences(rule: Rule, body: Column, tail: Column, settings: QualitySettings) -> Column:
+    """`body` and `tail` each hold the quartiles and the higher quantiles, the second perhaps of a wider level."""
+    spread = body[1] - body[0]
+    margin = settings.reach * F.greatest(spread, F.lit(rule.least_spread))
+    low = body[0] - margin if rule.two_sided else F.lit(0.0)
+    tail_spread = F.greatest(spread, (body[2] - body[1]) / _TAIL_RANGES[0.95], (tail[3] - tail[1]) / _TAIL_RANGES[0.99])
+    second = F.when(tail.isNotNull(), body[1] + settings.reach * tail_spread)
+    return F.struct(low.alias("low"), (body[1] + margin).alias("high"), second.alias("second")).alias(rule.name)
 
 
-def _fences(rule: Rule, quartiles: Column, reach: float) -> Column:
-    margin = reach * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.least_spread))
-    low = quartiles[0] - margin if rule.two_sided else F.lit(0.0)
-    return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high")).alias(rule.name)
+def _is_outside(rule: Rule, fences: Column) -> Column:
+    outside = ~rule.ratio.between(fences["low"], fences["high"])
+    if rule.occurrence is None:
+        return outside
+    return outside | (F.try_divide(F.col(rule.count) - rule.occurrence, rule.per) > fences["second"])
 
 
 def _counts(text: Column) -> Column:
