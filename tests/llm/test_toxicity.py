@@ -22,6 +22,12 @@ DISGUISES = {
     "dissguusting": "disgusting",
     "p-4-t-h-3-t-1-c": "pathetic",
     "id\u200biot!!": "idiot!!",
+    "i. d. i. o. t": "idiot",
+    "i - d - i - o - t": "idiot",
+    "l  o  s  e  r": "loser",
+    "id iot": "idiot",
+    "mo-ron": "moron",
+    "stu - pid": "stupid",
 }
 
 
@@ -44,6 +50,12 @@ def test_disguises_are_undone(model, disguise):
     assert model.deobfuscator.restore(f"the {disguise} was there") == f"the {DISGUISES[disguise]} was there"
 
 
+def test_spaced_out_words_stay_apart_from_their_neighbours(model):
+    # The disguises are made up for the test.
+    assert model.deobfuscator.restore("s t u p i d  l o s e r") == "stupid  loser"
+    assert model.deobfuscator.restore("a m. o. r. o. n") == "a moron"
+
+
 def test_ordinary_text_is_only_lower_cased(model):
     text = "In 2024 the LLAS paid $30, see (555) 555-5657... Really!"
     assert model.deobfuscator.restore(text) == text.lower()

@@ -3,12 +3,13 @@
 A suspicious stretch of text becomes a lattice: a digit or symbol may stand for a letter, a gap
 between single letters may be padding, and a run of one letter may stand for one or two. The Viterbi
 algorithm finds the path with the least cost, which is the surprise of the reading under a character
-trigram model of the corpus plus a price for each change. Anywhere else the lattice has one path.
+trigram model of the corpus plus a price for each change. Then every gap that is left between two
+letters is weighed under the same model, and closed if the parts read far better as one word.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from statistics import multimode
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ LEETSPEAK = {
 # What the channel charges, in nats, for each kind of change, and for reading a suspicious character as it is.
 _SUBSTITUTION, _DELETION, _REPETITION, _DOUBLING = 1.0, 0.2, 1.0, 6.0
 _LITERAL, _LITERAL_SYMBOL = 3.0, 6.0
+_JOINING, _JOINING_OVER_SPACE = 3.0, 6.0
 
 # The model's alphabet: a boundary, a digit, a to z, and the other letters folded into the remaining symbols.
 _SYMBOLS = 64
@@ -42,8 +44,10 @@ _INVISIBLE = re.compile(r"[\u00ad\u200b-\u200d\u2060\ufeff]")
 
 # The patterns below match a text's shape, where each character is one of: l letter, r letter that seems repeated
 # once too often, d digit, s leet symbol that may end a word, p other leet symbol, g anything else.
+# For `_SPACED` alone, the `_GAPS` are w.
 _SIGNS = [re.compile(sign) for sign in (rb"r", rb"d(?:l|(?<=ld))", rb"s(?:l|(?<=ls)s?(?!s))", rb"pl")]
-_SPACED = re.compile(rb"g([ldsp](?:g[ldsp]){2,})(?![lrds])")
+_SPACED = re.compile(rb"[gw]([ldsp](?:(?:g|w+)[ldsp]){2,})(?![lrds])")
+_RUN = re.compile(rf"[{re.escape(_GAPS)}]+|(.)\1*", re.DOTALL)
 
 
 class Deobfuscator:
@@ -54,7 +58,7 @@ class Deobfuscator:
         self._surprise = _smoothed_surprise(trigrams).ravel()
         self._seldom_doubled = trigrams.sum(axis=0).diagonal() < np.exp(-_DOUBLING) * trigrams.sum(axis=(0, 2))
         self._shapes = np.full(129, ord("g"), np.uint8)
-        for characters, shape in (("0123456789", "d"), ("$@", "s"), ("!+|", "p")):
+        for characters, shape in (("0123456789", "d"), ("$@", "s"), ("!+|", "p"), (_GAPS, "w")):
             self._shapes[code_points(characters)] = ord(shape)
         self._known: dict[str, str] = {}
 
@@ -79,7 +83,24 @@ class Deobfuscator:
                 span = text[start:stop]
                 parts += text[done:start], self._known.get(span) or self._decode(span)
                 done = stop
-        return "".join([*parts, text[done:]])[1:-1]
+        return self._rejoin("".join([*parts, text[done:]]))[1:-1]
+
+    def _rejoin(self, text: str) -> str:
+        """Close the gaps that split a word. Each has two readings that differ in a few trigrams, so all go at once."""
+        codes = code_points(text)
+        is_gap = self._shapes[np.minimum(codes, 128)] == ord("w")
+        # The text begins and ends with a gap, and neither of those lies between letters.
+        starts, stops = (np.flatnonzero(is_gap[1:] != is_gap[:-1])[1:-1] + 1).reshape(-1, 2).T
+        before, last, first, after = _symbols(codes[np.stack([starts - 2, starts - 1, stops, stops + 1])])
+        cost = self._surprise.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
+        apart = cost[before, last, _BOUNDARY] + cost[_BOUNDARY, _BOUNDARY, first] + cost[_BOUNDARY, first, after]
+        gain = apart - cost[before, last, first] - cost[last, first, after]
+        parts, done = [], 0
+        for gap in np.flatnonzero((gain > _JOINING) & (np.minimum(last, first) >= _FIRST_LETTER)).tolist():
+            if gain[gap] > _JOINING_OVER_SPACE or " " not in text[starts[gap] : stops[gap]]:
+                parts.append(text[done : starts[gap]])
+                done = stops[gap]
+        return "".join([*parts, text[done:]])
 
     def _suspicious(self, text: str) -> Iterator[tuple[int, int]]:
         codes = code_points(text)
@@ -91,6 +112,7 @@ class Deobfuscator:
         for match in _SPACED.finditer(shape):
             if b"l" in match[1]:
                 yield match.span(1)
+        shape = shape.replace(b"w", b"g")
         for sign in _SIGNS:
             stop = 0
             while match := sign.search(shape, stop):
@@ -135,19 +157,26 @@ class Deobfuscator:
 
 
 def _lattice(span: str) -> Iterator[list[tuple[str, list[int], float]]]:
-    """For each run of one character, its possible readings with their symbols and prices; then the word's end."""
+    """For each run of gaps or of one character, its readings with their symbols and prices; then the word's end.
+
+    Gaps of the span's usual width are likely padding. One of another width more likely parts two words.
+    """
     symbol_of = dict(zip(span, _symbols(code_points(span)).tolist()))
     body = span.rstrip("!")
-    for character, run in groupby(body):
-        count, symbol = len(list(run)), symbol_of[character]
+    runs = [match[0] for match in _RUN.finditer(body)]
+    padding = min(multimode(len(run) for run in runs if run[0] in _GAPS), default=0)
+    for run in runs:
+        character, count, symbol = run[0], len(run), symbol_of[run[0]]
+        if character in _GAPS:
+            keeping, closing = (_LITERAL, _DELETION) if count == padding else (0.0, _JOINING)
+            yield [(run, [symbol], keeping), ("", [], closing)]
+            continue
         plausible = character.isalpha() and count < 3
         shortening = _REPETITION if count > 2 else _DOUBLING
         literal = _LITERAL_SYMBOL if character in LEETSPEAK and not character.isdigit() else _LITERAL
         readings = [(character * count, [symbol] * min(count, 3), 0.0 if plausible else literal * min(count, 3))]
         if character.isalpha():
             readings += [(character * kept, [symbol] * kept, shortening) for kept in (1, 2) if kept < count]
-        elif character in _GAPS:
-            readings.append(("", [], _DELETION))
         for letter in LEETSPEAK.get(character, ""):
             for kept in range(1, min(count, 2) + 1):
                 price = _SUBSTITUTION + shortening * (kept < count)
