@@ -17,6 +17,7 @@ from tillroll.operators.shaping import small_table
 from tillroll.queries import loading, streams
 from tillroll.schemas import INPUT_TABLES
 from tillroll.settings import SNAPSHOT
+from tillroll.sources import files
 from tillroll.sources.ranged import RangedTable
 from tillroll.sources.tables import read_tables
 from tillroll.streaming import sinks
@@ -149,6 +150,35 @@ def test_each_file_is_logged_once_however_old(spark, tmp_path, crash_then_resume
         job.start(str(deliveries))
 
 
+def test_many_small_files_need_no_walk_and_no_task_each(spark, tmp_path, monkeypatch):
+    deliveries, job = tmp_path / "deliveries", ExtractMonitor(spark, str(tmp_path / "job"))
+    names = [f"{day}/extract.csv" for day in range(300)]
+    for name in names:
+        (deliveries / name).parent.mkdir(parents=True)
+        (deliveries / name).write_bytes(shops.DIRTY_EXTRACT)
+    monkeypatch.setattr(files, "list_files", lambda *_: pytest.fail("The folder was walked file by file"))
+    query = job.start(str(deliveries), files_per_batch=150)
+    query.awaitTermination()
+    assert_same_rows(job.read(), [(name, 13, 2, 1, 2, 1, 7) for name in names])
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for info in jobs for stage in info.stageIds) < len(names)
+
+
+def test_a_running_stream_stops_at_a_file_that_it_cannot_see(spark, tmp_path):
+    deliveries, job = tmp_path / "deliveries", ExtractMonitor(spark, str(tmp_path / "job"), interval="1 second")
+    deliveries.mkdir()
+    query = job.start(str(deliveries))
+    try:
+        for name in ("_late.csv", "a.csv"):
+            (deliveries / name).write_bytes(shops.DIRTY_EXTRACT)
+        with pytest.raises(StreamingQueryException, match="cannot see _late.csv"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+
+
 def test_merged_extracts_survive_late_files_a_crash_and_compaction(spark, tmp_path, crash_then_resume):
     def deliver(name: str, *lines: str) -> None:
         (deliveries / name).write_text("\n".join([shops.HEADER, *lines]), encoding="utf-8")

@@ -12,8 +12,10 @@ from tillroll.operators.sizing import task_count
 from tillroll.queries import loading
 from tillroll.queries.business import SALES_SQL
 from tillroll.queries.churn import saved_model_folder
+from tillroll.session import temporary_settings
 from tillroll.settings import SNAPSHOT
 from tillroll.sources.extracts import restore_archive, with_archived_names
+from tillroll.sources.files import small_file_settings
 from tillroll.sources.scratch import workspace
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.streaming.customers import ChurnAlerts, CustomerRfm, RequestScorer
@@ -52,7 +54,8 @@ def stream_extract_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of the archived extracts, and log what the cleaning rules drop from each file."""
     deliveries, names, files_per_batch = _deliver_archive(spark, data_dir)
     job = ExtractMonitor(spark, workspace(spark, "stream"))
-    job.start(deliveries, files_per_batch=files_per_batch).awaitTermination()
+    with temporary_settings(spark, small_file_settings(spark)):
+        job.start(deliveries, files_per_batch=files_per_batch).awaitTermination()
     return with_archived_names(job.read(), names)
 
 
@@ -60,13 +63,14 @@ def stream_merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archived extracts into the stored tables as they arrive, and total each added invoice."""
     deliveries, names, files_per_batch = _deliver_archive(spark, data_dir)
     job = ExtractMerger(spark, workspace(spark, "stream"))
-    job.start(
-        deliveries,
-        read_tables(spark, data_dir),
-        date_pattern=(STANDARD_TIME, "d/M/yyyy H:mm"),
-        files_per_batch=files_per_batch,
-        renamed=partial(with_archived_names, names=names),
-    ).awaitTermination()
+    with temporary_settings(spark, small_file_settings(spark)):
+        job.start(
+            deliveries,
+            read_tables(spark, data_dir),
+            date_pattern=(STANDARD_TIME, "d/M/yyyy H:mm"),
+            files_per_batch=files_per_batch,
+            renamed=partial(with_archived_names, names=names),
+        ).awaitTermination()
     added = job.added().replacing(customers=job.tables().customers)
     orders = order_totals(added.replacing(invoices=invoices_with_country(added)))
     return orders.selectExpr("invoice_no", "invoice_date", "customer_id", "country", "lines AS line_items", "revenue")

@@ -20,6 +20,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.shaping import evaluated_once, small_table, union_all
 from tillroll.operators.sizing import spread, spread_if_small
 from tillroll.schemas import EXTRACT_FIELDS, HEADER_ALIASES, INPUT_TABLES, LINE_ORDER
+from tillroll.session import temporary_settings
 from tillroll.sources import files
 from tillroll.sources.csv_records import before_last_line_feed, fields_of, records_of_texts
 from tillroll.sources.csv_splits import MAX_RECORD_BYTES, records_of_splits
@@ -98,6 +99,25 @@ def read_extract_folder(
     return _named_fields(records)
 
 
+def list_extracts(spark: SparkSession, folder: str) -> list[files.File]:
+    """Those of `files.list_files` that have content.
+
+    Executors do the listing. The folder is walked file by file only if it holds bytes that Spark has not shown.
+    """
+    root = files.folder_uri(spark, folder)
+    with temporary_settings(spark, files.small_file_settings(spark)):
+        scan = spark.read.load(_escape_glob(folder), "binaryFile", recursiveFileLookup=True)
+        listed = [files.File(*row) for row in file_entries(scan, root).collect()]
+    if sum(file.size for file in listed) != files.total_size(spark, folder):
+        listed = files.list_files(spark, folder)
+    return sorted(file for file in listed if file.size)
+
+
+def file_entries(scan: DataFrame, root: str) -> DataFrame:
+    """The fields of a `files.File` for each row of a binary scan below `root`. No content is read."""
+    return scan.select(scanned_file_name(root), "length", F.unix_millis("modificationTime"))
+
+
 def scanned_file_name(root: str) -> Column:
     """The path, below the folder with the URI `root`, of the file that a row comes from."""
     depth = urlsplit(root).path.count("/")

@@ -34,7 +34,7 @@ def folder_uri(spark: SparkSession, path: str) -> str:
 
 
 def list_files(spark: SparkSession, path: str) -> list[File]:
-    """The file at a path, or every file below it. Unlike Spark's own listing, this hides no name."""
+    """The file at a path, or every file below it. Unlike Spark's own listing, this hides no name, but it is slow."""
     filesystem, hadoop_path = _resolve(spark, path)
     found, pending = [], [("", hadoop_path)]
     while pending:
@@ -48,6 +48,20 @@ def list_files(spark: SparkSession, path: str) -> list[File]:
     return sorted(found)
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in all the files of `list_files`, added up by the file system in one call."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """By default Spark starts a task for each path that it lists, and plans a scan as if no file were below 4 MiB."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, and none if it does not exist."""
     filesystem, hadoop_path = _resolve(spark, folder)

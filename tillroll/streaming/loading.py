@@ -6,7 +6,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.functions.parsing import DatePatterns
@@ -14,9 +14,9 @@ from tillroll.operators import cleaning, normalize
 from tillroll.operators.normalize import ITEM_COLUMNS, PARENT_COLUMNS, first_lines
 from tillroll.plans.compaction import compact
 from tillroll.schemas import CLEAN_LINES, STORED_TABLES
-from tillroll.session import concurrently
+from tillroll.session import concurrently, temporary_settings
 from tillroll.sources import files
-from tillroll.sources.extracts import ENCODING, HIDDEN_NAME, read_extract_folder, scanned_file_name
+from tillroll.sources.extracts import ENCODING, HIDDEN_NAME, file_entries, list_extracts, read_extract_folder
 from tillroll.sources.scratch import stage
 from tillroll.sources.tables import Tables, Warehouse
 from tillroll.streaming.inputs import FILES_PER_BATCH, watch_files
@@ -123,7 +123,7 @@ class ExtractMerger(_TableKeeper):
             previous = self.report.read([batch_id - 1]).first()
             self._merge(inspected, before, previous.last_id if previous else last_stored_id, batch_id)
 
-        return self._start(_for_each_delivery(self.spark, deliveries, encoding, files_per_batch, merge))
+        return _watch_deliveries(self, deliveries, encoding, files_per_batch, merge)
 
     def tables(self) -> Tables:
         before, added = self._before.tables(), self.added()
@@ -169,7 +169,7 @@ class ExtractMonitor(StreamingJob):
             inspected = cleaning.inspect_lines(records, date_pattern)
             self._log.append(cleaning.funnel_counts(inspected, ["file_name"]), batch_id)
 
-        return self._start(_for_each_delivery(self.spark, deliveries, encoding, files_per_batch, log_files))
+        return _watch_deliveries(self, deliveries, encoding, files_per_batch, log_files)
 
     def read(self) -> DataFrame:
         """One row per file that holds a record."""
@@ -180,28 +180,34 @@ class ExtractMonitor(StreamingJob):
         return AppendTable(self.spark, f"{self.folder}/funnel_log", f"file_name string, {_FUNNEL}")
 
 
-def _for_each_delivery(
-    spark: SparkSession, folder: str, encoding: str, files_per_batch: int, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
+def _watch_deliveries(
+    job: StreamingJob, folder: str, encoding: str, files_per_batch: int, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
     """Hand over the records of new files. They must appear whole, for instance by being moved into the folder.
 
     The stream carries only names and sizes, at most `files_per_batch` at a time. The batch reader
     then parses those files, so a very large one is split like anywhere else. Spark never reports a
     name that begins with `_` or `.`, so such a file stops the stream rather than go unnoticed.
+    A job without an interval takes only the files that are there as it starts, and so looks only then.
+
+    Spark lists arrivals under the live settings of the job's session. One that is not from `build_session`
+    should keep `small_file_settings` while the stream runs.
     """
+    spark = job.spark
 
-    def refuse_hidden_files() -> None:
-        for file in files.list_files(spark, folder):
-            if file.size and HIDDEN_NAME.search(file.name):
+    def refuse_hidden_files(session: SparkSession) -> None:
+        for file in list_extracts(session, folder):
+            if HIDDEN_NAME.search(file.name):
                 raise ValueError(f"A stream cannot see {file.name} in {folder}; rename it and start again")
 
     def read_batch(arrived: DataFrame, batch_id: int) -> None:
-        refuse_hidden_files()
+        if job.interval:
+            refuse_hidden_files(arrived.sparkSession)
         listed = [files.File(*row) for row in arrived.collect()]
         handle(read_extract_folder(arrived.sparkSession, folder, listed, encoding), batch_id)
 
-    refuse_hidden_files()
+    refuse_hidden_files(spark)
     listing = "path string, modificationTime timestamp, length bigint, content binary"
-    arrivals = watch_files(spark, listing, files_per_batch).load(folder, "binaryFile", recursiveFileLookup=True)
-    name = scanned_file_name(files.folder_uri(spark, folder))
-    return arrivals.select(name, "length", F.unix_millis("modificationTime")).writeStream.foreachBatch(read_batch)
+    with temporary_settings(spark, files.small_file_settings(spark)):
+        arrivals = watch_files(spark, listing, files_per_batch).load(folder, "binaryFile", recursiveFileLookup=True)
+        return job._start(file_entries(arrivals, files.folder_uri(spark, folder)).writeStream.foreachBatch(read_batch))
