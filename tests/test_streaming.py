@@ -22,7 +22,7 @@ from tillroll.sources.ranged import RangedTable
 from tillroll.sources.tables import read_tables
 from tillroll.streaming import sinks
 from tillroll.streaming.customers import ChurnAlerts, CustomerRfm, RequestScorer
-from tillroll.streaming.inputs import combine_in_tasks, read_stream, replay
+from tillroll.streaming.inputs import BACKFILL_BATCHES, combine_in_tasks, read_stream, replay
 from tillroll.streaming.job import STATE_SETTINGS
 from tillroll.streaming.loading import ExtractMerger, ExtractMonitor, TableLoader
 from tillroll.streaming.sales import CountryRevenue, WeeklySales
@@ -179,6 +179,13 @@ def test_a_running_stream_stops_at_a_file_that_it_cannot_see(spark, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize("archived", [400, 40_000])
+def test_a_larger_archive_is_backfilled_in_no_more_batches(spark, empty_shop, monkeypatch, archived):
+    monkeypatch.setattr(streams, "restore_archive", lambda *_: spark.range(archived))
+    *_, files_per_batch = streams._deliver_archive(spark, empty_shop)
+    assert len(range(0, archived, files_per_batch)) == BACKFILL_BATCHES
+
+
 def test_merged_extracts_survive_late_files_a_crash_and_compaction(spark, tmp_path, crash_then_resume):
     def deliver(name: str, *lines: str) -> None:
         (deliveries / name).write_text("\n".join([shops.HEADER, *lines]), encoding="utf-8")

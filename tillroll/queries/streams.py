@@ -19,7 +19,7 @@ from tillroll.sources.files import small_file_settings
 from tillroll.sources.scratch import workspace
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.streaming.customers import ChurnAlerts, CustomerRfm, RequestScorer
-from tillroll.streaming.inputs import BACKFILL_BATCHES, FILES_PER_BATCH, replay
+from tillroll.streaming.inputs import BACKFILL_BATCHES, replay
 from tillroll.streaming.job import StreamingJob
 from tillroll.streaming.loading import ExtractMerger, ExtractMonitor, TableLoader
 from tillroll.streaming.sales import CountryRevenue, WeeklySales
@@ -77,10 +77,13 @@ def stream_merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliver_archive(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, int]:
-    """A folder of the archived extracts, their real names, and how many of them make a batch."""
+    """A folder of the archived extracts, their real names, and how many of them make a batch.
+
+    Every batch of a merge reads the stored keys, so the number of batches must not grow with the archive.
+    """
     deliveries = workspace(spark, "deliveries")
     names = restore_archive(read_table(spark, data_dir, "extract_files"), deliveries)
-    return deliveries, names, min(names.count() // BACKFILL_BATCHES + 1, FILES_PER_BATCH)
+    return deliveries, names, names.count() // BACKFILL_BATCHES + 1
 
 
 WEEKLY_SALES_SQL = f"""

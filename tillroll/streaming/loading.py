@@ -149,7 +149,8 @@ class ExtractMerger(_TableKeeper):
         lines = normalize.without_resent_lines(storable, before.invoices, self._order)
         self.quarantine.append(cleaning.schema_violations(clean), batch_id)
         firsts = {name: first_lines(lines, name, self._order) for name in PARENT_COLUMNS}
-        parents = {name: normalize.unseen(rows, before[name]) for name, rows in firsts.items()}
+        # The lines of stored invoices are gone already.
+        parents = firsts | {name: normalize.unseen(firsts[name], before[name]) for name in ("customers", "products")}
         self._write(parents, normalize.build_items(lines, self._order, last_id + 1), batch_id)
         fates = cleaning.line_fates(inspected, storable, lines)
         self.report.append(fates.withColumn("last_id", F.col("loaded") + last_id), batch_id)
