@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 from tillroll.models.training import MAX_TASK_ROWS, training_tasks
+from tillroll.operators import sizing
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.loyalty import monthly_churn
 from tillroll.operators.normalize import transactions
 from tillroll.operators.rfm import customer_behaviour
 from tillroll.operators.sales import order_totals
+from tillroll.plans.sql_script import export_script
 from tillroll.queries import business, customers, evaluation, exploration, forecasts, loading, stored
 from tillroll.settings import SNAPSHOT
 from tillroll.sources.tables import Tables, read_tables
@@ -62,6 +64,23 @@ def test_rows_per_training_task_are_bounded():
     assert all(10**power / training_tasks(10**power) <= MAX_TASK_ROWS for power in range(12))
 
 
+def test_a_script_over_larger_tables_gets_more_tasks(spark, awkward_shop, tmp_path, monkeypatch):
+    tables, settings = read_tables(spark, awkward_shop), spark.conf.getAll
+    script = "SELECT invoice_no, count(*) AS lines, spark_partition_id() AS task FROM invoice_items GROUP BY invoice_no"
+    (few,) = export_script(tables, script, str(tmp_path)).values()
+    monkeypatch.setattr(sizing, "_STORED_BYTES_PER_PARTITION", sizing.estimated_bytes(tables.invoice_items) // 12)
+    (many,) = export_script(tables, script, str(tmp_path)).values()
+    assert few.select("task").distinct().count() == 3 and many.select("task").distinct().count() >= 12
+    assert_same_rows(many.drop("task"), few.drop("task"))
+    assert spark.conf.getAll == settings
+
+
+def test_finer_settings_stay_and_unknown_sizes_add_no_tasks(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    settings = sizing.bounded_task_settings(spark.createDataFrame([(1,)], "id int"))
+    assert (settings["spark.sql.files.maxPartitionBytes"], settings["spark.sql.shuffle.partitions"]) == ("1024", "3")
+
+
 def test_a_hot_product_is_split_over_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40"})
     tables = Tables.of(

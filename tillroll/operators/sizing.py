@@ -9,6 +9,9 @@ _BYTES_PER_TASK = 16 * 2**20
 # Spark does not cut a scan into tasks smaller than this.
 _LEAST_SCAN_BYTES = 4 * 2**20
 
+# Parquet rows take some fifty times their stored size once they are joined, sorted or grouped.
+_STORED_BYTES_PER_PARTITION = 4 * 2**20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's estimate: the file size for a scan, and a gross overestimate after a join."""
@@ -40,6 +43,27 @@ def task_count(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, by_size)
 
 
+def bounded_task_settings(*tables: DataFrame) -> dict[str, str]:
+    """Settings under which larger tables are scanned, joined and grouped by more tasks rather than larger ones.
+
+    Adaptive execution merges small partitions but splits none that are all too large. Finer settings stay.
+    """
+    spark = tables[0].sparkSession
+    by_size = sum(map(_file_bytes, tables)) // _STORED_BYTES_PER_PARTITION
+    settings = {"spark.sql.shuffle.partitions": max(shuffle_partitions(spark), by_size)}
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        current = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+        settings[name] = min(current, _BYTES_PER_TASK)
+    return {name: str(value) for name, value in settings.items()}
+
+
+def _file_bytes(df: DataFrame) -> int:
+    """The size of the files that the rows are read from. Estimates of joins and other sources are too wild to use."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.productPrefix() == "FileSourceScanExec")
+    return sum(scan.relation().sizeInBytes() for scan in scans)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle the rows over all cores ahead of work that is costly per row.
 

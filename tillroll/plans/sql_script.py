@@ -9,6 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tillroll.operators.analyst_sql import bound_values, offer_tables, split_statements
+from tillroll.operators.sizing import bounded_task_settings
+from tillroll.session import temporary_settings
 from tillroll.sources.publishing import new_version, read_parquet
 from tillroll.sources.tables import Tables
 
@@ -24,10 +26,12 @@ def export_script(
 
     The results are published together as a new version of the folder, so a rerun replaces all the
     earlier ones and a script that fails leaves them in place. Returns them by number, as read back.
+    While the script runs, the number of tasks follows the size of the tables.
     """
     statements, results = list(split_statements(script)), {}
-    spark = offer_tables(tables, script)
-    with new_version(spark, folder) as version:
+    spark, settings = tables.invoices.sparkSession, bounded_task_settings(*(rows for _, rows in tables.items()))
+    with temporary_settings(spark, settings), new_version(spark, folder) as version:
+        offer_tables(tables, script)
         for number, statement in enumerate(statements, start=1):
             path = f"{version}/statement-{number:03d}"
             try:
