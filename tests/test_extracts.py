@@ -124,6 +124,13 @@ def test_a_field_may_be_longer_than_a_split(spark, configure, tmp_path, whole_fi
     assert_same_rows(read_extract_folder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes), expected)
 
 
+def test_a_folder_of_ordinary_names_is_not_walked_file_by_file(spark, tmp_path, monkeypatch):
+    extracts = {f"day {day}/a+%41[é].csv": f"{HEADER}\n{day},a".encode() for day in range(40)}
+    expected = deliver(tmp_path / "in [1]", extracts | {"_SUCCESS": b""})
+    monkeypatch.setattr("tillroll.sources.files.list_files", lambda *_: pytest.fail("The folder was walked"))
+    assert_same_rows(read_extract_folder(spark, str(tmp_path / "in [1]")), expected)
+
+
 def test_only_the_named_files_are_read(spark, tmp_path):
     expected = [record for record in deliver(tmp_path, ODD_FILES) if record[0] == "quotes+%41[a]*.csv"]
     chosen = [file for file in list_files(spark, str(tmp_path)) if file.name.startswith("quotes")]

@@ -13,7 +13,9 @@ from tillroll.operators.audit import integrity_audit, load_summary
 from tillroll.operators.normalize import new_rows, sales_of_lines, without_resent_lines
 from tillroll.operators.shaping import side_by_side, union_all
 from tillroll.plans.outputs import Outputs
+from tillroll.session import temporary_settings
 from tillroll.sources.extracts import RawSource
+from tillroll.sources.files import small_file_settings
 from tillroll.sources.scratch import stage
 from tillroll.sources.tables import Tables
 
@@ -77,7 +79,8 @@ def load_lines(raw: DataFrame, order: Sequence[str], outputs: Outputs, date_patt
     ones included. The extract is parsed only once.
     """
     # With the verdict stored, each table's build reads only the columns that it needs.
-    inspected = stage(cleaning.inspect_lines(raw, date_pattern).withColumn("is_rejected", cleaning.breaks_schema()))
+    with temporary_settings(raw.sparkSession, small_file_settings(raw.sparkSession)):
+        inspected = stage(cleaning.inspect_lines(raw, date_pattern).withColumn("is_rejected", cleaning.breaks_schema()))
     clean = cleaning.kept_lines(inspected)
     quarantine = cleaning.schema_violations(clean.where("is_rejected").drop("is_rejected"))
     outputs.report_all("load", {"cleaning_funnel": cleaning.cleaning_funnel(inspected), "quarantine": quarantine})

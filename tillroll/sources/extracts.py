@@ -38,6 +38,9 @@ WHOLE_FILE_BYTES = 32 * 2**20
 HIDDEN_NAME = re.compile(r"(^|/)[_.]|\._COPYING_$")
 _COMPRESSED_NAME = re.compile(r"\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$", re.IGNORECASE)
 
+# On a local disk Hadoop would put a checksum file beside every file, which costs as much as a small file itself.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 @dataclass(frozen=True)
 class RawSource:
@@ -82,7 +85,7 @@ def read_extract_folder(
     `file_name` is the path below the folder. Neither a file's name nor its size affects its rows:
     none is skipped or decompressed, and the bytes are parsed as `read_extract_archive` parses them.
     """
-    listed = files.list_files(spark, folder) if only is None else only
+    listed = list_extracts(spark, folder) if only is None else only
     root = files.folder_uri(spark, folder)
     small = [file.name for file in listed if 0 < file.size <= whole_file_bytes]
     large = [file.name for file in listed if file.size > whole_file_bytes]
@@ -136,7 +139,7 @@ def restore_archive(archive: DataFrame, folder: str) -> DataFrame:
     line = F.encode(before_last_line_feed(F.col("text")), ENCODING).cast("string")
     # On some object stores the job's success marker has content, and would count as a delivery.
     writer = texts.select("delivery", line).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.partitionBy("delivery").text(folder, "none", lineSep="\n")
+    writer.options(**_NO_CHECKSUM_FILES).partitionBy("delivery").text(folder, "none", lineSep="\n")
     return stage(archive.select(delivery, "file_name"))
 
 
@@ -161,7 +164,9 @@ def _scans(
     paths = [f"{unquote(root)}/{name}" for name in sorted(set(names) - set(awkward))]
     if paths:
         paths = [everything] if everything and not awkward else paths
-        yield reader().load(list(map(_escape_glob, paths))).withColumn("file_name", scanned_file_name(root))
+        with temporary_settings(spark, files.small_file_settings(spark)):
+            scan = reader().load(list(map(_escape_glob, paths)))
+        yield scan.withColumn("file_name", scanned_file_name(root))
     if awkward:
         view, targets = f"extracts{uuid4().hex}", {name.encode().hex(): f"{root}/{quote(name)}" for name in awkward}
         links = {f"fs.viewfs.mounttable.{view}.link./{alias}": target for alias, target in targets.items()}

@@ -58,7 +58,7 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """By default Spark starts a task for each path that it lists, and plans a scan as if no file were below 4 MiB."""
     return {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.openCostInBytes": "16k",
     }
 
 
