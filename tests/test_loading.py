@@ -1,5 +1,6 @@
 """Cleaning, loading and merging, on a made-up dirty extract whose results are worked out by hand."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -140,6 +141,12 @@ def test_compaction_changes_no_row_and_later_loads_go_on(spark, awkward_shop, lo
     assert added and load(NEXT_EXTRACT).after.invoice_items.count() == original.invoice_items.count() + added
 
 
+def test_no_task_of_a_compaction_takes_more_than_one_file(spark, awkward_shop, outputs):
+    compaction.compact(read_tables(spark, awkward_shop), outputs.warehouse)
+    written = outputs.warehouse.tables().invoice_items.inputFiles()
+    assert len({re.search(r"/part-(\d+)", path)[1] for path in written}) == len(written) > 10
+
+
 def test_a_time_must_follow_one_of_the_patterns_exactly(spark):
     good = ["2011-03-01 08:05:00", "1/3/2011 8:05", "01/03/2011 08:05"]
     bad = ["29/2/2011 8:05", "1/3/2011 24:00", "001/3/2011 8:05", "1/3/11 8:05", '"1/3/2011 8:05"', "1/3/2011 8:05 "]

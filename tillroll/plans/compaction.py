@@ -1,9 +1,9 @@
 """Rewriting tables that many loads left in small files into few files, with sales stored by month."""
 
 from functools import partial
-from itertools import chain
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_of
@@ -11,14 +11,18 @@ from tillroll.functions.money import line_revenue, money_sum
 from tillroll.operators.audit import table_profiles
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.shaping import union_all
+from tillroll.operators.sizing import bounded_task_settings
 from tillroll.schemas import MONEY
-from tillroll.session import concurrently
+from tillroll.session import concurrently, temporary_settings
 from tillroll.sources.tables import Tables, Warehouse
 
 # A month is cut into several files only if each then holds about this many rows.
 ROWS_PER_FILE = 16_000_000
 NO_MONTH = "none"
 
+# Otherwise Spark sorts a task's rows by month before it writes them, even if they are all of one month.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def compact(
     tables: Tables, target: Warehouse, note: dict | None = None, rows_per_file: int = ROWS_PER_FILE
@@ -28,6 +32,17 @@ def compact(
     The copy is compared with the original and then published in one step, so readers see every row
     exactly once whenever the job stops. Later loads append to it. The old files are left in place.
     """
+    settings = bounded_task_settings(*(rows for _, rows in tables.items())) | _UNSORTED_WRITES
+    with temporary_settings(target.spark, settings), target.rewrite(note) as version:
+        _write_by_month(tables, version, rows_per_file)
+        written = target.read([version])
+        if changed := set(table_profiles(written).collect()) - set(table_profiles(tables).collect()):
+            raise RuntimeError(f"The rewritten tables differ from the originals: {changed}")
+    return file_layout(written)
+
+
+def _write_by_month(tables: Tables, version: str, rows_per_file: int) -> None:
+    """Each file has a task of its own, which streams the rows into it and so holds none of them."""
     months = tables.invoices.select("invoice_no", month_label(month_of("invoice_date")).alias("month"))
     item_counts = tables.invoice_items.groupBy("invoice_no").count().join(months, "invoice_no", "left")
     dated = {
@@ -35,22 +50,21 @@ def compact(
         "invoice_items": lookup_join(tables.invoice_items, months, "invoice_no", ["id"], "left"),
     }
 
-    def write(name: str, version: str) -> None:
+    def write(name: str) -> None:
         rows = dated[name] if name in dated else tables[name].withColumn("month", F.lit(NO_MONTH))
         counts = item_counts if name == "invoice_items" else rows.withColumn("count", F.lit(1))
         sizes = counts.fillna(NO_MONTH, "month").groupBy("month").sum("count").collect()
         file_counts = {month: max(1, size // rows_per_file) for month, size in sizes} or {NO_MONTH: 1}
-        files_of_month = F.create_map(*map(F.lit, chain.from_iterable(file_counts.items())))[F.col("month")]
-        file = F.pmod(F.xxhash64(tables[name].columns[0]), files_of_month)
-        grouped = rows.fillna(NO_MONTH, "month").repartition(sum(file_counts.values()), "month", file)
+        first_files = dict(zip(file_counts, accumulate(file_counts.values(), initial=0)))
+        file = _of_month(first_files) + F.pmod(F.xxhash64(tables[name].columns[0]), _of_month(file_counts))
+        grouped = rows.fillna(NO_MONTH, "month").repartitionById(sum(file_counts.values()), file.cast("int"))
         grouped.write.option("maxRecordsPerFile", 0).partitionBy("month").parquet(f"{version}/{name}")
 
-    with target.rewrite(note) as version:
-        concurrently(target.spark, [partial(write, name, version) for name, _ in tables.items()])
-        written = target.read([version])
-        if changed := set(table_profiles(written).collect()) - set(table_profiles(tables).collect()):
-            raise RuntimeError(f"The rewritten tables differ from the originals: {changed}")
-    return file_layout(written)
+    concurrently(months.sparkSession, [partial(write, name) for name, _ in tables.items()])
+
+
+def _of_month(numbers: dict[str, int]) -> Column:
+    return F.create_map(*map(F.lit, chain.from_iterable(numbers.items())))[F.col("month")]
 
 
 def file_layout(compacted: Tables) -> DataFrame:
