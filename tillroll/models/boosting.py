@@ -10,6 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.models.binned_fit import fit_binned
 from tillroll.models.training import VECTOR, training_set, with_vector
 from tillroll.settings import SEED
 from tillroll.sources import files
@@ -19,6 +20,9 @@ _MODEL_TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, GBTRegr
 # Rows with equal targets can show a gain of this size, and must not be split for it.
 _ROUNDING_NOISE = 1e-12
 
+# Below this, launching tasks takes most of a fit's time, so there is little to gain over MLlib's own.
+LEAST_BINNED_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -70,6 +74,8 @@ class BoostedTrees:
             maxBins=boosting.bins,
             seed=boosting.seed,
         )
+        if training.size >= LEAST_BINNED_ROWS:
+            return cls(tuple(features), fit_binned(learner, training))
         return cls(tuple(features), learner.fit(training.rows) if training.size else None)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
