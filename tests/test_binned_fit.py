@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tests.support import assert_same_rows
 from tillroll.models import binned_rows, boosting
 from tillroll.models.boosting import BoostedTrees, saved_nodes
-from tillroll.models.churn import CHURN_BOOSTING, FEATURES
+from tillroll.models.churn import CHURN_BOOSTING, FEATURES, cross_validate
 from tillroll.models.forecast import FORECAST_BOOSTING
 
 
@@ -77,3 +77,10 @@ def test_a_level_of_a_large_regression_takes_one_task(spark):
 
 def test_rows_per_pass_task_are_bounded():
     assert all(10**power / binned_rows.pass_tasks(10**power, 12) <= binned_rows.MOST_TASK_ROWS for power in range(12))
+
+
+def test_binned_fits_side_by_side_validate_like_those_of_mllib(spark, monkeypatch):
+    validate = partial(cross_validate, customers(spark, 4_000), replace(CHURN_BOOSTING, trees=2))
+    expected = validate().collect()
+    monkeypatch.setattr(boosting, "LEAST_BINNED_ROWS", 1)
+    assert_same_rows(validate(), expected)
