@@ -12,9 +12,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from tests.support import assert_same_rows
-from tillroll.models import binned_rows, boosting
+from tillroll.models import binned_rows, boosting, shapley
 from tillroll.models.boosting import BoostedTrees, saved_nodes
-from tillroll.models.churn import CHURN_BOOSTING, FEATURES, cross_validate
+from tillroll.models.churn import CHURN_BOOSTING, FEATURES, ChurnModel, cross_validate
 from tillroll.models.forecast import FORECAST_BOOSTING
 
 
@@ -84,3 +84,11 @@ def test_binned_fits_side_by_side_validate_like_those_of_mllib(spark, monkeypatc
     expected = validate().collect()
     monkeypatch.setattr(boosting, "LEAST_BINNED_ROWS", 1)
     assert_same_rows(validate(), expected)
+
+
+def test_a_binned_model_is_explained_like_that_of_mllib(spark, tmp_path, monkeypatch):
+    rows, few_trees = customers(spark, 4_000), replace(CHURN_BOOSTING, trees=2)
+    ChurnModel.fit(rows, few_trees).save(spark, f"{tmp_path}/mllib")
+    monkeypatch.setattr(boosting, "LEAST_BINNED_ROWS", 1)
+    ChurnModel.fit(rows, few_trees).save(spark, f"{tmp_path}/binned")
+    assert_same_rows(*[shapley.explain(customers(spark, 50), f"{tmp_path}/{name}") for name in ("binned", "mllib")])
