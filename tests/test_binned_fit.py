@@ -92,3 +92,9 @@ def test_a_binned_model_is_explained_like_that_of_mllib(spark, tmp_path, monkeyp
     monkeypatch.setattr(boosting, "LEAST_BINNED_ROWS", 1)
     ChurnModel.fit(rows, few_trees).save(spark, f"{tmp_path}/binned")
     assert_same_rows(*[shapley.explain(customers(spark, 50), f"{tmp_path}/{name}") for name in ("binned", "mllib")])
+
+
+def test_a_level_of_a_large_churn_model_takes_one_task(spark):
+    fit = partial(ChurnModel.fit, customers(spark, 200_000))
+    one, two = (tasks_of(spark, partial(fit, replace(CHURN_BOOSTING, trees=trees))) for trees in (1, 2))
+    assert two - one == CHURN_BOOSTING.depth
