@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from unittest.mock import Mock
 from uuid import uuid4
 
 import numpy as np
@@ -98,3 +99,29 @@ def test_a_level_of_a_large_churn_model_takes_one_task(spark):
     fit = partial(ChurnModel.fit, customers(spark, 200_000))
     one, two = (tasks_of(spark, partial(fit, replace(CHURN_BOOSTING, trees=trees))) for trees in (1, 2))
     assert two - one == CHURN_BOOSTING.depth
+
+
+def test_folds_divide_the_cores_between_them(spark, monkeypatch):
+    tasks, histograms = set(), binned_rows.BinnedRows.histograms
+
+    def counted(rows, *args):
+        tasks.add(rows._packed.getNumPartitions())
+        return histograms(rows, *args)
+
+    monkeypatch.setattr(boosting, "LEAST_BINNED_ROWS", 1)
+    monkeypatch.setattr(binned_rows, "LEAST_TASK_ROWS", 10)
+    monkeypatch.setattr(binned_rows.BinnedRows, "histograms", counted)
+    cross_validate(customers(spark, 400), replace(CHURN_BOOSTING, trees=1, depth=1), folds=2)
+    assert tasks == {spark.sparkContext.defaultParallelism // 2}
+
+
+@pytest.mark.parametrize(("width", "size", "passes"), [(8, 32, 4), (5, 7, 3), (1, 32, 1), (3, 256, 3)])
+def test_features_with_few_bins_are_counted_two_at_a_time(monkeypatch, width, size, passes):
+    chance = np.random.default_rng(0)
+    bins, labels = chance.integers(size, size=(width, 500), dtype=np.uint8), chance.normal(size=500)
+    sampled = chance.integers(2, size=500, dtype=np.uint32)
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    (counted,) = binned_rows._histograms({1: (0, 3)}, [3], 0, False, size, (bins, labels, sampled, np.zeros(500)))
+    inside = (bins[:, None] == np.arange(size)[:, None]) & (sampled == 1) & (bins[0] > 3)
+    np.testing.assert_allclose(counted, [inside.sum(axis=2), inside @ labels], rtol=0, atol=1e-12)
+    assert np.bincount.call_count == 2 * passes

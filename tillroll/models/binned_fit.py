@@ -42,14 +42,14 @@ class _Tree(NamedTuple):
 
 
 def fit_binned(
-    learner: GBTClassifier | GBTRegressor, training: TrainingSet
+    learner: GBTClassifier | GBTRegressor, training: TrainingSet, fits: int = 1
 ) -> GBTClassificationModel | GBTRegressionModel:
     """The model of a learner with the default loss, no row weights and its feature sample given as a share."""
     spark, is_class = training.rows.sparkSession, isinstance(learner, GBTClassifier)
     cuts, trees = _thresholds(learner, training.rows), []
     samples = row_samples(learner.getMaxIter(), learner.getSubsamplingRate(), learner.getSeed())
     share = float(learner.getFeatureSubsetStrategy())
-    with closing(BinnedRows(training, learner.getLabelCol(), is_class, cuts, samples)) as rows:
+    with closing(BinnedRows(training, learner.getLabelCol(), is_class, cuts, samples, fits)) as rows:
         for number in range(learner.getMaxIter()):
             if trees:
                 rows.add_tree(trees[-1].splits, trees[-1].steps())

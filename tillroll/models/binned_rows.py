@@ -26,21 +26,27 @@ LEAST_TASK_ROWS, MOST_TASK_ROWS = 500_000, 4_000_000
 _PARTITIONS_PER_BLOCK = 2
 _MOST_SUMS_COLLECTED = 256
 
+# With more bins, a table of two features is too large to repay the pass over the rows that it saves.
+_MOST_PAIRED_BINS = 32
+
 # The trees whose row samples share one integer. The margins are checkpointed after as many.
 _WORD = 32
 
 
 class BinnedRows:
-    """The rows with their margins under the trees so far, ready to count the residuals of the next tree."""
+    """The rows with their margins under the trees so far, ready to count the residuals of the next tree.
+
+    Every pass pays for each task that it launches, so `fits` that run side by side divide the cores between them.
+    """
 
     def __init__(
-        self, training: TrainingSet, label: str, is_class: bool, cuts: Sequence[np.ndarray], samples: Column
+        self, training: TrainingSet, label: str, is_class: bool, cuts: Sequence[np.ndarray], samples: Column, fits: int
     ) -> None:
         self._is_class, self._bins, self._trees = is_class, max(map(len, cuts)) + 1, 0
         bin_type = np.min_scalar_type(self._bins - 1)
         rows = training.rows.select(vector_to_array(VECTOR), F.col(label).cast("double"), samples)
         pieces = rows.mapInArrow(partial(_pack, cuts, bin_type), "bins binary, labels binary, samples binary").rdd
-        tasks = pass_tasks(training.size, pieces.context.defaultParallelism)
+        tasks = pass_tasks(training.size, ceil(pieces.context.defaultParallelism / fits))
         self._packed = (
             pieces.mapPartitionsWithIndex(lambda index, part: [(index, list(map(tuple, part)))])
             .partitionBy(tasks, int)
@@ -136,18 +142,26 @@ def _members(splits: Splits, bins: np.ndarray, inside: np.ndarray, node: int = R
 
 def _histograms(splits: Splits, leaves: list[int], tree: int, is_class: bool, size: int, block: tuple) -> np.ndarray:
     bins, labels, samples, margins = block
+    pairs = len(bins) // 2 if size <= _MOST_PAIRED_BINS else 0
+    paired = bins[:pairs] * np.uint16(size) + bins[pairs : 2 * pairs]
     totals = np.zeros((len(leaves), 2, len(bins), size))
     for leaf, inside in _members(splits, bins, samples & (1 << tree % _WORD) != 0):
         if leaf in leaves:
-            rows = np.flatnonzero(inside)
+            rows, own = np.flatnonzero(inside), totals[leaves.index(leaf)]
             residuals = _residuals(labels.take(rows), margins.take(rows), tree, is_class)
-            counts, sums = totals[leaves.index(leaf)]
-            for feature, column in enumerate(bins):
-                own = column.take(rows).astype(np.intp)
-                counts[feature], sums[feature] = np.bincount(own, None, size), np.bincount(own, residuals, size)
+            for feature, column in enumerate(paired):
+                table = _tally(column.take(rows), residuals, size * size).reshape(2, size, size)
+                own[:, feature], own[:, pairs + feature] = table.sum(axis=2), table.sum(axis=1)
+            for feature in range(2 * pairs, len(bins)):
+                own[:, feature] = _tally(bins[feature].take(rows), residuals, size)
     return totals
 
 
+def _tally(cells: np.ndarray, residuals: np.ndarray, size: int) -> np.ndarray:
+    cells = cells.astype(np.intp)
+    return np.array([np.bincount(cells, None, size), np.bincount(cells, residuals, size)])
+
+
 def _residuals(labels: np.ndarray, margins: np.ndarray, tree: int, is_class: bool) -> np.ndarray:
     """The first tree learns the labels; the others, the downhill slope of the log-loss or of the squared error."""
     if tree == 0:

@@ -58,7 +58,9 @@ class BoostedTrees:
         features: Sequence[str],
         label: str,
         boosting: Boosting,
+        fits: int = 1,
     ) -> "BoostedTrees":
+        """`fits` is the number of fits that share the cluster, this one included."""
         training = training_set(rows, keys, features, label)
         learner = estimator(
             featuresCol=VECTOR,
@@ -75,7 +77,7 @@ class BoostedTrees:
             seed=boosting.seed,
         )
         if training.size >= LEAST_BINNED_ROWS:
-            return cls(tuple(features), fit_binned(learner, training))
+            return cls(tuple(features), fit_binned(learner, training, fits))
         return cls(tuple(features), learner.fit(training.rows) if training.size else None)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:

@@ -113,8 +113,8 @@ class LogisticBaseline:
         return small_table(spark, rows, "term string, feature_mean double, feature_scale double, weight double")
 
 
-def _fit_trees(customers: DataFrame, boosting: Boosting) -> BoostedTrees:
-    return BoostedTrees.fit(GBTClassifier, customers, ["customer_id"], FEATURES, "churned", boosting)
+def _fit_trees(customers: DataFrame, boosting: Boosting, fits: int = 1) -> BoostedTrees:
+    return BoostedTrees.fit(GBTClassifier, customers, ["customer_id"], FEATURES, "churned", boosting, fits)
 
 
 @dataclass(frozen=True)
@@ -167,7 +167,7 @@ def cross_validate(customers: DataFrame, boosting: Boosting = CHURN_BOOSTING, fo
     folded = stratified_folds(customers, folds)
 
     def score_fold(fold: int) -> DataFrame:
-        trees = _fit_trees(folded.where(F.col("fold") != fold), boosting)
+        trees = _fit_trees(folded.where(F.col("fold") != fold), boosting, folds)
         scored = trees.predict(folded.where(F.col("fold") == fold), "probability")
         return materialize(scored.select(F.col("fold").alias("scorer"), "churned", "probability"))
 
