@@ -45,6 +45,7 @@ class BinnedRows:
         self._is_class, self._bins, self._trees = is_class, max(map(len, cuts)) + 1, 0
         bin_type = np.min_scalar_type(self._bins - 1)
         rows = training.rows.select(vector_to_array(VECTOR), F.col(label).cast("double"), samples)
+        rows = rows.withColumn("samples", _words(rows.schema["samples"].dataType.names))
         pieces = rows.mapInArrow(partial(_pack, cuts, bin_type), "bins binary, labels binary, samples binary").rdd
         tasks = pass_tasks(training.size, ceil(pieces.context.defaultParallelism / fits))
         self._packed = (
@@ -86,14 +87,12 @@ class BinnedRows:
 
 
 def row_samples(trees: int, share: float, seed: int) -> Column:
-    """A bit per tree that says whether it learns from the row. On a training set, MLlib draws the same rows."""
+    """A field per tree that says whether it learns from the row. On a training set, MLlib draws the same rows.
 
-    def word(first: int) -> Column:
-        seeds = range(seed + first + 1, seed + min(first + _WORD, trees) + 1)
-        bits = [f"if(rand({own}) < {share}D, shiftleft(1, {bit}), 0)" for bit, own in enumerate(seeds)]
-        return F.expr(" | ".join(bits))
-
-    return F.array(*map(word, range(0, trees, _WORD))).alias("samples")
+    Spark splits the code for so many fields. Drawn straight into integers, they make one method too long to compile.
+    """
+    draws = [f"rand({seed + tree + 1}) < {share}D AS tree{tree}" for tree in range(trees)]
+    return F.expr(f"struct({', '.join(draws)})").alias("samples")
 
 
 def pass_tasks(rows: int, cores: int) -> int:
@@ -101,6 +100,11 @@ def pass_tasks(rows: int, cores: int) -> int:
     return min(ceil(rows / LEAST_TASK_ROWS), cores * ceil(rows / (cores * MOST_TASK_ROWS)))
 
 
+def _words(trees: Sequence[str]) -> Column:
+    bits = [f"shiftleft(int(samples.{tree}), {number % _WORD})" for number, tree in enumerate(trees)]
+    return F.array(*[F.expr(" | ".join(bits[first : first + _WORD])) for first in range(0, len(bits), _WORD)])
+
+
 def _pack(
     cuts: Sequence[np.ndarray], bin_type: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
