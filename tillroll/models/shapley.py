@@ -96,7 +96,7 @@ def _explainer(
 
     @F.pandas_udf("array<double>")
     def contributions(values: pd.Series) -> pd.Series:
-        points = np.stack(values.to_numpy())
+        points = np.asfortranarray(np.stack(values.to_numpy()))
         return pd.Series(list(sum(_look_up(_TreeTable(*table), points) for table in shared.value)))
 
     return trees, contributions(_values(trees)), float(sum(table.expected for table in tables))
@@ -149,6 +149,27 @@ def _tabulate(nodes: Mapping[int, Row], weight: float, width: int, baseline: Seq
 
 
 def _look_up(table: _TreeTable, points: np.ndarray) -> np.ndarray:
+    """Points that no split of the tree tells apart have the same contributions, so one of them stands for all."""
+    cells = _cells(table, points)
+    examples = np.empty(cells.max() + 1, np.intp)
+    examples[cells] = np.arange(len(points))
+    return _sum_leaves(table, points[examples]).take(cells, axis=0)
+
+
+def _cells(table: _TreeTable, points: np.ndarray) -> np.ndarray:
+    """Numbers from 0 without gaps, equal for points on the same side of each of the tree's thresholds."""
+    cells = np.zeros(len(points), np.int64)
+    splits = sorted(set(zip(table.features.ravel().tolist(), table.lows.ravel().tolist())))
+    spare_bits = 63 - len(points).bit_length()
+    for start in range(0, len(splits), spare_bits):
+        for feature, threshold in splits[start : start + spare_bits]:
+            cells <<= 1
+            cells |= points[:, feature] > threshold
+        cells = pd.factorize(cells)[0]
+    return cells
+
+
+def _sum_leaves(table: _TreeTable, points: np.ndarray) -> np.ndarray:
     asked = points.T[table.features]
     passed = (asked > table.lows[..., None]) & (asked <= table.highs[..., None])
     outcomes = sum(passed[:, step].astype(np.uint16) << step for step in range(passed.shape[1]))

@@ -28,10 +28,10 @@ def _outputs(customers: DataFrame) -> Outputs:
     return outputs_for(customers.select("customer_id", "churned", *FEATURES), "churn")
 
 
-def _trained(customers: DataFrame) -> Outputs:
+def _trained(customers: DataFrame, split: DataFrame | None = None) -> Outputs:
     outputs = _outputs(customers)
     if not has_model(outputs, jobs.MODEL):
-        model = ChurnModel.fit(in_split(stratified_split(customers), TRAIN))
+        model = ChurnModel.fit(in_split(stratified_split(customers) if split is None else split, TRAIN))
         model.save(outputs.spark, outputs.model_folder(jobs.MODEL))
     return outputs
 
@@ -79,7 +79,8 @@ def churn_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out customer's churn score, split into the contributions of the eight features."""
     customers = _behaviour(spark, data_dir)
-    return shapley.explain(in_split(stratified_split(customers), TEST), _trained(customers).model_folder(jobs.MODEL))
+    split = stratified_split(customers)
+    return shapley.explain(in_split(split, TEST), _trained(customers, split).model_folder(jobs.MODEL))
 
 
 def churn_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
