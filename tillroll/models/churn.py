@@ -55,6 +55,7 @@ PRESETS = {
 
 # MLlib does not shrink the values of small leaves, so a minimum leaf size does that job.
 CHURN_BOOSTING = Boosting(trees=300, depth=5, feature_sample=0.8, leaf_scale=5, bins=32)
+FOLDS = 5
 
 
 def _inputs() -> dict[str, Column]:
@@ -125,8 +126,9 @@ class ChurnModel:
     scaling: Scaling
 
     @classmethod
-    def fit(cls, customers: DataFrame, boosting: Boosting = CHURN_BOOSTING) -> "ChurnModel":
-        return cls(_fit_trees(customers, boosting), Scaling.fit(customers, _inputs()))
+    def fit(cls, customers: DataFrame, boosting: Boosting = CHURN_BOOSTING, fits: int = 1) -> "ChurnModel":
+        """`fits` is the number of fits that share the cluster, this one included."""
+        return cls(_fit_trees(customers, boosting, fits), Scaling.fit(customers, _inputs()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         with new_version(spark, folder) as path:
@@ -161,7 +163,7 @@ class ChurnModel:
         return small_table(held_out.sparkSession, rows, "trees int, log_loss double")
 
 
-def cross_validate(customers: DataFrame, boosting: Boosting = CHURN_BOOSTING, folds: int = 5) -> DataFrame:
+def cross_validate(customers: DataFrame, boosting: Boosting = CHURN_BOOSTING, folds: int = FOLDS) -> DataFrame:
     """Each stratified fold's AUC under a model of the other folds, with their mean and deviation."""
     spark = customers.sparkSession
     folded = stratified_folds(customers, folds)

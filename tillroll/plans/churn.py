@@ -9,7 +9,7 @@ from tillroll.functions.labels import risk_band
 from tillroll.models import shapley
 from tillroll.models.boosting import Boosting
 from tillroll.models.calibration import Calibration
-from tillroll.models.churn import CHURN_BOOSTING, FEATURES, PRESETS, ChurnModel, LogisticBaseline, cross_validate
+from tillroll.models.churn import CHURN_BOOSTING, FEATURES, FOLDS, PRESETS, ChurnModel, LogisticBaseline, cross_validate
 from tillroll.operators import evaluation
 from tillroll.operators.customer_reports import win_back_list
 from tillroll.operators.sampling import TEST, TRAIN, in_split, stratified_split
@@ -27,7 +27,7 @@ def train_churn(outputs: Outputs, boosting: Boosting = CHURN_BOOSTING) -> DataFr
     Returns every customer's label, split and two probabilities. Cross-validation shares nothing
     with the rest and runs beside it.
     """
-    customers = materialize(outputs.read_export("customer_features"))
+    customers = materialize(outputs.read_export("customer_features").select("customer_id", "churned", *FEATURES))
 
     def validate() -> None:
         outputs.report("churn", "cross_validation", cross_validate(customers, boosting))
@@ -40,7 +40,7 @@ def _fit_and_evaluate(customers: DataFrame, outputs: Outputs, boosting: Boosting
     split = stratified_split(customers, seed=boosting.seed)
     train, test = in_split(split, TRAIN), in_split(split, TEST)
     baseline, model = concurrently(
-        outputs.spark, [partial(LogisticBaseline.fit, train), partial(ChurnModel.fit, train, boosting)]
+        outputs.spark, [partial(LogisticBaseline.fit, train), partial(ChurnModel.fit, train, boosting, FOLDS + 1)]
     )
     model.save(outputs.spark, outputs.model_folder(MODEL))
 
