@@ -1,13 +1,17 @@
 """Revenue, shares and the two kinds of rounding.
 
-Money is summed as decimals, so totals are exact and do not depend on row order.
+Money is summed as decimals or as whole cents, so totals are exact and do not depend on row order.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.schemas import LINE_MONEY, MONEY
 
+_BILLION = 10**9
+
 
 def line_revenue() -> Column:
     return (F.col("quantity") * F.col("unit_price")).cast(LINE_MONEY)
@@ -17,6 +21,28 @@ def money_sum(amount: Column | str) -> Column:
     return F.sum(amount).cast(MONEY)
 
 
+def in_cents(price: Column) -> Column:
+    return (price * 100).cast("bigint")
+
+
+def cents_in_parts(cents: Column, times: Column) -> tuple[Column, Column]:
+    """A price in cents times an integer, as billions of cents and the rest, since one long cannot hold every product.
+
+    Spark sums longs several times faster than decimals of over 18 digits. `money_of` joins the sums again.
+    """
+
+    def billions(amount: Column) -> Column:
+        return F.call_function("div", amount, F.lit(_BILLION))
+
+    rest = cents % _BILLION * times
+    return billions(cents) * times + billions(rest), rest % _BILLION
+
+
+def money_of(billions: Column, rest: Column) -> Column:
+    cents = billions.cast("decimal(19,0)") * _BILLION + rest
+    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
 def mean_in_cents(total: Column, count: Column) -> Column:
     """The exact quotient of a money total and a positive count, rounded half-up to cents.
 

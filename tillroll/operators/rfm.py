@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import days_until, local_time, whole_days_between
 from tillroll.functions.labels import rule_segment
-from tillroll.functions.money import line_revenue, mean_in_cents, money_sum, round_half_even
+from tillroll.functions.money import cents_in_parts, in_cents, mean_in_cents, money_of, money_sum, round_half_even
 from tillroll.operators.ranking import quantile_cuts
 from tillroll.operators.sales import known_before, order_totals, sales_lines, with_customer
 from tillroll.settings import CHURN_DAYS
@@ -74,32 +74,61 @@ def avg_order_value() -> Column:
 
 
 def customer_behaviour(tables: Tables, snapshot: date, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Recency, the eight behaviour features and the churn label of every buying customer.
+    """Recency, the eight behaviour features and the churn label of every buying customer."""
+    behaviour = _behaviour(_line_totals(tables, {"ever": F.lit(True)}).select("customer_id", "ever.*"), snapshot)
+    return behaviour.withColumn("churned", churn_label(F.col("recency"), churn_days))
 
-    The lines are scanned and joined once. Spark takes the two distinct counts by customer and order
-    and by customer and product first, keys that spread even the largest customer over all tasks.
+
+def _line_totals(tables: Tables, periods: Mapping[str, Column]) -> DataFrame:
+    """A row per customer, with a struct of totals for each period: a named condition on their lines.
+
+    The lines are scanned and joined once. Each is then grouped twice, by customer and order and by
+    customer and product, keys that spread even the largest customer over all tasks.
     """
-    totals = customer_totals(
-        sales_lines(tables),
-        frequency=F.count_distinct("invoice_no"),
-        monetary=F.sum(line_revenue()).cast("double"),
-        unique_products=F.count_distinct("stock_code"),
-        avg_unit_price=mean_in_cents(F.sum("unit_price"), F.count("*")).cast("double"),
-    )
-    recency = days_until(snapshot, "last_purchase_at")
+    cents, by_order, moment = in_cents(F.col("unit_price")), F.col("by_order"), F.col("invoice_date")
+    parts = (*cents_in_parts(cents, F.col("quantity")), *cents_in_parts(cents, F.lit(1)))
+    amounts = dict(zip(("spent_billions", "spent", "price_billions", "prices"), parts))
+    lines = with_customer(sales_lines(tables)).withColumns(amounts)
+    twice = lines.withColumn("by_order", F.explode(F.lit([True, False])))
+
+    subtotals, totals = [], []
+    for period, inside in periods.items():
+        once = by_order & inside
+        measures = {name: F.sum(F.when(once, F.col(name))) for name in amounts}
+        measures |= {"first": F.min(F.when(once, moment)), "last": F.max(F.when(once, moment))}
+        measures["lines"] = F.count_if(inside)
+        subtotals += [measure.alias(f"{period}_{name}") for name, measure in measures.items()]
+        own = {name: F.col(f"{period}_{name}") for name in measures}
+        occurs = (own["lines"] > 0) & F.col("key").isNotNull()
+        total = F.struct(
+            F.min(own["first"]).alias("first_purchase_at"),
+            F.max(own["last"]).alias("last_purchase_at"),
+            F.count_if(occurs & by_order).alias("frequency"),
+            F.count_if(occurs & ~by_order).alias("unique_products"),
+            F.sum(F.when(by_order, own["lines"])).alias("lines"),
+            money_of(F.sum(own["spent_billions"]), F.sum(own["spent"])).cast("double").alias("monetary"),
+            money_of(F.sum(own["price_billions"]), F.sum(own["prices"])).alias("summed_prices"),
+        )
+        totals.append(total.alias(period))
+
+    key = F.when(by_order, F.col("invoice_no")).otherwise(F.col("stock_code")).alias("key")
+    return twice.groupBy("customer_id", by_order, key).agg(*subtotals).groupBy("customer_id").agg(*totals)
+
+
+def _behaviour(totals: DataFrame, snapshot: date, *others: Column) -> DataFrame:
     lifespan = whole_days_between("first_purchase_at", "last_purchase_at")
     return totals.select(
         "customer_id",
-        recency.alias("recency"),
+        days_until(snapshot, "last_purchase_at").alias("recency"),
         "frequency",
         "monetary",
         "unique_products",
-        "avg_unit_price",
+        mean_in_cents(F.col("summed_prices"), F.col("lines")).cast("double").alias("avg_unit_price"),
         lifespan.alias("lifespan_days"),
         avg_order_value().alias("avg_order_value"),
         round_half_even(F.col("frequency") / (lifespan + 1), 4).alias("purchase_rate"),
         round_half_even(F.col("monetary") / F.col("unique_products"), 2).alias("revenue_per_product"),
-        churn_label(recency, churn_days).alias("churned"),
+        *others,
     )
 
 
