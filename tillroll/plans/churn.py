@@ -77,9 +77,11 @@ def calibrate_scores(customers: DataFrame, outputs: Outputs, seed: int = CHURN_B
     """Calibrate the saved model on its held-out customers, save that, and publish the corrected risk bands.
 
     The customers and the seed must be those of the training, so that the same ones are held out.
+    Customers who still carry the training's `split` are not ranked again.
     """
     spark, raw = outputs.spark, "boosted_probability"
-    scored = ChurnModel.load(spark, outputs.model_folder(MODEL)).score(stratified_split(customers, seed=seed), raw)
+    split = customers if "split" in customers.columns else stratified_split(customers, seed=seed)
+    scored = ChurnModel.load(spark, outputs.model_folder(MODEL)).score(split, raw)
     scored = materialize(scored.select("customer_id", "churned", "split", raw))
     Calibration.fit(in_split(scored, TEST), raw).save(spark, outputs.model_folder(CALIBRATION))
     calibrated = Calibration.load(spark, outputs.model_folder(CALIBRATION)).apply(scored, raw)

@@ -109,7 +109,8 @@ def explain_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's probability and risk band, corrected to the churn rates of the held-out ones."""
     customers = _behaviour(spark, data_dir)
-    return jobs.calibrate_scores(customers, _trained(customers))
+    split = stratified_split(customers)
+    return jobs.calibrate_scores(split, _trained(customers, split))
 
 
 def win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:
