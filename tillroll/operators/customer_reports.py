@@ -19,6 +19,8 @@ from tillroll.schemas import MONEY
 from tillroll.session import concurrently
 from tillroll.settings import SEED
 
+WIN_BACK_TIER = "At Risk"
+
 
 def overview_kpis(customers: DataFrame) -> DataFrame:
     """The headline figures. Order value is the mean over customers, not revenue over orders."""
@@ -129,7 +131,7 @@ def segment_sample(clustered: DataFrame, n: int = 2_000, seed: int = SEED) -> Da
     )
 
 
-def win_back_list(scored: DataFrame, customers: DataFrame, tier: str = "At Risk") -> DataFrame:
+def win_back_list(scored: DataFrame, customers: DataFrame, tier: str = WIN_BACK_TIER) -> DataFrame:
     """Members of the tier who are predicted to churn, with `priority` 1 for the likeliest leaver.
 
     `scored` holds both a `cluster_name` and a `churn_probability`.

@@ -11,7 +11,7 @@ from tillroll.models.boosting import Boosting
 from tillroll.models.calibration import Calibration
 from tillroll.models.churn import CHURN_BOOSTING, FEATURES, FOLDS, PRESETS, ChurnModel, LogisticBaseline, cross_validate
 from tillroll.operators import evaluation
-from tillroll.operators.customer_reports import win_back_list
+from tillroll.operators.customer_reports import WIN_BACK_TIER, win_back_list
 from tillroll.operators.sampling import TEST, TRAIN, in_split, stratified_split
 from tillroll.operators.sizing import spread
 from tillroll.plans.outputs import Outputs
@@ -114,6 +114,8 @@ def answer_what_if(requests: DataFrame, outputs: Outputs) -> DataFrame:
 def export_win_back_list(clustered: DataFrame, customers: DataFrame, outputs: Outputs) -> DataFrame:
     """Export the At Risk customers whom the saved model flags too, in order of priority."""
     model = ChurnModel.load(outputs.spark, outputs.model_folder(MODEL))
-    audience = win_back_list(materialize(model.score(clustered)), customers)
+    scored = model.score(clustered.where(F.col("cluster_name") == WIN_BACK_TIER))
+    members = materialize(scored.select("customer_id", "cluster_name", "recency", "monetary", "churn_probability"))
+    audience = win_back_list(members, customers)
     outputs.export("win_back_list", audience)
     return audience
