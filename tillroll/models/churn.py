@@ -18,7 +18,7 @@ from tillroll.models.boosting import BoostedTrees, Boosting
 from tillroll.models.scaling import Scaling
 from tillroll.models.training import VECTOR, training_set, with_vector
 from tillroll.operators.evaluation import roc_auc, with_advice
-from tillroll.operators.rfm import behaviour_and_outcome
+from tillroll.operators.rfm import behaviours_and_outcomes
 from tillroll.operators.sampling import TRAIN, in_split, stratified_folds, stratified_split
 from tillroll.operators.shaping import small_table, union_all
 from tillroll.session import concurrently
@@ -191,6 +191,6 @@ def forward_backtest(
 ) -> DataFrame:
     """Score the last churn period before the snapshot with a model of the period before that."""
     period = timedelta(days=churn_days)
-    trees = _fit_trees(behaviour_and_outcome(tables, snapshot - 2 * period, churn_days), boosting)
-    scored = trees.predict(behaviour_and_outcome(tables, snapshot - period, churn_days), "churn_probability")
+    earlier, later = behaviours_and_outcomes(tables, [snapshot - 2 * period, snapshot - period], churn_days)
+    scored = _fit_trees(earlier, boosting).predict(later, "churn_probability")
     return scored.select("customer_id", "frequency", "monetary", "churned", "churn_probability")

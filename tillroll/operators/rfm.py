@@ -193,12 +193,20 @@ def behaviour_and_outcome(tables: Tables, cutoff: date, churn_days: int = CHURN_
     The usual label shares its window with the features, which flatters a model. Here the two do
     not overlap.
     """
-    moment, end = F.col("invoice_date"), cutoff + timedelta(days=churn_days)
-    returned = (
-        order_totals(tables)
-        .where((moment >= local_time(cutoff)) & (moment < local_time(end)))
-        .select("customer_id", F.lit(0).alias("churned"))
-        .distinct()
-    )
-    behaviour = customer_behaviour(known_before(tables, cutoff), cutoff).drop("churned")
-    return behaviour.join(returned, "customer_id", "left").fillna(1, "churned")
+    return behaviours_and_outcomes(tables, [cutoff], churn_days)[0]
+
+
+def behaviours_and_outcomes(tables: Tables, cutoffs: Sequence[date], churn_days: int = CHURN_DAYS) -> list[DataFrame]:
+    """`behaviour_and_outcome` at each of the cut-offs, all from one pass over the lines."""
+    moment, wait, periods = F.col("invoice_date"), timedelta(days=churn_days), {}
+    for index, cutoff in enumerate(cutoffs):
+        periods[f"before{index}"] = moment < local_time(cutoff)
+        periods[f"after{index}"] = (moment >= local_time(cutoff)) & (moment < local_time(cutoff + wait))
+    orders = {name: F.col(name)["frequency"] for name in periods if name.startswith("after")}
+    totals = materialize(_line_totals(known_before(tables, max(cutoffs) + wait), periods).withColumns(orders))
+
+    def at(index: int, cutoff: date) -> DataFrame:
+        buyers = totals.select("customer_id", f"before{index}.*", f"after{index}").where(F.col("frequency") > 0)
+        return _behaviour(buyers, cutoff, (F.col(f"after{index}") == 0).cast("int").alias("churned"))
+
+    return [at(index, cutoff) for index, cutoff in enumerate(cutoffs)]
