@@ -14,7 +14,7 @@ from tillroll.functions.dates import days_until, local_time, whole_days_between
 from tillroll.functions.labels import rule_segment
 from tillroll.functions.money import cents_in_parts, in_cents, mean_in_cents, money_of, money_sum, round_half_even
 from tillroll.operators.ranking import quantile_cuts
-from tillroll.operators.sales import known_before, order_totals, sales_lines, with_customer
+from tillroll.operators.sales import baskets, heavy_keys, known_before, order_totals, sales_lines, with_customer
 from tillroll.settings import CHURN_DAYS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Tables
@@ -82,37 +82,56 @@ def customer_behaviour(tables: Tables, snapshot: date, churn_days: int = CHURN_D
 def _line_totals(tables: Tables, periods: Mapping[str, Column]) -> DataFrame:
     """A row per customer, with a struct of totals for each period: a named condition on their lines.
 
-    The lines are scanned and joined once. Each is then grouped twice, by customer and order and by
-    customer and product, keys that spread even the largest customer over all tasks.
+    The lines are merged into baskets first, so the join and the grouping handle about a row per
+    order, and each customer's distinct orders and products are counted in the same step.
     """
-    cents, by_order, moment = in_cents(F.col("unit_price")), F.col("by_order"), F.col("invoice_date")
+    cents, moment, items = in_cents(F.col("unit_price")), F.col("invoice_date"), tables.invoice_items
     parts = (*cents_in_parts(cents, F.col("quantity")), *cents_in_parts(cents, F.lit(1)))
     amounts = dict(zip(("spent_billions", "spent", "price_billions", "prices"), parts))
-    lines = with_customer(sales_lines(tables)).withColumns(amounts)
-    twice = lines.withColumn("by_order", F.explode(F.lit([True, False])))
+    heavy = heavy_keys(tables)
+    merged = tables.replacing(invoice_items=baskets(items.withColumns(amounts), amounts, heavy.invoices))
+    sold = with_customer(sales_lines(merged, counted_in=items.where(F.col("invoice_no").isin(heavy.invoices))))
 
     subtotals, totals = [], []
     for period, inside in periods.items():
-        once = by_order & inside
-        measures = {name: F.sum(F.when(once, F.col(name))) for name in amounts}
+        once = F.col("is_order") & inside
+        measures = {name: F.sum(F.when(once, F.col(name))) for name in (*amounts, "lines")}
         measures |= {"first": F.min(F.when(once, moment)), "last": F.max(F.when(once, moment))}
-        measures["lines"] = F.count_if(inside)
+        measures["orders"] = F.size(F.collect_set(F.when(once, F.col("invoice_no"))))
+        measures["products"] = F.size(F.array_distinct(F.flatten(F.collect_set(F.when(inside, F.col("stock_codes"))))))
         subtotals += [measure.alias(f"{period}_{name}") for name, measure in measures.items()]
         own = {name: F.col(f"{period}_{name}") for name in measures}
-        occurs = (own["lines"] > 0) & F.col("key").isNotNull()
         total = F.struct(
             F.min(own["first"]).alias("first_purchase_at"),
             F.max(own["last"]).alias("last_purchase_at"),
-            F.count_if(occurs & by_order).alias("frequency"),
-            F.count_if(occurs & ~by_order).alias("unique_products"),
-            F.sum(F.when(by_order, own["lines"])).alias("lines"),
+            F.sum(own["orders"]).alias("frequency"),
+            F.sum(own["products"]).alias("unique_products"),
+            F.sum(own["lines"]).alias("lines"),
             money_of(F.sum(own["spent_billions"]), F.sum(own["spent"])).cast("double").alias("monetary"),
             money_of(F.sum(own["price_billions"]), F.sum(own["prices"])).alias("summed_prices"),
         )
         totals.append(total.alias(period))
 
-    key = F.when(by_order, F.col("invoice_no")).otherwise(F.col("stock_code")).alias("key")
-    return twice.groupBy("customer_id", by_order, key).agg(*subtotals).groupBy("customer_id").agg(*totals)
+    # The join scatters a customer's orders over all tasks, so merging them before the shuffle would save nothing.
+    pieces = _in_pieces(sold, heavy.customers).repartition("customer_id", "piece")
+    return pieces.groupBy("customer_id", "piece").agg(*subtotals).groupBy("customer_id").agg(*totals)
+
+
+def _in_pieces(sold: DataFrame, heavy: list[int]) -> DataFrame:
+    """Add `piece`, so that no two pieces of a customer share an order or a product. Most customers are one piece.
+
+    A heavy customer's basket becomes a row for the order and one for each product, which spread
+    over all tasks. Only rows marked `is_order` count towards anything but the products.
+    """
+    is_heavy, codes, code = F.col("customer_id").isin(heavy), F.col("stock_codes"), F.col("stock_code")
+    apart = F.when(is_heavy, codes).otherwise(F.array())
+    return sold.withColumn("stock_code", F.explode(F.array_append(apart, F.lit(None).cast("string")))).withColumns(
+        {
+            "is_order": code.isNull(),
+            "piece": F.when(code.isNotNull(), F.hash(code)).when(is_heavy, F.hash("invoice_no")).otherwise(0),
+            "stock_codes": F.when(~is_heavy, codes).when(code.isNotNull(), F.array(code)),
+        }
+    )
 
 
 def _behaviour(totals: DataFrame, snapshot: date, *others: Column) -> DataFrame:

@@ -1,7 +1,8 @@
 """Sales: invoice items matched to their invoices. Unmatched rows drop out; repeats all count."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,45 @@ from tillroll.functions.money import line_revenue, money_sum
 from tillroll.operators.joins import lookup_join
 from tillroll.sources.tables import Tables
 
+# An invoice or customer is heavy from about this many lines, and then has `_HEAVY_SAMPLE` of them in the sample.
+HEAVY_LINES, _HEAVY_SAMPLE = 100_000, 50
 
-def sales_lines(tables: Tables) -> DataFrame:
-    """Each item with its invoice's `invoice_date` and `customer_id`."""
-    return lookup_join(tables.invoice_items, tables.invoices, "invoice_no", ["id"])
+
+class HeavyKeys(NamedTuple):
+    invoices: list[str]
+    customers: list[int]
+
+
+def sales_lines(tables: Tables, counted_in: DataFrame | None = None) -> DataFrame:
+    """Each item with its invoice's `invoice_date` and `customer_id`. `counted_in` is as for `lookup_join`."""
+    return lookup_join(tables.invoice_items, tables.invoices, "invoice_no", ["id"], counted_in=counted_in)
+
+
+def heavy_keys(tables: Tables) -> HeavyKeys:
+    """The invoices and customers with too many lines for one group, by a sample: fit only to balance work."""
+    sample = tables.invoice_items.select("invoice_no").sample(_HEAVY_SAMPLE / HEAVY_LINES, seed=0)
+    orders = sample.groupBy("invoice_no").count().join(tables.invoices, "invoice_no", "left")
+    is_heavy = F.col("count") >= _HEAVY_SAMPLE
+    invoices = F.collect_set(F.when(is_heavy, F.col("invoice_no"))).alias("invoices")
+    heavy = orders.groupBy("customer_id").agg(F.sum("count").alias("count"), invoices).where(is_heavy).collect()
+    return HeavyKeys(
+        [invoice for row in heavy for invoice in row.invoices],
+        [row.customer_id for row in heavy if row.customer_id is not None],
+    )
+
+
+def baskets(items: DataFrame, amounts: Iterable[str], heavy: list[str]) -> DataFrame:
+    """A row per invoice with its distinct `stock_codes`, its number of `lines` and the sums of the `amounts`.
+
+    A `heavy` invoice makes a basket per product instead, and `id` tells those apart.
+    """
+    measures = [F.collect_set("stock_code").alias("stock_codes"), F.count("*").alias("lines")]
+    measures += [F.sum(name).alias(name) for name in amounts]
+    if not heavy:
+        # Grouped by invoice alone, the baskets meet their invoices without another shuffle.
+        return items.groupBy("invoice_no").agg(F.lit(0).alias("id"), *measures)
+    part = F.when(F.col("invoice_no").isin(heavy), F.hash("stock_code")).otherwise(0)
+    return items.groupBy("invoice_no", part.alias("id")).agg(*measures)
 
 
 def invoices_with_country(tables: Tables, how: str = "inner") -> DataFrame:
